@@ -13,7 +13,7 @@ from tillbook.functions.text import UNKNOWN_CITY
 from tillbook.models.context import with_owner_context
 from tillbook.operators.hot_keys import HotKeys
 from tillbook.operators.relational import join_matching_nulls
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import materialize, stage
 from tillbook.views.bank import Bank
 
 _HABITS = ("channel", "category", "place")
@@ -35,53 +35,58 @@ def unusual_behavior_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     compared with one another. The fraud flag isn't read.
     """
     bank = Bank(spark, data_dir)
-    rows = materialize(
-        with_owner_context(bank.transactions, bank.accounts, bank.customers).select(
-            "transaction_id",
-            "customer_id",
-            "is_at_home",
-            F.log1p("amount_abs").alias("size"),
-            F.lower("channel").alias("channel"),
-            F.lower("merchant_category").alias("category"),
-            F.nullif("city_clean", F.lit(UNKNOWN_CITY)).alias("place"),
-        )
-    )
-    hot = HotKeys.find(rows, ["customer_id"])
-    described = _with_customer_habits(_with_bank_habits(rows), hot)
+    rows = stage(_habits(with_owner_context(bank.transactions, bank.accounts, bank.customers)))
+    common = materialize(_common_values(rows))
+
+    # Only the category's usual size is needed before the shuffle; the shares are added after it.
+    excess = F.col("size") - F.col("category_size")
+    sized = _with_bank_figures(rows, common, "category", "size").withColumn("excess", excess)
+    described = _with_customer_habits(sized, HotKeys.find(rows, ["customer_id"]))
+    for habit in _HABITS:
+        described = _with_bank_figures(described, common, habit, "share")
 
-    parts = {"amount_score": _amount_surprise()}
-    parts |= {f"{habit}_score": _habit_surprise(habit) for habit in _HABITS}
+    at_home, place_share = F.col("is_at_home"), F.col("place_share")
+    away_share = F.when(~at_home, 1 - _HOME_SHARE).otherwise(1) * place_share
+    parts = {
+        "amount_score": _amount_surprise(),
+        "channel_score": _habit_surprise("channel", F.col("channel_share")),
+        "category_score": _habit_surprise("category", F.col("category_share")),
+        "place_score": _habit_surprise("place", F.when(at_home, _HOME_SHARE).otherwise(away_share)),
+    }
     return described.withColumns(parts).select(
         "transaction_id", "customer_id", *parts, sum(map(F.col, parts)).alias("unusual_score")
     )
 
 
-def _with_bank_habits(rows: DataFrame) -> DataFrame:
-    """Add the bank-wide share of each habit's value, and the size's `excess` over its category."""
-    values = rows.unpivot("size", list(_HABITS), "habit", "value")
+def _habits(transactions: DataFrame) -> DataFrame:
+    """Texts are only ever compared, so hashes stand in for them and keep the rows narrow."""
+    known_city = F.nullif("city_clean", F.lit(UNKNOWN_CITY))
+    texts = zip(_HABITS, (F.lower("channel"), F.lower("merchant_category"), known_city))
+    return transactions.select(
+        "transaction_id",
+        "customer_id",
+        "is_at_home",
+        F.log1p("amount_abs").alias("size"),
+        *[F.when(text != "", F.hash(text)).alias(habit) for habit, text in texts],
+    )
+
+
+def _common_values(rows: DataFrame) -> DataFrame:
+    """The bank-wide `share` and mean `size` of the common values of each habit."""
     share = F.count("*") / rows.select(F.count("*")).scalar()
-    common = materialize(
-        values.groupBy("habit", "value")
-        .agg(share.alias("share"), F.avg("size").alias("usual_size"))
+    return (
+        rows.unpivot("size", list(_HABITS), "habit", "value")
+        .groupBy("habit", "value")
+        .agg(share.alias("share"), F.avg("size").alias("size"))
         .where(F.col("share") > _RAREST_SHARE)
     )
-    for habit in _HABITS:
-        shares = common.where(F.col("habit") == habit).select(
-            F.col("value").alias(habit),
-            F.col("share").alias(f"{habit}_share"),
-            F.col("usual_size").alias(f"{habit}_size"),
-        )
-        rows = join_matching_nulls(rows, F.broadcast(shares), [habit], "left")
 
-    at_home, place_share = F.col("is_at_home"), F.col("place_share")
-    return rows.withColumns(
-        {
-            "excess": F.col("size") - F.coalesce("category_size", "channel_size"),
-            "place_share": F.when(at_home, _HOME_SHARE)
-            .when(~at_home, (1 - _HOME_SHARE) * place_share)
-            .otherwise(place_share),
-        }
+
+def _with_bank_figures(rows: DataFrame, common: DataFrame, habit: str, figure: str) -> DataFrame:
+    figures = common.where(F.col("habit") == habit).select(
+        F.col("value").alias(habit), F.col(figure).alias(f"{habit}_{figure}")
     )
+    return join_matching_nulls(rows, F.broadcast(figures), [habit], "left")
 
 
 def _with_customer_habits(rows: DataFrame, hot: HotKeys) -> DataFrame:
@@ -93,11 +98,11 @@ def _with_customer_habits(rows: DataFrame, hot: HotKeys) -> DataFrame:
         "excess_squares": F.sum(excess**2),
     }
     by_value = {(habit,): {f"{habit}_count": F.count("*")} for habit in _HABITS}
-    return hot.with_subtotals(rows, {(): overall, **by_value}, row_id="transaction_id")
+    return hot.with_subtotals(rows, {**by_value, (): overall}, row_id="transaction_id")
 
 
-def _habit_surprise(habit: str) -> Column:
-    expected = _BANK_WEIGHT * F.greatest(f"{habit}_share", F.lit(_RAREST_SHARE))
+def _habit_surprise(habit: str, expected_share: Column) -> Column:
+    expected = _BANK_WEIGHT * F.greatest(expected_share, F.lit(_RAREST_SHARE))
     alike, others = F.col(f"{habit}_count") - 1, F.col("history") - 1
     surprise = F.log((others + _BANK_WEIGHT) / (alike + expected))
     return F.when(F.col(habit).isNull(), 0.0).otherwise(surprise)

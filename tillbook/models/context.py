@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import UNKNOWN_CITY
 from tillbook.operators.hot_keys import lookup
+from tillbook.sources.workspace import stage
 from tillbook.views.activity import owners
 
 
@@ -14,7 +15,7 @@ def with_owner_context(
     """Add `customer_id`, `customer_segment` and `is_at_home`, each null where it isn't known."""
     known_city = F.nullif("city_clean", F.lit(UNKNOWN_CITY))
     people = customers.select("customer_id", "customer_segment", known_city.alias("home_city"))
-    holders = lookup(owners(accounts), people, ["customer_id"], "account_id", "left")
+    holders = stage(lookup(owners(accounts), people, ["customer_id"], "account_id", "left"))
     return (
         lookup(transactions, holders, ["account_id"], "transaction_id", "left")
         .withColumn("is_at_home", known_city == F.col("home_city"))

@@ -10,7 +10,7 @@ from tillbook.models import training
 from tillbook.models.context import with_owner_context
 from tillbook.settings import REPORTING_DATE
 from tillbook.sources.tables import store
-from tillbook.sources.workspace import output_folder
+from tillbook.sources.workspace import materialize, output_folder
 from tillbook.views.bank import Bank
 
 _TEXTS = ("transaction_type", "direction", "merchant_category", "channel", "customer_segment")
@@ -37,7 +37,7 @@ def fraud_score_model(
 
     # Transactions with equal features become one weighted example. The history is scanned once,
     # and the optimizer's many passes run over the combinations that occur.
-    examples = (
+    examples = materialize(
         features.where(~is_recent & F.col("is_fraud_flag").isNotNull())
         .groupBy(*_CATEGORIES, *_NUMBERS, F.col("is_fraud_flag").cast("int").alias(training.LABEL))
         .agg(F.count("*").alias(training.WEIGHT))

@@ -12,7 +12,7 @@ from tillbook.models import training
 from tillbook.operators.hot_keys import lookup
 from tillbook.settings import REPORTING_DATE
 from tillbook.sources.tables import store
-from tillbook.sources.workspace import output_folder
+from tillbook.sources.workspace import materialize, output_folder
 from tillbook.views.bank import Bank
 
 _CATEGORIES = ("loan_type", "customer_segment", "has_amount", "has_end")
@@ -34,7 +34,7 @@ def loan_rate_model(
     folder = f"{output_folder(spark, output_dir)}/loan_rates"
     bank = Bank(spark, data_dir, as_of)
     cutoff = month_start(as_of, -12)
-    features = _features(bank.loans, bank.customers, cutoff)
+    features = materialize(_features(bank.loans, bank.customers, cutoff))
     is_recent = F.col("start_date") >= cutoff
     rate = F.col("interest_rate").cast("double")
 

@@ -15,7 +15,7 @@ CLUSTERS = 5
 
 _MEASURES = ("transactions_count", "total_inflows", "total_outflows", "total_loan_amount")
 _FEATURES = tuple(f"standard_{name}" for name in _MEASURES)
-_CELLS_PER_DEVIATION = 16
+_CELLS_PER_DEVIATION = 8
 _ATTEMPTS = 3
 
 

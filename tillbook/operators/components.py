@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.hot_keys import lookup
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import materialize, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(edges.select("a", "b"))
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_choose_merges(edges, seed=len(merges))))
+        merges.append(stage(_choose_merges(edges, seed=len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
 
     labels = merges.pop()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.hot_keys import HotKeys
 from tillbook.operators.relational import join_matching_nulls
-from tillbook.operators.sequences import running_sums
+from tillbook.operators.sequences import over_sequence, running_sum
 from tillbook.sources.workspace import materialize
 
 
@@ -40,7 +40,7 @@ def _by_counting(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group; meant for the few hot groups, whose sizes are broadcast."""
     counts = materialize(rows.groupBy(*keys, value).count())
     sizes = counts.groupBy(*keys).agg(F.sum("count").alias("group_size"))
-    reached = running_sums(counts, keys, [value], reached=F.col("count"))
+    reached = over_sequence(counts, keys, [value], reached=running_sum("count"))
     return (
         join_matching_nulls(reached, F.broadcast(sizes), keys)
         .where(2 * F.col("reached") >= F.col("group_size"))

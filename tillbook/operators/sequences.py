@@ -1,57 +1,91 @@
-"""Window functions over keys of any length. Each returns its rows sorted by key and order."""
+"""Window functions over keys of any length."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions import ColumnOrName
-from tillbook.operators.slicing import SLICE, SlicedSequence
+from tillbook.operators.slicing import SlicedSequence
 
 
-def running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **values: Column
+@dataclass(frozen=True)
+class SequenceFunction:
+    """A window function in the parts that let it run on each slice of a sequence separately.
+
+    `local` is its value within a slice. `summary` aggregates a slice, and `carried` turns the
+    summaries of the other slices into what this one lacks. `result` puts the two together.
+    """
+
+    local: Callable[[WindowSpec], Column]
+    summary: Column
+    carried: Callable[[Column, WindowSpec], Column]
+    result: Callable[[Column, Column], Column]
+
+
+def over_sequence(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    **functions: SequenceFunction,
 ) -> DataFrame:
-    """Add the sum of each value from the key's first row on; null until a value occurs."""
+    """Add the named functions over each key's rows in ascending `order`, and sort them so."""
     sequence = SlicedSequence(rows, keys, order)
-    so_far = sequence.within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier_slices = sequence.across.rowsBetween(Window.unboundedPreceding, -1)
-
-    local = sequence.rows.withColumns(
-        {name: F.sum(value).over(so_far) for name, value in values.items()}
+    local, carried, results = {}, [], []
+    for name, function in functions.items():
+        local[name] = function.local(sequence.within)
+        carried.append(function.carried(function.summary, sequence.across).alias(f"_{name}"))
+        results.append(function.result(F.col(name), F.col(f"_{name}")).alias(name))
+    return sequence.combine(
+        sequence.rows.withColumns(local), sequence.slices().agg(*carried), *results
     )
-    sums = sequence.slices().agg(*[F.sum(value).alias(name) for name, value in values.items()])
-    carried = sums.select(
-        *keys, SLICE, *[F.sum(name).over(earlier_slices).alias(f"_{name}") for name in values]
+
+
+def running_sum(value: ColumnOrName) -> SequenceFunction:
+    """The sum of a value from the first row through this one; null until a value occurs."""
+    return SequenceFunction(
+        local=lambda rows: F.sum(value).over(_up_to(rows, Window.currentRow)),
+        summary=F.sum(value),
+        carried=lambda total, slices: F.sum(total).over(_up_to(slices, -1)),
+        result=lambda local, earlier: F.coalesce(local + earlier, local, earlier),
     )
-    results = [
-        F.coalesce(F.col(name) + F.col(f"_{name}"), name, f"_{name}").alias(name) for name in values
-    ]
-    return sequence.combine(local, carried, *results)
 
 
-def next_value(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add as `name` the `value` of the key's following row; null on its last."""
-    sequence = SlicedSequence(rows, keys, order)
+def position() -> SequenceFunction:
+    """The number of the row, from 1, in 64 bits."""
+    return running_sum(F.lit(1))
+
+
+def next_value(leading: str) -> SequenceFunction:
+    """The following row's value of the leading sort column; null on the last row."""
     # The struct tells a following row whose value is null from no following row.
-    local = sequence.rows.withColumn("_next", F.lead(F.struct(value)).over(sequence.within))
-    heads = sequence.slices().agg(F.min_by(value, F.struct(*order)).alias("_head"))
-    carried = heads.withColumn("_head", F.lead("_head").over(sequence.across))
-    following = F.when(F.col("_next").isNull(), F.col("_head")).otherwise(F.col("_next")[value])
-    return sequence.combine(local, carried, following.alias(name))
+    return SequenceFunction(
+        local=lambda rows: F.lead(_boxed(F.col(leading))).over(rows),
+        summary=_boxed(_least_with_nulls(leading)),
+        carried=lambda head, slices: F.lead(head).over(slices),
+        result=lambda local, next_head: F.coalesce(local, next_head)["value"],
+    )
 
 
-def first_value(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add as `name` the `value` of the key's first row, even if that is null."""
-    sequence = SlicedSequence(rows, keys, order)
-    so_far = sequence.within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sequence.rows.withColumn("_first", F.first(value).over(so_far))
+def first_value(leading: str) -> SequenceFunction:
+    """The first row's value of the leading sort column, even if that is null."""
     # The struct tells a cut key whose first value is null from a key that was left whole.
-    heads = sequence.slices().agg(F.min_by(F.struct(value), F.struct(*order)).alias("_head"))
-    carried = heads.withColumn("_head", F.first("_head").over(sequence.across))
-    first = F.when(F.col("_head").isNull(), F.col("_first")).otherwise(F.col("_head")[value])
-    return sequence.combine(local, carried, first.alias(name))
+    return SequenceFunction(
+        local=lambda rows: F.first(leading).over(_up_to(rows, Window.currentRow)),
+        summary=_boxed(_least_with_nulls(leading)),
+        carried=lambda head, slices: F.first(head).over(slices),
+        result=lambda local, first_head: F.coalesce(first_head, _boxed(local))["value"],
+    )
+
+
+def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last_row)
+
+
+def _boxed(value: Column) -> Column:
+    return F.struct(value.alias("value"))
+
+
+def _least_with_nulls(name: str) -> Column:
+    return F.when(F.count(name) == F.count("*"), F.min(name))

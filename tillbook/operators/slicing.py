@@ -3,12 +3,13 @@
 A Spark window puts all rows of a key into one task, and all rows of the table if there is no key.
 Here an oversized key is cut at sampled points of the sort order. A window function runs within
 each slice, and what a slice needs to know of the others comes from one summary row per slice.
-The cut points are fixed as a literal before any row moves, so a retried task slices alike.
+The cut points are fixed as literals before any row moves, so a retried task slices alike.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -22,17 +23,6 @@ _MOST_SLICES = 50_000
 _SAMPLES_PER_SLICE = 20
 
 
-def count_below(value: Column, ascending: Column, size: int) -> Column:
-    """How many of the `size` elements of a sorted array are less than `value`, by bisection."""
-
-    def advance(known: Column, step: Column) -> Column:
-        further = known + step
-        return F.when(F.try_element_at(ascending, further) < value, further).otherwise(known)
-
-    steps = [F.lit(1 << power) for power in reversed(range(max(size, 1).bit_length()))]
-    return F.aggregate(F.array(*steps), F.lit(0), advance)
-
-
 class SlicedSequence:
     """The rows of each key in ascending `order`, nulls first, with long keys cut into slices.
 
@@ -47,13 +37,18 @@ class SlicedSequence:
         self._columns = rows.columns
         self._piece = [*keys, SLICE]
         self._order = [by if isinstance(by, str) else f"_order_{i}" for i, by in enumerate(order)]
-        computed = [by.alias(name) for name, by in zip(self._order, order) if isinstance(by, Column)]
-        rows = rows.select("*", *computed)
-
-        is_cut, slice_number = _choose_cuts(rows, keys, self._order)
-        self._cut_rows = rows.where(is_cut).withColumn(SLICE, slice_number)
-        sliced = rows.withColumn(SLICE, F.when(is_cut, slice_number).otherwise(0))
-
+        named = zip(self._order, order)
+        rows = rows.withColumns({name: by for name, by in named if isinstance(by, Column)})
+
+        key_hash = F.xxhash64(*keys) if keys else F.lit(0)
+        cuts = _sample_cuts(rows.select(*keys, *self._order), key_hash)
+        # A key that holds two cut points is at least a slice long; shorter ones stay whole.
+        long_keys = {cut.key for cut, following in pairwise(cuts) if cut.key == following.key}
+        boundaries = [cut.position for cut in cuts if cut.key in long_keys]
+        is_long, position = key_hash.isin(*sorted(long_keys)), F.struct(*keys, *self._order)
+
+        self._long_rows = with_bucket(rows.where(is_long), SLICE, position, boundaries)
+        sliced = with_bucket(rows, SLICE, F.when(is_long, position), boundaries)
         # One range shuffle and one sort serve both the windows and the order of the result.
         self.rows = sliced.repartitionByRange(*self._piece)
         self.within = Window.partitionBy(*self._piece).orderBy(*self._order)
@@ -61,7 +56,7 @@ class SlicedSequence:
 
     def slices(self, *finer: str) -> GroupedData:
         """The rows of the keys that were cut, grouped by key, slice and any `finer` columns."""
-        return self._cut_rows.groupBy(*self._piece, *finer)
+        return self._long_rows.groupBy(*self._piece, *finer)
 
     def combine(self, local: DataFrame, carried: DataFrame, *results: Column) -> DataFrame:
         """The input in order, with `results` computed from the columns of `local` and `carried`.
@@ -73,22 +68,30 @@ class SlicedSequence:
         return joined.orderBy(*self._piece, *self._order).select(*self._columns, *results)
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: list[str]) -> tuple[Column, Column]:
-    """Whether a row's key is cut, and the number of the slice that the row then falls into."""
-    position = F.struct(*keys, *order)
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows), _MOST_SLICES)
+def with_bucket(rows: DataFrame, name: str, value: Column, boundaries: Sequence[str]) -> DataFrame:
+    """Add as `name` how many of the ascending `boundaries`, given as JSON, are less than `value`.
+
+    This is a bisection with one projection per step, which keeps it in generated code. A null
+    value gets 0.
+    """
+    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
+    array_type = ArrayType(rows.schema["_sought"].dataType)
+    for power in reversed(range(len(boundaries).bit_length())):
+        midpoints = boundaries[2**power - 1 :: 2 ** (power + 1)]
+        midpoint = F.get(F.from_json(F.lit(f"[{','.join(midpoints)}]"), array_type), name)
+        is_above = (midpoint < F.col("_sought")).eqNullSafe(True)
+        rows = rows.withColumn(name, 2 * F.col(name) + is_above.cast("int"))
+    return rows.drop("_sought")
+
+
+def _sample_cuts(positions: DataFrame, key_hash: Column) -> list[Row]:
+    """The `key` and the `position`, as JSON, of about one row per slice, in ascending order."""
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(positions), _MOST_SLICES)
     wanted = slices * _SAMPLES_PER_SLICE
-    positions = rows.select(*keys, *order)
-    sample = positions.sample(wanted / max(rows.count(), wanted), seed=0)
+    sample = positions.sample(wanted / max(positions.count(), wanted), seed=0)
 
+    position = F.struct(*positions.columns)
     in_order = F.sort_array(F.collect_list(position))
     evenly_spaced = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    cut_points = sample.agg(evenly_spaced.alias("cuts")).select(F.inline("cuts"))
-    cuts = cut_points.select(key_hash.alias("key"), F.to_json(position).alias("json")).collect()
-
-    # A key that holds two cut points is at least a slice long; shorter ones stay whole.
-    long_keys = {cut.key for cut, following in zip(cuts, cuts[1:]) if cut.key == following.key}
-    as_json = f"[{','.join(cut.json for cut in cuts)}]"
-    literal = F.from_json(F.lit(as_json), ArrayType(positions.schema))
-    return key_hash.isin(*sorted(long_keys)), count_below(position, literal, len(cuts))
+    cuts = sample.agg(evenly_spaced.alias("cuts")).select(F.inline("cuts"))
+    return cuts.select(key_hash.alias("key"), F.to_json(position).alias("position")).collect()

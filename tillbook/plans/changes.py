@@ -1,8 +1,8 @@
 """Turning the change feed into signed changes that totals can be updated from.
 
 Of all versions of a transaction, the one posted last holds, and the greater event id wins a tie.
-A stored row has no posting time and yields to any event. A change is a whole transaction with a
-`sign`: +1 for a version that takes effect and -1 for the version that it replaces.
+A stored row has no posting time and yields to any event. A change is a version with a `sign`: +1
+for a version that takes effect and -1 for the version that it replaces.
 """
 
 from pyspark.sql import DataFrame
@@ -10,44 +10,47 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.relational import latest_per_key
 from tillbook.sources.schemas import FEED_SCHEMA, TRANSACTIONS
-from tillbook.sources.versioned import VersionedTable
+from tillbook.sources.versioned import Marks, VersionedTable
+from tillbook.views.cleaning import clean_transactions
+
+PRECEDENCE = ("posted_at", "event_id")
 
 _KEY = TRANSACTIONS.key
-_PRECEDENCE = ("posted_at", "event_id")
 
 
-def as_versions(transactions: DataFrame) -> DataFrame:
-    """Transactions with the time and id of the event that set them; null for stored rows."""
-    absent = [FEED_SCHEMA[name] for name in _PRECEDENCE if name not in transactions.columns]
-    nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
-    return transactions.withColumns(nulls).select(*TRANSACTIONS.columns, *_PRECEDENCE)
+def as_versions(stored: DataFrame) -> DataFrame:
+    """Stored transactions as versions that no event has set."""
+    return stored.withColumns(
+        {name: F.lit(None).cast(FEED_SCHEMA[name].dataType) for name in PRECEDENCE}
+    )
 
 
-def newest_versions(events: DataFrame) -> DataFrame:
+def newest_versions(versions: DataFrame) -> DataFrame:
     """The version that holds for each transaction. Events that name none are left out."""
-    return latest_per_key(as_versions(events.where(F.col(_KEY).isNotNull())), _KEY, _PRECEDENCE)
+    return latest_per_key(versions.where(F.col(_KEY).isNotNull()), _KEY, PRECEDENCE)
 
 
-def overlay(transactions: DataFrame, newer: DataFrame) -> DataFrame:
-    """The transactions with `newer` versions, one per id, replacing them or added to them."""
-    untouched = as_versions(transactions).join(newer.select(_KEY), _KEY, "left_anti")
-    return untouched.unionByName(as_versions(newer))
+def overlay(current: DataFrame, newer: DataFrame) -> DataFrame:
+    """The current versions with `newer` ones, one per id, replacing them or added to them."""
+    return current.join(newer, _KEY, "left_anti").unionByName(newer.select(*current.columns))
 
 
-def signed_changes(known_versions: DataFrame, events: DataFrame) -> DataFrame:
-    """What the events change. Repeated and outdated events change nothing."""
-    named = events.select(_KEY).distinct()
-    version = F.struct(*TRANSACTIONS.columns, *_PRECEDENCE)
-    rank = F.struct(*_PRECEDENCE)
-    new = newest_versions(events).select(_KEY, version.alias("new"), rank.alias("new_rank"))
-    old = newest_versions(known_versions.join(named, _KEY, "left_semi")).select(
-        _KEY, version.alias("old"), rank.alias("old_rank")
-    )
-    both = F.create_map(F.lit(1), "new", F.lit(-1), "old")
+def signed_changes(known: DataFrame, events: DataFrame) -> DataFrame:
+    """What the events change, in the columns of the known versions.
+
+    Repeated and outdated events change nothing.
+    """
+
+    def newest_as(versions: DataFrame, name: str) -> DataFrame:
+        version, rank = F.struct(*known.columns), F.struct(*PRECEDENCE)
+        return newest_versions(versions).select(_KEY, version.alias(name), rank.alias(f"{name}_at"))
+
+    named = known.join(events.select(_KEY).distinct(), _KEY, "left_semi")
     return (
-        new.join(old, _KEY, "left")
-        .where(F.col("old").isNull() | (F.col("new_rank") > F.col("old_rank")))
-        .select(F.explode(both).alias("sign", "version"))
+        newest_as(events, "new")
+        .join(newest_as(named, "old"), _KEY, "left")
+        .where(F.col("old").isNull() | (F.col("new_at") > F.col("old_at")))
+        .select(F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("sign", "version"))
         .where(F.col("version").isNotNull())
         .select("version.*", "sign")
     )
@@ -56,23 +59,29 @@ def signed_changes(known_versions: DataFrame, events: DataFrame) -> DataFrame:
 class ChangeLog:
     """Every change that feeds have made to a stored transaction table, which stays as it is.
 
-    A table of totals keeps the log's `position` among its marks, and catches up with `since`.
+    Changes are cleaned and hold only what totals need, so looking up the versions they replace
+    reads few columns. A table of totals starts from `opening`, catches up with `since`, and keeps
+    the log's `position` among its marks.
     """
 
     _MARK = "change_log"
 
     def __init__(self, stored: DataFrame, path: str):
-        self._stored = as_versions(stored)
+        self._stored = self._essentials(as_versions(stored))
         self._log = VersionedTable(stored.sparkSession, path)
 
     @property
-    def position(self) -> dict[str, int]:
+    def position(self) -> Marks:
         return {self._MARK: self._log.version}
 
+    def opening(self) -> DataFrame:
+        """The stored transactions, as the changes that lead from nothing to the log's start."""
+        return self._stored.withColumn("sign", F.lit(1))
+
     def record(self, events: DataFrame) -> None:
         """Append what the events change; recording them again appends no rows."""
         known = self._stored.unionByName(self._fed_versions()) if self._log.exists else self._stored
-        self._log.append(signed_changes(known, events))
+        self._log.append(signed_changes(known, self._essentials(events)))
 
     def since(self, totals: VersionedTable) -> DataFrame:
         """The changes that a table of totals doesn't hold yet."""
@@ -83,4 +92,10 @@ class ChangeLog:
         return overlay(self._stored, newest_versions(self._fed_versions()))
 
     def _fed_versions(self) -> DataFrame:
-        return as_versions(self._log.read().where(F.col("sign") > 0))
+        return self._log.read().where(F.col("sign") > 0).drop("sign")
+
+    @staticmethod
+    def _essentials(versions: DataFrame) -> DataFrame:
+        dated = ("transaction_date", "transaction_month")
+        cleaned = clean_transactions(versions, *PRECEDENCE)
+        return cleaned.select(_KEY, "account_id", *dated, "direction", "amount_abs", *PRECEDENCE)

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
-from tillbook.plans.changes import newest_versions, overlay, signed_changes
+from tillbook.plans.changes import (
+    PRECEDENCE,
+    as_versions,
+    newest_versions,
+    overlay,
+    signed_changes,
+)
 from tillbook.sources.schemas import FEED_NAME, TRANSACTIONS
 from tillbook.sources.tables import fingerprint, read_feed, read_table, store
 from tillbook.sources.versioned import VersionedTable, partition_values
@@ -30,19 +36,20 @@ def merge_transaction_feed(
 
     table = VersionedTable(spark, f"{output_dir}/{TRANSACTIONS.name}", partition_by=_MONTH)
     if table.exists:
-        _merge_touched_months(table, feed)
+        _merge_touched_months(table, _with_month(feed))
     else:
-        stored = read_table(spark, data_dir, TRANSACTIONS)
+        stored = as_versions(read_table(spark, data_dir, TRANSACTIONS))
         table.replace(_with_month(overlay(stored, newest_versions(feed))))
     return table.read().select(*TRANSACTIONS.columns, "event_id")
 
 
 def _merge_touched_months(table: VersionedTable, feed: DataFrame) -> None:
-    changes = materialize(signed_changes(table.read(), feed))
-    months = partition_values(_with_month(changes), _MONTH)
+    key = TRANSACTIONS.key
+    changes = materialize(signed_changes(table.read().select(key, _MONTH, *PRECEDENCE), feed))
+    months = partition_values(changes, _MONTH)
     if months:
-        merged = overlay(table.read_partitions(months), changes.where(F.col("sign") > 0))
-        table.replace_partitions(months, _with_month(merged))
+        effective = newest_versions(feed).join(changes, key, "left_semi")
+        table.replace_partitions(months, overlay(table.read_partitions(months), effective))
 
 
 def _with_month(transactions: DataFrame) -> DataFrame:

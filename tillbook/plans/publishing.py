@@ -12,12 +12,14 @@ from tillbook.plans.parallel import map_concurrently
 from tillbook.quality import checks, duplicates
 from tillbook.reports import accounts, cash_flow, channels, churn, customers, loans, rankings
 from tillbook.settings import REPORTING_DATE
-from tillbook.sources.schemas import TABLES
+from tillbook.sources.schemas import TABLES, TRANSACTIONS
 from tillbook.sources.tables import fingerprint, store
 from tillbook.sources.versioned import VersionedTable
-from tillbook.sources.workspace import materialize, output_folder
+from tillbook.sources.workspace import materialize, output_folder, stage
+from tillbook.views.activity import regroup, roll_up_to_customers
 from tillbook.views.bank import Bank
 from tillbook.views.catalog import register_views
+from tillbook.views.profiles import profile_from_activity
 
 # A report's function, which also gives it its name, and the arguments to call it with.
 Reports = dict[Callable[..., DataFrame], tuple]
@@ -83,7 +85,7 @@ def run_all_reports(
     folder = f"{output_folder(spark, output_dir)}/reports"
     bank = Bank(spark, data_dir, as_of)
     register_views(bank)
-    reports = _standing_checks(bank) | _standing_reports(bank, materialize(bank.profile))
+    reports = _standing_reports(bank)
 
     summary = VersionedTable(spark, f"{folder}/summary")
     inputs = fingerprint(spark, data_dir, [table.name for table in TABLES])
@@ -125,29 +127,38 @@ def _standing_checks(bank: Bank) -> Reports:
     }
 
 
-def _standing_reports(bank: Bank, profile: DataFrame) -> Reports:
+def _standing_reports(bank: Bank) -> Reports:
+    """The checks and reports in their order, sharing all that takes a pass over transactions."""
+    by_account = materialize(bank.activity("account_id"))
+    by_channel = materialize(bank.activity("channel", "transaction_month"))
+    by_month = regroup(by_channel, "transaction_month")
+    by_customer = roll_up_to_customers(by_account, bank.accounts)
+    profile = stage(profile_from_activity(bank.customers, by_customer, bank.loans, bank.as_of))
+    ledger = materialize(accounts.account_ledger(bank.transactions))
     return {
+        **_standing_checks(bank),
+        checks.dq_accounts_without_transactions: (bank.accounts, by_account),
         customers.customers_by_segment: (bank.customers,),
         customers.customers_by_city: (bank.customers,),
-        channels.avg_amount_by_channel: (bank.transactions,),
-        cash_flow.monthly_flows: (bank.transactions,),
-        channels.fraud_rate_by_channel: (bank.transactions,),
+        channels.avg_amount_by_channel: (by_channel,),
+        cash_flow.monthly_flows: (by_month,),
+        channels.fraud_rate_by_channel: (by_channel,),
         customers.above_avg_outflow_customers: (profile,),
-        accounts.above_avg_activity_accounts: (bank.accounts, bank.transactions),
+        accounts.above_avg_activity_accounts: (bank.accounts, by_account),
         loans.city_loan_totals: (bank.customers, bank.loans),
-        cash_flow.monthly_net_flow: (bank.transactions,),
+        cash_flow.monthly_net_flow: (by_month,),
         customers.high_value_customers: (profile,),
-        accounts.latest_transaction_per_account: (bank.transactions,),
+        accounts.latest_transaction_per_account: (bank.stored(TRANSACTIONS),),
         rankings.rank_customers_by_inflows: (profile,),
-        cash_flow.mom_inflow_change: (bank.transactions,),
-        accounts.next_transaction_date: (bank.transactions,),
-        accounts.running_balance: (bank.transactions,),
+        cash_flow.mom_inflow_change: (by_month,),
+        accounts.next_transaction_date: (ledger,),
+        accounts.running_balance: (ledger,),
         rankings.dense_rank_customers_by_outflows: (profile,),
-        accounts.first_transaction_date: (bank.transactions,),
+        accounts.first_transaction_date: (ledger,),
         churn.churn_watchlist: (profile,),
         customers.outflows_by_city: (profile,),
         loans.avg_loan_by_segment: (bank.customers, bank.loans),
-        cash_flow.peak_volume_month: (bank.transactions,),
+        cash_flow.peak_volume_month: (by_month,),
         customers.active_customers_without_loans: (profile,),
         customers.customer_export: (profile,),
     }

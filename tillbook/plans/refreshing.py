@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_start
 from tillbook.operators.hot_keys import lookup
 from tillbook.plans.changes import ChangeLog
-from tillbook.plans.tallies import add_tallies, as_additions, null_without_terms, tally
+from tillbook.plans.tallies import add_tallies, null_without_terms, tally
 from tillbook.settings import REPORTING_DATE
 from tillbook.sources.schemas import TRANSACTIONS
 from tillbook.sources.tables import read_feed, store
@@ -21,7 +21,6 @@ from tillbook.sources.versioned import VersionedTable, partition_values
 from tillbook.sources.workspace import materialize, output_folder
 from tillbook.views.activity import owners, with_customer
 from tillbook.views.bank import Bank
-from tillbook.views.cleaning import clean_transactions
 from tillbook.views.profiles import profile_from_activity
 
 _MONTH = "transaction_month"
@@ -38,6 +37,7 @@ def refresh_monthly_customer_transactions(
     """
     output_dir = output_folder(spark, output_dir)
     bank = Bank(spark, data_dir)
+    log = _change_log(bank, output_dir)
     path = f"{output_dir}/monthly_customer_transactions"
     totals = VersionedTable(spark, path, partition_by=_MONTH)
 
@@ -45,10 +45,10 @@ def refresh_monthly_customer_transactions(
         return tally(with_customer(changes, bank.accounts), _CUSTOMER_MONTH)
 
     if not totals.exists:
-        totals.replace(by_customer_month(as_additions(bank.stored(TRANSACTIONS))))
+        totals.replace(by_customer_month(log.opening()))
 
-    log = _record_feed(bank, output_dir)
-    differences = materialize(by_customer_month(clean_transactions(log.since(totals), "sign")))
+    log.record(read_feed(spark, data_dir))
+    differences = materialize(by_customer_month(log.since(totals)))
     months = partition_values(differences, _MONTH)
     updated = add_tallies(totals.read_partitions(months), differences, _CUSTOMER_MONTH)
     totals.replace_partitions(months, updated, log.position)
@@ -74,15 +74,16 @@ def refresh_customer_360(
     """
     output_dir = output_folder(spark, output_dir)
     before, after = Bank(spark, data_dir, as_of), Bank(spark, data_dir, month_start(as_of, 1))
+    log = _change_log(before, output_dir)
     totals = VersionedTable(spark, f"{output_dir}/account_totals")
     if not totals.exists:
         last_date = F.max("transaction_date").alias(_LAST_DATE)
-        totals.replace(tally(as_additions(before.stored(TRANSACTIONS)), ["account_id"], last_date))
+        totals.replace(tally(log.opening(), ["account_id"], last_date))
     starting = VersionedTable(spark, f"{output_dir}/customer_360/{before.as_of}")
     if not starting.exists:
         starting.replace(_profile(before, totals.read()))
 
-    log = _record_feed(before, output_dir)
+    log.record(read_feed(spark, data_dir))
     totals.replace(_updated_account_totals(totals, log), log.position)
 
     labels = starting.read().select("customer_id", F.col("churn_risk").alias("previous_churn_risk"))
@@ -93,10 +94,8 @@ def refresh_customer_360(
     return refreshed
 
 
-def _record_feed(bank: Bank, output_dir: str) -> ChangeLog:
-    log = ChangeLog(bank.stored(TRANSACTIONS), f"{output_dir}/transaction_changes")
-    log.record(read_feed(bank.spark, bank.data_dir))
-    return log
+def _change_log(bank: Bank, output_dir: str) -> ChangeLog:
+    return ChangeLog(bank.stored(TRANSACTIONS), f"{output_dir}/transaction_changes")
 
 
 def _updated_account_totals(totals: VersionedTable, log: ChangeLog) -> DataFrame:
@@ -106,7 +105,7 @@ def _updated_account_totals(totals: VersionedTable, log: ChangeLog) -> DataFrame
     """
     sign, day = F.col("sign"), F.col("transaction_date")
     differences = tally(
-        clean_transactions(log.since(totals), "sign"),
+        log.since(totals),
         ["account_id"],
         F.max(F.when(sign > 0, day)).alias(_LAST_DATE),
         F.max(F.when(sign < 0, day)).alias("last_withdrawn"),

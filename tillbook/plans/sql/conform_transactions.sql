@@ -1,8 +1,9 @@
 WITH parsed AS (
     SELECT *,
-           if(transaction_date ~ '\d{4}-\d\d-\d\d' AND transaction_date >= '0001',
+           if(regexp_full_match(transaction_date, '\d{4}-\d\d-\d\d') AND transaction_date >= '0001',
               try_cast(transaction_date AS DATE), NULL) AS as_date,
-           if(amount ~ '-?\d+([.]\d+)?', try_cast(amount AS DECIMAL(12,2)), NULL) AS as_amount,
+           if(regexp_full_match(amount, '-?\d+([.]\d+)?'),
+              try_cast(amount AS DECIMAL(12,2)), NULL) AS as_amount,
            CASE is_fraud_flag WHEN '0' THEN false WHEN '1' THEN true END AS as_flag
     FROM raw_transactions
 )

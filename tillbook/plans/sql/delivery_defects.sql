@@ -27,10 +27,11 @@ SELECT table_name, line_no, key_value, parent_key,
        CASE WHEN key_value IS NULL THEN 'null_key'
             WHEN flag NOT IN ('0', '1')
               OR list_bool_or([
-                     d !~ '\d{4}-\d\d-\d\d' OR d < '0001' OR try_cast(d AS DATE) IS NULL
+                     NOT regexp_full_match(d, '\d{4}-\d\d-\d\d')
+                     OR d < '0001' OR try_cast(d AS DATE) IS NULL
                      FOR d IN dates IF d IS NOT NULL])
               OR list_bool_or([
-                     n.text !~ '-?\d+([.]\d+)?'
+                     NOT regexp_full_match(n.text, '-?\d+([.]\d+)?')
                      OR coalesce(abs(try_cast(n.text AS DECIMAL(18,2))) >= 10 ** n.digits, true)
                      FOR n IN numbers IF n.text IS NOT NULL]) THEN 'bad_value'
             WHEN is_too_long THEN 'too_long' END AS defect

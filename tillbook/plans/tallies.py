@@ -9,20 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import or_zero, total
+from tillbook.functions.money import or_zero, quick_total
 from tillbook.views.activity import inflow, outflow
-from tillbook.views.cleaning import clean_transactions
 
 _SUMS = ("inflows", "outflows", "volume")
 
 
-def as_additions(stored: DataFrame) -> DataFrame:
-    """Stored transactions as cleaned changes that each add one."""
-    return clean_transactions(stored).withColumn("sign", F.lit(1))
-
-
 def tally(changes: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
-    """Total cleaned, signed changes by `keys`, with any `others` aggregated alongside.
+    """Total signed changes by `keys`, with any `others` aggregated alongside.
 
     Each sum comes with `<sum>_terms`, the number of its non-null terms, which tells a sum of 0
     from a sum of nothing.
@@ -31,7 +25,7 @@ def tally(changes: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame
     terms = dict(zip(_SUMS, (inflow(), outflow(), F.col("amount_abs"))))
     return changes.groupBy(*keys).agg(
         F.sum(sign).alias("transactions_count"),
-        *[or_zero(total(sign * term)).alias(name) for name, term in terms.items()],
+        *[or_zero(quick_total(sign * term)).alias(name) for name, term in terms.items()],
         *[
             F.sum(F.when(term.isNull(), 0).otherwise(sign)).alias(f"{name}_terms")
             for name, term in terms.items()

@@ -12,41 +12,54 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_range, month_start
 from tillbook.functions.money import TOTAL, or_zero, whole_quotient
 from tillbook.operators.relational import latest_per_key
-from tillbook.operators.sequences import first_value, next_value, running_sums
+from tillbook.operators.sequences import first_value, next_value, over_sequence, running_sum
 from tillbook.sources.workspace import materialize
 from tillbook.views.activity import activity_by
+from tillbook.views.cleaning import clean_transactions
 
 BOOKING_ORDER = ("transaction_date", "transaction_id")
 
+_DATED_TRANSACTION = ("account_id", "transaction_id", "transaction_date")
 
-def latest_transaction_per_account(transactions: DataFrame) -> DataFrame:
-    """The newest transaction of each account, by account; `rn` is its place, so always 1."""
-    newest = latest_per_key(transactions, "account_id", BOOKING_ORDER)
-    return newest.withColumn("rn", F.lit(1)).orderBy("account_id")
 
+def latest_transaction_per_account(stored_transactions: DataFrame) -> DataFrame:
+    """The newest transaction of each account, by account; `rn` is its place, so always 1.
 
-def next_transaction_date(transactions: DataFrame) -> DataFrame:
-    """Every transaction with the date of its account's next one, in booking order."""
-    rows = transactions.select("account_id", "transaction_id", "transaction_date")
-    return next_value(
-        rows, ["account_id"], BOOKING_ORDER, "transaction_date", "next_transaction_date"
-    )
+    The input is the stored table, so that only the chosen rows need cleaning.
+    """
+    newest = latest_per_key(stored_transactions, "account_id", BOOKING_ORDER)
+    return clean_transactions(newest).withColumn("rn", F.lit(1)).orderBy("account_id")
 
 
-def first_transaction_date(transactions: DataFrame) -> DataFrame:
-    """Every transaction with the date of its account's first one, in booking order."""
-    rows = transactions.select("account_id", "transaction_id", "transaction_date", "amount_abs")
-    return first_value(
-        rows, ["account_id"], BOOKING_ORDER, "transaction_date", "first_transaction_date"
+def account_ledger(transactions: DataFrame) -> DataFrame:
+    """Every transaction in booking order, with what follows from its place in that order.
+
+    The next three reports are columns of the ledger. Spark computes only those that are selected.
+    """
+    ledger = over_sequence(
+        transactions.select("account_id", *BOOKING_ORDER, "amount_abs", "signed_amount"),
+        keys=["account_id"],
+        order=BOOKING_ORDER,
+        first_transaction_date=first_value("transaction_date"),
+        next_transaction_date=next_value("transaction_date"),
+        running_balance_change=running_sum("signed_amount"),
     )
+    return ledger.withColumn("running_balance_change", F.col("running_balance_change").cast(TOTAL))
+
+
+def next_transaction_date(ledger: DataFrame) -> DataFrame:
+    """Every transaction with the date of its account's next one; null on the last."""
+    return ledger.select(*_DATED_TRANSACTION, "next_transaction_date")
+
+
+def first_transaction_date(ledger: DataFrame) -> DataFrame:
+    """Every transaction with the date of its account's first one; null if any is undated."""
+    return ledger.select(*_DATED_TRANSACTION, "amount_abs", "first_transaction_date")
 
 
-def running_balance(transactions: DataFrame) -> DataFrame:
-    """Every transaction with its account's change of balance so far, in booking order."""
-    rows = transactions.select("account_id", *BOOKING_ORDER, "signed_amount")
-    balances = running_sums(rows, ["account_id"], BOOKING_ORDER, change=F.col("signed_amount"))
-    change = F.col("change").cast(TOTAL).alias("running_balance_change")
-    return balances.select(*rows.columns, change)
+def running_balance(ledger: DataFrame) -> DataFrame:
+    """Every transaction with its account's change of balance so far, from no opening balance."""
+    return ledger.select("account_id", *BOOKING_ORDER, "signed_amount", "running_balance_change")
 
 
 def month_end_balances(transactions: DataFrame, as_of: date) -> DataFrame:
@@ -76,9 +89,10 @@ def month_end_balances(transactions: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def above_avg_activity_accounts(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+def above_avg_activity_accounts(accounts: DataFrame, account_activity: DataFrame) -> DataFrame:
     """Accounts with more transactions than the mean over all account ids that have any."""
-    counts = materialize(transactions.groupBy("account_id").agg(F.count("*").alias("txn_count")))
+    count = F.col("transactions_count").alias("txn_count")
+    counts = materialize(account_activity.select("account_id", count))
     # A count exceeds the mean exactly when it exceeds the mean's whole part.
     usual = counts.select(whole_quotient(F.sum("txn_count"), F.count("*"))).scalar()
     return counts.where(F.col("txn_count") > usual).join(accounts, "account_id", "left_semi")

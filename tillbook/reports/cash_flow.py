@@ -1,44 +1,47 @@
-"""The bank's cash flow by month. Undated transactions form a null month, which sorts first."""
+"""The bank's cash flow by month. Undated transactions form a null month, which sorts first.
+
+`monthly_activity` is `activity_by(transactions, "transaction_month")`, so several reports can share
+one scan.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import or_zero, total
+from tillbook.functions.money import or_zero, quick_total
 from tillbook.functions.rules import is_incoming, is_outgoing
 from tillbook.operators.hot_keys import lookup
-from tillbook.views.activity import activity_by, inflow, outflow
+from tillbook.views.activity import inflow, outflow
 
 
-def monthly_cash_flow_trend(transactions: DataFrame) -> DataFrame:
+def monthly_cash_flow_trend(monthly_activity: DataFrame) -> DataFrame:
     """Inflows and outflows of each month that has transactions, in no particular order."""
-    months = activity_by(transactions, "transaction_month")
-    return months.select("transaction_month", "inflows", "outflows")
+    return monthly_activity.select("transaction_month", "inflows", "outflows")
 
 
-def monthly_flows(transactions: DataFrame) -> DataFrame:
+def monthly_flows(monthly_activity: DataFrame) -> DataFrame:
     """Total inflows and outflows, in month order."""
     return (
-        monthly_cash_flow_trend(transactions)
+        monthly_cash_flow_trend(monthly_activity)
         .withColumnsRenamed({"inflows": "total_inflows", "outflows": "total_outflows"})
         .orderBy("transaction_month")
     )
 
 
-def monthly_net_flow(transactions: DataFrame) -> DataFrame:
+def monthly_net_flow(monthly_activity: DataFrame) -> DataFrame:
     """Inflows, outflows and their difference, in month order."""
     return (
-        monthly_cash_flow_trend(transactions)
+        monthly_cash_flow_trend(monthly_activity)
         .withColumn("net_flow", F.col("inflows") - F.col("outflows"))
         .orderBy("transaction_month")
     )
 
 
-def mom_inflow_change(transactions: DataFrame) -> DataFrame:
+def mom_inflow_change(monthly_activity: DataFrame) -> DataFrame:
     """Each month's inflows against those of the last earlier month that has transactions."""
     # The window needs no partitioning: its input has one row per month.
     previous = F.lag("total_inflows").over(Window.orderBy("transaction_month"))
     return (
-        monthly_cash_flow_trend(transactions)
+        monthly_cash_flow_trend(monthly_activity)
         .select("transaction_month", F.col("inflows").alias("total_inflows"))
         .withColumn("prev_month_inflows", previous)
         .withColumn("mom_change", F.col("total_inflows") - F.col("prev_month_inflows"))
@@ -46,11 +49,10 @@ def mom_inflow_change(transactions: DataFrame) -> DataFrame:
     )
 
 
-def peak_volume_month(transactions: DataFrame, months: int = 1) -> DataFrame:
+def peak_volume_month(monthly_activity: DataFrame, months: int = 1) -> DataFrame:
     """The months with the largest volume by amount; the earlier month wins a tie."""
     return (
-        activity_by(transactions, "transaction_month")
-        .withColumnRenamed("volume", "total_transaction_volume")
+        monthly_activity.withColumnRenamed("volume", "total_transaction_volume")
         .select("transaction_month", "transactions_count", "total_transaction_volume")
         .orderBy(F.desc("total_transaction_volume"), "transaction_month")
         .limit(months)
@@ -70,9 +72,9 @@ def reconcile_flows_by_currency(transactions: DataFrame, accounts: DataFrame) ->
         lookup(transactions, currencies, ["account_id"], "transaction_id", "left")
         .groupBy("transaction_month", "currency_code")
         .agg(
-            or_zero(total(inflow() - outflow())).alias("net_flow"),
-            or_zero(total("signed_amount")).alias("signed_total"),
-            or_zero(total(other_direction)).alias("other_direction_gap"),
+            or_zero(quick_total(inflow() - outflow())).alias("net_flow"),
+            or_zero(quick_total("signed_amount")).alias("signed_total"),
+            or_zero(quick_total(other_direction)).alias("other_direction_gap"),
         )
         .withColumn("negative_amount_gap", unexplained)
     )

@@ -1,32 +1,36 @@
-"""Use, size and fraud of transactions by channel. Null and empty channels are groups too."""
+"""Use, size and fraud of transactions by channel. Null and empty channels are groups too.
+
+`activity` is `activity_by(transactions, "channel")` or any finer grouping, so several reports can
+share one scan.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import or_zero, percent, ratio, total, truncated_mean
+from tillbook.functions.money import or_zero, percent, quick_total, ratio, truncated_mean
 from tillbook.operators.relational import aggregate_ignoring_case
-from tillbook.views.activity import activity_by, combined_measures, with_customer
+from tillbook.views.activity import combined_measures, with_customer
 
 # A quantile's position is off by at most one in this many rows.
 _QUANTILE_ACCURACY = 10_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def avg_amount_by_channel(transactions: DataFrame) -> DataFrame:
+def avg_amount_by_channel(activity: DataFrame) -> DataFrame:
     """The mean absolute amount in each channel, largest first."""
     average = truncated_mean("volume", "amounts_count").alias("avg_transaction_amount")
     return (
-        _channel_activity(transactions)
+        aggregate_ignoring_case(activity, ["channel"], combined_measures())
         .select("channel", average)
         .orderBy(F.desc("avg_transaction_amount"), "channel")
     )
 
 
-def fraud_rate_by_channel(transactions: DataFrame) -> DataFrame:
+def fraud_rate_by_channel(activity: DataFrame) -> DataFrame:
     """The flagged percentage of each channel's transactions, highest first."""
     rate = percent("fraud_count", "transactions_count").alias("fraud_rate_pct")
     return (
-        _channel_activity(transactions)
+        aggregate_ignoring_case(activity, ["channel"], combined_measures())
         .select("channel", "transactions_count", "fraud_count", rate)
         .orderBy(F.desc("fraud_rate_pct"), "channel")
     )
@@ -41,9 +45,9 @@ def channel_performance(transactions: DataFrame, accounts: DataFrame) -> DataFra
         .agg(
             F.count("*").alias("transactions_count"),
             F.count_distinct("customer_id").alias("customers_count"),
-            or_zero(total("amount_abs")).alias("volume"),
+            or_zero(quick_total("amount_abs")).alias("volume"),
             F.count_if("is_fraud_flag").alias("fraud_count"),
-            or_zero(total(flagged_amount)).alias("fraud_volume"),
+            or_zero(quick_total(flagged_amount)).alias("fraud_volume"),
         )
     )
     month_volume = F.sum("volume").over(Window.partitionBy("transaction_month"))
@@ -70,9 +74,3 @@ def approx_amount_quantiles(transactions: DataFrame) -> DataFrame:
             *[estimates[index].alias(name) for index, name in enumerate(_QUANTILES)],
         )
     )
-
-
-def _channel_activity(transactions: DataFrame) -> DataFrame:
-    """Choosing a spelling takes a sort, so it is done on one row per spelling."""
-    spellings = activity_by(transactions, "channel")
-    return aggregate_ignoring_case(spellings, ["channel"], combined_measures())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_range, month_start
 from tillbook.functions.money import or_zero, total
 from tillbook.functions.rules import HIGH, LOW, RISK_LEVELS
-from tillbook.operators.sequences import running_sums
+from tillbook.operators.sequences import over_sequence, position
 from tillbook.sources.workspace import materialize
 from tillbook.views.activity import activity_by, owners, with_customer
 from tillbook.views.profiles import with_churn_risk
@@ -32,7 +32,7 @@ def churn_watchlist(profile: DataFrame) -> DataFrame:
     urgency = F.array_position(F.lit(list(RISK_LEVELS)), F.col("churn_risk"))
     days_idle = F.col("days_since_last_transaction")
     order = [urgency, days_idle.isNull(), -days_idle, "customer_id"]
-    return running_sums(materialize(rows), [], order, list_position=F.lit(1))
+    return over_sequence(materialize(rows), [], order, list_position=position())
 
 
 def high_churn_customers(profile: DataFrame, level: str = HIGH) -> DataFrame:

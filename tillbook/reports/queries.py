@@ -17,33 +17,34 @@ from tillbook.reports import (
     spending,
 )
 from tillbook.settings import REPORTING_DATE
+from tillbook.sources.schemas import TRANSACTIONS
 from tillbook.views.activity import customer_activity
 from tillbook.views.bank import Bank
 
 
 def monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank's inflows and outflows for each month."""
-    return cash_flow.monthly_flows(Bank(spark, data_dir).transactions)
+    return cash_flow.monthly_flows(Bank(spark, data_dir).activity("transaction_month"))
 
 
 def monthly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank's inflows, outflows and net flow for each month."""
-    return cash_flow.monthly_net_flow(Bank(spark, data_dir).transactions)
+    return cash_flow.monthly_net_flow(Bank(spark, data_dir).activity("transaction_month"))
 
 
 def monthly_cash_flow_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly series of inflows and outflows for a trend chart."""
-    return cash_flow.monthly_cash_flow_trend(Bank(spark, data_dir).transactions)
+    return cash_flow.monthly_cash_flow_trend(Bank(spark, data_dir).activity("transaction_month"))
 
 
 def mom_inflow_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the bank's inflows change from month to month."""
-    return cash_flow.mom_inflow_change(Bank(spark, data_dir).transactions)
+    return cash_flow.mom_inflow_change(Bank(spark, data_dir).activity("transaction_month"))
 
 
 def peak_volume_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month in which the most money moved."""
-    return cash_flow.peak_volume_month(Bank(spark, data_dir).transactions)
+    return cash_flow.peak_volume_month(Bank(spark, data_dir).activity("transaction_month"))
 
 
 def reconcile_flows_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +55,12 @@ def reconcile_flows_by_currency(spark: SparkSession, data_dir: str) -> DataFrame
 
 def avg_amount_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean size of a transaction in each channel."""
-    return channels.avg_amount_by_channel(Bank(spark, data_dir).transactions)
+    return channels.avg_amount_by_channel(Bank(spark, data_dir).activity("channel"))
 
 
 def fraud_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each channel's transactions that is flagged as fraud."""
-    return channels.fraud_rate_by_channel(Bank(spark, data_dir).transactions)
+    return channels.fraud_rate_by_channel(Bank(spark, data_dir).activity("channel"))
 
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,22 +138,25 @@ def approx_inflow_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_transaction_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest transaction of each account."""
-    return accounts.latest_transaction_per_account(Bank(spark, data_dir).transactions)
+    return accounts.latest_transaction_per_account(Bank(spark, data_dir).stored(TRANSACTIONS))
 
 
 def next_transaction_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the date of the next one on its account."""
-    return accounts.next_transaction_date(Bank(spark, data_dir).transactions)
+    ledger = accounts.account_ledger(Bank(spark, data_dir).transactions)
+    return accounts.next_transaction_date(ledger)
 
 
 def first_transaction_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the date of the first one on its account."""
-    return accounts.first_transaction_date(Bank(spark, data_dir).transactions)
+    ledger = accounts.account_ledger(Bank(spark, data_dir).transactions)
+    return accounts.first_transaction_date(ledger)
 
 
 def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's change of balance after every transaction."""
-    return accounts.running_balance(Bank(spark, data_dir).transactions)
+    ledger = accounts.account_ledger(Bank(spark, data_dir).transactions)
+    return accounts.running_balance(ledger)
 
 
 def month_end_balances(
@@ -165,7 +169,7 @@ def month_end_balances(
 def above_avg_activity_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that are busier than the average used account."""
     bank = Bank(spark, data_dir)
-    return accounts.above_avg_activity_accounts(bank.accounts, bank.transactions)
+    return accounts.above_avg_activity_accounts(bank.accounts, bank.activity("account_id"))
 
 
 def churn_watchlist(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:

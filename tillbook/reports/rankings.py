@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, ratio, total
 from tillbook.operators.ranking import dense_rank_descending, rank_descending
-from tillbook.operators.sequences import running_sums
-from tillbook.operators.slicing import count_below
+from tillbook.operators.sequences import over_sequence, position, running_sum
+from tillbook.operators.slicing import with_bucket
 from tillbook.sources.workspace import materialize
 
 # A percentile boundary is off by at most this share of the customers.
@@ -42,12 +42,12 @@ def volume_concentration(customers: DataFrame, activity: DataFrame) -> DataFrame
             "customer_id", or_zero("volume").alias("volume")
         )
     )
-    curve = running_sums(
+    curve = over_sequence(
         volumes,
         keys=[],
         order=[-F.col("volume"), "customer_id"],
-        volume_position=F.lit(1),
-        cumulative_volume=F.col("volume"),
+        volume_position=position(),
+        cumulative_volume=running_sum("volume"),
     )
     overall = volumes.select(total("volume")).scalar()
     return curve.withColumn("cumulative_share", ratio("cumulative_volume", overall))
@@ -60,5 +60,5 @@ def approx_inflow_percentiles(profile: DataFrame) -> DataFrame:
     boundaries = totals.select(largest_first.alias("value")).approxQuantile(
         "value", [percent / 100 for percent in range(1, 100)], _PERCENTILE_ERROR
     )
-    passed = count_below(largest_first, F.lit(boundaries).cast("array<double>"), len(boundaries))
-    return totals.withColumn("inflow_percentile", 1 + passed)
+    placed = with_bucket(totals, "passed", largest_first, [repr(value) for value in boundaries])
+    return placed.select(*totals.columns, (1 + F.col("passed")).alias("inflow_percentile"))

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column slows the building of plans by a quarter.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Checkpoint files go away once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state grows with the accounts and events, so it belongs on disk.

@@ -54,6 +54,13 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._locate(name)):
             raise FileExistsError(self / name)
 
+    def create_temporary_folder(self) -> str:
+        """Create a new folder inside this one that goes away when the application ends."""
+        name = f"staged-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._locate(name))
+        self._files.deleteOnExit(self._locate(name))
+        return self / name
+
     def _locate(self, name: str):
         return self._hadoop_path(self / name)
 

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.folders import Folder
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -31,3 +33,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them where the loss of an executor can't touch them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table that lasts as long as the application.
+
+    Spark knows the true size of such a table when it plans a join, and can read single columns.
+    """
+    spark = rows.sparkSession
+    path = Folder(spark, shared_folder(spark)).create_temporary_folder()
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

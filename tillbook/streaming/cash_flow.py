@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.plans.changes import ChangeLog
-from tillbook.plans.tallies import add_tallies, as_additions, tally
+from tillbook.plans.tallies import add_tallies, tally
 from tillbook.sources.schemas import FEED_NAME, FEED_SCHEMA, TRANSACTIONS
 from tillbook.sources.tables import read_table
 from tillbook.sources.versioned import VersionedTable
 from tillbook.sources.workspace import output_folder
 from tillbook.streaming.running import CATCH_UP, Pace, read_stream, run_stream
-from tillbook.views.cleaning import clean_transactions
 
 _BY_MONTH = ("transaction_month",)
 
@@ -29,11 +28,11 @@ def stream_monthly_net_flow(
     log = ChangeLog(stored, f"{output_dir}/monthly_net_flow_changes")
     totals = VersionedTable(spark, f"{output_dir}/monthly_net_flow")
     if not totals.exists:
-        totals.replace(tally(as_additions(stored), _BY_MONTH))
+        totals.replace(tally(log.opening(), _BY_MONTH))
 
     def handle_batch(events: DataFrame, _batch_id: int) -> None:
         log.record(events)
-        differences = tally(clean_transactions(log.since(totals), "sign"), _BY_MONTH)
+        differences = tally(log.since(totals), _BY_MONTH)
         totals.replace(add_tallies(totals.read(), differences, _BY_MONTH), log.position)
 
     feed = read_stream(spark, data_dir, FEED_NAME, FEED_SCHEMA, pace)

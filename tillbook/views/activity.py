@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import ColumnOrName
-from tillbook.functions.money import total
+from tillbook.functions.money import quick_total, total
 from tillbook.functions.rules import is_incoming, is_outgoing
 from tillbook.operators.hot_keys import lookup
 
@@ -42,10 +42,10 @@ def activity_by(transactions: DataFrame, *keys: ColumnOrName) -> DataFrame:
         F.count("*").alias("transactions_count"),
         F.count("amount_abs").alias("amounts_count"),
         F.count_if("is_fraud_flag").alias("fraud_count"),
-        total(inflow()).alias("inflows"),
-        total(outflow()).alias("outflows"),
-        total("amount_abs").alias("volume"),
-        total("signed_amount").alias("balance_change"),
+        quick_total(inflow()).alias("inflows"),
+        quick_total(outflow()).alias("outflows"),
+        quick_total("amount_abs").alias("volume"),
+        quick_total("signed_amount").alias("balance_change"),
         F.max("transaction_date").alias("last_transaction_date"),
     )
 
@@ -59,6 +59,11 @@ def combined_measures() -> list[Column]:
     ]
 
 
+def regroup(activity: DataFrame, *keys: str) -> DataFrame:
+    """Merge the measures of finer groups into coarser ones."""
+    return activity.groupBy(*keys).agg(*combined_measures())
+
+
 def owners(accounts: DataFrame) -> DataFrame:
     """The `customer_id` of each account that has one."""
     return accounts.select("account_id", "customer_id").where(F.col("customer_id").isNotNull())
@@ -72,8 +77,7 @@ def with_customer(transactions: DataFrame, accounts: DataFrame, how: str = "inne
 
 def roll_up_to_customers(account_activity: DataFrame, accounts: DataFrame) -> DataFrame:
     """Merge the measures of each customer's accounts."""
-    owned = account_activity.join(owners(accounts), "account_id")
-    return owned.groupBy("customer_id").agg(*combined_measures())
+    return regroup(account_activity.join(owners(accounts), "account_id"), "customer_id")
 
 
 def customer_activity(transactions: DataFrame, accounts: DataFrame) -> DataFrame:

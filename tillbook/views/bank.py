@@ -10,6 +10,7 @@ from tillbook.settings import REPORTING_DATE
 from tillbook.sources.schemas import ACCOUNTS, CUSTOMERS, LOANS, TRANSACTIONS, Table
 from tillbook.sources.tables import read_table
 from tillbook.views import cleaning, profiles
+from tillbook.views.activity import activity_by
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,10 @@ class Bank:
         """A table before cleaning."""
         return read_table(self.spark, self.data_dir, table)
 
+    def activity(self, *keys: str) -> DataFrame:
+        """The standard measures of the cleaned transactions, grouped by some of their columns."""
+        return activity_by(self.transactions, *keys)
+
     @cached_property
     def customers(self) -> DataFrame:
         return cleaning.clean_customers(self.stored(CUSTOMERS), self.as_of)
