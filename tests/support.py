@@ -9,11 +9,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillbook.definitions import sql_definition
 from tillbook.sources.schemas import FEED_NAME, FEED_SCHEMA, TABLES, delivery_schema
+from tillbook.sources.versioned import VersionedTable
 
 SCHEMAS = {
     **{table.name: table.schema for table in TABLES},
@@ -22,6 +23,16 @@ SCHEMAS = {
 }
 
 
+def payment(account_id, day=None, amount=None, direction=None) -> dict:
+    """A transaction that has no id yet."""
+    return dict(account_id=account_id, transaction_date=day, amount=amount, direction=direction)
+
+
+def numbered(*transactions: Mapping) -> list[dict]:
+    """The transactions with ids from 1."""
+    return [{"transaction_id": key, **row} for key, row in enumerate(transactions, 1)]
+
+
 def write_rows(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Write rows of the input `name`. Missing values are null; dates and amounts may be text."""
     schema = to_arrow_schema(SCHEMAS[name])
@@ -42,6 +53,11 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def stored(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """A table that a job has written."""
+    return VersionedTable(spark, f"{output_dir}/{name}").read()
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a data folder."""
     connection = duckdb.connect()
@@ -74,12 +90,15 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple], ordered
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_definition(
+    result: DataFrame, name: str, data_dir: str, check_order: bool = True
+) -> None:
     """The order of the rows is compared too if the definition ends in an ORDER BY."""
     sql = sql_definition(name)
     columns, expected = run_sql(data_dir, sql)
     assert result.columns == columns
-    assert_same_rows(rows_of(result), expected, ordered=sql.splitlines()[-1].startswith("ORDER BY"))
+    ordered = check_order and sql.splitlines()[-1].startswith("ORDER BY")
+    assert_same_rows(rows_of(result), expected, ordered)
 
 
 def _typed(value, arrow_type: pa.DataType):

@@ -29,13 +29,7 @@ def customer_behavior_clusters(
     """
     folder = f"{output_folder(spark, output_dir)}/behavior_clusters"
     measures = materialize(Bank(spark, data_dir).profile.select("customer_id", *_MEASURES))
-    customers = _standardised(measures)
-
-    if measures.isEmpty():
-        clustered = customers.withColumn("cluster_id", F.lit(0))
-    else:
-        clustered = _fit(customers, clusters).transform(_with_vector(customers)).drop("features")
-    members = store(clustered, f"{folder}/members")
+    members = store(_clustered(_standardised(measures), clusters), f"{folder}/members")
 
     means = [F.avg(name).alias(f"mean_{name}") for name in (*_MEASURES, *_FEATURES)]
     summary = members.groupBy("cluster_id").agg(F.count("*").alias("customers_count"), *means)
@@ -56,8 +50,8 @@ def _standardised(measures: DataFrame) -> DataFrame:
     return measures.withColumns(features)
 
 
-def _fit(customers: DataFrame, clusters: int) -> KMeansModel:
-    """The best of a few k-means runs.
+def _clustered(customers: DataFrame, clusters: int) -> DataFrame:
+    """Add the `cluster_id` from the best of a few k-means runs.
 
     Customers are first pooled in the cells of a fine grid, each weighing as much as it holds. All
     of them count, but the iterations run over the occupied cells.
@@ -66,6 +60,8 @@ def _fit(customers: DataFrame, clusters: int) -> KMeansModel:
     centres = [F.avg(name).alias(name) for name in _FEATURES]
     pooled = customers.groupBy(*cells).agg(*centres, F.count("*").alias("weight"))
     points = _with_vector(materialize(pooled.select(*_FEATURES, "weight")))
+    if points.count() < 2:
+        return customers.withColumn("cluster_id", F.lit(0))
 
     def attempt(seed: int) -> KMeansModel:
         return KMeans(
@@ -78,7 +74,8 @@ def _fit(customers: DataFrame, clusters: int) -> KMeansModel:
         ).fit(points)
 
     models = map_concurrently(customers.sparkSession, attempt, range(_ATTEMPTS))
-    return min(models.values(), key=lambda model: model.summary.trainingCost)
+    best = min(models.values(), key=lambda model: model.summary.trainingCost)
+    return best.transform(_with_vector(customers)).drop("features")
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:

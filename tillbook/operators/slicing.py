@@ -50,7 +50,8 @@ class SlicedSequence:
         self._long_rows = with_bucket(rows.where(is_long), SLICE, position, boundaries)
         sliced = with_bucket(rows, SLICE, F.when(is_long, position), boundaries)
         # One range shuffle and one sort serve both the windows and the order of the result.
-        self.rows = sliced.repartitionByRange(*self._piece)
+        spread = sliced.repartitionByRange(*self._piece)
+        self.rows = spread.sortWithinPartitions(*self._piece, *self._order)
         self.within = Window.partitionBy(*self._piece).orderBy(*self._order)
         self.across = Window.partitionBy(*keys).orderBy(SLICE)
 

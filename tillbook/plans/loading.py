@@ -58,6 +58,7 @@ def append_delivery(
     output_dir = output_folder(spark, output_dir)
     delivery = read_deliveries(spark, data_dir)
     delivery_id = delivery_id or fingerprint(spark, data_dir, [t.delivery_name for t in TABLES])
+    run = f"append/{delivery_id}"
 
     def open_copy(table: Table) -> VersionedTable:
         target = VersionedTable(spark, f"{output_dir}/{table.name}")
@@ -68,12 +69,12 @@ def append_delivery(
     targets = map_concurrently(spark, open_copy, TABLES)
     outcomes = []
     for table, target in targets.items():
-        quarantine = VersionedTable(spark, f"{output_dir}/quarantine/{delivery_id}/{table.name}")
-        if delivery_id not in target.marks:
+        quarantine = VersionedTable(spark, f"{output_dir}/quarantine/{run}/{table.name}")
+        if run not in target.marks:
             parents = targets[table.parent].read() if table.parent else None
             validated = validate(delivery[table], table, parents, stored=target.read())
             quarantine.replace(rejected(validated))
-            target.append(accepted(validated, table), {delivery_id: target.version + 1})
+            target.append(accepted(validated, table), {run: target.version + 1})
         reasons = quarantine.read().select("line_no", "outcome")
         lines = delivery[table].join(reasons, "line_no", "left").fillna({"outcome": LOADED})
         outcomes.append(_outcomes(lines, table))
@@ -95,17 +96,18 @@ def upsert_customers(
     output_dir = output_folder(spark, output_dir)
     delivered = read_delivery(spark, data_dir, CUSTOMERS)
     delivery_id = delivery_id or fingerprint(spark, data_dir, [CUSTOMERS.delivery_name])
+    run = f"upsert/{delivery_id}"
     target = VersionedTable(spark, f"{output_dir}/{CUSTOMERS.name}")
     receipt = VersionedTable(spark, f"{output_dir}/customer_changes/{delivery_id}")
 
-    if delivery_id not in target.marks:
+    if run not in target.marks:
         outcome = F.coalesce(own_defect(delivered, CUSTOMERS), F.lit(LOADED))
         checked = delivered.withColumn("outcome", outcome)
-        store(rejected(checked), f"{output_dir}/quarantine/{delivery_id}/{CUSTOMERS.name}")
+        store(rejected(checked), f"{output_dir}/quarantine/{run}/{CUSTOMERS.name}")
         newest = latest_per_key(accepted(checked, CUSTOMERS, "line_no"), CUSTOMERS.key, ["line_no"])
         stored = target.read() if target.exists else read_table(spark, data_dir, CUSTOMERS)
         receipt.replace(_upserted(stored, newest, CUSTOMERS))
-        marks = {**target.marks, delivery_id: target.version + 1}
+        marks = {**target.marks, run: target.version + 1}
         target.replace(receipt.read().drop("change_kind"), marks)
     return receipt.read()
 

@@ -20,19 +20,23 @@ _MONTH = "transaction_month"
 
 
 def merge_transaction_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Apply new and corrected transactions, and scan the table with each row's winning event.
 
     The first run writes a merged copy of the table in `data_dir`, divided by month. Later runs
     rewrite only the months that a transaction enters or leaves. Rows remember the event that set
-    them, so feeds may repeat each other and arrive in any order.
+    them, so feeds may repeat each other and arrive in any order. Events that name no transaction
+    are quarantined under `delivery_id`, by default a fingerprint of the feed's files.
     """
     output_dir = output_folder(spark, output_dir)
     feed = read_feed(spark, data_dir)
-    feed_id = fingerprint(spark, data_dir, [FEED_NAME])
+    delivery_id = delivery_id or fingerprint(spark, data_dir, [FEED_NAME])
     nameless = feed.where(F.col(TRANSACTIONS.key).isNull()).distinct()
-    store(nameless, f"{output_dir}/quarantine/{feed_id}/{FEED_NAME}")
+    store(nameless, f"{output_dir}/quarantine/merge/{delivery_id}/{FEED_NAME}")
 
     table = VersionedTable(spark, f"{output_dir}/{TRANSACTIONS.name}", partition_by=_MONTH)
     if table.exists:

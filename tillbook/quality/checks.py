@@ -10,6 +10,8 @@ from tillbook.functions.rules import is_incoming, is_outgoing
 from tillbook.operators.hot_keys import lookup
 from tillbook.operators.medians import with_lower_median
 
+ADULT_AGE = 18
+GREATEST_AGE = 120
 OUTLIER_FACTOR = 10
 OUTLIER_GROUP_SIZE = 5
 
@@ -34,6 +36,49 @@ def dq_accounts_without_transactions(accounts: DataFrame, transactions: DataFram
     return _childless(accounts, transactions, "account_id")
 
 
+def dq_customer_defects(customers: DataFrame, as_of: date) -> DataFrame:
+    """One row for each defect of each customer. Minors are listed as age groups hide them."""
+    born, today = F.col("birth_date"), F.lit(as_of)
+    has_name = (F.col("first_name") != "") & (F.col("last_name") != "")
+    defects = {
+        "missing_name": ~has_name.eqNullSafe(True),
+        "implausible_birth_date": ~born.between(F.add_months(today, -12 * GREATEST_AGE), today),
+        "joined_before_birth": F.col("join_date") < born,
+        "minor": (born > F.add_months(today, -12 * ADULT_AGE)) & (born <= today),
+    }
+    return customers.select("customer_id", _each_that_applies(defects))
+
+
+def dq_account_defects(accounts: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    """One row for each defect of each account."""
+    people = customers.select("customer_id", "join_date", F.lit(True).alias("is_known"))
+    opened, closed, status = F.col("open_date"), F.col("close_date"), F.lower("account_status")
+    defects = {
+        "no_owner": F.col("is_known").isNull(),
+        "opened_before_joining": opened < F.col("join_date"),
+        "closed_before_opening": closed < opened,
+        "closed_without_date": (status == "closed") & closed.isNull(),
+        "open_after_closing": (status == "open") & (closed < as_of),
+    }
+    rows = lookup(accounts, people, ["customer_id"], "account_id", "left")
+    return rows.select("account_id", _each_that_applies(defects), "customer_id")
+
+
+def dq_loan_defects(loans: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    """One row for each defect of each loan."""
+    people = customers.select("customer_id", F.lit(True).alias("is_known"))
+    yearly_interest = F.col("loan_amount") * F.col("interest_rate") / 100
+    defects = {
+        "no_borrower": F.col("is_known").isNull(),
+        "negative_terms": F.least("loan_amount", "interest_rate", "monthly_installment") < 0,
+        "ends_before_start": F.col("end_date") < F.col("start_date"),
+        "installment_below_interest": 12 * F.col("monthly_installment") < yearly_interest,
+        "active_after_end": (F.lower("loan_status") == "active") & (F.col("end_date") < as_of),
+    }
+    rows = lookup(loans, people, ["customer_id"], "loan_id", "left")
+    return rows.select("loan_id", _each_that_applies(defects), "customer_id")
+
+
 def dq_transaction_defects(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row for each defect of each transaction."""
     lives = accounts.select("account_id", "open_date", "close_date", F.lit(True).alias("is_known"))

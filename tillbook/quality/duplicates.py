@@ -29,13 +29,12 @@ def dq_repeated_transactions(transactions: DataFrame) -> DataFrame:
     """
     required = ["account_id", "transaction_date", "amount"]
     texts = ["transaction_type", "direction", "merchant_category", "channel", "city"]
-    rows = transactions.dropna(subset=required).select(
-        "transaction_id", *required, *[fold(name).alias(name) for name in texts]
-    )
-    grouped = with_group_totals(
-        rows, [*required, *texts], original_id=F.min("transaction_id"), group_size=F.count("*")
-    )
-    return grouped.where(F.col("transaction_id") != F.col("original_id")).drop(*texts)
+    return _repeats(transactions, "transaction_id", required, texts)
+
+
+def dq_repeated_loans(loans: DataFrame) -> DataFrame:
+    """Loans with the borrower, start, amount and type of one with a smaller id."""
+    return _repeats(loans, "loan_id", ["customer_id", "start_date", "loan_amount"], ["loan_type"])
 
 
 def duplicate_customer_clusters(customers: DataFrame) -> DataFrame:
@@ -68,6 +67,16 @@ def duplicate_customer_clusters(customers: DataFrame) -> DataFrame:
     ).union(alone)
 
 
+def _repeats(rows: DataFrame, key: str, required: list[str], texts: list[str]) -> DataFrame:
+    """All but the first of the rows that agree in non-null `required` values and folded `texts`."""
+    folded = [fold(name).alias(name) for name in texts]
+    compared = rows.dropna(subset=required).select(key, *required, *folded)
+    grouped = with_group_totals(
+        compared, [*required, *texts], original_id=F.min(key), group_size=F.count("*")
+    )
+    return grouped.where(F.col(key) != F.col("original_id")).drop(*texts)
+
+
 def _typo_clusters(identities: DataFrame) -> DataFrame:
     """The `master` and the number of `members` for each identity that is linked to another."""
     components = connected_components(one_edit_links(identities, "identity", "birth_date", "name"))

@@ -41,6 +41,27 @@ def dq_accounts_without_transactions(
     return checks.dq_accounts_without_transactions(bank.accounts, bank.transactions)
 
 
+def dq_customer_defects(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Customers without a name, with an impossible birth date, or under age."""
+    return checks.dq_customer_defects(Bank(spark, data_dir, as_of).customers, as_of)
+
+
+def dq_account_defects(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Accounts without an owner, or whose dates and status contradict each other."""
+    bank = Bank(spark, data_dir, as_of)
+    return checks.dq_account_defects(bank.accounts, bank.customers, as_of)
+
+
+def dq_loan_defects(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Loans without a borrower, or with terms, dates or a status that can't be right."""
+    bank = Bank(spark, data_dir, as_of)
+    return checks.dq_loan_defects(bank.loans, bank.customers, as_of)
+
+
 def dq_transaction_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions with an impossible amount, direction, account or date."""
     bank = Bank(spark, data_dir)
@@ -62,6 +83,11 @@ def dq_repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.dq_repeated_transactions(read_table(spark, data_dir, TRANSACTIONS))
 
 
+def dq_repeated_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans recorded again under a new id."""
+    return duplicates.dq_repeated_loans(Bank(spark, data_dir).loans)
+
+
 def duplicate_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master record of every customer, following chains of typos."""
     return duplicates.duplicate_customer_clusters(Bank(spark, data_dir).customers)

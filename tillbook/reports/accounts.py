@@ -18,6 +18,7 @@ from tillbook.views.activity import activity_by
 from tillbook.views.cleaning import clean_transactions
 
 BOOKING_ORDER = ("transaction_date", "transaction_id")
+DORMANT_DAYS = 365
 
 _DATED_TRANSACTION = ("account_id", "transaction_id", "transaction_date")
 
@@ -96,3 +97,27 @@ def above_avg_activity_accounts(accounts: DataFrame, account_activity: DataFrame
     # A count exceeds the mean exactly when it exceeds the mean's whole part.
     usual = counts.select(whole_quotient(F.sum("txn_count"), F.count("*"))).scalar()
     return counts.where(F.col("txn_count") > usual).join(accounts, "account_id", "left_semi")
+
+
+def dormant_accounts(
+    accounts: DataFrame, account_activity: DataFrame, as_of: date, idle_days: int = DORMANT_DAYS
+) -> DataFrame:
+    """Accounts that aren't closed but have lain unused for more than `idle_days`.
+
+    An account without a dated transaction has been idle since it was opened.
+    """
+    is_closed = F.col("close_date").isNotNull() | F.lower("account_status").eqNullSafe("closed")
+    days_idle = F.datediff(F.lit(as_of), F.coalesce("last_transaction_date", "open_date"))
+    return (
+        accounts.where(~is_closed)
+        .join(account_activity, "account_id", "left")
+        .where(days_idle > idle_days)
+        .select(
+            "account_id",
+            "customer_id",
+            "currency_code",
+            "last_transaction_date",
+            days_idle.alias("days_idle"),
+            or_zero("balance_change").alias("balance_change"),
+        )
+    )

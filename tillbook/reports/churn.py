@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_range, month_start
-from tillbook.functions.money import or_zero, total
+from tillbook.functions.money import or_zero, ratio, total
 from tillbook.functions.rules import HIGH, LOW, RISK_LEVELS
 from tillbook.operators.sequences import over_sequence, position
 from tillbook.sources.workspace import materialize
@@ -117,3 +117,17 @@ def churn_risk_history(
         "churn_risk",
         F.lag("churn_risk").over(in_order).alias("previous_churn_risk"),
     )
+
+
+def churn_risk_transitions(history: DataFrame) -> DataFrame:
+    """How many customers went from each level to each level at every month end of a history."""
+    customers = F.count("*")
+    at_previous_level = F.sum(customers).over(Window.partitionBy("month_end", "previous_churn_risk"))
+    return (
+        history.where(F.col("previous_churn_risk").isNotNull())
+        .groupBy("month_end", "previous_churn_risk", "churn_risk")
+        .agg(
+            customers.alias("customers_count"),
+            ratio(customers, at_previous_level).alias("share_of_previous"),
+        )
+    )

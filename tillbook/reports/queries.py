@@ -172,6 +172,12 @@ def above_avg_activity_accounts(spark: SparkSession, data_dir: str) -> DataFrame
     return accounts.above_avg_activity_accounts(bank.accounts, bank.activity("account_id"))
 
 
+def dormant_accounts(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Open accounts that have gone unused for over a year, with the money that was left on them."""
+    bank = Bank(spark, data_dir, as_of)
+    return accounts.dormant_accounts(bank.accounts, bank.activity("account_id"), as_of)
+
+
 def churn_watchlist(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The order in which the retention team should approach customers."""
     return churn.churn_watchlist(Bank(spark, data_dir, as_of).profile)
@@ -199,6 +205,13 @@ def churn_risk_history(
     return churn.churn_risk_history(bank.customers, bank.accounts, bank.transactions, as_of)
 
 
+def churn_risk_transitions(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """The monthly flows of customers between the levels of churn risk."""
+    return churn.churn_risk_transitions(churn_risk_history(spark, data_dir, as_of))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """How many of each joining month's customers still transact as time passes."""
     bank = Bank(spark, data_dir, as_of)

@@ -44,7 +44,7 @@ def write_files(rows: DataFrame, path: str, file_format: str = "parquet") -> Non
 
 
 def read_files(
-    spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: str = "parquet"
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str, file_format: str
 ) -> DataFrame:
     """Read files under a declared schema, failing on a record that doesn't fit it."""
     reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format], mode="FAILFAST")

@@ -12,12 +12,11 @@ together with the rows and tell a restarted job what it has done already.
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillbook.sources.files import read_files, write_files
 from tillbook.sources.folders import Folder
@@ -31,7 +30,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
-    schema: dict = field(default_factory=dict)
+    columns: dict[str, str] = field(default_factory=dict)
     file_format: str = "parquet"
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
@@ -41,8 +40,8 @@ class _Version:
 class VersionedTable:
     """A table in a folder, as of the moment it was opened or last written through this object.
 
-    `partition_by` names a date column that divides a Parquet table into folders. An existing
-    table keeps its format and partitioning.
+    `file_format` and `partition_by`, a date column that divides a Parquet table into folders,
+    apply when the table is created or replaced. Other writes follow the table as it is.
     """
 
     def __init__(
@@ -56,8 +55,8 @@ class VersionedTable:
         self._spark = spark
         self._root = Folder(spark, path)
         newest = self._root.find_last("_versions/*.json")
-        unwritten = _Version(file_format=file_format, partition_by=partition_by)
-        self._current = self._load(newest) if newest else unwritten
+        self._blank = _Version(file_format=file_format, partition_by=partition_by)
+        self._current = self._load(newest) if newest else self._blank
 
     @property
     def version(self) -> int:
@@ -97,36 +96,36 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make `rows` the whole table, and `marks` its only marks."""
-        self._commit(rows, kept=[], marks=marks or {})
+        self._add_to(self._blank, rows, marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self._commit(rows, kept=self._current.folders, marks={**self.marks, **(marks or {})})
+        """Add rows. A column that only some writes have is null in the rows of the others."""
+        self._add_to(self._current, rows, marks)
 
     def replace_partitions(
         self, values: Iterable[date | None], rows: DataFrame, marks: Marks | None = None
     ) -> None:
         """Make `rows` the whole content of some partitions; those it has no row for disappear."""
         kept = sorted(set(self._current.folders) - set(self._folders_of(values)))
-        self._commit(rows, kept=kept, marks={**self.marks, **(marks or {})})
+        self._add_to(replace(self._current, folders=kept), rows, marks)
 
-    def _commit(self, rows: DataFrame, kept: list[str], marks: Marks) -> None:
-        version = _Version(
+    def _add_to(self, base: _Version, rows: DataFrame, marks: Marks | None) -> None:
+        version = replace(
+            base,
             number=self.version + 1,
-            schema=rows.schema.jsonValue(),
-            file_format=self._current.file_format,
-            partition_by=self._current.partition_by,
-            folders=[*kept, *self._write(rows)],
-            marks=dict(marks),
+            columns=base.columns | dict(rows.dtypes),
+            folders=base.folders + self._write(rows, base),
+            marks=base.marks | dict(marks or {}),
         )
         self._root.create_text(self._file_of(version.number), json.dumps(asdict(version)))
         self._current = version
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, layout: _Version) -> list[str]:
         write_id = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         folder = f"{_WRITE_ID}={write_id}"
-        column = self._current.partition_by
+        column = layout.partition_by
         if column is None:
-            write_files(rows, self._root / folder, self._current.file_format)
+            write_files(rows, self._root / folder, layout.file_format)
             return [folder]
         # Rebalancing gathers a partition into few files, yet splits one too large for a task.
         gathered = rows.hint("rebalance", column).withColumn(_WRITE_ID, F.lit(write_id))
@@ -136,12 +135,12 @@ class VersionedTable:
     def _scan(self, folders: list[str]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self._root.path}")
-        schema = StructType.fromJson(self._current.schema)
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in self._current.columns.items())
         paths = [self._root / folder for folder in folders]
         if self._current.partition_by is None:
             return read_files(self._spark, paths, schema, self._current.file_format)
         reader = self._spark.read.schema(schema).option("basePath", self._root.path)
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*paths).select(*self._current.columns)
 
     def _folders_of(self, values: Iterable[date | None]) -> list[str]:
         wanted = {f"{self._current.partition_by}={value or _NULL_PARTITION}" for value in values}

@@ -23,7 +23,7 @@ def stream_load_transactions(
     """
     output_dir = output_folder(spark, output_dir)
     accounts = read_table(spark, data_dir, ACCOUNTS)
-    quarantine = VersionedTable(spark, f"{output_dir}/quarantine/{TRANSACTIONS.delivery_name}")
+    quarantine = VersionedTable(spark, f"{output_dir}/quarantine/stream/{TRANSACTIONS.name}")
     table = VersionedTable(spark, f"{output_dir}/{TRANSACTIONS.name}")
     if not table.exists:
         table.replace(read_table(spark, data_dir, TRANSACTIONS))
