@@ -59,8 +59,9 @@ def output_dir(tmp_path) -> str:
 
 
 @pytest.fixture
-def without_broadcasts(spark) -> Iterator[None]:
-    """Makes joins take the path that they take when every table is large."""
+def as_if_large(spark, monkeypatch) -> Iterator[None]:
+    """Makes joins and sequences take the paths that they take when every table is large."""
+    monkeypatch.setattr("tillbook.operators.slicing._LEAST_SLICE_ROWS", 20)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -14,8 +14,10 @@ from tests.support import (
     rows_of,
     stored,
 )
+from tillbook.plans.loading import append_delivery, load_bank_tables
 from tillbook.plans.merging import merge_transaction_feed
 from tillbook.plans.refreshing import refresh_customer_360, refresh_monthly_customer_transactions
+from tillbook.reports.queries import monthly_flows
 from tillbook.sources.schemas import TABLES
 
 FEED_JOBS = [merge_transaction_feed, refresh_monthly_customer_transactions, refresh_customer_360]
@@ -78,3 +80,20 @@ def test_a_profile_rolls_forward_month_after_month(spark, bank_of, output_dir):
         moved = stored(spark, output_dir, f"churn_risk_changes/{day}")
         labels = by_key(moved, "customer_id", "previous_churn_risk", "churn_risk")
         assert labels == {customer: ("Low", "Medium")}
+
+
+def test_loading_merging_and_appending_work_on_one_set_of_tables(spark, bank_of, output_dir):
+    def delivery(transaction_id: int, amount: str) -> str:
+        line = {"line_no": 1, "transaction_id": transaction_id}
+        return bank_of(raw_transactions=[line | payment(None, "2026-01-05", amount, "In")])
+
+    def correction(transaction_id: int, amount: str) -> str:
+        corrected = payment(None, "2026-02-05", amount, "In")
+        return bank_of(transaction_feed=[event(transaction_id, transaction_id, corrected)])
+
+    load_bank_tables(spark, delivery(1, "1"), output_dir)
+    append_delivery(spark, delivery(2, "2"), output_dir)
+    merge_transaction_feed(spark, correction(2, "20"), output_dir)
+    append_delivery(spark, delivery(3, "3"), output_dir)
+    merge_transaction_feed(spark, correction(3, "300"), output_dir)
+    assert rows_of(monthly_flows(spark, output_dir), "total_inflows") == [(1,), (320,)]

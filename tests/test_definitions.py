@@ -19,7 +19,7 @@ def test_on_a_realistic_bank(spark, sample_bank, name):
     assert_matches_definition(JOBS[name](spark, sample_bank), name, sample_bank)
 
 
-@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_skewed_and_dirty_rows(spark, awkward_bank, name):
     assert_matches_definition(JOBS[name](spark, awkward_bank), name, awkward_bank)

@@ -37,7 +37,8 @@ def test_active_customers(spark, data_dir):
     )
 
     def within(last, months):
-        return len({key for age in range(months) for key in active.get(month_start(last, -age), [])})
+        period = [month_start(last, -age) for age in range(months)]
+        return len({key for month in period for key in active.get(month, [])})
 
     estimates = queries.approx_active_customers(spark, data_dir)
     assert by_key(estimates, *estimates.columns) == {

@@ -48,7 +48,7 @@ def test_a_row_gets_its_first_defect_and_rejections_cascade(spark, bank_of, outp
     assert by_key(quarantined, "line_no", "birth_date") == {1: "soon", 2: "soon", 3: None, 5: None}
 
 
-def test_a_stopped_and_repeated_load_leaves_exactly_the_loaded_rows(spark, awkward_bank, output_dir):
+def test_a_stopped_and_repeated_load_leaves_just_the_loaded_rows(spark, awkward_bank, output_dir):
     run_with_stops(lambda: loading.load_bank_tables(spark, awkward_bank, output_dir), versions={1})
     loading.load_bank_tables(spark, awkward_bank, output_dir)
     for table in TABLES:
@@ -91,8 +91,8 @@ def test_a_stopped_and_repeated_upsert_reports_its_first_effect(spark, awkward_b
     assert_matches_definition(result, "upsert_customers", awkward_bank)
     table = read_table(spark, output_dir, CUSTOMERS)
     assert_same_rows(rows_of(table), rows_of(result.drop("change_kind")))
-    reasons = rows_of(stored(spark, output_dir, "quarantine/upsert/monday/dim_customers"), "outcome")
-    assert set(reasons) == {("null_key",), ("bad_value",), ("too_long",)}
+    quarantined = stored(spark, output_dir, "quarantine/upsert/monday/dim_customers")
+    assert set(rows_of(quarantined, "outcome")) == {("null_key",), ("bad_value",), ("too_long",)}
 
 
 def test_an_appended_delivery_can_still_update_known_customers(spark, bank_of, output_dir):
@@ -138,6 +138,14 @@ def test_unreadable_records_are_quarantined(spark, tmp_path, output_dir):
     )
 
 
+def test_a_spreadsheet_csv_with_a_byte_order_mark_and_crlf_loads(spark, tmp_path):
+    Path(tmp_path, "csv").mkdir()
+    text = ",".join(TRANSACTIONS.columns) + "\r\n1,,,,,,,,,true\r\n"
+    Path(tmp_path, "csv", "sheet.csv").write_bytes(text.encode("utf-8-sig"))
+    table = loading.load_transaction_files(spark, str(tmp_path))
+    assert by_key(table, "transaction_id", "is_fraud_flag") == {1: True}
+
+
 def test_a_folder_without_files_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         loading.load_transaction_files(spark, str(tmp_path))

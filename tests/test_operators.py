@@ -20,7 +20,7 @@ from tillbook.operators.slicing import with_bucket
 
 ROWS = 30_000
 
-pytestmark = pytest.mark.usefixtures("without_broadcasts")
+pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.fixture

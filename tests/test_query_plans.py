@@ -6,7 +6,7 @@ import pytest
 
 from tillbook.jobs import QUERIES
 
-pytestmark = pytest.mark.usefixtures("without_broadcasts")
+pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.fixture
@@ -45,7 +45,8 @@ def test_a_ledger_report_computes_only_its_own_column(plan_of):
 
 
 def test_a_report_on_the_profile_reads_only_what_it_uses(plan_of):
-    assert set(re.findall(r"ReadSchema: struct<(.*)>", plan_of("outflows_by_city", "formatted"))) == {
+    plan = plan_of("outflows_by_city", "formatted")
+    assert set(re.findall(r"ReadSchema: struct<(.*)>", plan)) == {
         "customer_id:bigint,city:string",
         "account_id:bigint,customer_id:bigint",
         "account_id:bigint,amount:decimal(12,2),direction:string",

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.stops import Stopped, stopping
-from tests.support import assert_same_rows, rows_of, write_rows
+from tests.support import assert_matches_definition, assert_same_rows, rows_of, write_rows
+from tillbook.jobs import JOBS
+from tillbook.sources.files import write_files
 from tillbook.sources.schemas import CUSTOMERS, TRANSACTIONS
 from tillbook.sources.tables import fingerprint, read_delivery, read_table, store
 from tillbook.sources.versioned import VersionedTable
@@ -40,7 +42,8 @@ def test_extreme_dates_and_decimals_survive_a_round_trip(spark, output_dir, file
 
 def test_a_replaced_table_may_change_its_format(spark, output_dir):
     store(spark.range(3), output_dir)
-    assert all(name.endswith(".csv") for name in store(spark.range(3), output_dir, "csv").inputFiles())
+    replaced = store(spark.range(3), output_dir, "csv")
+    assert {Path(name).suffix for name in replaced.inputFiles()} == {".csv"}
 
 
 def test_a_stopped_write_leaves_the_old_table_and_its_marks(spark, output_dir):
@@ -74,11 +77,14 @@ def test_a_writer_that_missed_a_version_is_refused(spark, output_dir):
         second.append(spark.range(5))
 
 
-def test_appended_rows_can_be_read_from_any_version_on(spark, output_dir):
+def test_compaction_keeps_the_rows_columns_and_marks_of_all_appends(spark, output_dir):
     table = VersionedTable(spark, output_dir)
-    for number in range(3):
-        table.append(spark.range(number, number + 1))
-    assert [ids(table.read_appended(since)) for since in range(4)] == [[0, 1, 2], [1, 2], [2], []]
+    table.append(spark.range(1).withColumn("note", F.lit("first")), {"monday": 1})
+    table.append(spark.range(1, 2), {"tuesday": 2})
+    table.compact()
+    assert set(rows_of(table.read())) == {(0, "first"), (1, None)}
+    assert table.marks == {"monday": 1, "tuesday": 2}
+    assert (len(table.paths), len(table.superseded_paths())) == (1, 2)
 
 
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, output_dir):
@@ -108,6 +114,20 @@ def test_a_delivery_that_lacks_columns_is_refused(spark, sample_bank, output_dir
         read_delivery(spark, output_dir, CUSTOMERS)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_inputs_may_be_text_files(spark, awkward_bank, output_dir, file_format):
+    for name in ("fact_transactions", "raw_transactions", "transaction_feed"):
+        rows = spark.read.parquet(f"{awkward_bank}/{name}.parquet")
+        write_files(rows, f"{output_dir}/{name}.{file_format}", file_format)
+    for job in ("clean_transactions", "conform_transactions", "stream_fraud_rate"):
+        assert_matches_definition(JOBS[job](spark, output_dir), job, awkward_bank)
+
+
+def test_a_missing_input_is_named(spark, output_dir):
+    with pytest.raises(FileNotFoundError, match="no dim_customers"):
+        read_table(spark, output_dir, CUSTOMERS)
+
+
 def test_a_fingerprint_changes_only_with_its_inputs(spark, bank_of):
     data_dir = bank_of()
     before = fingerprint(spark, data_dir, ["raw_loans"])

@@ -66,7 +66,8 @@ def stream_of(spark, tmp_path):
 
 def posted(event_id: int, transaction_id: int, time: str, received: str | None = None) -> dict:
     ids = {"event_id": event_id, "transaction_id": transaction_id}
-    return {**ids, "posted_at": time, "received_at": received or time, **payment(1, None, "5", "Out")}
+    times = {"posted_at": time, "received_at": received or time}
+    return ids | times | payment(1, None, "5", "Out")
 
 
 @pytest.mark.parametrize("name", STREAMING_JOBS)

@@ -80,7 +80,9 @@ def test_a_snapshot_ignores_changes_until_it_is_taken_again(spark, bank_of):
     data_dir = bank_of(
         dim_customers=[{"customer_id": key} for key in (1, 2)],
         dim_accounts=[{"account_id": key, "customer_id": key} for key in (1, 2)],
-        fact_transactions=numbered(payment(1, None, "5000", "In"), payment(2, None, "5000.01", "In")),
+        fact_transactions=numbered(
+            payment(1, None, "5000", "In"), payment(2, None, "5000.01", "In")
+        ),
     )
     high_value_customers(spark, data_dir)
     changed = numbered(payment(1, None, "9000", "In"))

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,10 +19,14 @@ from tillbook.streaming.running import Pace
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
     spark = build_session(f"tillbook {options.command}", dict(options.conf))
     if options.command == "locate":
         table = VersionedTable(spark, options.table)
         print(*(table.superseded_paths() if options.superseded else table.paths), sep="\n")
+    elif options.command == "compact":
+        VersionedTable(spark, options.table).compact()
     else:
         _run(spark, options).show(options.show, truncate=False)
 
@@ -39,22 +44,25 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session = argparse.ArgumentParser(add_help=False)
-    session.add_argument(
-        "--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE"
-    )
     parser = argparse.ArgumentParser("tillbook", description="Retail-banking analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
+
+    def add_command(name: str, description: str) -> argparse.ArgumentParser:
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
+        command.add_argument(
+            "--conf", action="append", default=[], type=_setting, help="a Spark setting: KEY=VALUE"
+        )
+        return command
+
     for name, job in JOBS.items():
-        text = inspect.getdoc(job)
-        summary = text.splitlines()[0]
-        _add_options(commands.add_parser(name, help=summary, description=text, parents=[session]), job)
+        _add_options(add_command(name, inspect.getdoc(job)), job)
 
-    locate = commands.add_parser(
-        "locate", help="Print the folders that hold a stored table's rows.", parents=[session]
-    )
+    locate = add_command("locate", "Print the folders that hold a stored table's rows.")
     locate.add_argument("table", help="the table's folder")
-    locate.add_argument("--superseded", action="store_true", help="print the unused folders instead")
+    locate.add_argument("--superseded", action="store_true", help="print the unused ones instead")
+    compact = add_command("compact", "Rewrite a stored table in one piece.")
+    compact.add_argument("table", help="the table's folder")
     return parser
 
 

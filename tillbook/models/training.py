@@ -20,9 +20,7 @@ _SCORE_DECIMALS = 5
 
 def logistic_regression() -> LogisticRegression:
     """A classifier whose light penalty keeps rare categories tame and probabilities calibrated."""
-    return LogisticRegression(
-        labelCol=LABEL, weightCol=WEIGHT, regParam=2e-5, standardization=False, tol=1e-4
-    )
+    return LogisticRegression(labelCol=LABEL, weightCol=WEIGHT, regParam=3e-4, tol=1e-3)
 
 
 def train(

@@ -20,6 +20,7 @@ SLICE = "_slice"
 
 _SLICES_PER_PARTITION = 4
 _MOST_SLICES = 50_000
+_LEAST_SLICE_ROWS = 10_000
 _SAMPLES_PER_SLICE = 20
 
 
@@ -87,10 +88,13 @@ def with_bucket(rows: DataFrame, name: str, value: Column, boundaries: Sequence[
 
 def _sample_cuts(positions: DataFrame, key_hash: Column) -> list[Row]:
     """The `key` and the `position`, as JSON, of about one row per slice, in ascending order."""
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(positions), _MOST_SLICES)
-    wanted = slices * _SAMPLES_PER_SLICE
-    sample = positions.sample(wanted / max(positions.count(), wanted), seed=0)
+    count = positions.count()
+    useful = _SLICES_PER_PARTITION * shuffle_partitions(positions)
+    slices = min(useful, count // _LEAST_SLICE_ROWS, _MOST_SLICES)
+    if slices < 2:
+        return []
 
+    sample = positions.sample(slices * _SAMPLES_PER_SLICE / count, seed=0)
     position = F.struct(*positions.columns)
     in_order = F.sort_array(F.collect_list(position))
     evenly_spaced = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)

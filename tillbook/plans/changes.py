@@ -30,11 +30,6 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions.where(F.col(_KEY).isNotNull()), _KEY, PRECEDENCE)
 
 
-def overlay(current: DataFrame, newer: DataFrame) -> DataFrame:
-    """The current versions with `newer` ones, one per id, replacing them or added to them."""
-    return current.join(newer, _KEY, "left_anti").unionByName(newer.select(*current.columns))
-
-
 def signed_changes(known: DataFrame, events: DataFrame) -> DataFrame:
     """What the events change, in the columns of the known versions.
 
@@ -80,19 +75,19 @@ class ChangeLog:
 
     def record(self, events: DataFrame) -> None:
         """Append what the events change; recording them again appends no rows."""
-        known = self._stored.unionByName(self._fed_versions()) if self._log.exists else self._stored
-        self._log.append(signed_changes(known, self._essentials(events)))
+        known = self.history().where(F.col("sign") > 0).drop("sign")
+        changes = signed_changes(known, self._essentials(events))
+        self._log.append(changes.withColumn("entry", F.lit(self._log.version + 1)))
 
     def since(self, totals: VersionedTable) -> DataFrame:
         """The changes that a table of totals doesn't hold yet."""
-        return self._log.read_appended(totals.marks.get(self._MARK, 0))
-
-    def transactions(self) -> DataFrame:
-        """The stored transactions with all recorded changes applied."""
-        return overlay(self._stored, newest_versions(self._fed_versions()))
+        return self._log.read().where(F.col("entry") > totals.marks.get(self._MARK, 0))
 
-    def _fed_versions(self) -> DataFrame:
-        return self._log.read().where(F.col("sign") > 0).drop("sign")
+    def history(self) -> DataFrame:
+        """The opening and all recorded changes, which add up to the present transactions."""
+        if not self._log.exists:
+            return self.opening()
+        return self.opening().unionByName(self._log.read().drop("entry"))
 
     @staticmethod
     def _essentials(versions: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Loading deliveries into the bank's tables. Rejected rows go to `<output_dir>/quarantine`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_of
 from tillbook.operators.relational import latest_per_key, union_all
 from tillbook.plans.parallel import map_concurrently
 from tillbook.plans.validation import LOADED, accepted, own_defect, rejected, validate
+from tillbook.plans.working_copy import MONTH, append_to_copy, open_copy, with_month
 from tillbook.sources.conforming import conform
 from tillbook.sources.files import UNREADABLE, read_untrusted_files
 from tillbook.sources.folders import Folder
@@ -60,13 +62,7 @@ def append_delivery(
     delivery_id = delivery_id or fingerprint(spark, data_dir, [t.delivery_name for t in TABLES])
     run = f"append/{delivery_id}"
 
-    def open_copy(table: Table) -> VersionedTable:
-        target = VersionedTable(spark, f"{output_dir}/{table.name}")
-        if not target.exists:
-            target.replace(read_table(spark, data_dir, table))
-        return target
-
-    targets = map_concurrently(spark, open_copy, TABLES)
+    targets = map_concurrently(spark, partial(open_copy, spark, data_dir, output_dir), TABLES)
     outcomes = []
     for table, target in targets.items():
         quarantine = VersionedTable(spark, f"{output_dir}/quarantine/{run}/{table.name}")
@@ -74,7 +70,7 @@ def append_delivery(
             parents = targets[table.parent].read() if table.parent else None
             validated = validate(delivery[table], table, parents, stored=target.read())
             quarantine.replace(rejected(validated))
-            target.append(accepted(validated, table), {run: target.version + 1})
+            append_to_copy(target, accepted(validated, table), {run: target.version + 1})
         reasons = quarantine.read().select("line_no", "outcome")
         lines = delivery[table].join(reasons, "line_no", "left").fillna({"outcome": LOADED})
         outcomes.append(_outcomes(lines, table))
@@ -138,10 +134,8 @@ def load_transaction_files(
     unreadable = records.where(~is_readable).select("source_format", UNREADABLE)
     store(unreadable, f"{output_dir}/quarantine/transaction_files")
 
-    month = "transaction_month"
-    table = VersionedTable(spark, f"{output_dir}/{TRANSACTIONS.name}", partition_by=month)
-    readable = records.where(is_readable).drop(UNREADABLE)
-    table.replace(readable.withColumn(month, month_of("transaction_date")))
+    table = VersionedTable(spark, f"{output_dir}/{TRANSACTIONS.name}", partition_by=MONTH)
+    table.replace(with_month(records.where(is_readable).drop(UNREADABLE)))
     return table.read()
 
 

@@ -3,21 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_of
-from tillbook.plans.changes import (
-    PRECEDENCE,
-    as_versions,
-    newest_versions,
-    overlay,
-    signed_changes,
-)
+from tillbook.plans.changes import PRECEDENCE, as_versions, newest_versions, signed_changes
+from tillbook.plans.working_copy import MONTH, with_month
 from tillbook.sources.schemas import FEED_NAME, TRANSACTIONS
 from tillbook.sources.tables import fingerprint, read_feed, read_table, store
 from tillbook.sources.versioned import VersionedTable, partition_values
 from tillbook.sources.workspace import materialize, output_folder
 
-_MONTH = "transaction_month"
-
 
 def merge_transaction_feed(
     spark: SparkSession,
@@ -27,10 +19,12 @@ def merge_transaction_feed(
 ) -> DataFrame:
     """Apply new and corrected transactions, and scan the table with each row's winning event.
 
-    The first run writes a merged copy of the table in `data_dir`, divided by month. Later runs
-    rewrite only the months that a transaction enters or leaves. Rows remember the event that set
-    them, so feeds may repeat each other and arrive in any order. Events that name no transaction
-    are quarantined under `delivery_id`, by default a fingerprint of the feed's files.
+    The table in `output_dir` begins as a copy of the one in `data_dir`. The first merge divides it
+    by month, and later ones rewrite only the months that a transaction enters or leaves. Rows
+    remember the event that set them, so feeds may repeat each other and arrive in any order.
+
+    Events that name no transaction are quarantined under `delivery_id`, by default a fingerprint
+    of the feed's files.
     """
     output_dir = output_folder(spark, output_dir)
     feed = read_feed(spark, data_dir)
@@ -38,23 +32,25 @@ def merge_transaction_feed(
     nameless = feed.where(F.col(TRANSACTIONS.key).isNull()).distinct()
     store(nameless, f"{output_dir}/quarantine/merge/{delivery_id}/{FEED_NAME}")
 
-    table = VersionedTable(spark, f"{output_dir}/{TRANSACTIONS.name}", partition_by=_MONTH)
-    if table.exists:
-        _merge_touched_months(table, _with_month(feed))
+    table = VersionedTable(spark, f"{output_dir}/{TRANSACTIONS.name}", partition_by=MONTH)
+    if "event_id" in table.columns:
+        _merge_touched_months(table, with_month(feed))
     else:
-        stored = as_versions(read_table(spark, data_dir, TRANSACTIONS))
-        table.replace(_with_month(overlay(stored, newest_versions(feed))))
+        stored = read_table(spark, output_dir if table.exists else data_dir, TRANSACTIONS)
+        table.replace(with_month(_overlay(as_versions(stored), newest_versions(feed))))
     return table.read().select(*TRANSACTIONS.columns, "event_id")
 
 
 def _merge_touched_months(table: VersionedTable, feed: DataFrame) -> None:
     key = TRANSACTIONS.key
-    changes = materialize(signed_changes(table.read().select(key, _MONTH, *PRECEDENCE), feed))
-    months = partition_values(changes, _MONTH)
+    changes = materialize(signed_changes(table.read().select(key, MONTH, *PRECEDENCE), feed))
+    months = partition_values(changes, MONTH)
     if months:
         effective = newest_versions(feed).join(changes, key, "left_semi")
-        table.replace_partitions(months, overlay(table.read_partitions(months), effective))
+        table.replace_partitions(months, _overlay(table.read_partitions(months), effective))
 
 
-def _with_month(transactions: DataFrame) -> DataFrame:
-    return transactions.withColumn(_MONTH, month_of("transaction_date"))
+def _overlay(current: DataFrame, newer: DataFrame) -> DataFrame:
+    """The current versions with `newer` ones, one per id, replacing them or added to them."""
+    untouched = current.join(newer, TRANSACTIONS.key, "left_anti")
+    return untouched.unionByName(newer.select(*current.columns))

@@ -19,7 +19,10 @@ def map_concurrently(
     """The result of `work` for each item. The first failure cancels what hasn't begun."""
     pool = ThreadPoolExecutor(_JOBS_AT_ONCE)
     try:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        # Each thread needs its own copy of the caller's job group and other local properties.
+        futures = {
+            item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
+        }
         return {item: future.result() for item, future in futures.items()}
     finally:
         pool.shutdown(cancel_futures=True)

@@ -19,7 +19,7 @@ from tillbook.sources.workspace import materialize, output_folder, stage
 from tillbook.views.activity import regroup, roll_up_to_customers
 from tillbook.views.bank import Bank
 from tillbook.views.catalog import register_views
-from tillbook.views.profiles import profile_from_activity
+from tillbook.views.profiles import activity_profile, with_loans
 
 # A report's function, which also gives it its name, and the arguments to call it with.
 Reports = dict[Callable[..., DataFrame], tuple]
@@ -133,7 +133,8 @@ def _standing_reports(bank: Bank) -> Reports:
     by_channel = materialize(bank.activity("channel", "transaction_month"))
     by_month = regroup(by_channel, "transaction_month")
     by_customer = roll_up_to_customers(by_account, bank.accounts)
-    profile = stage(profile_from_activity(bank.customers, by_customer, bank.loans, bank.as_of))
+    labelled = activity_profile(bank.customers, by_customer, bank.as_of)
+    profile = stage(with_loans(labelled, bank.loans))
     ledger = materialize(accounts.account_ledger(bank.transactions))
     return {
         **_standing_checks(bank),

@@ -14,17 +14,17 @@ from tillbook.functions.dates import month_start
 from tillbook.operators.hot_keys import lookup
 from tillbook.plans.changes import ChangeLog
 from tillbook.plans.tallies import add_tallies, null_without_terms, tally
+from tillbook.plans.working_copy import MONTH
 from tillbook.settings import REPORTING_DATE
 from tillbook.sources.schemas import TRANSACTIONS
 from tillbook.sources.tables import read_feed, store
 from tillbook.sources.versioned import VersionedTable, partition_values
-from tillbook.sources.workspace import materialize, output_folder
+from tillbook.sources.workspace import materialize, output_folder, stage
 from tillbook.views.activity import owners, with_customer
 from tillbook.views.bank import Bank
-from tillbook.views.profiles import profile_from_activity
+from tillbook.views.profiles import activity_profile, with_loans
 
-_MONTH = "transaction_month"
-_CUSTOMER_MONTH = ("customer_id", _MONTH)
+_CUSTOMER_MONTH = ("customer_id", MONTH)
 _LAST_DATE = "last_transaction_date"
 
 
@@ -39,7 +39,7 @@ def refresh_monthly_customer_transactions(
     bank = Bank(spark, data_dir)
     log = _change_log(bank, output_dir)
     path = f"{output_dir}/monthly_customer_transactions"
-    totals = VersionedTable(spark, path, partition_by=_MONTH)
+    totals = VersionedTable(spark, path, partition_by=MONTH)
 
     def by_customer_month(changes: DataFrame) -> DataFrame:
         return tally(with_customer(changes, bank.accounts), _CUSTOMER_MONTH)
@@ -49,7 +49,7 @@ def refresh_monthly_customer_transactions(
 
     log.record(read_feed(spark, data_dir))
     differences = materialize(by_customer_month(log.since(totals)))
-    months = partition_values(differences, _MONTH)
+    months = partition_values(differences, MONTH)
     updated = add_tallies(totals.read_partitions(months), differences, _CUSTOMER_MONTH)
     totals.replace_partitions(months, updated, log.position)
     return totals.read().select(
@@ -101,33 +101,37 @@ def _change_log(bank: Bank, output_dir: str) -> ChangeLog:
 def _updated_account_totals(totals: VersionedTable, log: ChangeLog) -> DataFrame:
     """Counts and sums follow from the changes alone, but a latest date can't be subtracted.
 
-    It is looked up again, only for the accounts whose latest transaction was replaced.
+    It is looked up again, only for the accounts that lost a transaction on their latest day.
     """
-    sign, day = F.col("sign"), F.col("transaction_date")
-    differences = tally(
-        log.since(totals),
-        ["account_id"],
-        F.max(F.when(sign > 0, day)).alias(_LAST_DATE),
-        F.max(F.when(sign < 0, day)).alias("last_withdrawn"),
+    gained, day = F.col("transactions_count"), F.col("transaction_date")
+    differences = tally(log.since(totals), ["account_id", "transaction_date"]).withColumns(
+        {_LAST_DATE: F.when(gained > 0, day), "day_of_loss": F.when(gained < 0, day)}
     )
-    updated = materialize(
-        add_tallies(
-            totals.read(),
-            differences,
-            ["account_id"],
-            F.max(_LAST_DATE).alias(_LAST_DATE),
-            (F.max("last_withdrawn") == F.max(_LAST_DATE)).alias("in_doubt"),
-        )
+    last_date = F.max(_LAST_DATE).alias(_LAST_DATE)
+    in_doubt = (F.max("day_of_loss") == F.max(_LAST_DATE)).alias("in_doubt")
+    added = materialize(
+        add_tallies(totals.read(), differences, ["account_id"], last_date, in_doubt)
+    )
+
+    looked_up = _last_dates(log, stage(added.where("in_doubt").select("account_id")))
+    settled = F.when(F.col("in_doubt"), F.col("looked_up")).otherwise(F.col(_LAST_DATE))
+    return (
+        added.join(looked_up, "account_id", "left")
+        .withColumn(_LAST_DATE, settled)
+        .drop("in_doubt", "looked_up")
     )
-    in_doubt = updated.where("in_doubt").select("account_id")
-    looked_up = (
-        lookup(log.transactions(), in_doubt, ["account_id"], "transaction_id", "left_semi")
+
+
+def _last_dates(log: ChangeLog, accounts: DataFrame) -> DataFrame:
+    """The last day on which each of some accounts still has a transaction."""
+    return (
+        lookup(log.history(), accounts, ["account_id"], "transaction_id", "left_semi")
+        .groupBy("account_id", "transaction_date")
+        .agg(F.sum("sign").alias("remaining"))
+        .where(F.col("remaining") > 0)
         .groupBy("account_id")
-        .agg(F.max(day).alias("looked_up"))
+        .agg(F.max("transaction_date").alias("looked_up"))
     )
-    last_date = F.when(F.col("in_doubt"), F.col("looked_up")).otherwise(F.col(_LAST_DATE))
-    settled = updated.join(looked_up, "account_id", "left").withColumn(_LAST_DATE, last_date)
-    return settled.drop("in_doubt", "looked_up")
 
 
 def _profile(bank: Bank, account_totals: DataFrame) -> DataFrame:
@@ -141,4 +145,4 @@ def _profile(bank: Bank, account_totals: DataFrame) -> DataFrame:
             F.max(_LAST_DATE).alias(_LAST_DATE),
         )
     )
-    return profile_from_activity(bank.customers, activity, bank.loans, bank.as_of)
+    return with_loans(activity_profile(bank.customers, activity, bank.as_of), bank.loans)

@@ -11,7 +11,8 @@ SELECT * FROM (VALUES
     (1, 'dq_future_join_dates', (SELECT count(*) FROM dq_future_join_dates)),
     (2, 'dq_future_transactions', (SELECT count(*) FROM dq_future_transactions)),
     (3, 'dq_customers_without_accounts', (SELECT count(*) FROM dq_customers_without_accounts)),
-    (4, 'dq_accounts_without_transactions', (SELECT count(*) FROM dq_accounts_without_transactions)),
+    (4, 'dq_accounts_without_transactions',
+        (SELECT count(*) FROM dq_accounts_without_transactions)),
     (5, 'dq_duplicate_customers', (SELECT count(*) FROM dq_duplicate_customers)),
     (6, 'customers_by_segment', (SELECT count(*) FROM customers_by_segment)),
     (7, 'customers_by_city', (SELECT count(*) FROM customers_by_city)),
@@ -28,7 +29,8 @@ SELECT * FROM (VALUES
     (18, 'mom_inflow_change', (SELECT count(*) FROM mom_inflow_change)),
     (19, 'next_transaction_date', (SELECT count(*) FROM next_transaction_date)),
     (20, 'running_balance', (SELECT count(*) FROM running_balance)),
-    (21, 'dense_rank_customers_by_outflows', (SELECT count(*) FROM dense_rank_customers_by_outflows)),
+    (21, 'dense_rank_customers_by_outflows',
+        (SELECT count(*) FROM dense_rank_customers_by_outflows)),
     (22, 'first_transaction_date', (SELECT count(*) FROM first_transaction_date)),
     (23, 'churn_watchlist', (SELECT count(*) FROM churn_watchlist)),
     (24, 'outflows_by_city', (SELECT count(*) FROM outflows_by_city)),

@@ -122,12 +122,12 @@ def churn_risk_history(
 def churn_risk_transitions(history: DataFrame) -> DataFrame:
     """How many customers went from each level to each level at every month end of a history."""
     customers = F.count("*")
-    at_previous_level = F.sum(customers).over(Window.partitionBy("month_end", "previous_churn_risk"))
+    at_level = F.sum(customers).over(Window.partitionBy("month_end", "previous_churn_risk"))
     return (
         history.where(F.col("previous_churn_risk").isNotNull())
         .groupBy("month_end", "previous_churn_risk", "churn_risk")
         .agg(
             customers.alias("customers_count"),
-            ratio(customers, at_previous_level).alias("share_of_previous"),
+            ratio(customers, at_level).alias("share_of_previous"),
         )
     )

@@ -18,7 +18,6 @@ from tillbook.reports import (
 )
 from tillbook.settings import REPORTING_DATE
 from tillbook.sources.schemas import TRANSACTIONS
-from tillbook.views.activity import customer_activity
 from tillbook.views.bank import Bank
 
 
@@ -86,7 +85,7 @@ def customers_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outflows_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home cities whose customers spend the most."""
-    return customers.outflows_by_city(Bank(spark, data_dir).profile)
+    return customers.outflows_by_city(Bank(spark, data_dir).activity_profile)
 
 
 def above_avg_outflow_customers(
@@ -100,7 +99,7 @@ def high_value_customers(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Snapshot the customers with large inflows as `high_value_customers`, and read them."""
-    return customers.high_value_customers(Bank(spark, data_dir, as_of).profile)
+    return customers.high_value_customers(Bank(spark, data_dir, as_of).activity_profile)
 
 
 def active_customers_without_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,30 +109,27 @@ def active_customers_without_loans(spark: SparkSession, data_dir: str) -> DataFr
 
 def rank_customers_by_inflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers ranked by inflows, with gaps after ties."""
-    return rankings.rank_customers_by_inflows(Bank(spark, data_dir).profile)
+    return rankings.rank_customers_by_inflows(Bank(spark, data_dir).activity_profile)
 
 
 def top_customers_by_inflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inflow ranking without names."""
-    return rankings.top_customers_by_inflows(Bank(spark, data_dir).profile)
+    return rankings.top_customers_by_inflows(Bank(spark, data_dir).activity_profile)
 
 
 def dense_rank_customers_by_outflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers ranked by outflows, without gaps after ties."""
-    return rankings.dense_rank_customers_by_outflows(Bank(spark, data_dir).profile)
+    return rankings.dense_rank_customers_by_outflows(Bank(spark, data_dir).activity_profile)
 
 
 def volume_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curve that shows how few customers move most of the money."""
-    bank = Bank(spark, data_dir)
-    return rankings.volume_concentration(
-        bank.customers, customer_activity(bank.transactions, bank.accounts)
-    )
+    return rankings.volume_concentration(Bank(spark, data_dir).activity_profile)
 
 
 def approx_inflow_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's approximate inflow percentile, for value tiers."""
-    return rankings.approx_inflow_percentiles(Bank(spark, data_dir).profile)
+    return rankings.approx_inflow_percentiles(Bank(spark, data_dir).activity_profile)
 
 
 def latest_transaction_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +176,7 @@ def dormant_accounts(spark: SparkSession, data_dir: str, as_of: date = REPORTING
 
 def churn_watchlist(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The order in which the retention team should approach customers."""
-    return churn.churn_watchlist(Bank(spark, data_dir, as_of).profile)
+    return churn.churn_watchlist(Bank(spark, data_dir, as_of).activity_profile)
 
 
 def high_churn_customers(
@@ -194,7 +190,7 @@ def churn_risk_breakdown(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Churn risk by segment, age group and city, with subtotals for a dashboard."""
-    return churn.churn_risk_breakdown(Bank(spark, data_dir, as_of).profile)
+    return churn.churn_risk_breakdown(Bank(spark, data_dir, as_of).activity_profile)
 
 
 def churn_risk_history(
@@ -268,7 +264,7 @@ def loan_exposure_by_risk(
 ) -> DataFrame:
     """How much is lent at each combination of loan risk and churn risk."""
     bank = Bank(spark, data_dir, as_of)
-    return loans.loan_exposure_by_risk(bank.profile, bank.loans)
+    return loans.loan_exposure_by_risk(bank.activity_profile, bank.loans)
 
 
 def installment_burden(

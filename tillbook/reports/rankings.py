@@ -35,13 +35,9 @@ def dense_rank_customers_by_outflows(profile: DataFrame) -> DataFrame:
     return dense_rank_descending(totals, "total_outflows", "customer_id", "dense_outflow_rank")
 
 
-def volume_concentration(customers: DataFrame, activity: DataFrame) -> DataFrame:
+def volume_concentration(activity_profile: DataFrame) -> DataFrame:
     """The cumulative share of volume as customers are added from the largest down."""
-    volumes = materialize(
-        customers.join(activity, "customer_id", "left").select(
-            "customer_id", or_zero("volume").alias("volume")
-        )
-    )
+    volumes = materialize(activity_profile.select("customer_id", or_zero("volume").alias("volume")))
     curve = over_sequence(
         volumes,
         keys=[],

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 UNREADABLE = "unreadable_record"
@@ -15,16 +16,18 @@ _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark would write times only to the millisecond.
+_FULL_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _WRITE_OPTIONS = {
     "parquet": {},
-    "json": {},
+    "json": _FULL_TIMES,
     # A CSV file that may hold line breaks is read by one task, so files are kept short.
-    "csv": {**_CSV_DIALECT, "maxRecordsPerFile": 1_000_000},
+    "csv": {**_CSV_DIALECT, **_FULL_TIMES, "lineSep": "\n", "maxRecordsPerFile": 1_000_000},
 }
 
 _READ_OPTIONS = {
@@ -51,6 +54,12 @@ def read_files(
     return reader.schema(schema).load(list(paths))
 
 
+def stream_reader(spark: SparkSession, schema: StructType, file_format: str) -> DataStreamReader:
+    """The streaming counterpart of `read_files`, ready to load a path."""
+    reader = spark.readStream.format(file_format).schema(schema)
+    return reader.options(**_READ_OPTIONS[file_format], mode="FAILFAST")
+
+
 def read_untrusted_files(
     spark: SparkSession, path: str, schema: StructType, file_format: str
 ) -> DataFrame:

@@ -34,14 +34,6 @@ class Folder:
         statuses = self._statuses(pattern)
         return self._name(statuses[-1], pattern) if statuses else None
 
-    def describe(self, name: str) -> str:
-        """The size and age of a file or folder, as text that changes when it is rewritten."""
-        status = self._files.getFileStatus(self._locate(name))
-        content = self._files.getContentSummary(status.getPath())
-        entries = self._files.listStatus(status.getPath())
-        newest = max((entry.getModificationTime() for entry in entries), default=0)
-        return f"{status.getPath()} {content.getFileCount()} {content.getLength()} {newest}"
-
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._locate(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -1,31 +1,46 @@
 """Reading a data folder, and storing results.
 
-A data folder holds each input as `<name>.parquet`, a file or a folder of files. The four stored
-tables may instead be versioned tables called `<name>`, which is how the loading jobs leave them.
+A data folder holds each input as `<name>.parquet`, `<name>.csv` or `<name>.json`, a file or a
+folder of files. The four stored tables may instead be versioned tables called `<name>`, which is
+how the loading jobs leave them.
 """
 
-import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillbook.sources.files import FORMATS, read_files
 from tillbook.sources.folders import Folder
 from tillbook.sources.schemas import FEED_NAME, FEED_SCHEMA, TABLES, Table, delivery_schema
 from tillbook.sources.versioned import VersionedTable
 
 
+def find_input(folder: Folder, name: str) -> tuple[str, str]:
+    """The entry under which a data folder holds an input's files, and their format."""
+    for file_format in FORMATS:
+        if folder.exists(f"{name}.{file_format}"):
+            return f"{name}.{file_format}", file_format
+    raise FileNotFoundError(f"{folder.path} holds no {name} as any of {', '.join(FORMATS)}")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A stored table under its declared schema."""
     folder = Folder(spark, data_dir)
     if folder.exists(table.name):
         return VersionedTable(spark, folder / table.name).read().select(*table.columns)
-    return spark.read.schema(table.schema).parquet(folder / f"{table.name}.parquet")
+    return _read_input(spark, folder, table.name, table.schema)
 
 
 def read_delivery(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The unchecked rows delivered for a table. A delivery that lacks a column is refused."""
-    delivered = spark.read.parquet(f"{data_dir}/{table.delivery_name}.parquet")
-    return require_columns(delivered, delivery_schema(table).names, table.delivery_name)
+    """The unchecked rows delivered for a table. Parquet or CSV that lacks a column is refused."""
+    folder, schema = Folder(spark, data_dir), delivery_schema(table)
+    entry, file_format = find_input(folder, table.delivery_name)
+    if file_format != "parquet":
+        return read_files(spark, [folder / entry], schema, file_format)
+    # Under a declared schema, Spark would fill a missing Parquet column with nulls.
+    return require_columns(spark.read.parquet(folder / entry), schema.names, table.delivery_name)
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
@@ -35,7 +50,7 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the transaction change feed."""
-    return spark.read.schema(FEED_SCHEMA).parquet(f"{data_dir}/{FEED_NAME}.parquet")
+    return _read_input(spark, Folder(spark, data_dir), FEED_NAME, FEED_SCHEMA)
 
 
 def require_columns(rows: DataFrame, columns: list[str], source: str) -> DataFrame:
@@ -48,10 +63,13 @@ def require_columns(rows: DataFrame, columns: list[str], source: str) -> DataFra
 
 
 def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
-    """A short id for the present state of some inputs, by which a restart knows them again."""
+    """A short id for the names, sizes and ages of some inputs' files. None of them is opened."""
     folder = Folder(spark, data_dir)
-    states = [folder.describe(name if folder.exists(name) else f"{name}.parquet") for name in names]
-    return hashlib.sha256("\n".join(states).encode()).hexdigest()[:16]
+    entries = [name if folder.exists(name) else find_input(folder, name)[0] for name in names]
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load([folder / entry for entry in entries])
+    combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.select(F.lower(F.hex(F.xxhash64(combined)))).first()[0]
 
 
 def store(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
@@ -59,3 +77,8 @@ def store(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame
     table = VersionedTable(rows.sparkSession, path, file_format=file_format)
     table.replace(rows)
     return table.read()
+
+
+def _read_input(spark: SparkSession, folder: Folder, name: str, schema: StructType) -> DataFrame:
+    entry, file_format = find_input(folder, name)
+    return read_files(spark, [folder / entry], schema, file_format)

@@ -10,6 +10,7 @@ together with the rows and tell a restarted job what it has done already.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from tillbook.sources.files import read_files, write_files
 from tillbook.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 Marks = Mapping[str, int]
 
 _WRITE_ID = "write_id"
@@ -54,9 +57,10 @@ class VersionedTable:
     ):
         self._spark = spark
         self._root = Folder(spark, path)
-        newest = self._root.find_last("_versions/*.json")
         self._blank = _Version(file_format=file_format, partition_by=partition_by)
-        self._current = self._load(newest) if newest else self._blank
+        self._current = self._blank
+        if newest := self._root.find_last("_versions/*.json"):
+            self._current = _Version(**json.loads(self._root.read_text(newest)))
 
     @property
     def version(self) -> int:
@@ -67,6 +71,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.version > 0
 
+    @property
+    def columns(self) -> list[str]:
+        return list(self._current.columns)
+
     @property
     def marks(self) -> Marks:
         return self._current.marks
@@ -89,11 +97,6 @@ class VersionedTable:
         """Some partitions' rows, without listing the files of the others."""
         return self._scan(self._folders_of(values))
 
-    def read_appended(self, since_version: int) -> DataFrame:
-        """The rows appended after a version."""
-        known = self._load(self._file_of(since_version)).folders if since_version else []
-        return self._scan(sorted(set(self._current.folders) - set(known)))
-
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make `rows` the whole table, and `marks` its only marks."""
         self._add_to(self._blank, rows, marks)
@@ -109,6 +112,10 @@ class VersionedTable:
         kept = sorted(set(self._current.folders) - set(self._folders_of(values)))
         self._add_to(replace(self._current, folders=kept), rows, marks)
 
+    def compact(self) -> None:
+        """Rewrite the table in one piece after many small appends. Its rows and marks stay."""
+        self._add_to(replace(self._current, folders=[]), self.read(), None)
+
     def _add_to(self, base: _Version, rows: DataFrame, marks: Marks | None) -> None:
         version = replace(
             base,
@@ -117,8 +124,9 @@ class VersionedTable:
             folders=base.folders + self._write(rows, base),
             marks=base.marks | dict(marks or {}),
         )
-        self._root.create_text(self._file_of(version.number), json.dumps(asdict(version)))
+        self._root.create_text(f"_versions/{version.number:010d}.json", json.dumps(asdict(version)))
         self._current = version
+        logger.info("Committed version %d of %s", version.number, self._root.path)
 
     def _write(self, rows: DataFrame, layout: _Version) -> list[str]:
         write_id = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
@@ -146,13 +154,6 @@ class VersionedTable:
         wanted = {f"{self._current.partition_by}={value or _NULL_PARTITION}" for value in values}
         return [folder for folder in self._current.folders if folder.split("/")[0] in wanted]
 
-    def _load(self, name: str) -> _Version:
-        return _Version(**json.loads(self._root.read_text(name)))
-
-    @staticmethod
-    def _file_of(version: int) -> str:
-        return f"_versions/{version:010d}.json"
-
 
 def partition_values(rows: DataFrame, column: str) -> list[date | None]:
     """The days or months that occur in a date column. The calendar bounds their number."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.plans.validation import accepted, rejected, validate
+from tillbook.plans.working_copy import append_to_copy, open_copy
 from tillbook.sources.schemas import ACCOUNTS, TRANSACTIONS, delivery_schema
 from tillbook.sources.tables import read_table
 from tillbook.sources.versioned import VersionedTable
@@ -24,9 +25,7 @@ def stream_load_transactions(
     output_dir = output_folder(spark, output_dir)
     accounts = read_table(spark, data_dir, ACCOUNTS)
     quarantine = VersionedTable(spark, f"{output_dir}/quarantine/stream/{TRANSACTIONS.name}")
-    table = VersionedTable(spark, f"{output_dir}/{TRANSACTIONS.name}")
-    if not table.exists:
-        table.replace(read_table(spark, data_dir, TRANSACTIONS))
+    table = open_copy(spark, data_dir, output_dir, TRANSACTIONS)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         if holds_batch(table, batch_id):
@@ -34,7 +33,7 @@ def stream_load_transactions(
         validated = validate(batch, TRANSACTIONS, parents=accounts, stored=table.read())
         if not holds_batch(quarantine, batch_id):
             quarantine.append(rejected(validated), batch_mark(batch_id))
-        table.append(accepted(validated, TRANSACTIONS, "line_no"), batch_mark(batch_id))
+        append_to_copy(table, accepted(validated, TRANSACTIONS, "line_no"), batch_mark(batch_id))
 
     schema = delivery_schema(TRANSACTIONS)
     delivered = read_stream(spark, data_dir, TRANSACTIONS.delivery_name, schema, pace)

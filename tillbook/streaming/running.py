@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.sources.files import stream_reader
 from tillbook.sources.folders import Folder
+from tillbook.sources.tables import find_input
 
 
 @dataclass(frozen=True)
@@ -29,13 +31,14 @@ CATCH_UP = Pace()
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, schema: StructType, pace: Pace
 ) -> DataFrame:
-    """The input `<name>.parquet` as a stream: a folder that files arrive in, or a single file."""
-    folder, entry = Folder(spark, data_dir), f"{name}.parquet"
-    reader = spark.readStream.schema(schema)
+    """An input of a data folder as a stream: a folder that files arrive in, or a single file."""
+    folder = Folder(spark, data_dir)
+    entry, file_format = find_input(folder, name)
+    reader = stream_reader(spark, schema, file_format)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # Spark streams from a folder or a glob pattern, so a single file is named by a pattern.
-    return reader.parquet(folder / (f"{{{entry}}}" if folder.is_file(entry) else entry))
+    return reader.load(folder / (f"{{{entry}}}" if folder.is_file(entry) else entry))
 
 
 def run_stream(

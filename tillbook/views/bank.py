@@ -10,7 +10,7 @@ from tillbook.settings import REPORTING_DATE
 from tillbook.sources.schemas import ACCOUNTS, CUSTOMERS, LOANS, TRANSACTIONS, Table
 from tillbook.sources.tables import read_table
 from tillbook.views import cleaning, profiles
-from tillbook.views.activity import activity_by
+from tillbook.views.activity import activity_by, customer_activity
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,12 @@ class Bank:
     def loans(self) -> DataFrame:
         return cleaning.clean_loans(self.stored(LOANS), self.as_of)
 
+    @cached_property
+    def activity_profile(self) -> DataFrame:
+        """The profile without its loan columns."""
+        activity = customer_activity(self.transactions, self.accounts)
+        return profiles.activity_profile(self.customers, activity, self.as_of)
+
     @cached_property
     def profile(self) -> DataFrame:
         return profiles.customer_360(

@@ -19,16 +19,19 @@ def customer_360(
     as_of: date,
 ) -> DataFrame:
     """One row per customer with their transaction totals, loan totals and churn risk."""
-    return profile_from_activity(customers, customer_activity(transactions, accounts), loans, as_of)
+    activity = customer_activity(transactions, accounts)
+    return with_loans(activity_profile(customers, activity, as_of), loans)
 
 
-def profile_from_activity(
-    customers: DataFrame, activity: DataFrame, loans: DataFrame, as_of: date
-) -> DataFrame:
-    """`customer_360` from transaction measures that are already totalled by customer."""
+def activity_profile(customers: DataFrame, activity: DataFrame, as_of: date) -> DataFrame:
+    """The part of `customer_360` that needs no loans, from measures totalled by customer."""
+    return with_churn_risk(customers.join(activity, "customer_id", "left"), F.lit(as_of))
+
+
+def with_loans(profile: DataFrame, loans: DataFrame) -> DataFrame:
+    """Complete an activity profile to `customer_360`."""
     borrowing = loans.groupBy("customer_id").agg(*_loan_measures())
-    labelled = with_churn_risk(customers.join(activity, "customer_id", "left"), F.lit(as_of))
-    return labelled.join(borrowing, "customer_id", "left").select(
+    return profile.join(borrowing, "customer_id", "left").select(
         "customer_id",
         "first_name",
         "last_name",
