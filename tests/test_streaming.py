@@ -2,7 +2,10 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -39,8 +42,8 @@ class Stream:
 
     def __init__(self, spark, name: str, bank: str, folder: Path):
         self.output_dir = str(folder / "output")
-        self._job = lambda: STREAMING_JOBS[name](
-            spark, str(folder), self.output_dir, pace=Pace(files_per_batch=1)
+        self.run = partial(
+            STREAMING_JOBS[name], spark, str(folder), self.output_dir, pace=Pace(files_per_batch=1)
         )
         self._input = STREAMED_INPUT[name]
         self._inbox = folder / f"{self._input}.parquet"
@@ -48,15 +51,13 @@ class Stream:
         for other in SCHEMAS.keys() - {self._input}:
             (folder / f"{other}.parquet").symlink_to(f"{bank}/{other}.parquet")
 
-    def deliver(self, *files: list[dict]) -> None:
+    def deliver(self, *files: list[dict], written_on_day: int = 1) -> None:
         for rows in files:
             number = len(list(self._inbox.iterdir()))
-            path = self._inbox / f"{number}.parquet"
-            write_rows(path, self._input, rows)
-            os.utime(path, (number + 1, number + 1))
-
-    def run(self):
-        return self._job()
+            draft = self._inbox.with_name("draft.parquet")
+            write_rows(draft, self._input, rows)
+            os.utime(draft, (0, written_on_day * 86_400 + number))
+            draft.rename(self._inbox / f"{number}.parquet")
 
 
 @pytest.fixture
@@ -64,9 +65,9 @@ def stream_of(spark, tmp_path):
     return lambda name, bank: Stream(spark, name, bank, tmp_path)
 
 
-def posted(event_id: int, transaction_id: int, time: str, received: str | None = None) -> dict:
+def posted(event_id: int, transaction_id: int, at: str, received: str | None = None) -> dict:
     ids = {"event_id": event_id, "transaction_id": transaction_id}
-    times = {"posted_at": time, "received_at": received or time}
+    times = {"posted_at": at, "received_at": received or at}
     return ids | times | payment(1, None, "5", "Out")
 
 
@@ -129,6 +130,40 @@ def test_an_event_is_late_only_after_24_hours(stream_of, empty_bank):
     assert [row[2:] for row in rows_of(stream.run())] == [(1, 1, 100, 1)]
 
 
+def test_forgotten_events_still_count_once(stream_of, awkward_bank):
+    events = sorted(read_rows(awkward_bank, "transaction_feed"), key=lambda row: row["received_at"])
+    stream = stream_of("stream_fraud_rate", awkward_bank)
+    stream.deliver(events[:3000], events[3000:], events[:10], events[::7])
+    assert_matches_definition(stream.run(forget_after="1 hour"), "stream_fraud_rate", awkward_bank)
+
+
+def test_a_file_with_an_old_time_stamp_is_not_skipped(stream_of, empty_bank):
+    stream = stream_of("stream_account_balances", empty_bank)
+    for row, day in zip(numbered(payment(1), payment(1)), (400, 1)):
+        stream.deliver([row], written_on_day=day)
+        balances = stream.run()
+    assert rows_of(balances, "transactions_count") == [(2,)]
+
+
+def test_a_job_with_an_interval_takes_files_until_it_is_stopped(spark, stream_of, empty_bank):
+    stream = stream_of("stream_account_balances", empty_bank)
+    deadline = time.monotonic() + 120
+    with ThreadPoolExecutor() as background:
+        job = background.submit(stream.run, pace=Pace(interval="1 second"))
+        try:
+            for version, row in enumerate(numbered(payment(1), payment(1)), start=1):
+                stream.deliver([row])
+                path = f"{stream.output_dir}/account_balances"
+                while VersionedTable(spark, path).version < version:
+                    assert job.running() and time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(job.result(), "transactions_count") == [(2,)]
+
+
 def test_upserts_replace_whole_keys_and_are_compacted(spark, output_dir):
     table = KeyedTable(spark, output_dir, ["key"], compact_every=2)
     for values in ["(1, 'a'), (1, 'b'), (2, 'c')", "(NULL, 'd')", "(1, 'e')", "(NULL, 'f')"]:

@@ -81,6 +81,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         option("--as-of", type=date.fromisoformat, default=REPORTING_DATE, help="as YYYY-MM-DD")
     if "delivery_id" in accepted:
         option("--delivery-id", help="a name by which a repeated delivery is recognised")
+    if "forget_after" in accepted:
+        option("--forget-after", help="how long to remember event ids, as '30 days'")
     if "pace" in accepted:
         option("--files-per-batch", type=int, help="the most files to take in one batch")
         option("--interval", help="keep running and look for new files this often, as '1 minute'")

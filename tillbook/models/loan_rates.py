@@ -47,7 +47,6 @@ def loan_rate_model(
         predictionCol="expected_rate",
         solver="normal",
         regParam=1e-3,
-        standardization=False,
     )
     model = training.train(regression, examples, _NUMBERS, _CATEGORIES, folder)
 

@@ -4,6 +4,6 @@ A job reads the files of one input in `data_dir` as a stream and keeps its table
 under `output_dir`. Started again with the same `output_dir`, it goes on where it stopped. By
 default it works through what has arrived and returns the stored result; see `Pace`.
 
-No row is ever dropped for being late, so the results don't depend on arrival order, batch
+By default no row is dropped for being late, so the results don't depend on arrival order, batch
 boundaries or restarts.
 """

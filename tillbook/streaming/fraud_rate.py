@@ -17,19 +17,24 @@ LATE_AFTER = timedelta(hours=24)
 
 
 def stream_fraud_rate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep the fraud rate of each hour and channel current, counting every event once.
 
-    A copy of an event may come at any time, so the state store keeps every event id and there is
-    no watermark. Run it with the RocksDB state store, as `build_session` does.
+    A copy of an event may come at any time, so by default the state store keeps every event id.
+    For a feed whose files come in the order of receipt, `forget_after`, such as "30 days", bounds
+    that state: an event first received that long before the newest one is taken for a copy.
     """
     output_dir = output_folder(spark, output_dir)
     table = KeyedTable(spark, f"{output_dir}/hourly_fraud_rate", ["hour_start", "channel"])
     feed = read_stream(spark, data_dir, FEED_NAME, FEED_SCHEMA, pace)
     events = feed.select("event_id", "posted_at", "received_at", "channel", "is_fraud_flag")
     run_stream(
-        hourly_fraud_rate(events.dropDuplicates(["event_id"])),
+        hourly_fraud_rate(_without_copies(events, forget_after)),
         lambda changed, _: table.upsert(changed),
         f"{output_dir}/checkpoints/hourly_fraud_rate",
         pace,
@@ -54,3 +59,12 @@ def hourly_fraud_rate(events: DataFrame) -> DataFrame:
             F.count_if(is_late).alias("late_count"),
         )
     )
+
+
+def _without_copies(events: DataFrame, forget_after: str | None) -> DataFrame:
+    if forget_after is None:
+        return events.dropDuplicates(["event_id"])
+    # A watermark needs an instant, and the feed's times have no zone.
+    instant = F.timestamp_micros(microseconds_on_clock("received_at"))
+    timed = events.withColumn("received", instant).withWatermark("received", forget_after)
+    return timed.dropDuplicates(["event_id", "received"])

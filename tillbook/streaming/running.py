@@ -34,7 +34,8 @@ def read_stream(
     """An input of a data folder as a stream: a folder that files arrive in, or a single file."""
     folder = Folder(spark, data_dir)
     entry, file_format = find_input(folder, name)
-    reader = stream_reader(spark, schema, file_format)
+    # By default Spark ignores a file whose time stamp is a week behind the newest one it has seen.
+    reader = stream_reader(spark, schema, file_format).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # Spark streams from a folder or a glob pattern, so a single file is named by a pattern.

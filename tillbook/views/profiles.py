@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import mean, or_zero, total, truncated_mean
 from tillbook.functions.rules import HIGH_RISK_RATE, MEDIUM_RISK_RATE, churn_risk, loan_risk_band
 from tillbook.operators.relational import aggregate_ignoring_case
-from tillbook.views.activity import activity_by, customer_activity, with_customer
+from tillbook.views.activity import activity_by, customer_activity, regroup
 
 
 def customer_360(
@@ -79,8 +79,9 @@ def with_churn_risk(customers_with_activity: DataFrame, as_of: Column) -> DataFr
 
 def monthly_customer_transactions(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Count and flows per customer and month. Accounts without an owner form a null customer."""
-    months = activity_by(with_customer(transactions, accounts), "customer_id", "transaction_month")
-    return months.select(
+    account_months = activity_by(transactions, "account_id", "transaction_month")
+    owned = account_months.join(accounts, "account_id")
+    return regroup(owned, "customer_id", "transaction_month").select(
         "customer_id",
         "transaction_month",
         "transactions_count",
