@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_bank import write_awkward_bank
-from tests.support import write_bank
+from tests.support import treat_as_large, write_bank
 from tillbook.session import build_session
 
 
@@ -63,8 +63,6 @@ def output_dir(tmp_path) -> str:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Makes joins and sequences take the paths that they take when every table is large."""
-    monkeypatch.setattr("tillbook.operators.slicing._LEAST_SLICE_ROWS", 20)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    treat_as_large(spark, monkeypatch)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -58,6 +59,13 @@ def stored(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     return VersionedTable(spark, f"{output_dir}/{name}").read()
 
 
+def treat_as_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make joins and sequences take the paths that they take when every table is large."""
+    monkeypatch.setattr("tillbook.operators.slicing._LEAST_SLICE_ROWS", 20)
+    monkeypatch.setattr("tillbook.operators.relational._MOST_BROADCAST_IDS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a data folder."""
     connection = duckdb.connect()

@@ -1,30 +1,41 @@
 """Every job that has an exact result gives what its SQL definition gives."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, treat_as_large
 from tillbook.definitions import defined_names
 from tillbook.jobs import JOBS, MODELS
 
 DEFINED = [name for name in JOBS if name in defined_names()]
 
 
-def test_only_estimates_models_and_the_file_loader_lack_a_definition():
-    undefined = set(JOBS) - set(DEFINED) - set(MODELS)
-    assert {name for name in undefined if "approx" not in name} == {"load_transaction_files"}
+@pytest.fixture(scope="module", params=["sample_bank", "awkward_bank", "empty_bank"])
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """Starts the selected comparisons on one bank, several at a time, each in its own session."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    names = [params["name"] for params in selected if params.get("comparisons") == request.param]
+    sessions = {name: spark.newSession() for name in names}
 
+    def compare(name: str) -> None:
+        assert_matches_definition(JOBS[name](sessions[name], data_dir), name, data_dir)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_a_realistic_bank(spark, sample_bank, name):
-    assert_matches_definition(JOBS[name](spark, sample_bank), name, sample_bank)
+    with pytest.MonkeyPatch.context() as monkeypatch, ThreadPoolExecutor(4) as pool:
+        if request.param == "awkward_bank":
+            for session in sessions.values():
+                treat_as_large(session, monkeypatch)
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_skewed_and_dirty_rows(spark, awkward_bank, name):
-    assert_matches_definition(JOBS[name](spark, awkward_bank), name, awkward_bank)
+def test_result_matches_definition(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_bank, name):
-    assert_matches_definition(JOBS[name](spark, empty_bank), name, empty_bank)
+def test_only_estimates_models_and_the_file_loader_lack_a_definition():
+    undefined = set(JOBS) - set(DEFINED) - set(MODELS)
+    assert {name for name in undefined if "approx" not in name} == {"load_transaction_files"}

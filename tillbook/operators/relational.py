@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# This many 64-bit ids take about 100 MB as a broadcast hash table.
+_MOST_BROADCAST_IDS = 2_000_000
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session spreads a shuffle over."""
@@ -28,6 +31,18 @@ def join_matching_nulls(
     return joined.drop(*aliases.values())
 
 
+def filter_by_ids(table: DataFrame, batch: DataFrame, key: str, keep: bool = True) -> DataFrame:
+    """The rows of a large table whose id occurs in a batch, or the others if `keep` is false.
+
+    The batch is counted, so it should be cheap to read. If it is small enough its ids are
+    broadcast, which spares the table a shuffle.
+    """
+    ids = batch.select(key).distinct()
+    if batch.count() <= _MOST_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return table.join(ids, key, "left_semi" if keep else "left_anti")
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int = 1
 ) -> DataFrame:

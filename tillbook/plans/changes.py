@@ -8,7 +8,7 @@ for a version that takes effect and -1 for the version that it replaces.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.relational import latest_per_key
+from tillbook.operators.relational import filter_by_ids, latest_per_key
 from tillbook.sources.schemas import FEED_SCHEMA, TRANSACTIONS
 from tillbook.sources.versioned import Marks, VersionedTable
 from tillbook.views.cleaning import clean_transactions
@@ -40,7 +40,7 @@ def signed_changes(known: DataFrame, events: DataFrame) -> DataFrame:
         version, rank = F.struct(*known.columns), F.struct(*PRECEDENCE)
         return newest_versions(versions).select(_KEY, version.alias(name), rank.alias(f"{name}_at"))
 
-    named = known.join(events.select(_KEY).distinct(), _KEY, "left_semi")
+    named = filter_by_ids(known, events, _KEY)
     return (
         newest_as(events, "new")
         .join(newest_as(named, "old"), _KEY, "left")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.relational import filter_by_ids
 from tillbook.plans.changes import PRECEDENCE, as_versions, newest_versions, signed_changes
 from tillbook.plans.working_copy import MONTH, with_month
 from tillbook.sources.schemas import FEED_NAME, TRANSACTIONS
@@ -46,11 +47,11 @@ def _merge_touched_months(table: VersionedTable, feed: DataFrame) -> None:
     changes = materialize(signed_changes(table.read().select(key, MONTH, *PRECEDENCE), feed))
     months = partition_values(changes, MONTH)
     if months:
-        effective = newest_versions(feed).join(changes, key, "left_semi")
+        effective = materialize(newest_versions(feed).join(changes, key, "left_semi"))
         table.replace_partitions(months, _overlay(table.read_partitions(months), effective))
 
 
-def _overlay(current: DataFrame, newer: DataFrame) -> DataFrame:
-    """The current versions with `newer` ones, one per id, replacing them or added to them."""
-    untouched = current.join(newer, TRANSACTIONS.key, "left_anti")
-    return untouched.unionByName(newer.select(*current.columns))
+def _overlay(current: DataFrame, events: DataFrame) -> DataFrame:
+    """The current versions, with the newest event of each id replacing one or added to them."""
+    untouched = filter_by_ids(current, events, TRANSACTIONS.key, keep=False)
+    return untouched.unionByName(newest_versions(events).select(*current.columns))

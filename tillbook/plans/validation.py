@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.hot_keys import HotKeys, lookup
+from tillbook.operators.relational import filter_by_ids
 from tillbook.sources.conforming import bad_columns, conform, too_wide
 from tillbook.sources.schemas import Table
 from tillbook.sources.workspace import materialize
@@ -50,7 +51,7 @@ def validate(
     hot = HotKeys.find(delivered, [table.key])
     if stored is not None:
         # The stored table dwarfs a delivery, so only the keys that both have are shuffled on.
-        taken = stored.join(delivered.select(table.key).distinct(), table.key, "left_semi")
+        taken = filter_by_ids(stored, delivered, table.key)
         rows = hot.join(rows, _found(taken, table.key), "line_no", "left")
         rows = _reject(rows, F.col("_found"), "duplicate_key").drop("_found")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
 from tillbook.functions.rules import IDLE_DAYS
+from tillbook.operators.relational import filter_by_ids
 from tillbook.settings import REPORTING_DATE
 from tillbook.sources.schemas import TRANSACTIONS
 from tillbook.sources.workspace import materialize, output_folder
@@ -49,9 +50,9 @@ def stream_churn_risk(
         if holds_batch(table, batch_id):
             return
         added = materialize(measures_of(batch))
-        merged = _add_measures(_stored_measures(table.read(only=added)), added)
-        changed = _labelled(bank.customers.join(merged, "customer_id"), as_of)
-        table.upsert(changed, batch_mark(batch_id))
+        merged = _add_measures(_stored_measures(table.read_ids_of(added)), added)
+        changed = filter_by_ids(bank.customers, added, "customer_id").join(merged, "customer_id")
+        table.upsert(_labelled(changed, as_of), batch_mark(batch_id))
 
     known = _stored_measures(table.read()) if table.exists else measures_of(no_rows(transactions))
     table.replace(_labelled(bank.customers.join(known, "customer_id", "left"), as_of))
@@ -81,7 +82,7 @@ def stream_activity_spells(
         periods = _active_periods(clean_transactions(batch), accounts)
         if table.exists:
             periods = materialize(periods)
-            periods = periods.unionByName(table.read(only=periods))
+            periods = periods.unionByName(table.read_ids_of(periods))
         table.upsert(_merge_periods(periods), batch_mark(batch_id))
 
     transactions = read_stream(spark, data_dir, TRANSACTIONS.name, TRANSACTIONS.schema, pace)

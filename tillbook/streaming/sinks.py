@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.relational import filter_by_ids
 from tillbook.sources.versioned import Marks, VersionedTable
 
 _BATCH_MARK = "batch"
@@ -33,12 +34,13 @@ class KeyedTable:
     def marks(self) -> Marks:
         return self._table.marks
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those whose non-null keys occur in `only`."""
-        rows = self._table.read()
-        if only is not None:
-            rows = rows.join(only.select(*self._keys), self._keys, "left_semi")
-        return self._newest(rows) if len(self._table.paths) > 1 else rows.drop(_WRITTEN)
+    def read(self) -> DataFrame:
+        return self._newest(self._table.read())
+
+    def read_ids_of(self, batch: DataFrame) -> DataFrame:
+        """The current rows of the ids in a batch, for a table whose key is one id."""
+        (key,) = self._keys
+        return self._newest(filter_by_ids(self._table.read(), batch, key))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. The marks stay."""
@@ -54,6 +56,8 @@ class KeyedTable:
         return rows.withColumn(_WRITTEN, F.lit(self._table.version))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
+        if len(self._table.paths) == 1:
+            return rows.drop(_WRITTEN)
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc(_WRITTEN)))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", _WRITTEN)
 
