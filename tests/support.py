@@ -90,7 +90,7 @@ def by_key(frame: DataFrame, key: str, *values: str) -> dict:
 
 
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple], ordered=False) -> None:
-    """Everything must be exactly equal, except that doubles may differ in their last digits."""
+    """Types and values must be equal, except that doubles may differ in their last digits."""
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
@@ -124,4 +124,4 @@ def _sort_key(row: tuple) -> list:
 def _is_same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12)
-    return got == wanted
+    return type(got) is type(wanted) and got == wanted

@@ -5,8 +5,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_definition, treat_as_large
-from tillbook.definitions import defined_names
+from tests.support import assert_matches_definition, run_sql, treat_as_large
+from tillbook.definitions import defined_names, sql_definition
 from tillbook.jobs import JOBS, MODELS
 
 DEFINED = [name for name in JOBS if name in defined_names()]
@@ -39,3 +39,9 @@ def test_result_matches_definition(comparisons, name):
 def test_only_estimates_models_and_the_file_loader_lack_a_definition():
     undefined = set(JOBS) - set(DEFINED) - set(MODELS)
     assert {name for name in undefined if "approx" not in name} == {"load_transaction_files"}
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_the_awkward_bank_gives_every_job_something_to_find(awkward_bank, name):
+    _, rows = run_sql(awkward_bank, sql_definition(name))
+    assert rows

@@ -1,5 +1,7 @@
 """The models are accurate on the periods they didn't learn from, and can't see those periods."""
 
+import math
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
@@ -8,6 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.support import by_key, numbered, payment, read_rows, rows_of, run_sql, stored
+from tillbook.definitions import sql_definition
 from tillbook.functions.dates import month_start
 from tillbook.jobs import MODELS
 from tillbook.models.anomalies import unusual_behavior_scores
@@ -193,3 +196,22 @@ def test_what_is_usual_for_one_customer_is_unusual_for_another(spark, bank_of):
     parts, totals = scores[:, 2:6], scores[:, 6]
     assert (np.diag(parts) > parts[4:].max(axis=0) + 2).all()
     assert totals[:4].min() > totals[4:].max()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_channel_surprises_equal_counting_each_history_by_hand(spark, awkward_bank):
+    flows = sql_definition("transaction_flows")
+    _, rows = run_sql(
+        awkward_bank,
+        f"SELECT transaction_id, customer_id, nullif(lower(channel), '') FROM ({flows})",
+    )
+    in_bank = Counter(channel for *_, channel in rows)
+    histories = Counter(customer for _, customer, _ in rows)
+    habits = Counter(row[1:] for row in rows)
+
+    def surprise(customer, channel) -> float:
+        alike = habits[customer, channel] - 1 + 5 * in_bank[channel] / len(rows)
+        return -math.log(alike / (histories[customer] - 1 + 5)) if channel else 0
+
+    scores = by_key(unusual_behavior_scores(spark, awkward_bank), "transaction_id", "channel_score")
+    assert scores == pytest.approx({key: surprise(*habit) for key, *habit in rows})

@@ -80,6 +80,27 @@ def test_a_transaction_is_listed_once_for_each_defect(spark, bank_of):
     ]
 
 
+def test_defects_of_customers_accounts_and_loans_begin_past_their_limits(spark, bank_of):
+    owned = {"customer_id": 1}
+    terms = owned | {"loan_amount": "1200", "interest_rate": "10", "loan_status": "Active"}
+    data_dir = bank_of(
+        dim_customers=people(("A", "B", "2008-04-01"), ("A", " ", "2008-04-02")),
+        dim_accounts=[
+            owned | {"account_id": 1, "account_status": "Open", "close_date": "2026-04-01"},
+            owned | {"account_id": 2, "account_status": " OPEN", "close_date": "2026-03-31"},
+        ],
+        fact_loans=[
+            terms | {"loan_id": 1, "monthly_installment": "10", "end_date": "2026-04-01"},
+            terms | {"loan_id": 2, "monthly_installment": "9.99"},
+        ],
+    )
+    customers = rows_of(queries.dq_customer_defects(spark, data_dir))
+    loans = rows_of(queries.dq_loan_defects(spark, data_dir))
+    assert sorted(customers) == [(2, "minor"), (2, "missing_name")]
+    assert rows_of(queries.dq_account_defects(spark, data_dir)) == [(2, "open_after_closing", 1)]
+    assert loans == [(2, "installment_below_interest", 1)]
+
+
 def test_keys_parents_and_widths_of_a_delivery(spark, bank_of):
     data_dir = bank_of(
         raw_customers=[

@@ -90,6 +90,17 @@ def test_month_ends_carry_the_balance_through_idle_months(spark, bank_with):
     ]
 
 
+def test_an_account_is_dormant_after_a_full_year_or_if_never_used(spark, bank_with):
+    data_dir = bank_with(
+        payment(1, "2025-04-01"),
+        payment(2, "2025-03-31", "7", "In"),
+        dim_accounts=[{"account_id": key, "open_date": "2025-01-01"} for key in (1, 2, 3)],
+    )
+    dormant = queries.dormant_accounts(spark, data_dir)
+    idle = by_key(dormant, "account_id", "days_idle", "balance_change")
+    assert idle == {2: (366, 7), 3: (455, 0)}
+
+
 def test_churn_history_starts_at_joining_and_never_looks_ahead(spark, bank_with):
     data_dir = bank_with(
         payment(1, "2020-01-01", "1", "In"),

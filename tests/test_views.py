@@ -43,6 +43,13 @@ def test_several_accounts_and_loans_multiply_nothing(spark, bank_of):
     assert absent[10:] == (0, 0, 0, 0, None, None, 0, 0, 0, "High")
 
 
+def test_totals_and_means_have_the_same_types_at_any_size(spark, empty_bank):
+    types = dict(queries.customer_360(spark, empty_bank).dtypes)
+    assert {types[name] for name in types if name.startswith("total_")} == {"decimal(38,2)"}
+    assert {types[name] for name in types if name.startswith("avg_")} == {"decimal(38,6)"}
+    assert {types[name] for name in types if name.endswith("_count")} == {"bigint"}
+
+
 def test_a_monthly_sum_is_null_only_when_all_its_rows_lack_an_amount(spark, bank_of):
     data_dir = bank_of(
         dim_accounts=[{"account_id": 1}],

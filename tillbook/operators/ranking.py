@@ -18,6 +18,8 @@ def rank_descending(rows: DataFrame, value: str, row_id: str, name: str) -> Data
     sequence = _largest_first(rows, value, row_id)
     local = sequence.rows.withColumn("_rank", F.rank().over(_by_value_in_slice()))
 
+    # A tie that runs to the end of several slices takes its rank from the first of them, and
+    # hands that rank to the opening rows of the slice after.
     through = F.sum("rows").over(sequence.across)
     slices = _summarise(sequence).withColumn("_before", through - F.col("rows"))
     last_tie_starts = F.col("_before") + F.col("rows") - F.col("last_tie") + 1

@@ -47,11 +47,11 @@ def _merge_touched_months(table: VersionedTable, feed: DataFrame) -> None:
     changes = materialize(signed_changes(table.read().select(key, MONTH, *PRECEDENCE), feed))
     months = partition_values(changes, MONTH)
     if months:
-        effective = materialize(newest_versions(feed).join(changes, key, "left_semi"))
+        effective = filter_by_ids(newest_versions(feed), changes, key)
         table.replace_partitions(months, _overlay(table.read_partitions(months), effective))
 
 
-def _overlay(current: DataFrame, events: DataFrame) -> DataFrame:
-    """The current versions, with the newest event of each id replacing one or added to them."""
-    untouched = filter_by_ids(current, events, TRANSACTIONS.key, keep=False)
-    return untouched.unionByName(newest_versions(events).select(*current.columns))
+def _overlay(current: DataFrame, newer: DataFrame) -> DataFrame:
+    """The current versions, with `newer` ones, one per id, replacing them or added to them."""
+    newer = materialize(newer.select(*current.columns))
+    return filter_by_ids(current, newer, TRANSACTIONS.key, keep=False).unionByName(newer)
