@@ -1,6 +1,7 @@
 """Writing small inputs, and comparing results with their SQL definitions."""
 
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -62,6 +63,7 @@ def stored(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
 def treat_as_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
     """Make joins and sequences take the paths that they take when every table is large."""
     monkeypatch.setattr("tillbook.operators.slicing._LEAST_SLICE_ROWS", 20)
+    monkeypatch.setattr("tillbook.operators.hot_keys._NEGLIGIBLE_BYTES", 0)
     monkeypatch.setattr("tillbook.operators.relational._MOST_BROADCAST_IDS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
@@ -109,6 +111,15 @@ def assert_matches_definition(
     assert_same_rows(rows_of(result), expected, ordered)
 
 
+def documented_columns() -> dict[str, list[tuple[str, str]]]:
+    """The names and types that the documentation promises for each job's result."""
+    text = Path(__file__).parents[1].joinpath("docs", "results.md").read_text(encoding="utf-8")
+    return {
+        name: re.findall(r"(\w+) (\w+(?:\(\d+,\d+\))?)", columns)
+        for name, columns in re.findall(r"### (\w+).*?```(.*?)```", text, re.DOTALL)
+    }
+
+
 def _typed(value, arrow_type: pa.DataType):
     if not isinstance(value, str) or pa.types.is_string(arrow_type):
         return value

@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_definition, run_sql, treat_as_large
+from tests.support import assert_matches_definition, documented_columns, run_sql, treat_as_large
 from tillbook.definitions import defined_names, sql_definition
 from tillbook.jobs import JOBS, MODELS
 
@@ -21,7 +21,9 @@ def comparisons(request, spark) -> Iterator[dict[str, Future]]:
     sessions = {name: spark.newSession() for name in names}
 
     def compare(name: str) -> None:
-        assert_matches_definition(JOBS[name](sessions[name], data_dir), name, data_dir)
+        result = JOBS[name](sessions[name], data_dir)
+        assert result.dtypes == documented_columns()[name]
+        assert_matches_definition(result, name, data_dir)
 
     with pytest.MonkeyPatch.context() as monkeypatch, ThreadPoolExecutor(4) as pool:
         if request.param == "awkward_bank":
@@ -36,6 +38,10 @@ def test_result_matches_definition(comparisons, name):
     comparisons[name].result()
 
 
+def test_every_job_is_documented():
+    assert documented_columns().keys() == JOBS.keys()
+
+
 def test_only_estimates_models_and_the_file_loader_lack_a_definition():
     undefined = set(JOBS) - set(DEFINED) - set(MODELS)
     assert {name for name in undefined if "approx" not in name} == {"load_transaction_files"}

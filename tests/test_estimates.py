@@ -5,9 +5,10 @@ from itertools import pairwise
 
 import pytest
 
-from tests.support import by_key, read_rows, rows_of, run_sql
+from tests.support import by_key, documented_columns, read_rows, rows_of, run_sql
 from tillbook.definitions import sql_definition
 from tillbook.functions.dates import month_start
+from tillbook.jobs import QUERIES
 from tillbook.quality.queries import approx_column_profile
 from tillbook.reports import queries
 from tillbook.sources.schemas import TABLES
@@ -26,6 +27,11 @@ def about(count: int):
     return pytest.approx(count, rel=0.05, abs=2)
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("approx_")])
+def test_columns_are_as_documented(spark, empty_bank, name):
+    assert QUERIES[name](spark, empty_bank).dtypes == documented_columns()[name]
+
+
 def test_active_customers(spark, data_dir):
     active = dict(
         exact(

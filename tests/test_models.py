@@ -9,7 +9,16 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests.support import by_key, numbered, payment, read_rows, rows_of, run_sql, stored
+from tests.support import (
+    by_key,
+    documented_columns,
+    numbered,
+    payment,
+    read_rows,
+    rows_of,
+    run_sql,
+    stored,
+)
 from tillbook.definitions import sql_definition
 from tillbook.functions.dates import month_start
 from tillbook.jobs import MODELS
@@ -86,7 +95,9 @@ def roc_area(outcomes: np.ndarray, scores: np.ndarray) -> float:
 def test_every_row_gets_a_finite_estimate(spark, request, name, bank):
     data_dir = request.getfixturevalue(bank)
     column, count_sql = ESTIMATES[name]
-    estimates = np.array(rows_of(MODELS[name](spark, data_dir), column), dtype=float)
+    result = MODELS[name](spark, data_dir)
+    estimates = np.array(rows_of(result, column), dtype=float)
+    assert result.dtypes == documented_columns()[name]
     assert [(len(estimates),)] == run_sql(data_dir, count_sql)[1]
     assert np.isfinite(estimates).all()
 

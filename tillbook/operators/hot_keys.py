@@ -10,15 +10,18 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.relational import join_matching_nulls, shuffle_partitions
 
 SALT = "_salt"
 
+_NEGLIGIBLE_BYTES = 2**20
 _SAMPLE_FRACTION = 0.01
 _LEAST_SAMPLED_ROWS = 10
+# The hottest key is split into pieces of an eighth of a partition.
+_SALTS_PER_HALF = 4
 
 
 @dataclass(frozen=True)
@@ -29,19 +32,20 @@ class HotKeys:
     """
 
     keys: Sequence[str]
-    hashes: Sequence[int]
-    salts: int
+    hashes: Sequence[int] = ()
+    salts: int = 1
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        shares = 2 * shuffle_partitions(rows)
+        """Look for hot keys, unless the rows are so few that Spark gives them one task anyway."""
+        if _estimated_bytes(rows) < _NEGLIGIBLE_BYTES:
+            return cls(keys)
         sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
-        # The rollup adds the size of the whole sample, under a null hash.
-        counts = sample.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
-        largest = dict(counts.orderBy(F.desc("count")).take(shares + 1))
-        share = max(largest.pop(None, 0) / shares, _LEAST_SAMPLED_ROWS)
-        hot = {key: count for key, count in largest.items() if count > share}
-        return cls(keys, sorted(hot), salts=4 * math.ceil(max(hot.values(), default=0) / share))
+        counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
+        half_partition = counts.select(F.sum("count") / (2 * shuffle_partitions(rows))).scalar()
+        halves = F.col("count") / F.greatest(half_partition, F.lit(_LEAST_SAMPLED_ROWS))
+        hot = dict(counts.select("hash", halves.alias("halves")).where("halves > 1").collect())
+        return cls(keys, sorted(hot), _SALTS_PER_HALF * math.ceil(max(hot.values(), default=1)))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -108,7 +112,7 @@ def lookup(
     A table under Spark's broadcast threshold needs no shuffle. A larger one is joined with the
     hot keys salted. `row_id` is a column that varies among the rows of one key.
     """
-    if _fits_broadcast(table):
+    if _estimated_bytes(table) <= _broadcast_threshold(table.sparkSession):
         return rows.join(table, list(keys), how)
     return HotKeys.find(rows, keys).join(rows, table, row_id, how)
 
@@ -127,7 +131,10 @@ def _grouped(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Colu
     return rows.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate lets it broadcast the table; PySpark has no call for this."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans joins. PySpark has no call of its own for it."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -113,7 +113,8 @@ def load_transaction_files(
 ) -> DataFrame:
     """Rebuild the transaction table, divided by month, from the folders `csv` and `json`.
 
-    One of the two may be absent. The result is a scan of the new table.
+    One of the two may be absent. Records that don't fit the declared types are quarantined; keys
+    and widths are taken on trust. The result is a scan of the new table.
     """
     output_dir = output_folder(spark, output_dir)
     inbox = Folder(spark, data_dir)

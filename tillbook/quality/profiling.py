@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tillbook.functions.sketches import distinct_sketch
-from tillbook.operators.relational import union_all
+from tillbook.operators.relational import for_sketching, union_all
 
 
 def approx_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact null and blank counts and estimated distinct values per column, in one scan a table."""
     per_table = union_all(
-        rows.agg(F.array(*[_profile(name, field) for field in rows.schema]).alias("columns"))
+        for_sketching(rows).agg(
+            F.array(*[_profile(name, field) for field in rows.schema]).alias("columns")
+        )
         for name, rows in tables.items()
     )
     return per_table.select(F.inline("columns"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, percent, quick_total, ratio, truncated_mean
-from tillbook.operators.relational import aggregate_ignoring_case
+from tillbook.operators.relational import aggregate_ignoring_case, for_sketching
 from tillbook.views.activity import combined_measures, with_customer
 
 # A quantile's position is off by at most one in this many rows.
@@ -67,7 +67,7 @@ def approx_amount_quantiles(transactions: DataFrame) -> DataFrame:
     """Estimated median and upper percentiles of the absolute amounts per lower-cased channel."""
     estimates = F.percentile_approx("amount_abs", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        transactions.where(F.col("amount").isNotNull())
+        for_sketching(transactions.where(F.col("amount").isNotNull()))
         .groupBy(F.lower("channel").alias("channel"))
         .agg(
             F.count("*").alias("amounts_count"),
