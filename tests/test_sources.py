@@ -77,14 +77,25 @@ def test_a_writer_that_missed_a_version_is_refused(spark, output_dir):
         second.append(spark.range(5))
 
 
-def test_compaction_keeps_the_rows_columns_and_marks_of_all_appends(spark, output_dir):
+def test_appends_keep_the_columns_and_marks_of_earlier_ones(spark, output_dir):
     table = VersionedTable(spark, output_dir)
     table.append(spark.range(1).withColumn("note", F.lit("first")), {"monday": 1})
     table.append(spark.range(1, 2), {"tuesday": 2})
-    table.compact()
     assert set(rows_of(table.read())) == {(0, "first"), (1, None)}
     assert table.marks == {"monday": 1, "tuesday": 2}
-    assert (len(table.paths), len(table.superseded_paths())) == (1, 2)
+
+
+@pytest.mark.parametrize("partition_by", [None, "month"])
+def test_many_appends_leave_few_folders(spark, output_dir, monkeypatch, partition_by):
+    monkeypatch.setattr("tillbook.sources.versioned._MERGE_EVERY", 3)
+    table = VersionedTable(spark, output_dir, partition_by=partition_by)
+    folder_counts = []
+    for number in range(10):
+        table.append(spark.range(number, number + 1).withColumn("month", F.lit(JANUARY)))
+        folder_counts.append(len(table.paths))
+    assert folder_counts == [1, 2, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert ids(table.read()) == list(range(10))
+    assert any("write_id=v1-" in path for path in table.paths)
 
 
 def test_replacing_partitions_keeps_the_files_of_the_others(spark, output_dir):

@@ -61,7 +61,9 @@ class Stream:
 
 
 @pytest.fixture
-def stream_of(spark, tmp_path):
+def stream_of(spark, tmp_path, monkeypatch):
+    """Tables merge their appends often here, so that a few batches are enough to meet a merge."""
+    monkeypatch.setattr("tillbook.sources.versioned._MERGE_EVERY", 2)
     return lambda name, bank: Stream(spark, name, bank, tmp_path)
 
 

@@ -25,8 +25,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "locate":
         table = VersionedTable(spark, options.table)
         print(*(table.superseded_paths() if options.superseded else table.paths), sep="\n")
-    elif options.command == "compact":
-        VersionedTable(spark, options.table).compact()
     else:
         _run(spark, options).show(options.show, truncate=False)
 
@@ -61,8 +59,6 @@ def _parser() -> argparse.ArgumentParser:
     locate = add_command("locate", "Print the folders that hold a stored table's rows.")
     locate.add_argument("table", help="the table's folder")
     locate.add_argument("--superseded", action="store_true", help="print the unused ones instead")
-    compact = add_command("compact", "Rewrite a stored table in one piece.")
-    compact.add_argument("table", help="the table's folder")
     return parser
 
 

@@ -11,6 +11,7 @@ together with the rows and tell a restarted job what it has done already.
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
@@ -26,6 +27,7 @@ logger = logging.getLogger(__name__)
 
 Marks = Mapping[str, int]
 
+_MERGE_EVERY = 16
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -102,19 +104,33 @@ class VersionedTable:
         self._add_to(self._blank, rows, marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows. A column that only some writes have is null in the rows of the others."""
-        self._add_to(self._current, rows, marks)
+        """Add rows. A column that only some writes have is null in the rows of the others.
+
+        Every 16th version takes in the 15 before it, every 256th the 255, and so on. A stream of
+        small appends thus leaves few folders, and rewrites a row only a few times.
+        """
+        recent = self._due_for_merging()
+        if recent:
+            rows = self._scan(recent).unionByName(rows, allowMissingColumns=True)
+        self._add_to(self._without(recent), rows, marks)
 
     def replace_partitions(
         self, values: Iterable[date | None], rows: DataFrame, marks: Marks | None = None
     ) -> None:
         """Make `rows` the whole content of some partitions; those it has no row for disappear."""
-        kept = sorted(set(self._current.folders) - set(self._folders_of(values)))
-        self._add_to(replace(self._current, folders=kept), rows, marks)
-
-    def compact(self) -> None:
-        """Rewrite the table in one piece after many small appends. Its rows and marks stay."""
-        self._add_to(replace(self._current, folders=[]), self.read(), None)
+        self._add_to(self._without(self._folders_of(values)), rows, marks)
+
+    def _due_for_merging(self) -> list[str]:
+        """The recent folders that the next append takes in. The oldest write is left alone."""
+        number, reach = self.version + 1, 1
+        while number % (reach * _MERGE_EVERY) == 0:
+            reach *= _MERGE_EVERY
+        written = {name: int(re.search(r"=v(\d+)-", name)[1]) for name in self._current.folders}
+        since = max(number - reach, min(written.values(), default=0))
+        return [name for name, version in written.items() if version > since]
+
+    def _without(self, folders: list[str]) -> _Version:
+        return replace(self._current, folders=sorted(set(self._current.folders) - set(folders)))
 
     def _add_to(self, base: _Version, rows: DataFrame, marks: Marks | None) -> None:
         version = replace(
