@@ -152,10 +152,21 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in name for name in stage(spark.range(3)).inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
+def session_without_folder(master: str) -> mock.Mock:
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
     session.sparkContext.master = master
+    return session
+
+
+def test_a_local_session_gets_a_shared_folder_if_it_names_none():
+    session = session_without_folder("local[2]")
+    folder = shared_folder(session)
+    assert Path(folder).is_dir()
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+@pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(session)
+        shared_folder(session_without_folder(master))

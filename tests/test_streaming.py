@@ -84,7 +84,8 @@ def test_batches_stops_and_later_arrivals_change_nothing(stream_of, awkward_bank
     stream.deliver(rows[:2000], rows[2000:4000])
     run_with_stops(stream.run, versions={3, 4}, after_commit=True)
     stream.deliver([], rows[4000:])
-    assert_matches_definition(stream.run(), name, awkward_bank)
+    result = run_with_stops(stream.run, versions=set(range(9)), after_commit=False)
+    assert_matches_definition(result, name, awkward_bank)
 
 
 def test_every_streamed_line_is_appended_or_quarantined_once(spark, stream_of, bank_of):

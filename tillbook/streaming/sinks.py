@@ -16,7 +16,8 @@ class KeyedTable:
     """A stored table whose upserts cost as much as the changed rows, not the whole table.
 
     An upsert appends the new rows of its keys, and a read keeps each key's rows from the last
-    upsert that had any. Every `compact_every` upserts, the outdated rows are left behind.
+    upsert that had any. Once the table has `compact_every` folders, it is rewritten without the
+    outdated rows.
     """
 
     def __init__(
