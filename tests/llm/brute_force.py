@@ -67,9 +67,9 @@ def without_repeated_runs(texts: list[str], min_chars: int) -> list[str]:
 
 
 def base_secret_spans(text: str | None) -> list[tuple[str, int, int]]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assigned = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
-        ("assign", re.compile(assignment, re.IGNORECASE | re.ASCII), 2, 12),
+        ("assign", re.compile(assigned, re.IGNORECASE | re.ASCII), 2, 12),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 18),
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     ]

@@ -1,8 +1,8 @@
 """A generalised additive model with pairwise interactions, for two classes.
 
 The log-odds are a sum of lookup tables: one over the bins of each feature, and one over the coarser
-bins of each of a few pairs. The tables are learned by boosting shallow trees, each of which sees one
-feature or one pair, in turn. See Lou, Caruana, Gehrke and Hooker, "Accurate intelligible models
+bins of each of a few pairs. The tables are learned by boosting shallow trees, each of which sees
+one feature or one pair, in turn. See Lou, Caruana, Gehrke and Hooker, "Accurate intelligible models
 with pairwise interactions", KDD 2013.
 """
 

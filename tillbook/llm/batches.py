@@ -78,7 +78,9 @@ def readable_text(column: str = "text") -> Column:
     return F.make_valid_utf8(text_or_empty(column))
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], returns: str, column: str = "text") -> Column:
+def map_texts(
+    function: Callable[[pa.Array], pa.Array], returns: str, column: str = "text"
+) -> Column:
     """A column computed by a function from a chunk of texts to one value for each."""
 
     def apply(texts: pa.Array) -> pa.Array:

@@ -29,7 +29,9 @@ class Island:
     def admit(self, packings: list[np.ndarray], population: int) -> None:
         """Let newcomers compete. Of equally fit packings one stays, which keeps the rest varied."""
         by_fitness = {self._fitness(packing): packing for packing in [*self.packings, *packings]}
-        self.packings = [by_fitness[fitness] for fitness in sorted(by_fitness, reverse=True)[:population]]
+        self.packings = [
+            by_fitness[fitness] for fitness in sorted(by_fitness, reverse=True)[:population]
+        ]
 
     def seed(self, population: int) -> None:
         """Best-fit the items by decreasing size: once exactly, then with the sizes blurred."""
@@ -41,7 +43,7 @@ class Island:
                 self.admit([packing], population)
 
     def breed(self, children: int, population: int) -> None:
-        """Replace the least fit by children, until they run out or no packing can have fewer bins."""
+        """Replace the least fit by children, until they run out or no bin can be saved."""
         for _ in range(children):
             if not self.is_solved:
                 self.admit([self.cross(self._select(), self._select())], population)
@@ -55,11 +57,15 @@ class Island:
         """
         loads, donor_loads = self._loads(receiver), self._loads(donor)
         better = np.unique(donor[donor_loads[donor] > loads[receiver]])
-        drawn = self.random.permutation(better)[: 2 * self.random.integers(1, _MOST_INJECTED_BINS + 1)]
+        drawn = self.random.permutation(better)[
+            : 2 * self.random.integers(1, _MOST_INJECTED_BINS + 1)
+        ]
         fullest = drawn[np.argsort(-donor_loads[drawn], kind="stable")[: (len(drawn) + 1) // 2]]
         injected = np.isin(donor, fullest, kind="table")
 
-        emptiest = np.argsort(loads, kind="stable")[: self.random.integers(1, _MOST_DISSOLVED_BINS + 1)]
+        emptiest = np.argsort(loads, kind="stable")[
+            : self.random.integers(1, _MOST_DISSOLVED_BINS + 1)
+        ]
         removed = np.concatenate([receiver[injected], emptiest])
         child = np.where(np.isin(receiver, removed, kind="table"), _LOOSE, receiver)
         child[injected] = len(loads) + donor[injected]

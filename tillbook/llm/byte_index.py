@@ -47,7 +47,8 @@ def _tally_shared_bytes(
     for stretch in stretches(work, _MOST_POSTINGS_AT_ONCE):
         own = slice(*np.searchsorted(entries, stretch))
         counts = lengths[own]
-        places = np.repeat(starts[own] - (counts.cumsum() - counts), counts) + np.arange(counts.sum())
+        earlier = counts.cumsum() - counts
+        places = np.repeat(starts[own] - earlier, counts) + np.arange(counts.sum())
         met = np.repeat(entries[own], counts) * size + postings[places]
         pairs, shared = np.unique(met, return_counts=True)
         yield pairs // size, pairs % size, shared

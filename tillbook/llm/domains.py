@@ -34,7 +34,9 @@ class DomainClassifier:
             odds[:, domain] += words.total(evidence[buckets]) / np.sqrt(np.maximum(counts, 1))
         weights = np.exp(odds - odds.max(axis=1, keepdims=True, initial=-np.inf))
         posteriors = rows_as_lists(weights / weights.sum(axis=1, keepdims=True))
-        return pa.StructArray.from_arrays([pa.array(counts), posteriors], ["n_tokens", "posteriors"])
+        return pa.StructArray.from_arrays(
+            [pa.array(counts), posteriors], ["n_tokens", "posteriors"]
+        )
 
 
 def fit_domain_classifier(
@@ -45,7 +47,9 @@ def fit_domain_classifier(
     Rows without a domain are ignored. Only counts per domain and bucket of words are collected.
     """
     sizes, sample = sample_per_class(labelled, domain, docs_per_domain)
-    labels, buckets, found = map(np.asarray, count_features(sample, _word_buckets).toArrow().columns)
+    labels, buckets, found = map(
+        np.asarray, count_features(sample, _word_buckets).toArrow().columns
+    )
     counts = np.zeros((len(sizes), _BUCKETS))
     counts[labels, buckets] = found
     rates = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
@@ -59,7 +63,9 @@ def with_memberships(docs: DataFrame, classifier: DomainClassifier) -> DataFrame
 
     Only the text counts. One without words has no tokens and the labelled table's shares.
     """
-    return with_fields(docs, map_texts(classifier.predict, "n_tokens long, posteriors array<double>"))
+    return with_fields(
+        docs, map_texts(classifier.predict, "n_tokens long, posteriors array<double>")
+    )
 
 
 def _word_buckets(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,13 +1,13 @@
 """The main text of web pages, as the maximum-scoring subsequence of their words and tags.
 
 Every word scores above zero and every tag below, by how often its like lay inside the main text of
-labelled pages. One pass then finds the contiguous stretch with the highest total. See Pasternack and
-Roth, "Extracting article text from the web with maximum subsequence segmentation", WWW 2009.
+labelled pages. One pass then finds the contiguous stretch with the highest total. See Pasternack
+and Roth, "Extracting article text from the web with maximum subsequence segmentation", WWW 2009.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -54,12 +54,13 @@ class TokenWeights:
         for kind, prior in _PRIORS.items():
             inside, total = self.counts.get(kind, (0, 0))
             share = (inside + _PRIOR_WEIGHT * prior) / (total + _PRIOR_WEIGHT)
-            weights[kind] = share if kind.startswith("word") else math.log(max(share, _LEAST_TAG_SHARE))
+            is_word = kind.startswith("word")
+            weights[kind] = share if is_word else math.log(max(share, _LEAST_TAG_SHARE))
         return weights
 
 
 def label_by_markup(pages: DataFrame, sample_size: int = 5_000) -> DataFrame:
-    """Labelled pages at no cost: of about `sample_size` pages, `html` and the `text` of the article.
+    """Labelled pages at no cost: the `html` and the article's `text` of about `sample_size` pages.
 
     The text is null where the markup names no article.
     """
@@ -76,8 +77,8 @@ def label_by_markup(pages: DataFrame, sample_size: int = 5_000) -> DataFrame:
 def fit_token_weights(labelled: DataFrame) -> TokenWeights:
     """Count the tokens of pages (`html`) inside and outside their known main `text`.
 
-    That reaches from the first to the last block that is a line of `text`. Pages where there is none
-    are passed over. Only one row per kind of token is collected.
+    That reaches from the first to the last block that is a line of `text`. Pages where there is
+    none are passed over. Only one row per kind of token is collected.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,16 +93,18 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
 
     texts = labelled.select(*[readable_text(column).alias(column) for column in ("html", "text")])
     counts = texts.mapInArrow(count, "kind string, inside long, total long").groupBy("kind")
-    return TokenWeights({kind: tuple(sums) for kind, *sums in counts.sum("inside", "total").collect()})
+    return TokenWeights(
+        {kind: tuple(sums) for kind, *sums in counts.sum("inside", "total").collect()}
+    )
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """Add the main `text` of each page's whole `html`, and `n_chars`, its code points.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by "\\n". Furniture in the middle of an article is left out without ending it. A null page,
-    or one with nothing but furniture, gives an empty text. Of two equally good stretches the first is
-    taken. Nothing is shuffled.
+    joined by "\\n". Furniture in the middle of an article is left out without ending it. A null
+    page, or one with nothing but furniture, gives an empty text. Of two equally good stretches the
+    first is taken. Nothing is shuffled.
     """
     by_kind = weights.by_kind()
 
@@ -131,9 +134,12 @@ def _observations(html: str, text: str) -> Iterator[tuple[str, int, bool]]:
     page, lines = Page(html), set(text.split("\n"))
     if known := [block for block in blocks_of(page.tokens) if block[2] in lines]:
         main = range(known[0][0], known[-1][1])
+        # The tags that open the first block and close the last belong to the main text too.
+        within = {token.element for token in page.tokens[main.start : main.stop] if not token.text}
         for place, token in enumerate(page.tokens):
+            is_inside = place in main if token.text else token.element in within
             for kind in _kinds(token, page):
-                yield kind, _number(token), place in main
+                yield kind, _number(token), is_inside
 
 
 def _kinds(token: Token, page: Page) -> list[str]:
@@ -156,5 +162,5 @@ def _text(tokens: list[Token]) -> str:
     return "\n".join(text for _, _, text in blocks_of(tokens))
 
 
-def _each(function, pages: pa.Array) -> pa.Array:
+def _each(function: Callable[[str], str | None], pages: pa.Array) -> pa.Array:
     return pa.array(map(function, pages.to_pylist()), pa.string())

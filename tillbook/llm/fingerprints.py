@@ -46,7 +46,7 @@ def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> Dat
     )
     following = F.slice("word", 2, F.size("word")).alias("next")
     terms = texts.select(*kept, "text_hash", F.inline_outer(F.arrays_zip("word", following)))
-    length = F.coalesce(F.octet_length("word"), F.lit(0)) + F.coalesce(F.octet_length("next"), F.lit(0))
+    length = sum(F.coalesce(F.octet_length(part), F.lit(0)) for part in ("word", "next"))
     votes = terms.select(
         *kept,
         "text_hash",
@@ -81,7 +81,9 @@ def near_fingerprints(rows: DataFrame, radius: int = RADIUS, **search: int) -> D
     """
     lists = neighbour_lists(_distinct_fingerprints(rows), radius, **search)
     pairs = lists.select(F.col("fingerprint").alias("a"), F.explode("near.fingerprint").alias("b"))
-    return pairs.where("a < b").withColumn("distance", F.bit_count(F.col("a").bitwiseXOR(F.col("b"))))
+    return pairs.where("a < b").withColumn(
+        "distance", F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+    )
 
 
 def with_neighbour_counts(rows: DataFrame, radius: int = RADIUS, **search: int) -> DataFrame:
@@ -125,7 +127,8 @@ def neighbour_lists(
 
     def is_new_neighbour(one: Column, other: Column) -> Column:
         differences = one["fingerprint"].bitwiseXOR(other["fingerprint"])
-        in_this_tile = (one["block"] == other["block"]) == (F.col("low_block") == F.col("high_block"))
+        in_one_block = one["block"] == other["block"]
+        in_this_tile = in_one_block == (F.col("low_block") == F.col("high_block"))
         seen = F.exists(earlier_fronts, lambda front: differences.bitwiseAND(front) == 0)
         return F.bit_count(differences).between(1, radius) & in_this_tile & ~seen
 

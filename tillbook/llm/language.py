@@ -77,8 +77,9 @@ def fit_language_filters(
     filters = _bloom_filters(typical, len(sizes), slots)
 
     masks = np.zeros((len(sizes) // 8 + 1, slots), np.uint8)
-    for language, bits in enumerate(filters):
-        masks[language // 8] |= np.unpackbits(bits.view(np.uint8), bitorder="little") << language % 8
+    for language, words in enumerate(filters):
+        bits = np.unpackbits(words.view(np.uint8), bitorder="little")
+        masks[language // 8] |= bits << language % 8
     fullness = np.bitwise_count(filters).sum(axis=1) / slots
     return LanguageFilters(tuple(sizes), masks, fullness**_PROBES)
 

@@ -1,16 +1,16 @@
 """Deleting later copies of repeated runs of lines, with a suffix array, in Spark SQL alone.
 
-Suffixes that begin with the same run of at least `min_chars` characters are neighbours in the suffix
-array: they form an interval in which no common prefix is shorter. The earliest suffix of an interval
-is the original. Each other one is a later copy, for as many lines as it has in common with the
-original, which is the least common prefix between the two.
+Suffixes that begin with the same run of at least `min_chars` characters are neighbours in the
+suffix array: they form an interval in which no common prefix is shorter. The earliest suffix of an
+interval is the original. Each other one is a later copy, for as many lines as it has in common with
+the original, which is the least common prefix between the two.
 
 Documents are ordered by id, null ids last. Lines end at "\\n", which counts as a character, and are
 compared exactly. The first occurrence of a line is never deleted, and neither is a short line like
 "Yes." unless it is part of a longer repeated run. Rows with the same id and text are one document.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import (
@@ -41,7 +41,9 @@ def later_copies(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     # A suffix that has the original's rank equals it to its end.
     equal = F.col("rank") == F.col("original.rank")
-    is_copy = ~equal | ((F.col("chars") >= min_chars) & (_place_in_corpus() > F.col("original.place")))
+    is_copy = ~equal | (
+        (F.col("chars") >= min_chars) & (_place_in_corpus() > F.col("original.place"))
+    )
     runs = matched.where(is_copy).select(
         *POSITION,
         F.when(equal, F.col("lines")).otherwise(F.col("shared_lines")).alias("n_lines"),
@@ -61,19 +63,13 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     """
     bounds = F.struct(F.col("line_no").alias("start"), F.expr("line_no + n_lines").alias("end"))
     copies = later_copies(docs, min_chars).groupBy(*DOCUMENT_KEY)
-    joined, found = with_findings(docs, stage(copies.agg(F.sort_array(F.collect_list(bounds)).alias("runs"))))
-    runs = F.col(found)["runs"]
-
-    def between_runs(lines):
-        starts, stops = F.array_prepend(runs["end"], 0), F.array_append(runs["start"], F.size(lines))
-        gaps = F.zip_with(
-            starts, stops, lambda start, stop: F.slice(lines, start + 1, F.greatest(stop - start, F.lit(0)))
-        )
-        return F.flatten(gaps)
+    listed = stage(copies.agg(F.sort_array(F.collect_list(bounds)).alias("runs")))
+    joined, found = with_findings(docs, listed)
+    runs, lines = F.col(found)["runs"], F.split("text", "\n")
 
-    lines = F.split("text", "\n")
     # Passing the lines through a lambda makes Spark split the text once, not once per run.
-    cut = joined.withColumn(found, F.when(runs.isNotNull(), F.transform(F.array(lines), between_runs)[0]))
+    remaining = F.transform(F.array(lines), lambda all_lines: _outside(runs, all_lines))[0]
+    cut = joined.withColumn(found, F.when(runs.isNotNull(), remaining))
     kept, is_cut = F.col(found), F.col(found).isNotNull()
     results = {
         "text": F.when(is_cut, F.array_join(kept, "\n")).otherwise(F.col("text")),
@@ -82,6 +78,16 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     return cut.withColumns(results).drop(found)
 
 
+def _outside(runs: Column, lines: Column) -> Column:
+    """The lines before, between and after the runs, whose starts and ends both ascend."""
+
+    def gap(start: Column, stop: Column) -> Column:
+        return F.slice(lines, start + 1, F.greatest(stop - start, F.lit(0)))
+
+    starts, stops = F.array_prepend(runs["end"], 0), F.array_append(runs["start"], F.size(lines))
+    return F.flatten(F.zip_with(starts, stops, gap))
+
+
 def _repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines that occur twice, under ids of 128 bits. No repeated run crosses any other."""
     line = F.col("line")
@@ -101,7 +107,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     return kept.select(*POSITION, *LINE_ID, "chars").distinct()
 
 
-def _place_in_corpus():
+def _place_in_corpus() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), *POSITION)
 
 
@@ -123,7 +129,7 @@ def _intervals(array: SuffixArray, min_chars: int) -> DataFrame:
 
 
 def _matches_with_originals(entries: DataFrame, block_size: int) -> DataFrame:
-    """Per rank: the `original` of its interval and, for other ranks than that one's, `shared_lines`."""
+    """Per rank: the `original` of its interval and, if that lies elsewhere, `shared_lines`."""
     originals = entries.groupBy("interval").agg(F.min(F.struct("place", "rank")).alias("original"))
     inner = entries.where(F.col("rank") != F.col("interval")).drop("place")
 
@@ -143,5 +149,9 @@ def _matches_with_originals(entries: DataFrame, block_size: int) -> DataFrame:
         block_of("distance", block_size),
         nearer=least_of(F.col("common_lines")),
     )
-    others = scanned.select("rank", "original", F.least("nearer", "common_lines").alias("shared_lines"))
-    return others.unionByName(originals.select("original.rank", "original"), allowMissingColumns=True)
+    others = scanned.select(
+        "rank", "original", F.least("nearer", "common_lines").alias("shared_lines")
+    )
+    return others.unionByName(
+        originals.select("original.rank", "original"), allowMissingColumns=True
+    )

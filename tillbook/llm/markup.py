@@ -11,10 +11,12 @@ from typing import NamedTuple
 # HTML elements by how they are laid out and parsed.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav
-    ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu
+    nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+)
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SELF_ENDING_TAGS = frozenset("a dd dt li option p td th tr".split())
 
 # Elements, roles, and words in a class or id, that mark the furniture around an article.
@@ -24,9 +26,9 @@ _FURNITURE_TAGS = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
-    sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    comments complementary consent contentinfo cookie cookies dialog footer gdpr header masthead
+    menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
+    share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 # A class such as "has-sidebar" or "tag-cookies" describes the page, not the element.
 _DESCRIPTIVE_PREFIXES = ("has", "with", "without", "no", "tag", "category")
@@ -101,7 +103,9 @@ class Page:
         if raw:
             # Python refuses numbers of thousands of digits; beyond seven, all mean the same.
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
-            self._tokens.append(Token(self._open[-1], text, len(text.split()), self._open_tags["a"] > 0))
+            self._tokens.append(
+                Token(self._open[-1], text, len(text.split()), self._open_tags["a"] > 0)
+            )
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS and tag != "br":

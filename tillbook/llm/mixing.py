@@ -1,9 +1,10 @@
 """Mixing a corpus to target weights when documents belong to domains only by degree.
 
-A document with `n` tokens and posteriors `p`, drawn at rate `r`, is expected to add `r n p[d]` tokens
-to domain `d`. The rates are fitted by projected gradient descent on the squared gaps between these
-totals and the targets. Measured per token, the gradient for a document is its posteriors times one
-short vector. So a step is one aggregate over the corpus, and only that vector is collected.
+A document with `n` tokens and posteriors `p`, drawn at rate `r`, is expected to add `r n p[d]`
+tokens to domain `d`. The rates are fitted by projected gradient descent on the squared gaps between
+these totals and the targets. Measured per token, the gradient for a document is its posteriors
+times one short vector. So a step is one aggregate over the corpus, and only that vector is
+collected.
 
 The gaps are weighted by the inverse of the domains' overlap, so that similar domains don't slow the
 descent: it takes one or two steps unless rates meet their bounds.
@@ -44,32 +45,32 @@ def fit_mixture(
     most_steps: int = 50,
     seed: int = 0,
 ) -> Mixture:
-    """Fit a `rate` from 0 to `max_rate` to each row, which has `doc_id`, `n_tokens` and `posteriors`.
+    """Fit a `rate` from 0 to `max_rate` to each row of `doc_id`, `n_tokens` and `posteriors`.
 
     `total_tokens`, by default as many as there are, is shared out in proportion to `weights`; a
-    domain that they don't name gets none. Without weights, each domain weighs the square root of its
-    size, which lifts the small ones. The descent ends when a step would move no total by more than
-    `tolerance` of the whole, so targets out of reach are approached as far as the bounds allow.
+    domain that they don't name gets none. Without weights, each domain weighs the square root of
+    its size, which lifts the small ones. The descent ends when a step would move no total by more
+    than `tolerance` of the whole, so targets out of reach are approached as far as the bounds
+    allow.
 
-    `copies` is the rate rounded up or down by lot, so that it is right on average. Rows with the same
-    id and text draw the same lot. If no row has a token, all rates are 1.
+    `copies` is the rate rounded up or down by lot, so that it is right on average. Rows with the
+    same id and text draw the same lot. If no row has a token, all rates are 1.
     """
-    if weights is not None:
-        _check_weights(weights, domains)
     members = stage(members)
     overlap = _overlap(members, len(domains))
     available = overlap.sum(axis=1)
-    shares = np.sqrt(available) if weights is None else np.array([weights.get(d, 0.0) for d in domains])
+    shares = np.sqrt(available) if weights is None else _in_order(weights, domains)
     budget = available.sum() if total_tokens is None else total_tokens
-    targets = budget * shares / (shares.sum() or 1)
+    targets, slack = budget * shares / (shares.sum() or 1), tolerance * budget
 
     start = min(budget / available.sum(), max_rate) if available.any() else 1.0
     metric = np.linalg.pinv(overlap + _DAMPING * np.diag(available), hermitian=True)
     steps, expected = [], start * available
-    while len(steps) < most_steps and np.abs(targets - expected).max(initial=0) > tolerance * budget:
+    while len(steps) < most_steps and np.abs(targets - expected).max(initial=0) > slack:
         steps.append(metric @ (targets - expected))
-        before, expected = expected, _expected_tokens(members, _rate(start, steps, max_rate), len(domains))
-        if np.abs(expected - before).max() <= tolerance * budget / 10:
+        before = expected
+        expected = _expected_tokens(members, _rate(start, steps, max_rate), len(domains))
+        if np.abs(expected - before).max() <= slack / 10:
             break
 
     rated = members.withColumn("rate", _rate(start, steps, max_rate))
@@ -84,11 +85,12 @@ def repeat_by_copies(rows: DataFrame) -> DataFrame:
     return rows.withColumn(copy, F.explode(F.array_repeat(F.lit(0), "copies"))).drop(copy)
 
 
-def _check_weights(weights: Mapping[str, float], domains: Sequence[str]) -> None:
+def _in_order(weights: Mapping[str, float], domains: Sequence[str]) -> np.ndarray:
     if unknown := sorted(weights.keys() - set(domains)):
         raise ValueError(f"There are weights for unknown domains: {unknown}")
     if min(weights.values(), default=0) < 0 or not any(weights.values()):
         raise ValueError("No weight may be negative, and one must be positive")
+    return np.array([weights.get(domain, 0.0) for domain in domains])
 
 
 def _rate(start: float, steps: list[np.ndarray], max_rate: float) -> Column:
@@ -111,10 +113,11 @@ def _expected_tokens(members: DataFrame, rate: Column, n_domains: int) -> np.nda
 
 
 def _overlap(members: DataFrame, n_domains: int) -> np.ndarray:
-    """For every two domains, the tokens times both posteriors, summed. A row sums to its domain's size."""
+    """For every two domains, the sum of tokens times both posteriors. A row sums to its domain."""
     rows = members.select("n_tokens", "posteriors", F.posexplode("posteriors").alias("a", "in_a"))
     cells = rows.select("n_tokens", "a", "in_a", F.posexplode("posteriors").alias("b", "in_b"))
+    sums = cells.groupBy("a", "b").agg(F.expr("sum(n_tokens * in_a * in_b)"))
     overlap = np.zeros((n_domains, n_domains))
-    for a, b, tokens in cells.groupBy("a", "b").agg(F.expr("sum(n_tokens * in_a * in_b)")).collect():
+    for a, b, tokens in sums.collect():
         overlap[a, b] = tokens or 0.0
     return overlap

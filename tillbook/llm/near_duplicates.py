@@ -1,14 +1,14 @@
 """Near-duplicate documents, by SimHash and a byte-position index with count filtering.
 
-Fingerprints at most `d` bits apart agree in at least `8 - d` of their eight bytes. An inverted index
-from (position, byte) to fingerprints tallies the bytes that two of them share, and only pairs that
-reach this minimum have their distance verified.
-
-A single such index would have posting lists of 1/256 of the corpus, so it is sharded. Of five shared
-bytes, three lie in the same half of the fingerprint. Each of the eight triples within a half is
-therefore a shard key of 24 bits, and every near pair meets in some shard, where the other bytes are
-indexed. Equal fingerprints enter once, crowded shards are cut into tiles, and a tile reports only a
-spanning forest of its links.
+Fingerprints at most `d` bits apart agree in at least `8 - d` of their eight bytes. An inverted
+index from (position, byte) to fingerprints tallies the bytes that two of them share, and only pairs
+that reach this minimum have their distance verified.
+
+A single such index would have posting lists of 1/256 of the corpus, so it is sharded. Of five
+shared bytes, three lie in the same half of the fingerprint. Each of the eight triples within a half
+is therefore a shard key of 24 bits, and every near pair meets in some shard, where the other bytes
+are indexed. Equal fingerprints enter once, crowded shards are cut into tiles, and a tile reports
+only a spanning forest of its links.
 """
 
 from collections.abc import Iterator
@@ -26,6 +26,7 @@ from tillbook.llm.corpus import DOCUMENT_KEY, ROW_HASH, document_key, with_row_h
 from tillbook.llm.tiles import TILE, deal_into_tiles, keyed_by_masks
 from tillbook.operators.components import connected_components
 from tillbook.operators.hot_keys import lookup
+from tillbook.operators.relational import top_per_key
 from tillbook.sources.workspace import stage
 
 SHINGLE_WORDS = 3
@@ -45,12 +46,14 @@ def near_duplicate_groups(
     """Per row: `doc_id`, `text_hash`, `fingerprint`, `component` and `component_id`.
 
     A component is all that a chain of fingerprints, each within `max_distance` bits of the last,
-    leads to. `component` is one of these fingerprints, and `component_id` the least id that has any.
-    Texts without words, null ones too, have fingerprint 0 and link like any other. Rows with a null
-    id link but give no `component_id`, which is null if the component has no other rows.
+    leads to. `component` is one of these fingerprints, and `component_id` the least id that has
+    any. Texts without words, null ones too, have fingerprint 0 and link like any other. Rows with a
+    null id link but give no `component_id`, which is null if the component has no other rows.
     `block_size` bounds the work of a task and doesn't change the components.
     """
-    signed = stage(docs.select(*document_key(), shingle_simhash(shingle_words).alias("fingerprint")))
+    signed = stage(
+        docs.select(*document_key(), shingle_simhash(shingle_words).alias("fingerprint"))
+    )
     distinct = stage(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = _spanning_links(distinct.select("fingerprint"), max_distance, block_size)
     linked = connected_components(links).withColumnRenamed("node", "fingerprint")
@@ -85,7 +88,9 @@ def shingle_simhash(shingle_words: int = SHINGLE_WORDS) -> Column:
     """
 
     def sign(texts: pa.Array) -> pa.Array:
-        packed = b"".join(_simhash(text, shingle_words) for text in texts.cast("binary").to_pylist())
+        packed = b"".join(
+            _simhash(text, shingle_words) for text in texts.cast("binary").to_pylist()
+        )
         return pa.array(np.frombuffer(packed, np.int64))
 
     return map_texts(sign, "long")
@@ -124,7 +129,9 @@ def _spanning_links(fingerprints: DataFrame, max_distance: int, block_size: int)
                 members = batch["members"][start:stop].flatten().to_numpy()
                 tiles = np.repeat(np.arange(start, stop), sizes[start:stop])
                 agreed = fixed[batch["table"].to_numpy()[tiles]]
-                leaders = members[group_leaders(members.view(np.uint64), tiles, agreed, max_distance)]
+                leaders = members[
+                    group_leaders(members.view(np.uint64), tiles, agreed, max_distance)
+                ]
                 led = members != leaders
                 yield pa.record_batch([members[led], leaders[led]], ["a", "b"])
 

@@ -51,8 +51,8 @@ def pack_pieces(
 ) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces, which have `doc_id`, `piece` and `length`.
 
-    No piece is cut or left out, and a sequence's pieces follow each other without gaps from offset 0.
-    Ids may be null, and repeated rows are each placed. A length that isn't from 1 to
+    No piece is cut or left out, and a sequence's pieces follow each other without gaps from offset
+    0. Ids may be null, and repeated rows are each placed. A length that isn't from 1 to
     `sequence_length` is an error. The same pieces always give the same sequences, unless an id is
     repeated so often that its rows must be spread by their place in the input.
     """
@@ -68,29 +68,30 @@ def pack_pieces(
     dealt = _deal(items, evolution.shard_size)
     best = _best_packings(dealt.where(F.col("size") < sequence_length), sequence_length, evolution)
 
-    in_shard = Window.partitionBy("shard").orderBy("size", "name", F.xxhash64(F.col("row").cast("string")))
+    in_shard = Window.partitionBy("shard").orderBy(
+        "size", "name", F.xxhash64(F.col("row").cast("string"))
+    )
     numbered = dealt.withColumn("item", F.row_number().over(in_shard) - 1)
     bins = best.select("shard", F.posexplode("bins").alias("item", "bin"))
     # Full pieces come last in a shard, so their own numbers are free as numbers of bins.
-    placed = numbered.join(bins, ["shard", "item"], "left").withColumn("bin", F.coalesce("bin", "item"))
-    offset = F.sum("size").over(Window.partitionBy("shard", "bin").orderBy(F.desc("item"))) - F.col("size")
+    joined = numbered.join(bins, ["shard", "item"], "left")
+    placed = joined.withColumn("bin", F.coalesce("bin", "item"))
+    largest_first = Window.partitionBy("shard", "bin").orderBy(F.desc("item"))
+    offset = F.sum("size").over(largest_first) - F.col("size")
     sequence_id = F.shiftleft("shard", 32) + F.col("bin")
     row = F.col("row").withField("sequence_id", sequence_id).withField("offset", F.col("offset"))
     return placed.withColumn("offset", offset).select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per `sequence_id`: its `token_ids`, and the `doc_ids` and `lengths` of its pieces in order."""
+    """Per `sequence_id`: its `token_ids`, and the `doc_ids` and `lengths` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts.alias("parts"))
-        .select(
-            "sequence_id",
-            F.aggregate("parts.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
-            F.col("parts.doc_id").alias("doc_ids"),
-            F.col("parts.length").alias("lengths"),
-        )
+    sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
+    return sequences.select(
+        "sequence_id",
+        F.aggregate("parts.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.length").alias("lengths"),
     )
 
 
@@ -135,7 +136,9 @@ def _run_epoch(rows: DataFrame, epoch: int, capacity: int, evolution: Evolution)
         homes = [(number, packing) for packing in island.packings]
         homes.append(((number + 1) % evolution.islands, island.packings[0]))
         packings = [{"island": to, "bins": bins, "n_bins": n_bins(bins)} for to, bins in homes]
-        records = [{"shard": shard, **row} for row in [{"island": number, "sizes": sizes}, *packings]]
+        records = [
+            {"shard": shard, **row} for row in [{"island": number, "sizes": sizes}, *packings]
+        ]
         return pa.Table.from_pylist(records, _ISLAND_ROWS)
 
     # The work is heavy for its bytes, so Spark mustn't merge the partitions.

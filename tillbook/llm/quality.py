@@ -16,7 +16,7 @@ LEAST_ACCEPTED_SCORE = 0.3
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, most_examples: int = 50_000
 ) -> AdditiveModel:
-    """Learn from at most `most_examples` documents that `labels` (`doc_id`, `quality`) marks 0 or 1.
+    """Learn from at most `most_examples` documents whose `quality` in `labels` is 0 or 1.
 
     Other labels and null ids are ignored. A repeated label or document counts once, and a document
     with both labels counts for both. The measures are taken on the executors, and only they are
@@ -36,10 +36,10 @@ def fit_quality_model(
 def score_quality(
     docs: DataFrame, model: AdditiveModel, threshold: float = LEAST_ACCEPTED_SCORE
 ) -> DataFrame:
-    """Add `score`, the chance that the text is good, and `predicted`: 1 from `threshold` on, else 0.
+    """Add `score`, the chance that the text is good, and `predicted`: 1 from `threshold` on.
 
-    Only the text counts, so equal texts score alike; null and empty ones are scored as texts without
-    words. Nothing is shuffled.
+    Only the text counts, so equal texts score alike; null and empty ones are scored as texts
+    without words. Nothing is shuffled.
     """
     scored = docs.withColumn("score", _score(model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -57,7 +57,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(5, 0)
     model = fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +70,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines that it repeats: `doc_id`, `text`, `lines_removed`."""
-    return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Every document less the runs of lines it repeats: `doc_id`, `text`, `lines_removed`."""
+    return remove_repeated_lines(
+        read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    )
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +85,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in every document, with each source as an owner.
 
-    Besides `doc_id` there are the counts of the base rules' spans (`n_assign`, `n_access`, `n_hex`),
-    their digest `base_sha256`, all `spans` as `kind:start:end`, and how many look live (`n_live`) or
-    are widely copied (`n_example`).
+    Besides `doc_id` there are the counts of the base rules' spans (`n_assign`, `n_access`,
+    `n_hex`), their digest `base_sha256`, all `spans` as `kind:start:end`, and how many look live
+    (`n_live`) or are widely copied (`n_example`).
     """
     scanned = scan_for_secrets(read_corpus_table(spark, data_dir, "documents"))
 

@@ -43,6 +43,8 @@ def over_earlier_rows(
     carried = blocked.groupBy(*keys, "_block").agg(
         *[f.aggregate(f.aggregate(f.value)).over(across).alias(f"_{n}") for n, f in folds.items()]
     )
-    results = {n: f.merge(f.aggregate(f.value).over(within), F.col(f"_{n}")) for n, f in folds.items()}
+    results = {
+        n: f.merge(f.aggregate(f.value).over(within), F.col(f"_{n}")) for n, f in folds.items()
+    }
     joined = blocked.join(carried, [*keys, "_block"]).withColumns(results)
     return joined.select(*rows.columns, *folds)

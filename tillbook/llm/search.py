@@ -26,8 +26,9 @@ _TREE_PARTS = [field.name for field in fields(KdTree)]
 def quantize(vectors: DataFrame, column: str = "embedding", scale: int = 256) -> DataFrame:
     """`vec_id` and `vector`, with `floor(scale * x)` for each component.
 
-    Rows with a null id or vector, or a null or non-finite component, are left out. So are vectors so
-    huge that their scores might not fit in 64 bits: from about 10^6 per component in 64 dimensions.
+    Rows with a null id or vector, or a null or non-finite component, are left out. So are vectors
+    so huge that their scores might not fit in 64 bits: from about 10^6 per component in 64
+    dimensions.
     """
     largest = F.sqrt(F.lit(2.0**62) / F.greatest(F.size(column), F.lit(1)))
 
@@ -50,13 +51,17 @@ def top_inner_products(
     """Each query's `k` best candidates: `query_id`, `rank` (from 1), `vec_id` and `score`.
 
     Both tables are as `quantize` returns them. Candidates with the query's id are passed over, and
-    ties go to the smaller id. Shorter vectors are filled up with zeros. A repeated query is answered
-    once, while a repeated candidate can take several places. The sizes don't change the result.
+    ties go to the smaller id. Shorter vectors are filled up with zeros. A repeated query is
+    answered once, while a repeated candidate can take several places. The sizes don't change the
+    result.
     """
     points = stage(candidates.select("vec_id", "vector"))
     asked = queries.select(F.col("vec_id").alias("query_id"), "vector").distinct()
-    asked = stage(asked.withColumn("query_hash", F.xxhash64("query_id", F.size("vector"), "vector")))
-    (n_shards, width), (n_blocks, query_width) = _extent(points, shard_size), _extent(asked, block_size)
+    asked = stage(
+        asked.withColumn("query_hash", F.xxhash64("query_id", F.size("vector"), "vector"))
+    )
+    n_shards, width = _extent(points, shard_size)
+    n_blocks, query_width = _extent(asked, block_size)
     width = max(width, query_width)
 
     trees = stage(_build_trees(points, n_shards, width, leaf_size))
@@ -64,7 +69,9 @@ def top_inner_products(
     asked = asked.withColumn("block", F.pmod(F.hash("query_hash"), F.lit(n_blocks)))
     home = F.pmod("block", F.lit(n_shards))
 
-    first = stage(_search(trees, asked.withColumns({"shard": home, "floor": F.lit(NO_SCORE)}), k, width))
+    first = stage(
+        _search(trees, asked.withColumns({"shard": home, "floor": F.lit(NO_SCORE)}), k, width)
+    )
     kth = F.when(F.count("*") == k, F.min("score")).alias("floor")
     floored = asked.join(first.groupBy(*_QUERY).agg(kth), list(_QUERY), "left")
     elsewhere = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(n_shards - 1)), home))
@@ -90,7 +97,8 @@ def _build_trees(points: DataFrame, n_shards: int, width: int, leaf_size: int) -
 
     shard = F.pmod(ROW_HASH, F.lit(n_shards)).cast("int")
     columns = ", ".join(["shard int", *(f"{part} array<long>" for part in _TREE_PARTS)])
-    return with_row_hash(points).withColumn("shard", shard).groupBy("shard").applyInArrow(build, columns)
+    shards = with_row_hash(points).withColumn("shard", shard).groupBy("shard")
+    return shards.applyInArrow(build, columns)
 
 
 def _search(trees: DataFrame, queries: DataFrame, k: int, width: int) -> DataFrame:
@@ -109,9 +117,8 @@ def _search(trees: DataFrame, queries: DataFrame, k: int, width: int) -> DataFra
         return pa.table([*owners.columns, ids[found], scores[found]], [*_QUERY, "vec_id", "score"])
 
     # The work is heavy for its bytes, so Spark mustn't merge the partitions.
-    left, right = (
-        side.repartition(shuffle_partitions(side), *_TASK).groupBy(*_TASK) for side in (trees, queries)
-    )
+    tasks = shuffle_partitions(trees)
+    left, right = (side.repartition(tasks, *_TASK).groupBy(*_TASK) for side in (trees, queries))
     columns = "query_id long, query_hash long, vec_id long, score long"
     return left.cogroup(right).applyInArrow(search, columns)
 
@@ -119,5 +126,6 @@ def _search(trees: DataFrame, queries: DataFrame, k: int, width: int) -> DataFra
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     lists = vectors.combine_chunks()
     matrix = np.zeros((len(lists), width), np.int64)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+    filled = np.arange(width) < lists.value_lengths().to_numpy()[:, None]
+    matrix[filled] = lists.flatten().to_numpy()
     return matrix

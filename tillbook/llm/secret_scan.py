@@ -37,7 +37,8 @@ class Rule:
 RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         least_length=12,
         base=True,
@@ -46,11 +47,12 @@ RULES = (
     Rule("hex", r"[0-9a-f]{16,}", base=True),
     Rule("url_password", r"://[^\s/:@]++:([^\s/@]{8,}+)(?=@)", group=1),
     Rule("bearer", r"Bearer\x20([\w.~+/=-]{16,})", group=1),
-    Rule("opaque", r"(?<![\w+-])(?:(?:gh[pousr]_|xox[abprs]-|[rs]k[_-])[\w-]{16,}|[\w+-]{32,}+={0,2})"),
+    Rule("prefixed", r"(?<!\w)(?:gh[pousr]_|xox[abprs]-|[rs]k[_-])[\w-]{16,}"),
+    Rule("opaque", r"(?<![\w+-])[\w+-]{32,}+={0,2}"),
 )
 
 # Words and runs of characters that mark a value as made up.
-_PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|your[_-]|redacted|12345678|abcdefg|(.)\1{5}"
+_PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|your[_-]|12345678|abcdefg|(.)\1{5}"
 _LEAST_DISTINCT_CHARACTERS = 8
 
 
@@ -65,9 +67,10 @@ def find_candidates(
     `n_owners`, `n_repositories` and `verdict`.
 
     Places are code points from 0, the end exclusive. A value is an `example` if it has more than
-    `most_owners` owners, or several owners and more than `most_repositories` repositories. Otherwise
-    it is `live` if it looks random, and else `weak`. Without a `repository` column, each different
-    text of an owner is one. All null owners count as one owner. Repeated rows count and appear once.
+    `most_owners` owners, or several owners and more than `most_repositories` repositories.
+    Otherwise it is `live` if it looks random, and else `weak`. Without a `repository` column, each
+    different text of an owner is one. All null owners count as one owner. Repeated rows count and
+    appear once.
     """
     matches = stage(_matches(docs, owner, repository))
     counted = lookup(_placed(matches), _ownership(matches), ["secret_sha256"], row_id="doc_id")
@@ -91,7 +94,8 @@ def scan_for_secrets(docs: DataFrame, **ownership: str | int) -> DataFrame:
 
     There is a span for each candidate of a base rule, and a further one of kind `live` for each
     stretch that any rule found and the corpus shows to be live. They are ordered by start, then by
-    kind as in `RULES`. A null or clean text has an empty list. `ownership` goes to `find_candidates`.
+    kind as in `RULES`. A null or clean text has an empty list. `ownership` goes to
+    `find_candidates`.
     """
     base_kinds = [rule.kind for rule in RULES if rule.base]
     as_base = F.when(F.col("kind").isin(base_kinds), F.col("kind"))
@@ -158,7 +162,7 @@ def _placed(matches: DataFrame) -> DataFrame:
 
 
 def _ownership(matches: DataFrame) -> DataFrame:
-    """Exact distinct counts, in steps that each reduce a much-copied value before it is shuffled."""
+    """Exact distinct counts, in steps that each reduce a much-copied value before the shuffle."""
     holders = matches.select("secret_sha256", "owner", "repository").dropna(subset="secret_sha256")
     per_owner = holders.distinct().groupBy("secret_sha256", "owner").count()
     return per_owner.groupBy("secret_sha256").agg(

@@ -3,8 +3,8 @@
 The rank of a suffix at depth `d` is the number of suffixes whose first `d` lines sort before its
 own. Pairing it with the rank `d` lines further on gives the rank at depth `2d` (Manber and Myers,
 "Suffix arrays", 1993). Ranks of this kind never change once they are unique (Larsson and Sadakane,
-"Faster suffix sorting", 2007), so a document leaves the loop as soon as all its suffixes are placed,
-and the late steps, which only long copies need, handle few rows.
+"Faster suffix sorting", 2007), so a document leaves the loop as soon as all its suffixes are
+placed, and the late steps, which only long copies need, handle few rows.
 """
 
 import math
@@ -33,8 +33,8 @@ class SuffixArray:
 
     `suffixes` has the `POSITION` and `rank` of each. Equal suffixes share the rank of the first of
     them, and their length is in `lines` and `chars`. `common_prefixes` has the `common_lines` and
-    `common_chars` of a `rank` and the one before it, where they share a line. Cutting the ranks into
-    blocks of `block_size` keeps both the blocks and their number small.
+    `common_chars` of a `rank` and the one before it, where they share a line. Cutting the ranks
+    into blocks of `block_size` keeps both the blocks and their number small.
     """
 
     suffixes: DataFrame
@@ -100,7 +100,7 @@ def _look_ahead(suffixes: DataFrame, depth: int) -> DataFrame:
 
 
 def _rank_pairs(suffixes: DataFrame, block_size: int) -> DataFrame:
-    """For each pair of ranks: its `new_rank`, and the `next_rank` of the pair before in its group."""
+    """Per pair of ranks: its `new_rank`, and the `next_rank` of the one before in its group."""
     pairs = suffixes.groupBy("rank", "next_rank", "chars").agg(F.count("*").alias("size"))
     scanned = over_earlier_rows(
         pairs,
@@ -132,7 +132,9 @@ def _common_prefixes(lines: DataFrame, steps: dict[int, DataFrame]) -> DataFrame
     equal they add to the common prefix, and the search goes on in the second; else in the first.
     """
     columns = "boundary long, common_lines int, common_chars long, a long, b long"
-    searches = lines.sparkSession.range(0).select(F.inline(F.array().cast(f"array<struct<{columns}>>")))
+    searches = lines.sparkSession.range(0).select(
+        F.inline(F.array().cast(f"array<struct<{columns}>>"))
+    )
     for depth, pairs in sorted(steps.items(), reverse=True):
         parted = pairs.dropna(subset="previous_next_rank").select(
             "new_rank", F.lit(depth), "chars", "previous_next_rank", "next_rank"

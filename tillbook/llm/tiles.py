@@ -15,7 +15,8 @@ def deal_into_tiles(entries: DataFrame, block_size: int) -> DataFrame:
 
     A bucket is cut into blocks of about `block_size` entries, and has a tile for every two blocks
     and for every block with itself. Most buckets are one tile. An entry that is alone in its bucket
-    has nothing to meet and gets no row. The result adds the columns of `TILE` and the entry's `block`.
+    has nothing to meet and gets no row. The result adds the columns of `TILE` and the entry's
+    `block`.
     """
     sizes = entries.groupBy(*BUCKET).count().where(F.col("count") > 1)
     shared = stage(sizes.select(*BUCKET, F.ceil(F.col("count") / block_size).alias("blocks")))
@@ -29,7 +30,7 @@ def deal_into_tiles(entries: DataFrame, block_size: int) -> DataFrame:
 
 
 def keyed_by_masks(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
-    """One entry per row and mask: `table` is the mask's place, and `key` the bits that it selects."""
+    """One entry per row and mask: `table` is the mask's place, and `key` the bits it selects."""
     keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(signed(mask))) for mask in masks])
     return fingerprints.select("*", F.posexplode(keys).alias(*BUCKET))
 

@@ -39,7 +39,9 @@ class Encoder:
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._ends_word[
+            [i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]
+        ] = True
         probe = pa.array([_PROBE])
         self.by_words = bool(suffix) and self._encode_by_words(probe) == self._encode_each(probe)
 
@@ -47,7 +49,9 @@ class Encoder:
         return self._encode_by_words(texts) if self.by_words else self._encode_each(texts)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array(self._ids(strings), pa.list_(pa.uint32())) for strings in _portions(texts)]
+        parts = [
+            pa.array(self._ids(strings), pa.list_(pa.uint32())) for strings in _portions(texts)
+        ]
         return pa.concat_arrays(parts)
 
     def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
@@ -104,18 +108,26 @@ def cut_into_pieces(
                 yield _pieces(batch["doc_id"][start:stop], encoded, sequence_length, separator_id)
 
     texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
+    return texts.mapInArrow(
+        cut, "doc_id long, piece int, start long, length long, token_ids binary"
+    )
 
 
-def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, limit: int, separator_id: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, encoded: pa.ListArray, limit: int, separator_id: int
+) -> pa.RecordBatch:
     counts = encoded.value_lengths().to_numpy().astype(np.int64)
-    ids = np.insert(encoded.flatten().to_numpy().astype(_ID, copy=False), counts.cumsum(), separator_id)
+    ids = np.insert(
+        encoded.flatten().to_numpy().astype(_ID, copy=False), counts.cumsum(), separator_id
+    )
     n_pieces = counts // limit + 1
     rows = np.repeat(np.arange(len(counts)), n_pieces)
     pieces = np.arange(len(rows)) - (n_pieces.cumsum() - n_pieces)[rows]
     lengths = np.minimum(counts[rows] + 1 - pieces * limit, limit)
     offsets = (np.append(0, lengths.cumsum()) * _ID.itemsize).astype(np.int32)
-    token_ids = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+    token_ids = pa.Array.from_buffers(
+        pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    )
     return pa.record_batch(
         [doc_ids.take(rows), pieces.astype(np.int32), pieces * limit, lengths, token_ids],
         ["doc_id", "piece", "start", "length", "token_ids"],
