@@ -188,6 +188,40 @@ def test_the_forecast_continues_growth_and_seasons_whatever_then_happened(spark,
     }
 
 
+def inflow_forecasts(spark, bank_of, counts_by_month: dict[int, int]) -> list[float]:
+    """The forecasts after so many inflows of 1,000 in each month, counted from January 2026."""
+    history = [
+        payment(1, month_start(date(2026, 1, 1), month), "1000", "In")
+        for month, count in counts_by_month.items()
+        for _ in range(count)
+    ]
+    forecast = cash_flow_forecast(spark, bank_of(fact_transactions=numbered(*history)))
+    return [amount for (amount,) in rows_of(forecast.where("direction = 'in'"), "forecast_amount")]
+
+
+def test_months_of_any_age_shape_the_forecast(spark, bank_of):
+    forecasts = inflow_forecasts(spark, bank_of, dict.fromkeys(range(-82, -50), 3))
+    assert forecasts == pytest.approx([3000] * 3)
+
+
+@pytest.mark.parametrize("real_months", [6, 14])
+def test_a_majority_of_stray_months_hardly_moves_the_forecast(spark, bank_of, real_months):
+    counts = dict.fromkeys(range(-30, 0), 1) | dict.fromkeys(range(-real_months, 0), 200)
+    assert inflow_forecasts(spark, bank_of, counts) == pytest.approx([200_000] * 3, rel=0.1)
+
+
+@pytest.mark.parametrize("size", [5_000, 40_000])
+def test_a_huge_amount_stands_out_in_a_rare_or_new_category(spark, bank_of, size):
+    def spent(amount: str, category: str) -> dict:
+        return payment(1, None, amount) | {"merchant_category": category}
+
+    huge = [spent("9000000", "Rare"), spent("9000000", "New")]
+    usual = [spent("10", "Rare")] * 2 + [spent("10", "Common")] * size
+    scores = unusual_behavior_scores(spark, bank_of(fact_transactions=numbered(*huge, *usual)))
+    amounts = by_key(scores, "transaction_id", "amount_score")
+    assert min(amounts.pop(1), amounts.pop(2)) > 15 > 1.5 * max(amounts.values())
+
+
 def test_unusual_behavior_points_to_fraud_without_seeing_the_flags(spark, sample_bank):
     flags = spark.read.parquet(f"{sample_bank}/fact_transactions.parquet")
     scored = unusual_behavior_scores(spark, sample_bank).join(flags, "transaction_id")

@@ -11,17 +11,14 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import or_zero
 from tillbook.functions.text import UNKNOWN_CITY
 from tillbook.models.context import with_owner_context
-from tillbook.operators.hot_keys import HotKeys
-from tillbook.operators.relational import join_matching_nulls
-from tillbook.sources.workspace import materialize, stage
+from tillbook.operators.hot_keys import HotKeys, lookup
+from tillbook.sources.workspace import stage
 from tillbook.views.bank import Bank
 
 _HABITS = ("channel", "category", "place")
 
-# The bank's habits weigh as much as this many of a customer's own transactions.
+# The bank's habits weigh as much as this many transactions of a customer or a category.
 _BANK_WEIGHT = 5
-# No value counts as rarer than this share of the bank, so a habit has at most 10,000 common ones.
-_RAREST_SHARE = 1e-4
 # The share of transactions expected in the home city, and the variance of a log amount about the
 # usual one, before anything is known of a customer.
 _HOME_SHARE = 0.8
@@ -36,14 +33,12 @@ def unusual_behavior_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bank = Bank(spark, data_dir)
     rows = stage(_habits(with_owner_context(bank.transactions, bank.accounts, bank.customers)))
-    common = materialize(_common_values(rows))
-
-    # Only the category's usual size is needed before the shuffle; the shares are added after it.
-    excess = F.col("size") - F.col("category_size")
-    sized = _with_bank_figures(rows, common, "category", "size").withColumn("excess", excess)
-    described = _with_customer_habits(sized, HotKeys.find(rows, ["customer_id"]))
+    figures = stage(_bank_figures(rows))
+    compared = rows
     for habit in _HABITS:
-        described = _with_bank_figures(described, common, habit, "share")
+        compared = _with_bank_figures(compared, figures, habit)
+    compared = compared.withColumn("excess", F.col("size") - _usual_size(figures))
+    described = _with_customer_habits(compared, HotKeys.find(rows, ["customer_id"]))
 
     at_home, place_share = F.col("is_at_home"), F.col("place_share")
     away_share = F.when(~at_home, 1 - _HOME_SHARE).otherwise(1) * place_share
@@ -71,22 +66,28 @@ def _habits(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _common_values(rows: DataFrame) -> DataFrame:
-    """The bank-wide `share` and mean `size` of the common values of each habit."""
+def _bank_figures(rows: DataFrame) -> DataFrame:
+    """Per habit and value, null too: its `share` of the bank, its `sizes` and their `total`."""
     share = F.count("*") / rows.select(F.count("*")).scalar()
     return (
         rows.unpivot("size", list(_HABITS), "habit", "value")
-        .groupBy("habit", "value")
-        .agg(share.alias("share"), F.avg("size").alias("size"))
-        .where(F.col("share") > _RAREST_SHARE)
+        .groupBy("habit", F.xxhash64("value").alias("value"))
+        .agg(share.alias("share"), F.count("size").alias("sizes"), F.sum("size").alias("total"))
     )
 
 
-def _with_bank_figures(rows: DataFrame, common: DataFrame, habit: str, figure: str) -> DataFrame:
-    figures = common.where(F.col("habit") == habit).select(
-        F.col("value").alias(habit), F.col(figure).alias(f"{habit}_{figure}")
-    )
-    return join_matching_nulls(rows, F.broadcast(figures), [habit], "left")
+def _with_bank_figures(rows: DataFrame, figures: DataFrame, habit: str) -> DataFrame:
+    named = [F.col(figure).alias(f"{habit}_{figure}") for figure in ("share", "sizes", "total")]
+    own = figures.where(F.col("habit") == habit).select("value", *named)
+    keyed = rows.withColumn("value", F.xxhash64(habit))
+    return lookup(keyed, own, ["value"], "transaction_id").drop("value")
+
+
+def _usual_size(figures: DataFrame) -> Column:
+    """The mean size of the category's other transactions, near the bank's if they are few."""
+    bank_mean = figures.select(F.try_divide(F.sum("total"), F.sum("sizes"))).scalar()
+    total = F.col("category_total") - F.col("size") + _BANK_WEIGHT * bank_mean
+    return total / (F.col("category_sizes") - 1 + _BANK_WEIGHT)
 
 
 def _with_customer_habits(rows: DataFrame, hot: HotKeys) -> DataFrame:
@@ -102,7 +103,7 @@ def _with_customer_habits(rows: DataFrame, hot: HotKeys) -> DataFrame:
 
 
 def _habit_surprise(habit: str, expected_share: Column) -> Column:
-    expected = _BANK_WEIGHT * F.greatest(expected_share, F.lit(_RAREST_SHARE))
+    expected = _BANK_WEIGHT * expected_share
     alike, others = F.col(f"{habit}_count") - 1, F.col("history") - 1
     surprise = F.log((others + _BANK_WEIGHT) / (alike + expected))
     return F.when(F.col(habit).isNull(), 0.0).otherwise(surprise)

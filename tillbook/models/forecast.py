@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_range, month_start, months_crossed
@@ -14,9 +14,10 @@ from tillbook.views.bank import Bank
 
 HORIZON_MONTHS = 3
 
-_HISTORY_MONTHS = 48
-# A month with less than this share of the median month's transactions holds only stray rows.
-_STRAY_SHARE = 0.25
+# A season fades out if it has less than about this share of the history's weight, and growth does
+# if the months that it is measured between have less than about this weighted variance.
+_SLIGHT_SHARE = 1e-4
+_SLIGHT_VARIANCE = 0.01
 _FLOWS = {"in": "inflows", "out": "outflows"}
 _MONTH = "transaction_month"
 
@@ -33,12 +34,13 @@ def forecast_flows(transactions: DataFrame, first_month: date, months: int) -> D
     """Actual and forecast flows in each direction, for `months` months from `first_month` on.
 
     The logarithm of a flow is fitted by least squares as one steady growth plus a level for each
-    month of the year. A month of the year without history gets the mean level, and without any
-    history the forecast is 0.
+    month of the year. Every earlier month takes part, weighted by its flow and the square of its
+    transaction count, so that months of a few stray rows hardly count, however many there are. A
+    month of the year without history gets the mean level, and without any history the forecast is
+    0.
     """
-    span = month_start(first_month, -_HISTORY_MONTHS), month_start(first_month, months)
-    day = F.col("transaction_date")
-    monthly = activity_by(transactions.where((day >= span[0]) & (day < span[1])), _MONTH)
+    until = month_start(first_month, months)
+    monthly = activity_by(transactions.where(F.col("transaction_date") < until), _MONTH)
     amounts = [F.col(flow).alias(direction) for direction, flow in _FLOWS.items()]
     flows = materialize(
         monthly.unpivot([_MONTH, "transactions_count"], amounts, "direction", "amount")
@@ -46,9 +48,12 @@ def forecast_flows(transactions: DataFrame, first_month: date, months: int) -> D
 
     calendar = {"season": F.month(_MONTH), "time": months_crossed(F.lit(first_month), _MONTH)}
     seasons = _fit_seasons(flows.where(F.col(_MONTH) < first_month).withColumns(calendar))
+    weight = F.sum("weight")
     trends = seasons.groupBy("direction").agg(
-        or_zero(F.try_divide(F.sum("covariation"), F.sum("variation"))).alias("growth"),
-        F.avg("level").alias("mean_level"),
+        (F.sum("covariation") / (F.sum("variation") + _SLIGHT_VARIANCE * weight)).alias("growth"),
+        _weighted_mean("level").alias("overall_level"),
+        _weighted_mean("mean_time").alias("overall_time"),
+        (_SLIGHT_SHARE * weight).alias("slight"),
     )
 
     coming = month_range(F.lit(first_month), F.lit(month_start(first_month, months - 1)))
@@ -58,7 +63,10 @@ def forecast_flows(transactions: DataFrame, first_month: date, months: int) -> D
         .withColumn("direction", F.explode(F.lit(list(_FLOWS))))
         .withColumns(calendar)
     )
+    overall = F.col("overall_level") + F.col("growth") * (F.col("time") - F.col("overall_time"))
     seasonal = F.col("level") + F.col("growth") * (F.col("time") - F.col("mean_time"))
+    trust = 1 / (1 + (F.col("slight") / F.col("weight")) ** 2)
+    size = overall + or_zero(trust * (seasonal - overall))
     return (
         targets.join(flows, [_MONTH, "direction"], "left")
         .join(seasons, ["direction", "season"], "left")
@@ -67,25 +75,31 @@ def forecast_flows(transactions: DataFrame, first_month: date, months: int) -> D
             _MONTH,
             "direction",
             or_zero("amount").alias("actual_amount"),
-            F.expm1(F.greatest(F.coalesce(seasonal, "mean_level"), F.lit(0.0))).alias(
-                "forecast_amount"
-            ),
+            F.expm1(F.greatest(size, F.lit(0.0))).alias("forecast_amount"),
         )
     )
 
 
 def _fit_seasons(history: DataFrame) -> DataFrame:
-    """The regression sums of each direction and month of the year, without stray months."""
-    usual_count = F.median("transactions_count").over(Window.partitionBy("direction"))
-    size = log_size("amount")
+    """The weighted regression sums of each direction and month of the year."""
+    season, weight = Window.partitionBy("direction", "season"), F.col("weight")
+    sized = history.withColumn("size", log_size("amount"))
+    weighed = sized.withColumn("weight", F.exp("size") * F.col("transactions_count") ** 2)
+    means = {
+        mean: F.sum(weight * F.col(value)).over(season) / F.sum(weight).over(season)
+        for mean, value in {"level": "size", "mean_time": "time"}.items()
+    }
+    later, larger = F.col("time") - F.col("mean_time"), F.col("size") - F.col("level")
     return (
-        history.withColumn("usual_count", usual_count)
-        .where(F.col("transactions_count") >= _STRAY_SHARE * F.col("usual_count"))
-        .groupBy("direction", "season")
+        weighed.withColumns(means)
+        .groupBy("direction", "season", *means)
         .agg(
-            F.avg(size).alias("level"),
-            F.avg("time").alias("mean_time"),
-            F.regr_sxy(size, "time").alias("covariation"),
-            F.regr_sxx(size, "time").alias("variation"),
+            F.sum(weight).alias("weight"),
+            F.sum(weight * later * larger).alias("covariation"),
+            F.sum(weight * later**2).alias("variation"),
         )
     )
+
+
+def _weighted_mean(name: str) -> Column:
+    return F.sum(F.col("weight") * F.col(name)) / F.sum("weight")
