@@ -11,14 +11,16 @@ from tillbook.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs end before the optimizing compiler has paid for itself.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset and summer time exposes any reliance on UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -29,15 +31,22 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_bank() -> str:
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_bank(data_root) -> str:
     """A realistic bank of about 60,000 transactions."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_bank() -> str:
+def large_bank(data_root) -> str:
     """A realistic bank of about 600,000 transactions."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillbook.definitions import sql_definition
 from tillbook.sources.schemas import FEED_NAME, FEED_SCHEMA, TABLES, delivery_schema
-from tillbook.sources.versioned import VersionedTable
+from tillbook.sources.tables import read_stored
 
 SCHEMAS = {
     **{table.name: table.schema for table in TABLES},
@@ -57,7 +57,7 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 
 def stored(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """A table that a job has written."""
-    return VersionedTable(spark, f"{output_dir}/{name}").read()
+    return read_stored(spark, f"{output_dir}/{name}")
 
 
 def treat_as_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:

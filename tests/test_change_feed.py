@@ -97,3 +97,25 @@ def test_loading_merging_and_appending_work_on_one_set_of_tables(spark, bank_of,
     append_delivery(spark, delivery(3, "3"), output_dir)
     merge_transaction_feed(spark, correction(3, "300"), output_dir)
     assert rows_of(monthly_flows(spark, output_dir), "total_inflows") == [(1,), (320,)]
+
+
+def test_a_delivery_repeated_after_merges_reports_its_first_outcomes(spark, bank_of, output_dir):
+    data_dir = bank_of(raw_transactions=[{"line_no": 1, "transaction_id": 1}])
+    append_delivery(spark, data_dir, output_dir)
+    for number in (1, 2):
+        feed = bank_of(transaction_feed=[event(number, 1, payment(number))])
+        merge_transaction_feed(spark, feed, output_dir)
+        assert rows_of(append_delivery(spark, data_dir, output_dir), "outcome") == [("loaded",)]
+
+
+@pytest.mark.parametrize("moved", [7, 8, 10])
+def test_the_last_date_goes_back_however_many_days_are_emptied(spark, bank_of, moved):
+    days = [date(2026, 3, 20 - earlier) for earlier in range(10)]
+    data_dir = bank_of(
+        dim_customers=[{"customer_id": 1}],
+        dim_accounts=[{"account_id": 1, "customer_id": 1}],
+        fact_transactions=numbered(*[payment(1, day) for day in days]),
+        transaction_feed=[event(key, key, payment(2)) for key in range(1, moved + 1)],
+    )
+    profile = refresh_customer_360(spark, data_dir)
+    assert rows_of(profile, "last_transaction_date") == [([*days, None][moved],)]

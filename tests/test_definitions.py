@@ -42,9 +42,10 @@ def test_every_job_is_documented():
     assert documented_columns().keys() == JOBS.keys()
 
 
-def test_only_estimates_models_and_the_file_loader_lack_a_definition():
+def test_only_estimates_models_and_the_file_loaders_lack_a_definition():
     undefined = set(JOBS) - set(DEFINED) - set(MODELS)
-    assert {name for name in undefined if "approx" not in name} == {"load_transaction_files"}
+    exact = {name for name in undefined if "approx" not in name}
+    assert exact == {"load_transaction_files", "load_delivery_files"}
 
 
 @pytest.mark.parametrize("name", DEFINED)

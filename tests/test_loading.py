@@ -1,6 +1,8 @@
 """Loading deliveries: what is stored, what is set aside, and what a restart leaves."""
 
+import json
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -13,7 +15,7 @@ from tests.support import (
     rows_of,
     stored,
 )
-from tillbook.plans import loading
+from tillbook.plans import file_loading, loading
 from tillbook.sources.files import write_files
 from tillbook.sources.schemas import CUSTOMERS, TABLES, TRANSACTIONS
 from tillbook.sources.tables import read_table
@@ -54,6 +56,7 @@ def test_a_stopped_and_repeated_load_leaves_just_the_loaded_rows(spark, awkward_
     for table in TABLES:
         rows = stored(spark, output_dir, table.name)
         assert rows.schema == table.schema
+        assert spark.read.parquet(f"{output_dir}/{table.name}").count() == rows.count()
         assert_matches_definition(rows, table.delivery_name.replace("raw", "loaded"), awkward_bank)
 
 
@@ -110,8 +113,8 @@ def test_files_load_unchanged_into_one_table_by_month(spark, awkward_bank, tmp_p
     write_files(transactions.where("transaction_id < 7000"), f"{tmp_path}/csv", "csv")
     write_files(transactions.where("transaction_id >= 7000"), f"{tmp_path}/json", "json")
 
-    loading.load_transaction_files(spark, str(tmp_path), output_dir)
-    table = loading.load_transaction_files(spark, str(tmp_path), output_dir)
+    file_loading.load_transaction_files(spark, str(tmp_path), output_dir)
+    table = file_loading.load_transaction_files(spark, str(tmp_path), output_dir)
     expected = transactions.selectExpr(
         "*", "if(transaction_id < 7000, 'csv', 'json')", "trunc(transaction_date, 'month')"
     )
@@ -119,33 +122,77 @@ def test_files_load_unchanged_into_one_table_by_month(spark, awkward_bank, tmp_p
     assert all("/transaction_month=" in name for name in table.inputFiles())
 
 
-def test_unreadable_records_are_quarantined(spark, tmp_path, output_dir):
+def write_lines(path: Path, *records: str) -> None:
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("\n".join(records) + "\n")
+
+
+def test_unreadable_and_loosely_written_records_are_quarantined(spark, tmp_path, output_dir):
     # The broken records are made up for the test.
-    header = ",".join(TRANSACTIONS.columns)
-    files = {
-        "csv": [header, "1,1,2026-01-05,,1.50,,,,,true", "2,1,yesterday,,1,,,,,", "3,1"],
-        "json": ['{"transaction_id": 4}', '{"transaction_id": 5, "amount": "many"}', "{oops"],
+    unfit = {
+        "csv": [
+            "2,1,yesterday,,1,,,,,",
+            "3,1",
+            '6,,,,"1,5",,,,,',
+            "7,,,,1e3,,,,,",
+            "8,,2025-07,,,,,,,",
+            "9,,2025-03-09 junk,,,,,,,",
+        ],
+        "json": ['{"transaction_id": 5, "amount": "many"}', "{oops", '{"amount": 1e3}'],
+    }
+    sound = ["1,1,2026-01-05,,1.50,,,,,true", "10,,,,,,,,,0", "11,,,,,,,,,1"]
+    whole = json.dumps(dict.fromkeys(TRANSACTIONS.columns) | {"transaction_id": 4})
+    write_lines(tmp_path / "csv" / "a.csv", ",".join(TRANSACTIONS.columns), *sound, *unfit["csv"])
+    write_lines(tmp_path / "json" / "a.json", *unfit["json"], whole)
+
+    table = file_loading.load_transaction_files(spark, str(tmp_path), output_dir)
+    assert by_key(table, "transaction_id", "transaction_month", "is_fraud_flag") == {
+        1: (date(2026, 1, 1), True),
+        4: (None, None),
+        10: (None, False),
+        11: (None, True),
     }
-    for name, records in files.items():
-        Path(tmp_path, name).mkdir()
-        Path(tmp_path, name, f"delivery.{name}").write_text("\n".join(records) + "\n")
-
-    table = loading.load_transaction_files(spark, str(tmp_path), output_dir)
-    assert by_key(table, "transaction_id", "transaction_month") == {1: date(2026, 1, 1), 4: None}
-    quarantined = rows_of(stored(spark, output_dir, "quarantine/transaction_files"))
-    assert sorted((name, record.strip()) for name, record in quarantined) == sorted(
-        (name, record) for name, records in files.items() for record in records[-2:]
+    quarantined = stored(spark, output_dir, "quarantine/transaction_files")
+    assert sorted((name, record.strip()) for name, record, _ in rows_of(quarantined)) == sorted(
+        (name, record) for name, records in unfit.items() for record in records
     )
 
 
+def test_a_delivery_in_files_is_checked_across_them(spark, tmp_path, output_dir):
+    # The defective records are made up for the test.
+    records = {
+        "raw_customers": ["2,1,,,,,,,,", "3,x,,,,,,,,", "4,2,,,,,,,,", "4,2,,,,,,,,", "5,3"],
+        "raw_accounts": ["1,1,1,,,,,", "2,2,2,,,,,"],
+        "raw_transactions": ["1,1,1,,,1.005,,,,,true", "2,2,1,,,1e3,,,,,true"],
+        "raw_loans": [],
+    }
+    for table in TABLES:
+        header = ",".join(["line_no", *table.columns])
+        write_lines(tmp_path / f"{table.delivery_name}.csv", header, *records[table.delivery_name])
+    first = dict.fromkeys(CUSTOMERS.columns) | {"line_no": 1, "customer_id": 1}
+    write_lines(tmp_path / "raw_customers.json", json.dumps(first))
+
+    file_loading.load_delivery_files(spark, str(tmp_path), output_dir)
+    result = file_loading.load_delivery_files(spark, str(tmp_path), output_dir)
+    assert [row[-1] for row in sorted(rows_of(result, "table_name", "line_no", "outcome"))] == [
+        *["loaded", "missing_parent"],
+        *["loaded", "duplicate_key", "bad_value", "unnumbered", "unnumbered", "unreadable"],
+        *["loaded", "bad_value"],
+    ]
+    transactions = spark.read.parquet(f"{output_dir}/fact_transactions")
+    assert rows_of(transactions, "amount", "is_fraud_flag") == [(Decimal("1.01"), True)]
+    quarantined = stored(spark, output_dir, "quarantine/fact_transactions")
+    assert rows_of(quarantined, "record") == [(records["raw_transactions"][1],)]
+
+
 def test_a_spreadsheet_csv_with_a_byte_order_mark_and_crlf_loads(spark, tmp_path):
     Path(tmp_path, "csv").mkdir()
     text = ",".join(TRANSACTIONS.columns) + "\r\n1,,,,,,,,,true\r\n"
     Path(tmp_path, "csv", "sheet.csv").write_bytes(text.encode("utf-8-sig"))
-    table = loading.load_transaction_files(spark, str(tmp_path))
+    table = file_loading.load_transaction_files(spark, str(tmp_path))
     assert by_key(table, "transaction_id", "is_fraud_flag") == {1: True}
 
 
 def test_a_folder_without_files_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        loading.load_transaction_files(spark, str(tmp_path))
+        file_loading.load_transaction_files(spark, str(tmp_path))

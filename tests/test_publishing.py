@@ -1,16 +1,16 @@
 """Stored reports, extracts and the command line."""
 
 import csv
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from tests.stops import Stopped, stopping
-from tests.support import assert_matches_definition, by_key, rows_of, stored
+from tests.support import assert_matches_definition, by_key, numbered, payment, rows_of, stored
 from tillbook import cli
 from tillbook.plans import publishing
-from tillbook.sources.versioned import VersionedTable
+from tillbook.sources.published import PublishedTable
 
 
 @pytest.fixture
@@ -28,12 +28,12 @@ def run_command(spark, monkeypatch, capsys):
 def test_a_restart_keeps_finished_reports_and_completes_the_rest(spark, awkward_bank, output_dir):
     with stopping(lambda path: "/running_balance/" in path), pytest.raises(Stopped):
         publishing.run_all_reports(spark, awkward_bank, output_dir)
-    assert not VersionedTable(spark, f"{output_dir}/reports/running_balance").exists
-    assert not VersionedTable(spark, f"{output_dir}/reports/summary").exists
+    assert not PublishedTable(spark, f"{output_dir}/reports/running_balance").exists
+    assert not PublishedTable(spark, f"{output_dir}/reports/summary").exists
 
     summary = publishing.run_all_reports(spark, awkward_bank, output_dir)
     for (name,) in rows_of(summary, "report_name"):
-        report = VersionedTable(spark, f"{output_dir}/reports/{name}")
+        report = PublishedTable(spark, f"{output_dir}/reports/{name}")
         assert report.version == 1
         assert_matches_definition(report.read(), name, awkward_bank, check_order=False)
 
@@ -44,6 +44,8 @@ def test_a_second_run_replaces_every_report(spark, bank_of, output_dir):
         summary = publishing.run_all_reports(spark, data_dir, output_dir, as_of)
         counts = by_key(summary, "report_name", "rows_count")
         assert (counts["dq_future_join_dates"], counts["customer_export"]) == (in_future, 1)
+    for name, count in counts.items():
+        assert spark.read.parquet(f"{output_dir}/reports/{name}").count() == count
 
 
 def test_the_quality_report_stores_the_findings_of_each_check(spark, awkward_bank, output_dir):
@@ -61,16 +63,47 @@ def test_an_export_replaces_both_copies(spark, sample_bank, awkward_bank, output
         assert_matches_definition(extract, "customer_export", awkward_bank, check_order=False)
 
 
+@pytest.mark.parametrize("job", [publishing.customer_export, publishing.raw_to_customer_export])
+def test_any_reader_finds_each_customer_once_after_two_exports(spark, bank_of, output_dir, job):
+    customer = {"customer_id": 7}
+    data_dir = bank_of(dim_customers=[customer], raw_customers=[customer | {"line_no": 1}])
+    for _ in range(2):
+        columns = job(spark, data_dir, output_dir).columns
+    for copy in ("parquet", "csv"):
+        extract = spark.read.load(f"{output_dir}/customer_export/{copy}", copy, header=True)
+        assert (extract.columns, extract.count()) == (columns, 1)
+
+
 def test_the_command_line_turns_a_delivery_into_standard_csv(bank_of, output_dir, run_command):
     name = 'Made "up",\r\nnamé\\'
     delivered = {"line_no": 1, "customer_id": 7, "last_name": name, "join_date": "2029-12-31"}
     folders = f"--input {bank_of(raw_customers=[delivered])} --output {output_dir}"
     run_command(f"raw_to_customer_export {folders} --as-of 2030-02-01")
 
-    (part,) = Path(run_command(f"locate {output_dir}/customer_export/csv")).glob("*.csv")
+    (part,) = Path(output_dir, "customer_export", "csv").glob("*.csv")
     with part.open(encoding="utf-8", newline="") as text:
         (row,) = csv.DictReader(text)
     assert (row["customer_id"], row["last_name"], row["tenure_months"]) == ("7", name, "2")
+    assert list(Path(run_command(f"locate {output_dir}/dim_customers")).glob("*.parquet"))
+
+
+def test_the_command_line_takes_today_and_thresholds(spark, bank_of, output_dir, run_command):
+    data_dir = bank_of(
+        dim_customers=[{"customer_id": 1}],
+        dim_accounts=[{"account_id": 1, "customer_id": 1}],
+        fact_transactions=numbered(payment(1, date.today() - timedelta(10), "7.51", "In")),
+    )
+    options = "--as-of today --idle-days 9 --high-value-inflows 7.5"
+    run_command(f"high_value_customers --input {data_dir} --output {output_dir} {options}")
+    assert rows_of(stored(spark, output_dir, "high_value_customers"), "churn_risk") == [("Medium",)]
+
+    scenarios = "--scenario now,as_of=today --scenario strict,as_of=today,idle_days=9"
+    run_command(f"rule_scenarios --input {data_dir} --output {output_dir} {scenarios}")
+    outcomes = stored(spark, output_dir, "rule_scenarios")
+    assert by_key(outcomes, "scenario", "idle_days", "churn_risk", "changed") == {
+        "now": (90, "Low", False),
+        "strict": (9, "Medium", True),
+    }
 
 
 def test_the_command_line_stores_any_query(spark, sample_bank, output_dir, run_command):
@@ -82,7 +115,14 @@ def test_the_command_line_stores_any_query(spark, sample_bank, output_dir, run_c
 
 @pytest.mark.parametrize(
     "command",
-    ["load_bank_tables --input x", "customer_360 --input x --as-of soon", "no_such_job --input x"],
+    [
+        "load_bank_tables --input x",
+        "customer_360 --input x",
+        "customer_360 --input x --as-of soon",
+        "customer_360 --input x --as-of today --idle-days many",
+        "rule_scenarios --input x --output y --scenario undated,idle_days=3",
+        "no_such_job --input x",
+    ],
 )
 def test_the_command_line_refuses_incomplete_commands(run_command, command):
     with pytest.raises(SystemExit):

@@ -36,7 +36,13 @@ def test_no_growing_table_is_broadcast_unchecked(plan_of, name):
 @pytest.mark.parametrize("name", ["running_balance", "churn_watchlist", "top_customers_by_inflows"])
 def test_windows_and_the_final_order_share_one_shuffle_and_sort(plan_of, name):
     main_branch = plan_of(name).split("BroadcastExchange")[0]
-    assert re.findall(r"Exchange \w+|Sort ", main_branch) == ["Sort ", "Exchange rangepartitioning"]
+    steps = re.findall(r"Exchange \w+|Sort ", main_branch)
+    assert steps == ["Sort ", "Exchange shufflepartitionidpassthrough"]
+
+
+@pytest.mark.parametrize("name", ["approx_amount_quantiles", "approx_column_profile"])
+def test_estimates_do_not_narrow_their_scans(plan_of, name):
+    assert "Coalesce" not in plan_of(name)
 
 
 def test_a_ledger_report_computes_only_its_own_column(plan_of):

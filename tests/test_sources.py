@@ -12,7 +12,7 @@ from tests.support import assert_matches_definition, assert_same_rows, rows_of,
 from tillbook.jobs import JOBS
 from tillbook.sources.files import write_files
 from tillbook.sources.schemas import CUSTOMERS, TRANSACTIONS
-from tillbook.sources.tables import fingerprint, read_delivery, read_table, store
+from tillbook.sources.tables import fingerprint, read_delivery, read_stored, read_table, store
 from tillbook.sources.versioned import VersionedTable
 from tillbook.sources.workspace import shared_folder, stage
 
@@ -61,13 +61,30 @@ def test_a_write_that_fails_in_a_task_leaves_the_old_table(spark, output_dir):
     failing = spark.range(100).where(F.assert_true(F.col("id") < 99, "made-up failure").isNull())
     with pytest.raises(Exception, match="made-up failure"):
         store(failing, output_dir)
-    assert ids(VersionedTable(spark, output_dir).read()) == [0, 1, 2]
+    assert ids(read_stored(spark, output_dir)) == ids(spark.read.parquet(output_dir)) == [0, 1, 2]
+
+
+def test_a_replaced_result_is_kept_where_readers_do_not_look(spark, tmp_path):
+    earlier = store(spark.range(2), f"{tmp_path}/result")
+    store(earlier.select((F.col("id") + 10).alias("id")), f"{tmp_path}/result")
+    assert ids(spark.read.parquet(f"{tmp_path}/result")) == [10, 11]
+    (kept,) = tmp_path.glob("_superseded/result/*")
+    assert ids(read_stored(spark, str(kept))) == [0, 1]
+
+
+def test_a_folder_of_other_origin_is_not_replaced(spark, output_dir):
+    spark.range(2).write.parquet(output_dir)
+    with pytest.raises(FileExistsError):
+        store(spark.range(5), output_dir)
+    assert ids(spark.read.parquet(output_dir)) == [0, 1]
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, output_dir):
-    earlier = store(spark.range(2), output_dir)
-    later = store(earlier.select((F.col("id") + 10).alias("id")), output_dir)
-    assert (ids(earlier), ids(later)) == ([0, 1], [10, 11])
+    table = VersionedTable(spark, output_dir)
+    table.replace(spark.range(2))
+    earlier = table.read()
+    table.replace(earlier.select((F.col("id") + 10).alias("id")))
+    assert (ids(earlier), ids(table.read())) == ([0, 1], [10, 11])
 
 
 def test_a_writer_that_missed_a_version_is_refused(spark, output_dir):
@@ -118,9 +135,10 @@ def test_a_stored_table_is_read_with_its_declared_schema(spark, sample_bank):
     assert read_table(spark, sample_bank, TRANSACTIONS).schema == TRANSACTIONS.schema
 
 
-def test_a_delivery_that_lacks_columns_is_refused(spark, sample_bank, output_dir):
+@pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
+def test_a_delivery_that_lacks_columns_is_refused(spark, sample_bank, output_dir, file_format):
     partial = read_delivery(spark, sample_bank, CUSTOMERS).drop("city", "status")
-    partial.write.parquet(f"{output_dir}/raw_customers.parquet")
+    write_files(partial, f"{output_dir}/raw_customers.{file_format}", file_format)
     with pytest.raises(ValueError, match="raw_customers lacks .*: city, status"):
         read_delivery(spark, output_dir, CUSTOMERS)
 

@@ -8,6 +8,7 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.stops import run_with_stops
@@ -22,6 +23,7 @@ from tests.support import (
     write_rows,
 )
 from tillbook.jobs import STREAMING_JOBS
+from tillbook.plans.merging import merge_transaction_feed
 from tillbook.sources.versioned import VersionedTable
 from tillbook.streaming.running import Pace
 from tillbook.streaming.sinks import KeyedTable
@@ -105,7 +107,7 @@ def test_every_streamed_line_is_appended_or_quarantined_once(spark, stream_of, b
     assert stored(spark, stream.output_dir, "fact_transactions").count() == 3
 
 
-def test_a_late_transaction_joins_two_spells(stream_of, bank_of):
+def test_a_late_transaction_joins_two_spells(spark, stream_of, bank_of):
     bank = bank_of(dim_accounts=[{"account_id": 1, "customer_id": 1}])
     stream = stream_of("stream_activity_spells", bank)
     first, bridge, last = date(2025, 7, 5), date(2025, 10, 3), date(2026, 1, 1)
@@ -115,6 +117,9 @@ def test_a_late_transaction_joins_two_spells(stream_of, bank_of):
     assert sorted(rows_of(stream.run())) == [(1, first, first, 1, True), (1, last, last, 1, False)]
     stream.deliver(rows[2:])
     assert rows_of(stream.run()) == [(1, first, last, 3, False)]
+    stream.run(as_of=date(2026, 4, 2))
+    spells = KeyedTable(spark, f"{stream.output_dir}/activity_spells", ["customer_id"])
+    assert rows_of(spells.read(), "lapsed") == [(True,)]
 
 
 def test_a_late_event_raises_the_alert_of_one_seen_before(stream_of, empty_bank):
@@ -133,11 +138,34 @@ def test_an_event_is_late_only_after_24_hours(stream_of, empty_bank):
     assert [row[2:] for row in rows_of(stream.run())] == [(1, 1, 100, 1)]
 
 
-def test_forgotten_events_still_count_once(stream_of, awkward_bank):
-    events = sorted(read_rows(awkward_bank, "transaction_feed"), key=lambda row: row["received_at"])
-    stream = stream_of("stream_fraud_rate", awkward_bank)
-    stream.deliver(events[:3000], events[3000:], events[:10], events[::7])
-    assert_matches_definition(stream.run(forget_after="1 hour"), "stream_fraud_rate", awkward_bank)
+def test_an_old_event_that_arrives_last_counts_once(stream_of, empty_bank):
+    old, new = posted(1, 1, "2020-01-01T10:00"), posted(2, 2, "2026-04-01T10:00")
+    stream = stream_of("stream_fraud_rate", empty_bank)
+    stream.deliver([new], [old, new], [old])
+    assert rows_of(stream.run(), "events_count") == [(1,), (1,)]
+
+
+def test_a_stream_resumes_after_merges_into_its_table(spark, stream_of, empty_bank, bank_of):
+    stream = stream_of("stream_load_transactions", empty_bank)
+    for key in (1, 2):
+        stream.deliver([{"line_no": key, "transaction_id": key}])
+        stream.run()
+        correction = bank_of(transaction_feed=[posted(key, key, "2026-04-01T10:00")])
+        merge_transaction_feed(spark, correction, stream.output_dir)
+    stream.deliver([{"line_no": 3, "transaction_id": 2}])
+    assert sorted(rows_of(stream.run(), "line_no", "amount")) == [(1, 5), (2, 5)]
+
+
+@pytest.mark.parametrize("sound_files", [0, 1])
+def test_a_streamed_file_that_lacks_a_column_is_refused(
+    stream_of, empty_bank, tmp_path, sound_files
+):
+    stream = stream_of("stream_load_transactions", empty_bank)
+    stream.deliver(*[[{"line_no": number}] for number in range(sound_files + 1)])
+    last = tmp_path / "raw_transactions.parquet" / f"{sound_files}.parquet"
+    pq.write_table(pq.read_table(last).rename_columns({"amount": "sum"}), last)
+    with pytest.raises(Exception, match="lacks the declared columns: amount"):
+        stream.run()
 
 
 def test_a_file_with_an_old_time_stamp_is_not_skipped(stream_of, empty_bank):

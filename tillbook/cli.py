@@ -3,19 +3,26 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
+from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.rules import STANDARD_RULES, Rules
 from tillbook.jobs import JOBS, Job
+from tillbook.plans.scenarios import Scenario
 from tillbook.session import build_session
-from tillbook.settings import REPORTING_DATE
 from tillbook.sources.files import FORMATS
 from tillbook.sources.tables import store
 from tillbook.sources.versioned import VersionedTable
 from tillbook.streaming.running import Pace
 
+_THRESHOLDS = asdict(STANDARD_RULES)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -35,6 +42,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     given = {name: value for name, value in vars(options).items() if name in accepted}
     if "pace" in accepted:
         given["pace"] = Pace(options.files_per_batch, options.interval)
+    if "rules" in accepted:
+        given["rules"] = Rules(**{name: getattr(options, name) for name in _THRESHOLDS})
     result = job(spark, **given)
     if options.output_dir and "output_dir" not in accepted:
         return store(result, f"{options.output_dir}/{options.command}", options.format)
@@ -56,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         _add_options(add_command(name, inspect.getdoc(job)), job)
 
-    locate = add_command("locate", "Print the folders that hold a stored table's rows.")
+    locate = add_command("locate", "Print the folders that hold a versioned table's rows.")
     locate.add_argument("table", help="the table's folder")
     locate.add_argument("--superseded", action="store_true", help="print the unused ones instead")
     return parser
@@ -74,16 +83,49 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         option("--output", dest="output_dir", help="store the whole result in this folder")
         option("--format", choices=FORMATS, default="parquet", help="the format to store it in")
     if "as_of" in accepted:
-        option("--as-of", type=date.fromisoformat, default=REPORTING_DATE, help="as YYYY-MM-DD")
+        # A job that takes None keeps following the calendar; for any other, today is fixed now.
+        kind = _day if accepted["as_of"].annotation is date else _day_or_none
+        option("--as-of", type=kind, required=True, help="the reporting date: YYYY-MM-DD or today")
+    if "rules" in accepted:
+        for name, usual in _THRESHOLDS.items():
+            flag = f"--{name.replace('_', '-')}"
+            option(flag, type=partial(_threshold, name), default=usual, help=f"by default {usual}")
+    if "scenarios" in accepted:
+        form = "NAME,as_of=DATE[,THRESHOLD=VALUE...], with any of " + ", ".join(_THRESHOLDS)
+        several = {"dest": "scenarios", "action": "append", "required": True}
+        option("--scenario", **several, type=_scenario, help=form)
+    if "database" in accepted:
+        option("--database", required=True, help="the database of Spark's catalog to install into")
     if "delivery_id" in accepted:
         option("--delivery-id", help="a name by which a repeated delivery is recognised")
-    if "forget_after" in accepted:
-        option("--forget-after", help="how long to remember event ids, as '30 days'")
     if "pace" in accepted:
         option("--files-per-batch", type=int, help="the most files to take in one batch")
         option("--interval", help="keep running and look for new files this often, as '1 minute'")
 
 
+def _day(text: str) -> date:
+    return _day_or_none(text) or date.today()
+
+
+def _day_or_none(text: str) -> date | None:
+    return None if text == "today" else date.fromisoformat(text)
+
+
+def _threshold(name: str, text: str) -> int | Decimal:
+    if name not in _THRESHOLDS or not re.fullmatch(r"-?[0-9]+([.][0-9]+)?", text):
+        raise argparse.ArgumentTypeError(f"{name}={text} doesn't set a threshold to a number")
+    return type(_THRESHOLDS[name])(text)
+
+
+def _scenario(text: str) -> Scenario:
+    name, *parts = text.split(",")
+    settings = dict(map(_setting, parts))
+    if "as_of" not in settings:
+        raise argparse.ArgumentTypeError(f"scenario {name!r} needs as_of=YYYY-MM-DD or as_of=today")
+    as_of = _day(settings.pop("as_of"))
+    return Scenario(name, as_of, Rules(**{key: _threshold(key, settings[key]) for key in settings}))
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:

@@ -1,5 +1,8 @@
 """The bank's business rules. A null input meets no condition and gets the last label."""
 
+from dataclasses import dataclass
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,8 +21,28 @@ FEW_TRANSACTIONS = 3
 IDLE_DAYS = 90
 
 # Loan risk: the mean interest rates, in percent, at which the bands begin.
-HIGH_RISK_RATE = 10
-MEDIUM_RISK_RATE = 7
+HIGH_RISK_RATE = Decimal(10)
+MEDIUM_RISK_RATE = Decimal(7)
+
+# The inflows above which a customer is of high value, and the transactions that make a lending
+# lead.
+HIGH_VALUE_INFLOWS = Decimal(5000)
+LEAD_TRANSACTIONS = 5
+
+
+@dataclass(frozen=True)
+class Rules:
+    """The thresholds that a job works with."""
+
+    few_transactions: int = FEW_TRANSACTIONS
+    idle_days: int = IDLE_DAYS
+    high_risk_rate: Decimal = HIGH_RISK_RATE
+    medium_risk_rate: Decimal = MEDIUM_RISK_RATE
+    high_value_inflows: Decimal = HIGH_VALUE_INFLOWS
+    lead_transactions: int = LEAD_TRANSACTIONS
+
+
+STANDARD_RULES = Rules()
 
 
 def is_incoming(direction: ColumnOrName = "direction") -> Column:
@@ -62,7 +85,7 @@ def churn_risk(
 
 
 def loan_risk_band(
-    mean_rate: Column, *, high: int = HIGH_RISK_RATE, medium: int = MEDIUM_RISK_RATE
+    mean_rate: Column, *, high: Decimal = HIGH_RISK_RATE, medium: Decimal = MEDIUM_RISK_RATE
 ) -> Column:
     """The risk that a mean interest rate implies."""
     return F.when(mean_rate >= high, HIGH).when(mean_rate >= medium, MEDIUM).otherwise(LOW)

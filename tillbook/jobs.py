@@ -7,7 +7,16 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from tillbook.models import anomalies, forecast, fraud, inactivity, loan_rates, segments
-from tillbook.plans import loading, merging, publishing, refreshing
+from tillbook.plans import (
+    deploying,
+    file_loading,
+    loading,
+    merging,
+    publishing,
+    refreshing,
+    repairing,
+    scenarios,
+)
 from tillbook.quality import queries as quality
 from tillbook.reports import queries as reports
 from tillbook.streaming import alerts, balances, cash_flow, customers, fraud_rate, ingestion
@@ -29,7 +38,9 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 QUERIES = _jobs_in(views, quality, reports)
-BATCH_JOBS = _jobs_in(loading, merging, refreshing, publishing)
+BATCH_JOBS = _jobs_in(
+    loading, file_loading, merging, refreshing, repairing, publishing, deploying, scenarios
+)
 STREAMING_JOBS = _jobs_in(ingestion, balances, customers, cash_flow, fraud_rate, alerts)
 MODELS = _jobs_in(fraud, inactivity, segments, loan_rates, forecast, anomalies)
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.relational import join_matching_nulls, shuffle_partitions
+from tillbook.operators.relational import estimated_bytes, join_matching_nulls, shuffle_partitions
 
 SALT = "_salt"
 
@@ -38,7 +38,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Look for hot keys, unless the rows are so few that Spark gives them one task anyway."""
-        if _estimated_bytes(rows) < _NEGLIGIBLE_BYTES:
+        if estimated_bytes(rows) < _NEGLIGIBLE_BYTES:
             return cls(keys)
         sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
         counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
@@ -112,7 +112,7 @@ def lookup(
     A table under Spark's broadcast threshold needs no shuffle. A larger one is joined with the
     hot keys salted. `row_id` is a column that varies among the rows of one key.
     """
-    if _estimated_bytes(table) <= _broadcast_threshold(table.sparkSession):
+    if estimated_bytes(table) <= _broadcast_threshold(table.sparkSession):
         return rows.join(table, list(keys), how)
     return HotKeys.find(rows, keys).join(rows, table, row_id, how)
 
@@ -131,10 +131,5 @@ def _grouped(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Colu
     return rows.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark plans joins. PySpark has no call of its own for it."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,31 +1,50 @@
-"""Exact medians of groups of any size."""
+"""Exact medians and other quantiles of groups of any size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.hot_keys import HotKeys
+from tillbook.operators.hot_keys import HotKeys, with_group_totals
 from tillbook.operators.relational import join_matching_nulls
 from tillbook.operators.sequences import over_sequence, running_sum
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import materialize, stage
 
 
 def with_lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add each group's `group_size` and `median`: the least value that half its rows don't exceed.
 
-    `value` must not be null. An ordinary group is sorted in one task. The rows of a hot group
-    stay where they are, and its median is read off the counts of its distinct values.
+    `value` must not be null. An ordinary group is sorted in one task. The rows of a hot group are
+    set aside without a shuffle, and its median is read off the counts of its distinct values.
     """
     hot = HotKeys.find(rows, keys)
     ordinary = _by_sorting(rows.where(~hot.is_hot), keys, value)
     if not hot:
         return ordinary
-    crowded = rows.where(hot.is_hot)
-    medians = F.broadcast(_by_counting(crowded, keys, value))
+    crowded = stage(rows.where(hot.is_hot))
+    medians = F.broadcast(percentiles_by_counting(crowded, keys, value, median=50))
     return ordinary.unionByName(join_matching_nulls(crowded, medians, keys))
 
 
+def percentiles_by_counting(
+    rows: DataFrame, keys: Sequence[str], value: str, **percents: int
+) -> DataFrame:
+    """Per group, its `group_size` and the least values that the named `percents` don't exceed.
+
+    `value` must not be null. The rows are read once, and reduced to a count per distinct value
+    where they lie.
+    """
+    counts = stage(rows.groupBy(*keys, value).count())
+    sized = materialize(with_group_totals(counts, keys, group_size=F.sum("count")))
+    ordered = over_sequence(sized, keys, [value], reached=running_sum("count"))
+    reached, size = F.col("reached"), F.col("group_size")
+    least = [
+        F.min(F.when(100 * reached >= percent * size, F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
+    return ordered.groupBy(*keys, "group_size").agg(*least)
+
+
 def _by_sorting(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ascending = Window.partitionBy(*keys).orderBy(value)
     group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -34,16 +53,3 @@ def _by_sorting(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
     upper_half = F.when(F.col("_place") >= F.col("group_size") - F.col("_place"), F.col(value))
     return placed.withColumn("median", F.min(upper_half).over(group)).drop("_place")
-
-
-def _by_counting(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group; meant for the few hot groups, whose sizes are broadcast."""
-    counts = materialize(rows.groupBy(*keys, value).count())
-    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("group_size"))
-    reached = over_sequence(counts, keys, [value], reached=running_sum("count"))
-    return (
-        join_matching_nulls(reached, F.broadcast(sizes), keys)
-        .where(2 * F.col("reached") >= F.col("group_size"))
-        .groupBy(*keys, "group_size")
-        .agg(F.min(value).alias("median"))
-    )

@@ -16,13 +16,9 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """The rows in no more tasks than a shuffle has, without moving them.
-
-    Every task sends a whole sketch per group to the one task that merges them, so the number of
-    tasks must not grow with the number of files.
-    """
-    return rows.coalesce(shuffle_partitions(rows))
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans joins. PySpark has no call of its own for it."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -28,10 +28,14 @@ def over_sequence(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
+    rough_count: int | None = None,
     **functions: SequenceFunction,
 ) -> DataFrame:
-    """Add the named functions over each key's rows in ascending `order`, and sort them so."""
-    sequence = SlicedSequence(rows, keys, order)
+    """Add the named functions over each key's rows in ascending `order`, and sort them so.
+
+    A `rough_count` of the rows saves the pass that would count them.
+    """
+    sequence = SlicedSequence(rows, keys, order, rough_count)
     local, carried, results = {}, [], []
     for name, function in functions.items():
         local[name] = function.local(sequence.within)

@@ -6,6 +6,7 @@ each slice, and what a slice needs to know of the others comes from one summary
 The cut points are fixed as literals before any row moves, so a retried task slices alike.
 """
 
+import uuid
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -22,19 +23,28 @@ _SLICES_PER_PARTITION = 4
 _MOST_SLICES = 50_000
 _LEAST_SLICE_ROWS = 10_000
 _SAMPLES_PER_SLICE = 20
+# A sample may be this many times larger or smaller than planned.
+_LEEWAY = 5
 
 
 class SlicedSequence:
     """The rows of each key in ascending `order`, nulls first, with long keys cut into slices.
 
-    `order` must tell the rows of a key apart. Without `keys`, all rows form one sequence. The
-    input is read several times, so a costly one should be materialized first.
+    `order` must tell the rows of a key apart. Without `keys`, all rows form one sequence. The input
+    is read for a sample and for the shuffle, and once more unless `rough_count` is given, so a
+    costly one should be materialized first. All its columns are shuffled.
 
     An operator computes window functions on `rows` over `within`, aggregates `slices()` and
     relates the results over `across`, and hands both to `combine`.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[ColumnOrName],
+        rough_count: int | None = None,
+    ):
         self._columns = rows.columns
         self._piece = [*keys, SLICE]
         self._order = [by if isinstance(by, str) else f"_order_{i}" for i, by in enumerate(order)]
@@ -42,16 +52,21 @@ class SlicedSequence:
         rows = rows.withColumns({name: by for name, by in named if isinstance(by, Column)})
 
         key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-        cuts = _sample_cuts(rows.select(*keys, *self._order), key_hash)
+        cuts = _sample_cuts(rows.select(*keys, *self._order), key_hash, rough_count)
         # A key that holds two cut points is at least a slice long; shorter ones stay whole.
         long_keys = {cut.key for cut, following in pairwise(cuts) if cut.key == following.key}
-        boundaries = [cut.position for cut in cuts if cut.key in long_keys]
-        is_long, position = key_hash.isin(*sorted(long_keys)), F.struct(*keys, *self._order)
-
-        self._long_rows = with_bucket(rows.where(is_long), SLICE, position, boundaries)
-        sliced = with_bucket(rows, SLICE, F.when(is_long, position), boundaries)
-        # One range shuffle and one sort serve both the windows and the order of the result.
-        spread = sliced.repartitionByRange(*self._piece)
+        is_long = key_hash.isin(*sorted(long_keys))
+        within_key = [F.when(is_long, F.col(name)).alias(name) for name in self._order]
+        boundaries = [cut.position for cut in cuts]
+        sliced = with_bucket(rows, SLICE, F.struct(*keys, *within_key), boundaries)
+
+        # The slices are ranges of the sort order, so one shuffle and one sort serve both the
+        # windows and the order of the result. Spark moves no filter or projection below an
+        # observation, which lets the summaries read that same shuffle instead of the input.
+        spread = sliced.repartitionById(len(cuts) + 1, SLICE).observe(
+            f"slices_{uuid.uuid4().hex}", *[F.last(name).alias(name) for name in sliced.columns]
+        )
+        self._long_rows = spread.where(is_long)
         self.rows = spread.sortWithinPartitions(*self._piece, *self._order)
         self.within = Window.partitionBy(*self._piece).orderBy(*self._order)
         self.across = Window.partitionBy(*keys).orderBy(SLICE)
@@ -67,7 +82,8 @@ class SlicedSequence:
         Its columns are null for the keys that were left whole.
         """
         joined = join_matching_nulls(local, F.broadcast(carried), self._piece, "left")
-        return joined.orderBy(*self._piece, *self._order).select(*self._columns, *results)
+        ordered = joined.sortWithinPartitions(*self._piece, *self._order)
+        return ordered.select(*self._columns, *results)
 
 
 def with_bucket(rows: DataFrame, name: str, value: Column, boundaries: Sequence[str]) -> DataFrame:
@@ -86,17 +102,25 @@ def with_bucket(rows: DataFrame, name: str, value: Column, boundaries: Sequence[
     return rows.drop("_sought")
 
 
-def _sample_cuts(positions: DataFrame, key_hash: Column) -> list[Row]:
-    """The `key` and the `position`, as JSON, of about one row per slice, in ascending order."""
-    count = positions.count()
+def _sample_cuts(positions: DataFrame, key_hash: Column, rough_count: int | None) -> list[Row]:
+    """The `key` and the `position`, as JSON, of about one row per slice, in ascending order.
+
+    If the sample shows that a rough count was far off, the rows are counted and sampled again.
+    """
+    count = positions.count() if rough_count is None else rough_count
     useful = _SLICES_PER_PARTITION * shuffle_partitions(positions)
     slices = min(useful, count // _LEAST_SLICE_ROWS, _MOST_SLICES)
     if slices < 2:
         return []
 
-    sample = positions.sample(slices * _SAMPLES_PER_SLICE / count, seed=0)
+    wanted = slices * _SAMPLES_PER_SLICE
+    sample = positions.sample(min(wanted / count, 1.0), seed=0).limit(_LEEWAY * wanted)
     position = F.struct(*positions.columns)
-    in_order = F.sort_array(F.collect_list(position))
-    evenly_spaced = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-    cuts = sample.agg(evenly_spaced.alias("cuts")).select(F.inline("cuts"))
-    return cuts.select(key_hash.alias("key"), F.to_json(position).alias("position")).collect()
+    drawn = sample.agg(F.sort_array(F.collect_list(position)).alias("in_order"))
+    size = F.size("in_order")
+    spacing = F.floor(size / slices) + 1
+    evenly_spaced = F.filter("in_order", lambda _, index: (index + 1) % spacing == 0)
+    plausible = drawn.where(size.between(wanted // _LEEWAY, _LEEWAY * wanted - 1))
+    chosen = plausible.select(F.inline(evenly_spaced))
+    cuts = chosen.select(key_hash.alias("key"), F.to_json(position).alias("position")).collect()
+    return cuts if cuts or rough_count is None else _sample_cuts(positions, key_hash, None)

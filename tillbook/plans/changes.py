@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.relational import filter_by_ids, latest_per_key
+from tillbook.sources.id_index import IdIndex
 from tillbook.sources.schemas import FEED_SCHEMA, TRANSACTIONS
 from tillbook.sources.versioned import Marks, VersionedTable
 from tillbook.views.cleaning import clean_transactions
@@ -19,10 +20,9 @@ _KEY = TRANSACTIONS.key
 
 
 def as_versions(stored: DataFrame) -> DataFrame:
-    """Stored transactions as versions that no event has set."""
-    return stored.withColumns(
-        {name: F.lit(None).cast(FEED_SCHEMA[name].dataType) for name in PRECEDENCE}
-    )
+    """Stored transactions as versions. Unless they say otherwise, no event has set them."""
+    lacking = [FEED_SCHEMA[name] for name in PRECEDENCE if name not in stored.columns]
+    return stored.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
 
 def signed_changes(known: DataFrame, events: DataFrame) -> DataFrame:
-    """What the events change, in the columns of the known versions.
+    """What the events change, in the columns of the known versions of the ids they name.
 
     Repeated and outdated events change nothing.
     """
@@ -40,10 +40,9 @@ def signed_changes(known: DataFrame, events: DataFrame) -> DataFrame:
         version, rank = F.struct(*known.columns), F.struct(*PRECEDENCE)
         return newest_versions(versions).select(_KEY, version.alias(name), rank.alias(f"{name}_at"))
 
-    named = filter_by_ids(known, events, _KEY)
     return (
         newest_as(events, "new")
-        .join(newest_as(named, "old"), _KEY, "left")
+        .join(newest_as(known, "old"), _KEY, "left")
         .where(F.col("old").isNull() | (F.col("new_at") > F.col("old_at")))
         .select(F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("sign", "version"))
         .where(F.col("version").isNotNull())
@@ -54,15 +53,17 @@ def signed_changes(known: DataFrame, events: DataFrame) -> DataFrame:
 class ChangeLog:
     """Every change that feeds have made to a stored transaction table, which stays as it is.
 
-    Changes are cleaned and hold only what totals need, so looking up the versions they replace
-    reads few columns. A table of totals starts from `opening`, catches up with `since`, and keeps
-    the log's `position` among its marks.
+    Changes are cleaned and hold only what totals need. These few columns of the stored table are
+    indexed on the first run, and the table itself is never read again. A table of totals starts
+    from `opening`, catches up with `since`, and keeps the log's `position` among its marks.
     """
 
     _MARK = "change_log"
 
     def __init__(self, stored: DataFrame, path: str):
-        self._stored = self._essentials(as_versions(stored))
+        self._stored = IdIndex(stored.sparkSession, f"{path}_index", _KEY)
+        if not self._stored.exists:
+            self._stored.build(self._essentials(as_versions(stored)))
         self._log = VersionedTable(stored.sparkSession, path)
 
     @property
@@ -71,11 +72,14 @@ class ChangeLog:
 
     def opening(self) -> DataFrame:
         """The stored transactions, as the changes that lead from nothing to the log's start."""
-        return self._stored.withColumn("sign", F.lit(1))
+        return self._stored.read().withColumn("sign", F.lit(1))
 
     def record(self, events: DataFrame) -> None:
         """Append what the events change; recording them again appends no rows."""
-        known = self.history().where(F.col("sign") > 0).drop("sign")
+        known = self._stored.read_ids_of(events)
+        if self._log.exists:
+            logged = self._log.read().where(F.col("sign") > 0).select(*known.columns)
+            known = known.unionByName(filter_by_ids(logged, events, _KEY))
         changes = signed_changes(known, self._essentials(events))
         self._log.append(changes.withColumn("entry", F.lit(self._log.version + 1)))
 

@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.relational import latest_per_key, union_all
 from tillbook.plans.parallel import map_concurrently
-from tillbook.plans.validation import LOADED, accepted, own_defect, rejected, validate
-from tillbook.plans.working_copy import MONTH, append_to_copy, open_copy, with_month
+from tillbook.plans.validation import (
+    LOADED,
+    accepted,
+    outcomes_of,
+    own_defect,
+    rejected,
+    validate,
+    validate_all,
+)
+from tillbook.plans.working_copy import append_to_copy, bank_table, open_copy
 from tillbook.sources.conforming import conform
-from tillbook.sources.files import UNREADABLE, read_untrusted_files
-from tillbook.sources.folders import Folder
+from tillbook.sources.published import PublishedTable
 from tillbook.sources.schemas import CUSTOMERS, TABLES, TRANSACTIONS, Table
 from tillbook.sources.tables import fingerprint, read_deliveries, read_delivery, read_table, store
-from tillbook.sources.versioned import VersionedTable
-from tillbook.sources.workspace import materialize, output_folder
+from tillbook.sources.workspace import output_folder
 
 
 def conform_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,17 +38,14 @@ def load_bank_tables(
     `output_dir` can serve as the `data_dir` of any report.
     """
     output_dir = output_folder(spark, output_dir)
-    validated = {}
-    for table, delivered in read_deliveries(spark, data_dir).items():
-        parents = accepted(validated[table.parent], table.parent) if table.parent else None
-        validated[table] = validate(delivered, table, parents)
+    validated = validate_all(read_deliveries(spark, data_dir))
 
     def write(table: Table) -> None:
         store(rejected(validated[table]), f"{output_dir}/quarantine/{table.name}")
-        store(accepted(validated[table], table), f"{output_dir}/{table.name}")
+        bank_table(spark, output_dir, table).replace(accepted(validated[table], table))
 
     map_concurrently(spark, write, TABLES)
-    return union_all(_outcomes(rows, table) for table, rows in validated.items())
+    return union_all(outcomes_of(rows, table) for table, rows in validated.items())
 
 
 def append_delivery(
@@ -65,7 +68,7 @@ def append_delivery(
     targets = map_concurrently(spark, partial(open_copy, spark, data_dir, output_dir), TABLES)
     outcomes = []
     for table, target in targets.items():
-        quarantine = VersionedTable(spark, f"{output_dir}/quarantine/{run}/{table.name}")
+        quarantine = PublishedTable(spark, f"{output_dir}/quarantine/{run}/{table.name}")
         if run not in target.marks:
             parents = targets[table.parent].read() if table.parent else None
             validated = validate(delivery[table], table, parents, stored=target.read())
@@ -73,7 +76,7 @@ def append_delivery(
             append_to_copy(target, accepted(validated, table), {run: target.version + 1})
         reasons = quarantine.read().select("line_no", "outcome")
         lines = delivery[table].join(reasons, "line_no", "left").fillna({"outcome": LOADED})
-        outcomes.append(_outcomes(lines, table))
+        outcomes.append(outcomes_of(lines, table))
     return union_all(outcomes)
 
 
@@ -93,8 +96,8 @@ def upsert_customers(
     delivered = read_delivery(spark, data_dir, CUSTOMERS)
     delivery_id = delivery_id or fingerprint(spark, data_dir, [CUSTOMERS.delivery_name])
     run = f"upsert/{delivery_id}"
-    target = VersionedTable(spark, f"{output_dir}/{CUSTOMERS.name}")
-    receipt = VersionedTable(spark, f"{output_dir}/customer_changes/{delivery_id}")
+    target = bank_table(spark, output_dir, CUSTOMERS)
+    receipt = PublishedTable(spark, f"{output_dir}/customer_changes/{delivery_id}")
 
     if run not in target.marks:
         outcome = F.coalesce(own_defect(delivered, CUSTOMERS), F.lit(LOADED))
@@ -108,47 +111,6 @@ def upsert_customers(
     return receipt.read()
 
 
-def load_transaction_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Rebuild the transaction table, divided by month, from the folders `csv` and `json`.
-
-    One of the two may be absent. Records that don't fit the declared types are quarantined; keys
-    and widths are taken on trust. The result is a scan of the new table.
-    """
-    output_dir = output_folder(spark, output_dir)
-    inbox = Folder(spark, data_dir)
-    formats = [file_format for file_format in ("csv", "json") if inbox.exists(file_format)]
-    if not formats:
-        raise FileNotFoundError(f"{data_dir} holds neither a csv nor a json folder")
-
-    # Parsing text is the costly part, so it is done once for both writes.
-    records = materialize(
-        union_all(
-            read_untrusted_files(spark, inbox / name, TRANSACTIONS.schema, name).withColumn(
-                "source_format", F.lit(name)
-            )
-            for name in formats
-        )
-    )
-    is_readable = F.col(UNREADABLE).isNull()
-    unreadable = records.where(~is_readable).select("source_format", UNREADABLE)
-    store(unreadable, f"{output_dir}/quarantine/transaction_files")
-
-    table = VersionedTable(spark, f"{output_dir}/{TRANSACTIONS.name}", partition_by=MONTH)
-    table.replace(with_month(records.where(is_readable).drop(UNREADABLE)))
-    return table.read()
-
-
-def _outcomes(validated: DataFrame, table: Table) -> DataFrame:
-    return validated.select(
-        F.lit(table.name).alias("table_name"),
-        "line_no",
-        F.col(table.key).alias("key_value"),
-        "outcome",
-    )
-
-
 def _upserted(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:
     whole_row = F.struct(*table.columns)
     old, new = F.col("old"), F.col("new")

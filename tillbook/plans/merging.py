@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.relational import filter_by_ids
-from tillbook.plans.changes import PRECEDENCE, as_versions, newest_versions, signed_changes
-from tillbook.plans.working_copy import MONTH, with_month
+from tillbook.plans.changes import as_versions, newest_versions, signed_changes
+from tillbook.plans.working_copy import MONTH, bank_table, stamped, stored_versions, with_month
 from tillbook.sources.schemas import FEED_NAME, TRANSACTIONS
 from tillbook.sources.tables import fingerprint, read_feed, read_table, store
 from tillbook.sources.versioned import VersionedTable, partition_values
@@ -21,8 +21,9 @@ def merge_transaction_feed(
     """Apply new and corrected transactions, and scan the table with each row's winning event.
 
     The table in `output_dir` begins as a copy of the one in `data_dir`. The first merge divides it
-    by month, and later ones rewrite only the months that a transaction enters or leaves. Rows
-    remember the event that set them, so feeds may repeat each other and arrive in any order.
+    by month, and later ones rewrite only the months that hold a corrected transaction. Rows
+    remember the event that set them, so feeds may repeat each other and arrive in any order. What
+    other jobs remember in the table, such as the deliveries that it holds, is kept.
 
     Events that name no transaction are quarantined under `delivery_id`, by default a fingerprint
     of the feed's files.
@@ -33,25 +34,33 @@ def merge_transaction_feed(
     nameless = feed.where(F.col(TRANSACTIONS.key).isNull()).distinct()
     store(nameless, f"{output_dir}/quarantine/merge/{delivery_id}/{FEED_NAME}")
 
-    table = VersionedTable(spark, f"{output_dir}/{TRANSACTIONS.name}", partition_by=MONTH)
+    table = bank_table(spark, output_dir, TRANSACTIONS, partition_by=MONTH)
+    events = stamped(with_month(feed.drop("received_at")), table)
     if "event_id" in table.columns:
-        _merge_touched_months(table, with_month(feed))
+        _merge_touched_months(table, events, stored_versions(table, feed, output_dir))
     else:
-        stored = read_table(spark, output_dir if table.exists else data_dir, TRANSACTIONS)
-        table.replace(with_month(_overlay(as_versions(stored), newest_versions(feed))))
+        stored = table.read() if table.exists else read_table(spark, data_dir, TRANSACTIONS)
+        merged = _overlay(with_month(as_versions(stored)), newest_versions(events))
+        table.replace(merged, table.marks)
     return table.read().select(*TRANSACTIONS.columns, "event_id")
 
 
-def _merge_touched_months(table: VersionedTable, feed: DataFrame) -> None:
-    key = TRANSACTIONS.key
-    changes = materialize(signed_changes(table.read().select(key, MONTH, *PRECEDENCE), feed))
-    months = partition_values(changes, MONTH)
-    if months:
-        effective = filter_by_ids(newest_versions(feed), changes, key)
+def _merge_touched_months(table: VersionedTable, events: DataFrame, known: DataFrame) -> None:
+    changes = materialize(signed_changes(known, events))
+    if not changes.isEmpty():
+        months = partition_values(changes.where(F.col("sign") < 0), MONTH)
+        effective = filter_by_ids(newest_versions(events), changes, TRANSACTIONS.key)
         table.replace_partitions(months, _overlay(table.read_partitions(months), effective))
 
 
 def _overlay(current: DataFrame, newer: DataFrame) -> DataFrame:
-    """The current versions, with `newer` ones, one per id, replacing them or added to them."""
-    newer = materialize(newer.select(*current.columns))
-    return filter_by_ids(current, newer, TRANSACTIONS.key, keep=False).unionByName(newer)
+    """The current versions, with `newer` ones, one per id, replacing them or added to them.
+
+    Columns that other jobs have added to the table keep their values.
+    """
+    key, newer = TRANSACTIONS.key, materialize(newer)
+    untouched = filter_by_ids(current, newer, key, keep=False)
+    if foreign := [name for name in current.columns if name not in newer.columns]:
+        noted = current.select(key, *foreign).dropna(how="all", subset=foreign)
+        newer = newer.join(filter_by_ids(noted, newer, key), key, "left")
+    return untouched.unionByName(newer, allowMissingColumns=True)

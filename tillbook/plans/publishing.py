@@ -2,27 +2,29 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.rules import STANDARD_RULES, Rules
 from tillbook.operators.relational import union_all
 from tillbook.plans.loading import load_bank_tables
 from tillbook.plans.parallel import map_concurrently
 from tillbook.quality import checks, duplicates
 from tillbook.reports import accounts, cash_flow, channels, churn, customers, loans, rankings
 from tillbook.settings import REPORTING_DATE
+from tillbook.sources.published import PublishedTable
 from tillbook.sources.schemas import TABLES, TRANSACTIONS
 from tillbook.sources.tables import fingerprint, store
-from tillbook.sources.versioned import VersionedTable
 from tillbook.sources.workspace import materialize, output_folder, stage
 from tillbook.views.activity import regroup, roll_up_to_customers
 from tillbook.views.bank import Bank
 from tillbook.views.catalog import register_views
 from tillbook.views.profiles import activity_profile, with_loans
 
-# A report's function, which also gives it its name, and the arguments to call it with.
-Reports = dict[Callable[..., DataFrame], tuple]
+# A report's function, which also gives it its name, and what prepares its arguments.
+Reports = dict[Callable[..., DataFrame], Callable[[], tuple]]
 
 
 def customer_export(
@@ -30,9 +32,10 @@ def customer_export(
     data_dir: str,
     output_dir: str | None = None,
     as_of: date = REPORTING_DATE,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Write the flat customer extract as Parquet and as CSV, and read the CSV back."""
-    return _export(Bank(spark, data_dir, as_of).profile, output_folder(spark, output_dir))
+    return _export(Bank(spark, data_dir, as_of, rules).profile, output_folder(spark, output_dir))
 
 
 def raw_to_customer_export(
@@ -40,11 +43,12 @@ def raw_to_customer_export(
     data_dir: str,
     output_dir: str | None = None,
     as_of: date = REPORTING_DATE,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Load an unchecked delivery, publish the views over it and write the customer extract."""
     output_dir = output_folder(spark, output_dir)
     load_bank_tables(spark, data_dir, output_dir)
-    register_views(Bank(spark, output_dir, as_of))
+    register_views(Bank(spark, output_dir, as_of, rules))
     return _export(spark.table("vw_customer_360"), output_dir)
 
 
@@ -59,8 +63,8 @@ def data_quality_report(
     standing = _standing_checks(Bank(spark, data_dir, as_of))
 
     def run(check: Callable[..., DataFrame]) -> DataFrame:
-        examined, *_ = standing[check]
-        findings = store(check(*standing[check]), f"{folder}/{check.__name__}")
+        examined, *others = standing[check]()
+        findings = store(check(examined, *others), f"{folder}/{check.__name__}")
         return findings.agg(F.count("*").alias("findings_count")).select(
             F.lit(check.__name__).alias("check_name"),
             examined.select(F.count("*")).scalar().alias("checked_count"),
@@ -76,35 +80,36 @@ def run_all_reports(
     data_dir: str,
     output_dir: str | None = None,
     as_of: date = REPORTING_DATE,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Publish the views, store the 28 standing reports and list how many rows each one holds.
 
-    The run is complete once its summary is stored. Until then, a restart with the same tables and
-    date keeps the reports that are finished and writes only the others.
+    The run is complete once its summary is stored. Until then, a restart with the same tables,
+    date and rules keeps the reports that are finished and computes only what the others need.
     """
     folder = f"{output_folder(spark, output_dir)}/reports"
-    bank = Bank(spark, data_dir, as_of)
+    bank = Bank(spark, data_dir, as_of, rules)
     register_views(bank)
     reports = _standing_reports(bank)
 
-    summary = VersionedTable(spark, f"{folder}/summary")
+    summary = PublishedTable(spark, f"{folder}/summary")
     inputs = fingerprint(spark, data_dir, [table.name for table in TABLES])
-    this_run = {f"{inputs} as of {as_of}": summary.version + 1}
+    this_run = {f"{inputs} as of {as_of} under {rules}": summary.version + 1}
 
-    def publish(report: Callable[..., DataFrame]) -> DataFrame:
-        table = VersionedTable(spark, f"{folder}/{report.__name__}")
-        if table.marks != this_run:
-            table.replace(report(*reports[report]), this_run)
-        return table.read()
+    tables = {report: PublishedTable(spark, f"{folder}/{report.__name__}") for report in reports}
+    pending = {report: reports[report]() for report in reports if tables[report].marks != this_run}
 
-    stored = map_concurrently(spark, publish, reports)
+    def publish(report: Callable[..., DataFrame]) -> None:
+        tables[report].replace(report(*pending[report]), this_run)
+
+    map_concurrently(spark, publish, pending)
     counts = union_all(
-        rows.select(
+        table.read().select(
             F.lit(number).alias("report_no"),
             F.lit(report.__name__).alias("report_name"),
             F.count("*").alias("rows_count"),
         )
-        for number, (report, rows) in enumerate(stored.items(), start=1)
+        for number, (report, table) in enumerate(tables.items(), start=1)
     )
     summary.replace(counts.coalesce(1))
     return summary.read().orderBy("report_no")
@@ -119,47 +124,53 @@ def _export(profile: DataFrame, output_dir: str) -> DataFrame:
 def _standing_checks(bank: Bank) -> Reports:
     """Each check takes the table that it examines first."""
     return {
-        checks.dq_future_join_dates: (bank.customers, bank.as_of),
-        checks.dq_future_transactions: (bank.transactions, bank.as_of),
-        checks.dq_customers_without_accounts: (bank.customers, bank.accounts),
-        checks.dq_accounts_without_transactions: (bank.accounts, bank.transactions),
-        duplicates.dq_duplicate_customers: (bank.customers,),
+        checks.dq_future_join_dates: lambda: (bank.customers, bank.as_of),
+        checks.dq_future_transactions: lambda: (bank.transactions, bank.as_of),
+        checks.dq_customers_without_accounts: lambda: (bank.customers, bank.accounts),
+        checks.dq_accounts_without_transactions: lambda: (bank.accounts, bank.transactions),
+        duplicates.dq_duplicate_customers: lambda: (bank.customers,),
     }
 
 
 def _standing_reports(bank: Bank) -> Reports:
-    """The checks and reports in their order, sharing all that takes a pass over transactions."""
-    by_account = materialize(bank.activity("account_id"))
-    by_channel = materialize(bank.activity("channel", "transaction_month"))
-    by_month = regroup(by_channel, "transaction_month")
-    by_customer = roll_up_to_customers(by_account, bank.accounts)
-    labelled = activity_profile(bank.customers, by_customer, bank.as_of)
-    profile = stage(with_loans(labelled, bank.loans))
-    ledger = materialize(accounts.account_ledger(bank.transactions))
+    """The checks and reports in their order.
+
+    They share all that takes a pass over transactions, which is made when the first of them asks.
+    """
+    by_account = cache(lambda: materialize(bank.activity("account_id")))
+    by_channel = cache(lambda: materialize(bank.activity("channel", "transaction_month")))
+    by_month = cache(lambda: regroup(by_channel(), "transaction_month"))
+
+    @cache
+    def profile() -> DataFrame:
+        by_customer = roll_up_to_customers(by_account(), bank.accounts)
+        labelled = activity_profile(bank.customers, by_customer, bank.as_of, bank.rules)
+        return stage(with_loans(labelled, bank.loans))
+
     return {
         **_standing_checks(bank),
-        checks.dq_accounts_without_transactions: (bank.accounts, by_account),
-        customers.customers_by_segment: (bank.customers,),
-        customers.customers_by_city: (bank.customers,),
-        channels.avg_amount_by_channel: (by_channel,),
-        cash_flow.monthly_flows: (by_month,),
-        channels.fraud_rate_by_channel: (by_channel,),
-        customers.above_avg_outflow_customers: (profile,),
-        accounts.above_avg_activity_accounts: (bank.accounts, by_account),
-        loans.city_loan_totals: (bank.customers, bank.loans),
-        cash_flow.monthly_net_flow: (by_month,),
-        customers.high_value_customers: (profile,),
-        accounts.latest_transaction_per_account: (bank.stored(TRANSACTIONS),),
-        rankings.rank_customers_by_inflows: (profile,),
-        cash_flow.mom_inflow_change: (by_month,),
-        accounts.next_transaction_date: (ledger,),
-        accounts.running_balance: (ledger,),
-        rankings.dense_rank_customers_by_outflows: (profile,),
-        accounts.first_transaction_date: (ledger,),
-        churn.churn_watchlist: (profile,),
-        customers.outflows_by_city: (profile,),
-        loans.avg_loan_by_segment: (bank.customers, bank.loans),
-        cash_flow.peak_volume_month: (by_month,),
-        customers.active_customers_without_loans: (profile,),
-        customers.customer_export: (profile,),
+        checks.dq_accounts_without_transactions: lambda: (bank.accounts, by_account()),
+        customers.customers_by_segment: lambda: (bank.customers,),
+        customers.customers_by_city: lambda: (bank.customers,),
+        channels.avg_amount_by_channel: lambda: (by_channel(),),
+        cash_flow.monthly_flows: lambda: (by_month(),),
+        channels.fraud_rate_by_channel: lambda: (by_channel(),),
+        customers.above_avg_outflow_customers: lambda: (profile(),),
+        accounts.above_avg_activity_accounts: lambda: (bank.accounts, by_account()),
+        loans.city_loan_totals: lambda: (bank.customers, bank.loans),
+        cash_flow.monthly_net_flow: lambda: (by_month(),),
+        customers.high_value_customers: lambda: (profile(), bank.rules.high_value_inflows),
+        accounts.latest_transaction_per_account: lambda: (bank.stored(TRANSACTIONS),),
+        rankings.rank_customers_by_inflows: lambda: (profile(),),
+        cash_flow.mom_inflow_change: lambda: (by_month(),),
+        accounts.next_transaction_date: lambda: (bank.transactions,),
+        accounts.running_balance: lambda: (bank.transactions,),
+        rankings.dense_rank_customers_by_outflows: lambda: (profile(),),
+        accounts.first_transaction_date: lambda: (bank.transactions,),
+        churn.churn_watchlist: lambda: (profile(),),
+        customers.outflows_by_city: lambda: (profile(),),
+        loans.avg_loan_by_segment: lambda: (bank.customers, bank.loans),
+        cash_flow.peak_volume_month: lambda: (by_month(),),
+        customers.active_customers_without_loans: lambda: (profile(), bank.rules.lead_transactions),
+        customers.customer_export: lambda: (profile(),),
     }

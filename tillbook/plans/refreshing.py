@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
-from tillbook.operators.hot_keys import lookup
 from tillbook.plans.changes import ChangeLog
+from tillbook.plans.recent_days import RecentDays
 from tillbook.plans.tallies import add_tallies, null_without_terms, tally
 from tillbook.plans.working_copy import MONTH
 from tillbook.settings import REPORTING_DATE
+from tillbook.sources.published import PublishedTable
 from tillbook.sources.schemas import TRANSACTIONS
 from tillbook.sources.tables import read_feed, store
 from tillbook.sources.versioned import VersionedTable, partition_values
-from tillbook.sources.workspace import materialize, output_folder, stage
+from tillbook.sources.workspace import materialize, output_folder
 from tillbook.views.activity import owners, with_customer
 from tillbook.views.bank import Bank
 from tillbook.views.profiles import activity_profile, with_loans
 
+_ACCOUNT = ("account_id",)
 _CUSTOMER_MONTH = ("customer_id", MONTH)
 _LAST_DATE = "last_transaction_date"
 
@@ -77,17 +79,19 @@ def refresh_customer_360(
     log = _change_log(before, output_dir)
     totals = VersionedTable(spark, f"{output_dir}/account_totals")
     if not totals.exists:
-        last_date = F.max("transaction_date").alias(_LAST_DATE)
-        totals.replace(tally(log.opening(), ["account_id"], last_date))
-    starting = VersionedTable(spark, f"{output_dir}/customer_360/{before.as_of}")
+        totals.replace(tally(log.opening(), _ACCOUNT))
+    days = RecentDays(log, f"{output_dir}/account_days")
+    starting = PublishedTable(spark, f"{output_dir}/customer_360/{before.as_of}")
     if not starting.exists:
-        starting.replace(_profile(before, totals.read()))
+        starting.replace(_profile(before, totals.read(), days))
 
     log.record(read_feed(spark, data_dir))
-    totals.replace(_updated_account_totals(totals, log), log.position)
+    differences = tally(log.since(totals), _ACCOUNT)
+    totals.replace(add_tallies(totals.read(), differences, _ACCOUNT), log.position)
+    days.catch_up()
 
     labels = starting.read().select("customer_id", F.col("churn_risk").alias("previous_churn_risk"))
-    profile = _profile(after, totals.read()).join(labels, "customer_id", "left")
+    profile = _profile(after, totals.read(), days).join(labels, "customer_id", "left")
     refreshed = store(profile, f"{output_dir}/customer_360/{after.as_of}")
     moved = refreshed.where(F.col("churn_risk") != F.col("previous_churn_risk"))
     store(moved, f"{output_dir}/churn_risk_changes/{after.as_of}")
@@ -98,46 +102,11 @@ def _change_log(bank: Bank, output_dir: str) -> ChangeLog:
     return ChangeLog(bank.stored(TRANSACTIONS), f"{output_dir}/transaction_changes")
 
 
-def _updated_account_totals(totals: VersionedTable, log: ChangeLog) -> DataFrame:
-    """Counts and sums follow from the changes alone, but a latest date can't be subtracted.
-
-    It is looked up again, only for the accounts that lost a transaction on their latest day.
-    """
-    gained, day = F.col("transactions_count"), F.col("transaction_date")
-    differences = tally(log.since(totals), ["account_id", "transaction_date"]).withColumns(
-        {_LAST_DATE: F.when(gained > 0, day), "day_of_loss": F.when(gained < 0, day)}
-    )
-    last_date = F.max(_LAST_DATE).alias(_LAST_DATE)
-    in_doubt = (F.max("day_of_loss") == F.max(_LAST_DATE)).alias("in_doubt")
-    added = materialize(
-        add_tallies(totals.read(), differences, ["account_id"], last_date, in_doubt)
-    )
-
-    looked_up = _last_dates(log, stage(added.where("in_doubt").select("account_id")))
-    settled = F.when(F.col("in_doubt"), F.col("looked_up")).otherwise(F.col(_LAST_DATE))
-    return (
-        added.join(looked_up, "account_id", "left")
-        .withColumn(_LAST_DATE, settled)
-        .drop("in_doubt", "looked_up")
-    )
-
-
-def _last_dates(log: ChangeLog, accounts: DataFrame) -> DataFrame:
-    """The last day on which each of some accounts still has a transaction."""
-    return (
-        lookup(log.history(), accounts, ["account_id"], "transaction_id", "left_semi")
-        .groupBy("account_id", "transaction_date")
-        .agg(F.sum("sign").alias("remaining"))
-        .where(F.col("remaining") > 0)
-        .groupBy("account_id")
-        .agg(F.max("transaction_date").alias("looked_up"))
-    )
-
-
-def _profile(bank: Bank, account_totals: DataFrame) -> DataFrame:
+def _profile(bank: Bank, account_totals: DataFrame, days: RecentDays) -> DataFrame:
     sums = ["transactions_count", "inflows", "outflows", "volume"]
     activity = (
         account_totals.join(owners(bank.accounts), "account_id")
+        .join(days.last_dates(), "account_id", "left")
         .groupBy("customer_id")
         .agg(
             *[F.sum(name).alias(name) for name in sums],

@@ -62,6 +62,23 @@ def validate(
     return materialize(rows.select(*delivered.columns, outcome))
 
 
+def validate_all(delivery: dict[Table, DataFrame]) -> dict[Table, DataFrame]:
+    """Validate a delivery, given parents first, for tables that are empty."""
+    validated = {}
+    for table, delivered in delivery.items():
+        parents = accepted(validated[table.parent], table.parent) if table.parent else None
+        validated[table] = validate(delivered, table, parents)
+    return validated
+
+
+def outcomes_of(validated: DataFrame, table: Table, *others: Column | str) -> DataFrame:
+    """What became of each row, in columns that are the same for all tables."""
+    key = F.col(table.key).alias("key_value")
+    return validated.select(
+        F.lit(table.name).alias("table_name"), "line_no", key, "outcome", *others
+    )
+
+
 def accepted(validated: DataFrame, table: Table, *kept: str) -> DataFrame:
     """The loaded rows in the table's declared types, followed by any `kept` columns."""
     loaded = validated.where(F.col("outcome") == LOADED)

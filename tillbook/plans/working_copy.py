@@ -1,18 +1,34 @@
 """The bank's tables in an output folder, which loading, appending and merging all work on."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
-from tillbook.sources.schemas import Table
+from tillbook.operators.relational import filter_by_ids
+from tillbook.plans.changes import PRECEDENCE, as_versions, newest_versions
+from tillbook.sources.id_index import IdIndex
+from tillbook.sources.schemas import TRANSACTIONS, Table
 from tillbook.sources.tables import read_table
 from tillbook.sources.versioned import Marks, VersionedTable
 
 MONTH = "transaction_month"
 
+# The version of the table that added or last changed a row; null for the rows that it began with.
+_CHANGED_IN = "changed_in"
+_VERSIONS_PER_INDEX = 256
+
+
+def bank_table(
+    spark: SparkSession, output_dir: str, table: Table, partition_by: str | None = None
+) -> VersionedTable:
+    """One of the four tables in `output_dir`. A plain read of its folder finds each key once."""
+    path = f"{output_dir}/{table.name}"
+    return VersionedTable(spark, path, partition_by=partition_by, hide_superseded=True)
+
 
 def open_copy(spark: SparkSession, data_dir: str, output_dir: str, table: Table) -> VersionedTable:
     """The table in `output_dir`, first copied from `data_dir` if it isn't there yet."""
-    copy = VersionedTable(spark, f"{output_dir}/{table.name}")
+    copy = bank_table(spark, output_dir, table)
     if not copy.exists:
         copy.replace(read_table(spark, data_dir, table))
     return copy
@@ -20,9 +36,35 @@ def open_copy(spark: SparkSession, data_dir: str, output_dir: str, table: Table)
 
 def append_to_copy(copy: VersionedTable, rows: DataFrame, marks: Marks) -> None:
     """Append rows, also where an earlier job has divided the transactions by month."""
-    copy.append(with_month(rows) if MONTH in copy.columns else rows, marks)
+    copy.append(stamped(with_month(rows) if MONTH in copy.columns else rows, copy), marks)
+
+
+def stamped(rows: DataFrame, copy: VersionedTable) -> DataFrame:
+    """Mark rows as changed by the next write to a table."""
+    return rows.withColumn(_CHANGED_IN, F.lit(copy.version + 1))
 
 
 def with_month(transactions: DataFrame) -> DataFrame:
     """Add the column by which a transaction table is divided."""
     return transactions.withColumn(MONTH, month_of("transaction_date"))
+
+
+def stored_versions(copy: VersionedTable, batch: DataFrame, output_dir: str) -> DataFrame:
+    """The id, month and precedence of each stored transaction that a batch names.
+
+    They come from an index, which is built anew now and then, and from the rows changed since.
+    """
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return with_month(as_versions(rows)).select(TRANSACTIONS.key, MONTH, *PRECEDENCE)
+
+    index = IdIndex(batch.sparkSession, f"{output_dir}/transaction_index", TRANSACTIONS.key)
+    indexed = index.marks.get(copy.origin)
+    if indexed is None or copy.version - indexed >= _VERSIONS_PER_INDEX:
+        indexed = copy.version
+        index.build(narrowed(copy.read()), {copy.origin: indexed})
+    versions = index.read_ids_of(batch)
+    if copy.version == indexed:
+        return versions
+    changed = narrowed(copy.read().where(F.col(_CHANGED_IN) > indexed))
+    return newest_versions(versions.unionByName(filter_by_ids(changed, batch, TRANSACTIONS.key)))

@@ -6,28 +6,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from tillbook.functions.money import or_zero
 from tillbook.functions.sketches import distinct_sketch
-from tillbook.operators.relational import for_sketching, union_all
+from tillbook.operators.relational import union_all
+
+# Every task of a scan sends whole sketches. They are merged in this many groups, and then once
+# more.
+_MERGE_GROUPS = 1024
 
 
 def approx_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact null and blank counts and estimated distinct values per column, in one scan a table."""
-    per_table = union_all(
-        for_sketching(rows).agg(
-            F.array(*[_profile(name, field) for field in rows.schema]).alias("columns")
-        )
-        for name, rows in tables.items()
-    )
-    return per_table.select(F.inline("columns"))
+    return union_all(_table_profile(name, rows) for name, rows in tables.items())
+
+
+def _table_profile(table_name: str, rows: DataFrame) -> DataFrame:
+    grouped = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+    partial = grouped.agg(F.count("*").alias("_rows"), *map(_partial_profile, rows.schema))
+    profiles = F.array(*[_merged_profile(table_name, name) for name in rows.columns])
+    return partial.agg(profiles.alias("columns")).select(F.inline("columns"))
 
 
-def _profile(table_name: str, field: StructField) -> Column:
+def _partial_profile(field: StructField) -> Column:
     is_text = isinstance(field.dataType, StringType)
+    return F.struct(
+        F.count_if(F.isnull(field.name)).alias("nulls"),
+        F.count_if(F.trim(field.name) == "" if is_text else F.lit(False)).alias("blanks"),
+        distinct_sketch(field.name).alias("sketch"),
+    ).alias(field.name)
+
+
+def _merged_profile(table_name: str, name: str) -> Column:
+    partial = F.col(name)
     return F.struct(
         F.lit(table_name).alias("table_name"),
-        F.lit(field.name).alias("column_name"),
-        F.count("*").alias("rows_count"),
-        (F.count("*") - F.count(field.name)).alias("null_count"),
-        F.count_if(F.trim(field.name) == "" if is_text else F.lit(False)).alias("blank_count"),
-        F.hll_sketch_estimate(distinct_sketch(field.name)).alias("distinct_estimate"),
+        F.lit(name).alias("column_name"),
+        or_zero(F.sum("_rows")).alias("rows_count"),
+        or_zero(F.sum(partial["nulls"])).alias("null_count"),
+        or_zero(F.sum(partial["blanks"])).alias("blank_count"),
+        F.hll_sketch_estimate(F.hll_union_agg(partial["sketch"])).alias("distinct_estimate"),
     )

@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_range, month_start
 from tillbook.functions.money import TOTAL, or_zero, whole_quotient
-from tillbook.operators.relational import latest_per_key
-from tillbook.operators.sequences import first_value, next_value, over_sequence, running_sum
+from tillbook.operators.relational import estimated_bytes, latest_per_key
+from tillbook.operators.sequences import (
+    SequenceFunction,
+    first_value,
+    next_value,
+    over_sequence,
+    running_sum,
+)
 from tillbook.sources.workspace import materialize
 from tillbook.views.activity import activity_by
 from tillbook.views.cleaning import clean_transactions
@@ -21,6 +27,8 @@ BOOKING_ORDER = ("transaction_date", "transaction_id")
 DORMANT_DAYS = 365
 
 _DATED_TRANSACTION = ("account_id", "transaction_id", "transaction_date")
+# What a cleaned transaction roughly counts for in Spark's estimate of a Parquet table's size.
+_BYTES_PER_TRANSACTION = 16
 
 
 def latest_transaction_per_account(stored_transactions: DataFrame) -> DataFrame:
@@ -32,35 +40,23 @@ def latest_transaction_per_account(stored_transactions: DataFrame) -> DataFrame:
     return clean_transactions(newest).withColumn("rn", F.lit(1)).orderBy("account_id")
 
 
-def account_ledger(transactions: DataFrame) -> DataFrame:
-    """Every transaction in booking order, with what follows from its place in that order.
-
-    The next three reports are columns of the ledger. Spark computes only those that are selected.
-    """
-    ledger = over_sequence(
-        transactions.select("account_id", *BOOKING_ORDER, "amount_abs", "signed_amount"),
-        keys=["account_id"],
-        order=BOOKING_ORDER,
-        first_transaction_date=first_value("transaction_date"),
-        next_transaction_date=next_value("transaction_date"),
-        running_balance_change=running_sum("signed_amount"),
-    )
-    return ledger.withColumn("running_balance_change", F.col("running_balance_change").cast(TOTAL))
-
-
-def next_transaction_date(ledger: DataFrame) -> DataFrame:
+def next_transaction_date(transactions: DataFrame) -> DataFrame:
     """Every transaction with the date of its account's next one; null on the last."""
-    return ledger.select(*_DATED_TRANSACTION, "next_transaction_date")
+    following = next_value("transaction_date")
+    return _in_booking_order(transactions, _DATED_TRANSACTION, next_transaction_date=following)
 
 
-def first_transaction_date(ledger: DataFrame) -> DataFrame:
+def first_transaction_date(transactions: DataFrame) -> DataFrame:
     """Every transaction with the date of its account's first one; null if any is undated."""
-    return ledger.select(*_DATED_TRANSACTION, "amount_abs", "first_transaction_date")
+    columns, first = (*_DATED_TRANSACTION, "amount_abs"), first_value("transaction_date")
+    return _in_booking_order(transactions, columns, first_transaction_date=first)
 
 
-def running_balance(ledger: DataFrame) -> DataFrame:
+def running_balance(transactions: DataFrame) -> DataFrame:
     """Every transaction with its account's change of balance so far, from no opening balance."""
-    return ledger.select("account_id", *BOOKING_ORDER, "signed_amount", "running_balance_change")
+    columns = ("account_id", *BOOKING_ORDER, "signed_amount")
+    summed = _in_booking_order(transactions, columns, so_far=running_sum("signed_amount"))
+    return summed.select(*columns, F.col("so_far").cast(TOTAL).alias("running_balance_change"))
 
 
 def month_end_balances(transactions: DataFrame, as_of: date) -> DataFrame:
@@ -121,3 +117,13 @@ def dormant_accounts(
             or_zero("balance_change").alias("balance_change"),
         )
     )
+
+
+def _in_booking_order(
+    transactions: DataFrame, columns: tuple[str, ...], **functions: SequenceFunction
+) -> DataFrame:
+    """Some columns of every transaction in order, with functions over its account's history."""
+    about = estimated_bytes(transactions) // _BYTES_PER_TRANSACTION
+    return over_sequence(
+        transactions.select(*columns), ["account_id"], BOOKING_ORDER, about, **functions
+    )

@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, percent, quick_total, ratio, truncated_mean
-from tillbook.operators.relational import aggregate_ignoring_case, for_sketching
+from tillbook.operators.medians import percentiles_by_counting
+from tillbook.operators.relational import aggregate_ignoring_case
 from tillbook.views.activity import combined_measures, with_customer
 
-# A quantile's position is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 10_000
-_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-
 
 def avg_amount_by_channel(activity: DataFrame) -> DataFrame:
     """The mean absolute amount in each channel, largest first."""
@@ -64,13 +61,10 @@ def channel_performance(transactions: DataFrame, accounts: DataFrame) -> DataFra
 
 
 def approx_amount_quantiles(transactions: DataFrame) -> DataFrame:
-    """Estimated median and upper percentiles of the absolute amounts per lower-cased channel."""
-    estimates = F.percentile_approx("amount_abs", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        for_sketching(transactions.where(F.col("amount").isNotNull()))
-        .groupBy(F.lower("channel").alias("channel"))
-        .agg(
-            F.count("*").alias("amounts_count"),
-            *[estimates[index].alias(name) for index, name in enumerate(_QUANTILES)],
-        )
-    )
+    """The median and upper percentiles of the absolute amounts per lower-cased channel.
+
+    Amounts are whole cents and repeat often, so counting them needs no sketch and has no error.
+    """
+    amounts = transactions.dropna(subset="amount").withColumn("channel", F.lower("channel"))
+    sizes = percentiles_by_counting(amounts, ["channel"], "amount_abs", p50=50, p90=90, p99=99)
+    return sizes.withColumnRenamed("group_size", "amounts_count")

@@ -10,7 +10,7 @@ from tillbook.functions.money import or_zero, ratio, total
 from tillbook.functions.rules import HIGH, LOW, RISK_LEVELS
 from tillbook.operators.sequences import over_sequence, position
 from tillbook.sources.workspace import materialize
-from tillbook.views.activity import activity_by, owners, with_customer
+from tillbook.views.activity import customer_activity
 from tillbook.views.profiles import with_churn_risk
 
 HISTORY_MONTHS = 12
@@ -85,10 +85,10 @@ def churn_risk_history(
     first, last = F.lit(month_start(as_of, -months)), F.lit(month_start(as_of, -1))
     dated = transactions.where(F.col("transaction_date") < month_start(as_of))
     # Everything older counts toward the first month, which leaves a customer `months` entries.
-    month = F.greatest("transaction_month", first).alias("month")
+    month = F.greatest("transaction_month", first)
     measures = F.struct("transactions_count", "inflows", "outflows", "last_transaction_date")
     activity = (
-        activity_by(with_customer(dated, owners(accounts)), "customer_id", month)
+        customer_activity(dated.withColumn("month", month), accounts, "month")
         .groupBy("customer_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("month", measures))).alias("by_month"))
     )

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
+from tillbook.functions.rules import HIGH_VALUE_INFLOWS, LEAD_TRANSACTIONS
 from tillbook.operators.relational import aggregate_ignoring_case
 from tillbook.sources.workspace import materialize
 from tillbook.views.catalog import snapshot
 
-HIGH_VALUE_INFLOWS = Decimal(5000)
-LEAD_TRANSACTIONS = 5
-
 _NAMED_CUSTOMER = ("customer_id", "first_name", "last_name")
 
 

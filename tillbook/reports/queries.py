@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.rules import STANDARD_RULES, Rules
 from tillbook.reports import (
     accounts,
     amortization,
@@ -89,22 +90,26 @@ def outflows_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def above_avg_outflow_customers(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """The profiles of the customers who spend more than the average."""
-    return customers.above_avg_outflow_customers(Bank(spark, data_dir, as_of).profile)
+    return customers.above_avg_outflow_customers(Bank(spark, data_dir, as_of, rules).profile)
 
 
 def high_value_customers(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Snapshot the customers with large inflows as `high_value_customers`, and read them."""
-    return customers.high_value_customers(Bank(spark, data_dir, as_of).activity_profile)
+    profile = Bank(spark, data_dir, as_of, rules).activity_profile
+    return customers.high_value_customers(profile, rules.high_value_inflows)
 
 
-def active_customers_without_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_customers_without_loans(
+    spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Customers who transact often but never borrowed."""
-    return customers.active_customers_without_loans(Bank(spark, data_dir).profile)
+    profile = Bank(spark, data_dir).profile
+    return customers.active_customers_without_loans(profile, rules.lead_transactions)
 
 
 def rank_customers_by_inflows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,20 +144,17 @@ def latest_transaction_per_account(spark: SparkSession, data_dir: str) -> DataFr
 
 def next_transaction_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the date of the next one on its account."""
-    ledger = accounts.account_ledger(Bank(spark, data_dir).transactions)
-    return accounts.next_transaction_date(ledger)
+    return accounts.next_transaction_date(Bank(spark, data_dir).transactions)
 
 
 def first_transaction_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the date of the first one on its account."""
-    ledger = accounts.account_ledger(Bank(spark, data_dir).transactions)
-    return accounts.first_transaction_date(ledger)
+    return accounts.first_transaction_date(Bank(spark, data_dir).transactions)
 
 
 def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's change of balance after every transaction."""
-    ledger = accounts.account_ledger(Bank(spark, data_dir).transactions)
-    return accounts.running_balance(ledger)
+    return accounts.running_balance(Bank(spark, data_dir).transactions)
 
 
 def month_end_balances(
@@ -174,23 +176,25 @@ def dormant_accounts(spark: SparkSession, data_dir: str, as_of: date = REPORTING
     return accounts.dormant_accounts(bank.accounts, bank.activity("account_id"), as_of)
 
 
-def churn_watchlist(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def churn_watchlist(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The order in which the retention team should approach customers."""
-    return churn.churn_watchlist(Bank(spark, data_dir, as_of).activity_profile)
+    return churn.churn_watchlist(Bank(spark, data_dir, as_of, rules).activity_profile)
 
 
 def high_churn_customers(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """The profiles of the customers at high risk of churn."""
-    return churn.high_churn_customers(Bank(spark, data_dir, as_of).profile)
+    return churn.high_churn_customers(Bank(spark, data_dir, as_of, rules).profile)
 
 
 def churn_risk_breakdown(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Churn risk by segment, age group and city, with subtotals for a dashboard."""
-    return churn.churn_risk_breakdown(Bank(spark, data_dir, as_of).activity_profile)
+    return churn.churn_risk_breakdown(Bank(spark, data_dir, as_of, rules).activity_profile)
 
 
 def churn_risk_history(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, ratio, total
 from tillbook.functions.rules import is_outgoing
-from tillbook.views.activity import activity_by, owners, with_customer
+from tillbook.views.activity import customer_activity
 
 STREAK_MONTHS = 3
 TOP_CATEGORIES = 3
@@ -17,7 +17,7 @@ def overspending_streaks(
     """Unbroken runs of at least `min_months` months in which outflows exceed inflows."""
     dated = transactions.where(F.col("transaction_date").isNotNull())
     overspent = (
-        activity_by(with_customer(dated, owners(accounts)), "customer_id", "transaction_month")
+        customer_activity(dated, accounts, "transaction_month")
         .withColumn("shortfall", or_zero("outflows") - or_zero("inflows"))
         .where(F.col("shortfall") > 0)
     )
@@ -42,8 +42,8 @@ def top_spending_categories(
 ) -> DataFrame:
     """Each customer's `top` lower-cased merchant categories by outflows, with their shares."""
     spent = transactions.where(is_outgoing() & F.col("amount").isNotNull())
-    category = F.lower("merchant_category").alias("merchant_category")
-    categories = activity_by(with_customer(spent, owners(accounts)), "customer_id", category)
+    lowered = spent.withColumn("merchant_category", F.lower("merchant_category"))
+    categories = customer_activity(lowered, accounts, "merchant_category")
 
     largest_first = Window.partitionBy("customer_id").orderBy(F.desc("volume"), "merchant_category")
     customer = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -2,6 +2,6 @@
 
 from datetime import date
 
-# The day that ages, idle times and "the future" are measured from when a caller names none.
-# No job reads the clock, so a result can always be reproduced.
+# The day that ages, idle times and "the future" are measured from when a Python caller names
+# none. The command line always asks for one.
 REPORTING_DATE = date(2026, 4, 1)

@@ -1,12 +1,13 @@
 """Parquet, CSV and JSON lines, with options under which every value survives a round trip."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-UNREADABLE = "unreadable_record"
+RECORD, IS_BROKEN = "record", "is_broken"
 
 # Two code points that Unicode never assigns, so no real value equals them.
 _NO_TEXT = chr(0xFDD0) + chr(0xFDD1)
@@ -25,7 +26,8 @@ _FULL_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _WRITE_OPTIONS = {
     "parquet": {},
-    "json": _FULL_TIMES,
+    # Null fields are written out, because a column that no record names counts as missing.
+    "json": {**_FULL_TIMES, "ignoreNullFields": False},
     # A CSV file that may hold line breaks is read by one task, so files are kept short.
     "csv": {**_CSV_DIALECT, **_FULL_TIMES, "lineSep": "\n", "maxRecordsPerFile": 1_000_000},
 }
@@ -40,6 +42,8 @@ _READ_OPTIONS = {
 
 FORMATS = tuple(_WRITE_OPTIONS)
 
+_JSON_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*)'
+
 
 def write_files(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Write rows to a folder that doesn't exist yet."""
@@ -60,11 +64,57 @@ def stream_reader(spark: SparkSession, schema: StructType, file_format: str) ->
     return reader.options(**_READ_OPTIONS[file_format], mode="FAILFAST")
 
 
-def read_untrusted_files(
-    spark: SparkSession, path: str, schema: StructType, file_format: str
+def read_as_text(
+    spark: SparkSession, path: str, columns: Sequence[str], file_format: str
 ) -> DataFrame:
-    """Read CSV or JSON files, keeping the text of each unfit record in `unreadable_record`."""
-    reader = spark.read.format(file_format).options(
-        **_READ_OPTIONS[file_format], mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE
-    )
-    return reader.schema(StructType([*schema, StructField(UNREADABLE, StringType())])).load(path)
+    """The `columns` of CSV or JSON as text, the whole `record`, and whether it `is_broken`."""
+    schema = ", ".join(f"{name} string" for name in [*columns, RECORD])
+    permissive = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RECORD}
+    if file_format == "json":
+        whole = F.col("value")
+        # Unquoted, a number would reach its text by way of a double: 1e3 would become 1000.0.
+        quoted = F.regexp_replace(whole, _JSON_STRING_OR_NUMBER, '"$1$2"')
+        parsed = _json_lines(spark, path).withColumn("row", F.from_json(quoted, schema, permissive))
+        rows = parsed.select("row.*", whole)
+    else:
+        rows = spark.read.options(**_READ_OPTIONS["csv"], **permissive).csv(path, schema)
+        dialect = {name: str(value) for name, value in _CSV_DIALECT.items()}
+        whole = F.coalesce(RECORD, F.to_csv(F.struct(*columns), dialect))
+    return rows.select(*columns, whole.alias(RECORD), F.col(RECORD).isNotNull().alias(IS_BROKEN))
+
+
+def require_file_columns(
+    spark: SparkSession, path: str, columns: Sequence[str], file_format: str
+) -> None:
+    """Refuse files that lack one of `columns`, which a declared schema would fill with nulls.
+
+    JSON has a column if any record names it. An input without files or records lacks nothing.
+    """
+    if spark.read.format("binaryFile").load(path).isEmpty():
+        return
+    if file_format == "json":
+        present = _json_keys(spark, path, columns)
+    else:
+        present = spark.read.load(path, file_format, **_READ_OPTIONS[file_format]).columns
+    refuse_missing(columns, present, path.rpartition("/")[2].removesuffix(f".{file_format}"))
+
+
+def refuse_missing(columns: Sequence[str], present: Iterable[str], source: str) -> None:
+    """Raise a `ValueError` that names all the `columns` that `source` lacks, if there are any."""
+    found = {name.lower() for name in present}
+    if missing := [name for name in columns if name not in found]:
+        raise ValueError(f"{source} lacks the declared columns: {', '.join(missing)}")
+
+
+def _json_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).where(F.trim("value") != "")
+
+
+def _json_keys(spark: SparkSession, path: str, columns: Sequence[str]) -> Sequence[str]:
+    """Those of `columns` that a record names. The first record usually settles it."""
+    keys = _json_lines(spark, path).select(F.json_object_keys("value").alias("keys")).dropna()
+    first = keys.first()
+    if first is None or set(columns) <= set(first["keys"]):
+        return columns
+    named = keys.agg(*[F.max(F.array_contains("keys", name)) for name in columns]).first()
+    return [name for name, is_named in zip(columns, named) if is_named]

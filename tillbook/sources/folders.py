@@ -7,6 +7,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Where replaced output is kept. Readers of Parquet, CSV and JSON folders pass over this name.
+SUPERSEDED = "_superseded"
+
 
 class Folder:
     """A location on HDFS, an object store or a local disk. Names are relative to it."""
@@ -19,6 +22,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The location in full, which means the same from any working directory."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
@@ -46,6 +54,13 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._locate(name)):
             raise FileExistsError(self / name)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name. If that is taken, nothing happens but an error."""
+        target = self._locate(new_name)
+        self._files.mkdirs(target.getParent())
+        if self.exists(new_name) or not self._files.rename(self._locate(name), target):
+            raise FileExistsError(self / new_name)
+
     def create_temporary_folder(self) -> str:
         """Create a new folder inside this one that goes away when the application ends."""
         name = f"staged-{uuid.uuid4().hex}"

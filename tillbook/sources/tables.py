@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.sources.files import FORMATS, read_files
+from tillbook.sources.files import FORMATS, read_files, refuse_missing, require_file_columns
 from tillbook.sources.folders import Folder
+from tillbook.sources.published import PublishedTable
 from tillbook.sources.schemas import FEED_NAME, FEED_SCHEMA, TABLES, Table, delivery_schema
 from tillbook.sources.versioned import VersionedTable
 
@@ -34,10 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def read_delivery(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The unchecked rows delivered for a table. Parquet or CSV that lacks a column is refused."""
+    """The unchecked rows delivered for a table. An input that lacks a column is refused."""
     folder, schema = Folder(spark, data_dir), delivery_schema(table)
     entry, file_format = find_input(folder, table.delivery_name)
     if file_format != "parquet":
+        require_file_columns(spark, folder / entry, schema.names, file_format)
         return read_files(spark, [folder / entry], schema, file_format)
     # Under a declared schema, Spark would fill a missing Parquet column with nulls.
     return require_columns(spark.read.parquet(folder / entry), schema.names, table.delivery_name)
@@ -55,10 +57,7 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def require_columns(rows: DataFrame, columns: list[str], source: str) -> DataFrame:
     """Select `columns`, raising a `ValueError` that names all those that `source` lacks."""
-    present = {name.lower() for name in rows.columns}
-    missing = [name for name in columns if name not in present]
-    if missing:
-        raise ValueError(f"{source} lacks the declared columns: {', '.join(missing)}")
+    refuse_missing(columns, rows.columns, source)
     return rows.select(*columns)
 
 
@@ -73,12 +72,18 @@ def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str
 
 
 def store(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Store rows as the table at `path`, in place of any earlier ones, and read them back."""
-    table = VersionedTable(rows.sparkSession, path, file_format=file_format)
-    table.replace(rows)
+    """Publish rows as the folder `path`, in place of any earlier ones, and read them back."""
+    table = PublishedTable(rows.sparkSession, path)
+    table.replace(rows, file_format=file_format)
     return table.read()
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A table that a job has written, whether published or versioned, with its exact types."""
+    published = PublishedTable(spark, path)
+    return (published if published.exists else VersionedTable(spark, path)).read()
+
+
 def _read_input(spark: SparkSession, folder: Folder, name: str, schema: StructType) -> DataFrame:
     entry, file_format = find_input(folder, name)
     return read_files(spark, [folder / entry], schema, file_format)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.sources.files import read_files, write_files
-from tillbook.sources.folders import Folder
+from tillbook.sources.folders import SUPERSEDED, Folder
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +40,7 @@ class _Version:
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
+    origin: str = ""
 
 
 class VersionedTable:
@@ -47,6 +48,10 @@ class VersionedTable:
 
     `file_format` and `partition_by`, a date column that divides a Parquet table into folders,
     apply when the table is created or replaced. Other writes follow the table as it is.
+
+    With `hide_superseded`, each write ends by moving the folders that are no longer part of the
+    table under `_superseded`. Other tools can then read the table's folder as it is, but a reader
+    of the version before loses its files.
     """
 
     def __init__(
@@ -56,8 +61,10 @@ class VersionedTable:
         *,
         file_format: str = "parquet",
         partition_by: str | None = None,
+        hide_superseded: bool = False,
     ):
         self._spark = spark
+        self._hide_superseded = hide_superseded
         self._root = Folder(spark, path)
         self._blank = _Version(file_format=file_format, partition_by=partition_by)
         self._current = self._blank
@@ -81,6 +88,11 @@ class VersionedTable:
     def marks(self) -> Marks:
         return self._current.marks
 
+    @property
+    def origin(self) -> str:
+        """An id that stays the same until the table is replaced as a whole."""
+        return self._current.origin
+
     @property
     def paths(self) -> list[str]:
         """The folders that hold the current rows, for tools that read files directly."""
@@ -88,9 +100,8 @@ class VersionedTable:
 
     def superseded_paths(self) -> list[str]:
         """The folders of earlier versions and stopped writes, for the storage's housekeeping."""
-        pattern = f"*/{_WRITE_ID}=*" if self._current.partition_by else f"{_WRITE_ID}=*"
-        unused = set(self._root.find(pattern)) - set(self._current.folders)
-        return [self._root / folder for folder in sorted(unused)]
+        unused = self._unused_folders() + self._root.find(SUPERSEDED)
+        return [self._root / folder for folder in unused]
 
     def read(self) -> DataFrame:
         return self._scan(self._current.folders)
@@ -101,7 +112,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make `rows` the whole table, and `marks` its only marks."""
-        self._add_to(self._blank, rows, marks)
+        self._add_to(replace(self._blank, origin=uuid.uuid4().hex), rows, marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows. A column that only some writes have is null in the rows of the others.
@@ -143,6 +154,13 @@ class VersionedTable:
         self._root.create_text(f"_versions/{version.number:010d}.json", json.dumps(asdict(version)))
         self._current = version
         logger.info("Committed version %d of %s", version.number, self._root.path)
+        if self._hide_superseded:
+            for folder in self._unused_folders():
+                self._root.move(folder, f"{SUPERSEDED}/{folder}")
+
+    def _unused_folders(self) -> list[str]:
+        written = self._root.find(f"{_WRITE_ID}=*") + self._root.find(f"*=*/{_WRITE_ID}=*")
+        return sorted(set(written) - set(self._current.folders))
 
     def _write(self, rows: DataFrame, layout: _Version) -> list[str]:
         write_id = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"

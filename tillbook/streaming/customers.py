@@ -75,6 +75,9 @@ def stream_activity_spells(
     output_dir = output_folder(spark, output_dir)
     accounts = owners(Bank(spark, data_dir).accounts)
     table = KeyedTable(spark, f"{output_dir}/activity_spells", ["customer_id"])
+    lapsed = F.datediff(F.lit(as_of), "last_date") > IDLE_DAYS
+    if table.exists and not table.read().where(F.col("lapsed") != lapsed).isEmpty():
+        table.replace(table.read().withColumn("lapsed", lapsed))
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         if holds_batch(table, batch_id):
@@ -82,12 +85,12 @@ def stream_activity_spells(
         periods = _active_periods(clean_transactions(batch), accounts)
         if table.exists:
             periods = materialize(periods)
-            periods = periods.unionByName(table.read_ids_of(periods))
-        table.upsert(_merge_periods(periods), batch_mark(batch_id))
+            periods = periods.unionByName(table.read_ids_of(periods).drop("lapsed"))
+        table.upsert(_merge_periods(periods).withColumn("lapsed", lapsed), batch_mark(batch_id))
 
     transactions = read_stream(spark, data_dir, TRANSACTIONS.name, TRANSACTIONS.schema, pace)
     run_stream(transactions, handle_batch, f"{output_dir}/checkpoints/activity_spells", pace)
-    return table.read().withColumn("lapsed", F.datediff(F.lit(as_of), "last_date") > IDLE_DAYS)
+    return table.read()
 
 
 def _labelled(customers_with_measures: DataFrame, as_of: date) -> DataFrame:

@@ -8,63 +8,76 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import in_microseconds, microseconds_on_clock
 from tillbook.functions.money import percent
 from tillbook.functions.text import fold
+from tillbook.operators.relational import filter_by_ids
 from tillbook.sources.schemas import FEED_NAME, FEED_SCHEMA
-from tillbook.sources.workspace import output_folder
+from tillbook.sources.versioned import VersionedTable, partition_values
+from tillbook.sources.workspace import materialize, output_folder
 from tillbook.streaming.running import CATCH_UP, Pace, read_stream, run_stream
-from tillbook.streaming.sinks import KeyedTable
+from tillbook.streaming.sinks import KeyedTable, batch_mark, holds_batch
 
 LATE_AFTER = timedelta(hours=24)
 
+_GROUP = ["hour_start", "channel"]
+_COUNTS = ["events_count", "fraud_count", "late_count"]
+_DAY = "posted_on"
+
 
 def stream_fraud_rate(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    forget_after: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the fraud rate of each hour and channel current, counting every event once.
 
-    A copy of an event may come at any time, so by default the state store keeps every event id.
-    For a feed whose files come in the order of receipt, `forget_after`, such as "30 days", bounds
-    that state: an event first received that long before the newest one is taken for a copy.
+    An event or a copy of it may come at any time. Copies share their posting time, so the ids seen
+    are kept in a table divided by day, of which a batch reads only the days that it has events of.
+    The stream itself holds no state.
     """
     output_dir = output_folder(spark, output_dir)
-    table = KeyedTable(spark, f"{output_dir}/hourly_fraud_rate", ["hour_start", "channel"])
+    rates = KeyedTable(spark, f"{output_dir}/hourly_fraud_rate", _GROUP)
+    seen = VersionedTable(spark, f"{output_dir}/events_seen", partition_by=_DAY)
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        if holds_batch(seen, batch_id):
+            return
+        events = _unseen(batch, seen)
+        if not holds_batch(rates, batch_id):
+            counts = _hourly_counts(events)
+            if rates.exists:
+                so_far = rates.read().join(counts, "hour_start", "left_semi")
+                counts = counts.unionByName(so_far.select(*counts.columns))
+            rates.upsert(_fraud_rates(counts), batch_mark(batch_id))
+        seen.append(events.select("event_id", _DAY), batch_mark(batch_id))
+
     feed = read_stream(spark, data_dir, FEED_NAME, FEED_SCHEMA, pace)
-    events = feed.select("event_id", "posted_at", "received_at", "channel", "is_fraud_flag")
-    run_stream(
-        hourly_fraud_rate(_without_copies(events, forget_after)),
-        lambda changed, _: table.upsert(changed),
-        f"{output_dir}/checkpoints/hourly_fraud_rate",
-        pace,
-        output_mode="update",
-    )
-    return table.read()
+    run_stream(feed, handle_batch, f"{output_dir}/checkpoints/hourly_fraud_rate", pace)
+    return rates.read()
+
+
+def _unseen(batch: DataFrame, seen: VersionedTable) -> DataFrame:
+    """The events that come for the first time, each once."""
+    events = batch.select("event_id", "posted_at", "received_at", "channel", "is_fraud_flag")
+    events = materialize(events.distinct().withColumn(_DAY, F.col("posted_at").cast("date")))
+    if not seen.exists:
+        return events
+    copies = filter_by_ids(seen.read_partitions(partition_values(events, _DAY)), events, "event_id")
+    return materialize(events.join(copies, "event_id", "left_anti"))
 
 
-def hourly_fraud_rate(events: DataFrame) -> DataFrame:
-    """Events and their flagged share by hour of posting and channel; late ones are kept apart."""
+def _hourly_counts(events: DataFrame) -> DataFrame:
+    """Events and flagged events by hour of posting and channel; late ones are counted apart."""
     delay = microseconds_on_clock("received_at") - microseconds_on_clock("posted_at")
     is_late = delay > in_microseconds(LATE_AFTER)
-    on_time = F.count_if(~is_late)
-    flagged = F.count_if(~is_late & F.col("is_fraud_flag"))
     return (
         events.withColumn("hour_start", F.window("posted_at", "1 hour")["start"])
         .groupBy("hour_start", fold("channel").alias("channel"))
         .agg(
-            on_time.alias("events_count"),
-            flagged.alias("fraud_count"),
-            percent(flagged, on_time).alias("fraud_rate_pct"),
+            F.count_if(~is_late).alias("events_count"),
+            F.count_if(~is_late & F.col("is_fraud_flag")).alias("fraud_count"),
             F.count_if(is_late).alias("late_count"),
         )
     )
 
 
-def _without_copies(events: DataFrame, forget_after: str | None) -> DataFrame:
-    if forget_after is None:
-        return events.dropDuplicates(["event_id"])
-    # A watermark needs an instant, and the feed's times have no zone.
-    instant = F.timestamp_micros(microseconds_on_clock("received_at"))
-    timed = events.withColumn("received", instant).withWatermark("received", forget_after)
-    return timed.dropDuplicates(["event_id", "received"])
+def _fraud_rates(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy(*_GROUP).agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    rate = percent("fraud_count", "events_count").alias("fraud_rate_pct")
+    return totals.select(*_GROUP, "events_count", "fraud_count", rate, "late_count")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.plans.validation import accepted, rejected, validate
-from tillbook.plans.working_copy import append_to_copy, open_copy
+from tillbook.plans.working_copy import append_to_copy, open_copy, stored_versions
 from tillbook.sources.schemas import ACCOUNTS, TRANSACTIONS, delivery_schema
 from tillbook.sources.tables import read_table
 from tillbook.sources.versioned import VersionedTable
@@ -30,7 +30,8 @@ def stream_load_transactions(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         if holds_batch(table, batch_id):
             return
-        validated = validate(batch, TRANSACTIONS, parents=accounts, stored=table.read())
+        taken = stored_versions(table, batch, output_dir)
+        validated = validate(batch, TRANSACTIONS, parents=accounts, stored=taken)
         if not holds_batch(quarantine, batch_id):
             quarantine.append(rejected(validated), batch_mark(batch_id))
         append_to_copy(table, accepted(validated, TRANSACTIONS, "line_no"), batch_mark(batch_id))
@@ -38,4 +39,4 @@ def stream_load_transactions(
     schema = delivery_schema(TRANSACTIONS)
     delivered = read_stream(spark, data_dir, TRANSACTIONS.delivery_name, schema, pace)
     run_stream(delivered, handle_batch, f"{output_dir}/checkpoints/load_transactions", pace)
-    return table.read().where(F.col("line_no").isNotNull())
+    return table.read().where(F.col("line_no").isNotNull()).select(*TRANSACTIONS.columns, "line_no")

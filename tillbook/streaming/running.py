@@ -2,15 +2,19 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.sources.files import stream_reader
+from tillbook.sources.files import require_file_columns, stream_reader
 from tillbook.sources.folders import Folder
 from tillbook.sources.tables import find_input
 
+# The file that a streamed row came from, and its format. `run_stream` takes this column off.
+_ORIGIN = "_origin"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -31,15 +35,22 @@ CATCH_UP = Pace()
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, schema: StructType, pace: Pace
 ) -> DataFrame:
-    """An input of a data folder as a stream: a folder that files arrive in, or a single file."""
+    """An input of a data folder as a stream: a folder that files arrive in, or a single file.
+
+    An input that lacks a column is refused, and `run_stream` stops at a later file that does.
+    """
     folder = Folder(spark, data_dir)
     entry, file_format = find_input(folder, name)
+    require_file_columns(spark, folder / entry, schema.names, file_format)
     # By default Spark ignores a file whose time stamp is a week behind the newest one it has seen.
     reader = stream_reader(spark, schema, file_format).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # Spark streams from a folder or a glob pattern, so a single file is named by a pattern.
-    return reader.load(folder / (f"{{{entry}}}" if folder.is_file(entry) else entry))
+    rows = reader.load(folder / (f"{{{entry}}}" if folder.is_file(entry) else entry))
+    if folder.is_file(entry):
+        return rows
+    return rows.withColumn(_ORIGIN, F.struct("_metadata.file_path", F.lit(file_format)))
 
 
 def run_stream(
@@ -53,10 +64,16 @@ def run_stream(
 
     If nothing has ever arrived, the handler gets one empty batch, so that its tables exist.
     """
+
+    def check_and_handle(batch: DataFrame, batch_id: int) -> None:
+        if _ORIGIN in batch.columns:
+            _require_columns_of_each_file(batch)
+        handle_batch(batch.drop(_ORIGIN), batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle_batch)
+        .foreachBatch(check_and_handle)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
@@ -66,10 +83,19 @@ def run_stream(
     finally:
         query.stop()
     if Folder(stream.sparkSession, checkpoint).find_last("commits/[0-9]*") is None:
-        handle_batch(no_rows(stream), -1)
+        handle_batch(no_rows(stream).drop(_ORIGIN), -1)
 
 
 def no_rows(stream: DataFrame) -> DataFrame:
     """An empty batch of a stream."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
     return stream.sparkSession.range(0).select(*nulls).limit(0)
+
+
+def _require_columns_of_each_file(batch: DataFrame) -> None:
+    """Only a file in which some column is null throughout needs a closer look."""
+    columns = batch.drop(_ORIGIN).columns
+    fewest = F.array_min(F.array(*map(F.count, columns))).alias("values")
+    suspects = batch.groupBy(_ORIGIN).agg(fewest).where(F.col("values") == 0)
+    for (path, file_format), _ in suspects.toLocalIterator():
+        require_file_columns(batch.sparkSession, unquote(path), columns, file_format)

@@ -75,15 +75,15 @@ def with_customer(transactions: DataFrame, accounts: DataFrame, how: str = "inne
     return lookup(transactions, customer_ids, ["account_id"], "transaction_id", how)
 
 
-def roll_up_to_customers(account_activity: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Merge the measures of each customer's accounts."""
-    return regroup(account_activity.join(owners(accounts), "account_id"), "customer_id")
+def roll_up_to_customers(account_activity: DataFrame, accounts: DataFrame, *by: str) -> DataFrame:
+    """Merge the measures of each customer's accounts, keeping apart the values of `by`."""
+    return regroup(account_activity.join(owners(accounts), "account_id"), "customer_id", *by)
 
 
-def customer_activity(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The measures of each customer who has transactions.
+def customer_activity(transactions: DataFrame, accounts: DataFrame, *by: str) -> DataFrame:
+    """The measures of each customer who has transactions, for each value of the columns `by`.
 
     Transactions are reduced to one row per account before the join, so a busy account costs no
     more there than any other.
     """
-    return roll_up_to_customers(activity_by(transactions, "account_id"), accounts)
+    return roll_up_to_customers(activity_by(transactions, "account_id", *by), accounts, *by)

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.rules import STANDARD_RULES, Rules
 from tillbook.settings import REPORTING_DATE
 from tillbook.sources.schemas import ACCOUNTS, CUSTOMERS, LOANS, TRANSACTIONS, Table
 from tillbook.sources.tables import read_table
@@ -15,7 +16,7 @@ from tillbook.views.activity import activity_by, customer_activity
 
 @dataclass(frozen=True)
 class Bank:
-    """The cleaned tables and the customer profile as of one date.
+    """The cleaned tables and the customer profile as of one date and under one set of rules.
 
     A table is opened when it is first used, so the folder need only hold what a job reads.
     """
@@ -23,6 +24,7 @@ class Bank:
     spark: SparkSession
     data_dir: str
     as_of: date = REPORTING_DATE
+    rules: Rules = STANDARD_RULES
 
     def stored(self, table: Table) -> DataFrame:
         """A table before cleaning."""
@@ -52,10 +54,10 @@ class Bank:
     def activity_profile(self) -> DataFrame:
         """The profile without its loan columns."""
         activity = customer_activity(self.transactions, self.accounts)
-        return profiles.activity_profile(self.customers, activity, self.as_of)
+        return profiles.activity_profile(self.customers, activity, self.as_of, self.rules)
 
     @cached_property
     def profile(self) -> DataFrame:
         return profiles.customer_360(
-            self.customers, self.accounts, self.transactions, self.loans, self.as_of
+            self.customers, self.accounts, self.transactions, self.loans, self.as_of, self.rules
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import mean, or_zero, total, truncated_mean
-from tillbook.functions.rules import HIGH_RISK_RATE, MEDIUM_RISK_RATE, churn_risk, loan_risk_band
+from tillbook.functions.rules import STANDARD_RULES, Rules, churn_risk, loan_risk_band
 from tillbook.operators.relational import aggregate_ignoring_case
 from tillbook.views.activity import activity_by, customer_activity, regroup
 
@@ -17,15 +17,18 @@ def customer_360(
     transactions: DataFrame,
     loans: DataFrame,
     as_of: date,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """One row per customer with their transaction totals, loan totals and churn risk."""
     activity = customer_activity(transactions, accounts)
-    return with_loans(activity_profile(customers, activity, as_of), loans)
+    return with_loans(activity_profile(customers, activity, as_of, rules), loans)
 
 
-def activity_profile(customers: DataFrame, activity: DataFrame, as_of: date) -> DataFrame:
+def activity_profile(
+    customers: DataFrame, activity: DataFrame, as_of: date, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The part of `customer_360` that needs no loans, from measures totalled by customer."""
-    return with_churn_risk(customers.join(activity, "customer_id", "left"), F.lit(as_of))
+    return with_churn_risk(customers.join(activity, "customer_id", "left"), F.lit(as_of), rules)
 
 
 def with_loans(profile: DataFrame, loans: DataFrame) -> DataFrame:
@@ -55,7 +58,9 @@ def with_loans(profile: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
-def with_churn_risk(customers_with_activity: DataFrame, as_of: Column) -> DataFrame:
+def with_churn_risk(
+    customers_with_activity: DataFrame, as_of: Column, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Add flow totals, idle days and the churn label to rows that hold a status and measures.
 
     Missing counts and totals become 0. Idle days stay null without a dated transaction, so a
@@ -73,6 +78,8 @@ def with_churn_risk(customers_with_activity: DataFrame, as_of: Column) -> DataFr
         days_idle=F.col("days_since_last_transaction"),
         inflows=F.col("total_inflows"),
         outflows=F.col("total_outflows"),
+        few_transactions=rules.few_transactions,
+        idle_days=rules.idle_days,
     )
     return customers_with_activity.withColumns(measures).withColumn("churn_risk", label)
 
@@ -90,12 +97,11 @@ def monthly_customer_transactions(transactions: DataFrame, accounts: DataFrame)
     )
 
 
-def loan_risk_summary(
-    loans: DataFrame, high: int = HIGH_RISK_RATE, medium: int = MEDIUM_RISK_RATE
-) -> DataFrame:
+def loan_risk_summary(loans: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Each customer's loans totalled by type, and banded by their mean interest rate."""
     summary = aggregate_ignoring_case(loans, ["loan_type"], _loan_measures(), keys=["customer_id"])
-    band = loan_risk_band(F.col("avg_interest_rate"), high=high, medium=medium)
+    rate = F.col("avg_interest_rate")
+    band = loan_risk_band(rate, high=rules.high_risk_rate, medium=rules.medium_risk_rate)
     return summary.withColumn("loan_risk_band", band)
 
 

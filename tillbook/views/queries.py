@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.rules import STANDARD_RULES, Rules
 from tillbook.operators.relational import union_all
 from tillbook.settings import REPORTING_DATE
 from tillbook.views import profiles
@@ -32,9 +33,11 @@ def clean_loans(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
     return Bank(spark, data_dir, as_of).loans
 
 
-def customer_360(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def customer_360(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Every customer's transactions, loans and churn risk in one row."""
-    return Bank(spark, data_dir, as_of).profile
+    return Bank(spark, data_dir, as_of, rules).profile
 
 
 def monthly_customer_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +46,18 @@ def monthly_customer_transactions(spark: SparkSession, data_dir: str) -> DataFra
     return profiles.monthly_customer_transactions(bank.transactions, bank.accounts)
 
 
-def loan_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_risk_summary(
+    spark: SparkSession, data_dir: str, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Each customer's loans by type, with the risk band of their mean rate."""
-    return profiles.loan_risk_summary(Bank(spark, data_dir).loans)
+    return profiles.loan_risk_summary(Bank(spark, data_dir).loans, rules)
 
 
 def publish_view_layer(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Register the seven views for Spark SQL, and list the size of each."""
-    register_views(Bank(spark, data_dir, as_of))
+    register_views(Bank(spark, data_dir, as_of, rules))
     views = {name: spark.table(name) for name in VIEWS}
     return union_all(
         view.select(
