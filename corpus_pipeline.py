@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
-Each stage takes a session, what the stage before kept, and the data folder, from which it reads only
-what its models learn from. All but the last return the columns of `documents`: further columns are
-dropped, and `n_chars` follows the text. Any value may be null, rows may repeat, and an empty input
-gives an empty result.
+Each stage takes a session, what the stage before kept, and the data folder, from which it reads
+only what its models learn from. All but the last return the columns of `documents`: further columns
+are dropped, and `n_chars` follows the text. Any value may be null, rows may repeat, and an empty
+input gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,8 @@ from tillbook.sources.workspace import stage
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Null and empty texts are scored like any other.
 
-    It learns from the folder's `documents` and `labels`, less the fifth that is held out to test it.
+    It learns from the folder's `documents` and `labels`, less the fifth that is held out to test
+    it.
     """
     labels = read_corpus_table(spark, sf_dir, "labels").where(~in_fold(5, 0))
     model = fit_quality_model(read_corpus_table(spark, sf_dir, "documents"), labels)
@@ -52,8 +53,9 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out and repeat documents until each language weighs the square root of its size.
 
-    The number of tokens stays about the same, and a repeated document keeps its id. Membership comes
-    from the text, so documents without a `lang` are mixed too; if none has one, all pass once.
+    The number of tokens stays about the same, and a repeated document keeps its id. Membership
+    comes from the text, so documents without a `lang` are mixed too; if none has one, all pass
+    once.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     classifier = fit_domain_classifier(docs, "lang")
