@@ -42,7 +42,8 @@ def test_ranks_and_common_prefixes_equal_sorting_the_suffixes(spark, sequences):
         for rank, pair in enumerate(pairwise(in_order), 1)
         if pair[0] != pair[1] and (shared := commonprefix(pair))
     ]
-    assert_same_rows(rows_of(array.common_prefixes), common)
+    sharing = array.entries.where("common_lines > 0")
+    assert_same_rows(rows_of(sharing, "rank", "common_lines", "common_chars"), common)
 
 
 @pytest.mark.usefixtures("as_if_large")

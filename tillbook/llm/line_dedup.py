@@ -21,7 +21,14 @@ from tillbook.llm.corpus import (
     with_row_hash,
 )
 from tillbook.llm.scans import greatest_of, least_of, over_earlier_rows
-from tillbook.llm.suffix_array import LINE_ID, POSITION, SuffixArray, block_of, build_suffix_array
+from tillbook.llm.suffix_array import (
+    LINE_ID,
+    POSITION,
+    SuffixArray,
+    block_of,
+    build_suffix_array,
+    place_in_corpus,
+)
 from tillbook.operators.hot_keys import lookup
 from tillbook.sources.workspace import stage
 
@@ -36,13 +43,12 @@ def later_copies(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """
     array = build_suffix_array(_repeated_lines(docs))
     matches = stage(_matches_with_originals(_intervals(array, min_chars), array.block_size))
-    suffixes = array.suffixes.withColumn("place", F.xxhash64(*POSITION))
-    matched = lookup(suffixes, matches, ["rank"], row_id="place")
+    matched = lookup(with_row_hash(array.suffixes), matches, ["rank"], ROW_HASH)
 
     # A suffix that has the original's rank equals it to its end.
     equal = F.col("rank") == F.col("original.rank")
     is_copy = ~equal | (
-        (F.col("chars") >= min_chars) & (_place_in_corpus() > F.col("original.place"))
+        (F.col("chars") >= min_chars) & (place_in_corpus() > F.col("original.place"))
     )
     runs = matched.where(is_copy).select(
         *POSITION,
@@ -107,25 +113,12 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     return kept.select(*POSITION, *LINE_ID, "chars").distinct()
 
 
-def _place_in_corpus() -> Column:
-    return F.struct(F.isnull("doc_id").alias("unnamed"), *POSITION)
-
-
 def _intervals(array: SuffixArray, min_chars: int) -> DataFrame:
-    """Per rank: its earliest `place`, the `previous` rank, and the first rank of its `interval`."""
-    ranks = array.suffixes.groupBy("rank").agg(F.min(_place_in_corpus()).alias("place"))
-    entries = stage(ranks.join(array.common_prefixes, "rank", "left"))
-    opening = F.when(F.coalesce("common_chars", F.lit(0)) < max(min_chars, 1), F.col("rank"))
-    scanned = over_earlier_rows(
-        entries,
-        [],
-        ["rank"],
-        block_of("rank", array.block_size),
-        previous=greatest_of(F.col("rank")),
-        opened=greatest_of(opening),
-    )
-    interval = F.coalesce(opening, "opened").alias("interval")
-    return stage(scanned.select("rank", "place", "previous", "common_lines", interval))
+    """The entries, each with the first rank of its `interval`."""
+    opening = F.when(F.col("common_chars") < max(min_chars, 1), F.col("rank"))
+    block = block_of("rank", array.block_size)
+    scanned = over_earlier_rows(array.entries, [], ["rank"], block, opened=greatest_of(opening))
+    return stage(scanned.withColumn("interval", F.coalesce(opening, "opened")).drop("opened"))
 
 
 def _matches_with_originals(entries: DataFrame, block_size: int) -> DataFrame:

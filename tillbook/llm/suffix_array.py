@@ -14,14 +14,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import DOCUMENT_KEY, ROW_HASH, with_row_hash
-from tillbook.llm.scans import greatest_of, over_earlier_rows, sum_of
+from tillbook.llm.scans import over_earlier_rows, sum_of
 from tillbook.operators.hot_keys import lookup
-from tillbook.operators.relational import union_all
+from tillbook.operators.relational import shuffle_partitions, union_all
 from tillbook.sources.workspace import stage
 
 POSITION = (*DOCUMENT_KEY, "line_no")
 LINE_ID = ("line_hash", "line_check")
 
+# Besides its rank, a suffix has the `size` of the group that shares it, the length of what has been
+# compared, and the depth at which this group parted from the one before.
+_STATE = (*POSITION, "rank", "size", "lines", "chars", "parted_at")
 # The rank of what follows the end of a sequence.
 _END = -1
 _LEAST_BLOCK = 512
@@ -32,13 +35,13 @@ class SuffixArray:
     """The sorted suffixes and what neighbours among them have in common.
 
     `suffixes` has the `POSITION` and `rank` of each. Equal suffixes share the rank of the first of
-    them, and their length is in `lines` and `chars`. `common_prefixes` has the `common_lines` and
-    `common_chars` of a `rank` and the one before it, where they share a line. Cutting the ranks
-    into blocks of `block_size` keeps both the blocks and their number small.
+    them, and their length is in `lines` and `chars`. `entries` has each `rank` once, with its
+    earliest `place`, the `previous` rank, and the `common_lines` and `common_chars` of the two.
+    Cutting the ranks into blocks of `block_size` keeps both the blocks and their number small.
     """
 
     suffixes: DataFrame
-    common_prefixes: DataFrame
+    entries: DataFrame
     block_size: int
 
 
@@ -51,113 +54,144 @@ def build_suffix_array(lines: DataFrame) -> SuffixArray:
     lines = stage(lines)
     size = lines.count()
     block_size = max(math.isqrt(size), _LEAST_BLOCK)
+    crowd = max(size // (2 * shuffle_partitions(lines)), _LEAST_BLOCK)
 
-    depth, placed, steps = 1, [], {}
-    suffixes = stage(_look_ahead(_rank_lines(lines, n_blocks=size // block_size + 1), depth))
+    depth, placed, ranked = 1, [], _rank_lines(lines, n_blocks=size // block_size + 1)
     while True:
-        placed.append(suffixes.where(~F.col("unsettled")))
-        unsettled = suffixes.where("unsettled")
-        if unsettled.isEmpty():
+        suffixes = stage(_look_ahead(ranked, depth))
+        placed.append(suffixes.where(~F.col("unsettled")).select(*_STATE))
+        tied = suffixes.where("tied")
+        (largest_group,) = tied.agg(F.max("size")).first()
+        if largest_group is None:
             break
-        steps[depth] = stage(_rank_pairs(unsettled, block_size))
-        doubled = _double(unsettled, steps[depth])
-        depth *= 2
-        suffixes = stage(_look_ahead(doubled, depth))
+        parts = [
+            suffixes.where(F.col("unsettled") & ~F.col("tied")).select(*_STATE),
+            _doubled(_split_groups(tied.where(F.col("size") <= crowd)), depth),
+        ]
+        if largest_group > crowd:
+            crowds = with_row_hash(suffixes).where(F.col("tied") & (F.col("size") > crowd))
+            parts.append(_doubled(_split_crowds(crowds, block_size), depth))
+        depth, ranked = 2 * depth, union_all(parts)
 
-    ranked = union_all(placed).select(*POSITION, "rank", "lines", "chars")
-    return SuffixArray(ranked, _common_prefixes(lines, steps), block_size)
+    suffixes = stage(union_all(placed))
+    return SuffixArray(suffixes, stage(_entries(suffixes, lines)), block_size)
 
 
 def block_of(rank: Column | str, block_size: int) -> Column:
     return F.call_function("div", rank, F.lit(block_size))
 
 
+def place_in_corpus() -> Column:
+    """A position in a form that sorts by id, null ids last, and then by line."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), *POSITION)
+
+
 def _rank_lines(lines: DataFrame, n_blocks: int) -> DataFrame:
-    """The ranks at depth 1, and the `size` of the group of suffixes that shares each."""
-    sizes = stage(lines.groupBy(*LINE_ID).agg(F.count("*").alias("size")))
+    """The state of the suffixes at depth 1."""
+    sizes = lines.groupBy(*LINE_ID).agg(F.count("*").alias("size"))
     block = F.shiftright("line_hash", 64 - n_blocks.bit_length())
-    ranks = over_earlier_rows(sizes, [], LINE_ID, block, rank=sum_of(F.col("size")))
+    ranks = stage(over_earlier_rows(sizes, [], LINE_ID, block, rank=sum_of(F.col("size"))))
     ranked = lookup(with_row_hash(lines), ranks, LINE_ID, ROW_HASH)
-    return ranked.select(*POSITION, "rank", "size", F.lit(1).alias("lines"), "chars")
+    return ranked.withColumns({"lines": F.lit(1), "parted_at": F.lit(0)}).select(*_STATE)
 
 
 def _look_ahead(suffixes: DataFrame, depth: int) -> DataFrame:
-    """Add the rank and length of the next `depth` lines, and whether the document is `unsettled`.
+    """Add the rank and length of the next `depth` lines, and what remains to be done.
 
-    A suffix is settled once it is alone in its rank or has been compared to its end.
+    A suffix is `tied` until it is alone in its rank or has been compared to its end, and its
+    document is `unsettled` for as long.
     """
     document = Window.partitionBy(*DOCUMENT_KEY).orderBy("line_no")
     whole = document.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ahead = F.lead(F.struct("line_no", "rank", "lines", "chars"), depth).over(document)
     tied = (F.col("size") > 1) & (F.col("lines") == depth)
-    seen = suffixes.withColumns({"ahead": ahead, "unsettled": F.max(tied).over(whole)})
+    seen = suffixes.withColumns(
+        {"ahead": ahead, "tied": tied, "unsettled": F.max(tied).over(whole)}
+    )
     unbroken = F.col("ahead.line_no") == F.col("line_no") + depth
     following = {
         f"next_{name}": F.when(unbroken, F.col("ahead")[name]).otherwise(at_end)
         for name, at_end in {"rank": _END, "lines": 0, "chars": 0}.items()
     }
-    return seen.withColumns(following).drop("ahead", "size")
-
-
-def _rank_pairs(suffixes: DataFrame, block_size: int) -> DataFrame:
-    """Per pair of ranks: its `new_rank`, and the `next_rank` of the one before in its group."""
-    pairs = suffixes.groupBy("rank", "next_rank", "chars").agg(F.count("*").alias("size"))
-    scanned = over_earlier_rows(
-        pairs,
-        ["rank"],
-        ["next_rank"],
-        block_of("next_rank", block_size),
-        smaller=sum_of(F.col("size")),
-        previous_next_rank=greatest_of(F.col("next_rank")),
-    )
-    return scanned.withColumn("new_rank", F.col("rank") + F.col("smaller")).drop("smaller")
+    return seen.withColumns(following).drop("ahead")
 
 
-def _double(suffixes: DataFrame, pairs: DataFrame) -> DataFrame:
-    new_ranks = pairs.select("rank", "next_rank", "new_rank", "size")
-    return lookup(with_row_hash(suffixes), new_ranks, ["rank", "next_rank"], ROW_HASH).select(
-        *POSITION,
-        F.col("new_rank").alias("rank"),
-        "size",
-        (F.col("lines") + F.col("next_lines")).alias("lines"),
-        (F.col("chars") + F.col("next_chars")).alias("chars"),
-    )
+def _split_groups(tied: DataFrame) -> DataFrame:
+    """Count the suffixes of the same rank whose next rank is `smaller`, and `equal`, by sorting."""
+    group = Window.partitionBy("rank").orderBy("next_rank")
+    smaller = F.rank().over(group) - 1
+    return tied.withColumns({"smaller": smaller, "equal": F.count("*").over(group) - smaller})
+
+
+def _split_crowds(tied: DataFrame, block_size: int) -> DataFrame:
+    """The same for groups too large for a task, from the counts of their distinct next ranks."""
+    pair = ["rank", "next_rank"]
+    counts = tied.groupBy(*pair).agg(F.count("*").alias("equal"))
+    block, smaller = block_of("next_rank", block_size), sum_of(F.col("equal"))
+    scanned = over_earlier_rows(counts, ["rank"], ["next_rank"], block, smaller=smaller)
+    return lookup(tied, stage(scanned), pair, ROW_HASH)
+
+
+def _doubled(split: DataFrame, depth: int) -> DataFrame:
+    state = {
+        "rank": F.col("rank") + F.col("smaller"),
+        "size": F.col("equal"),
+        "lines": F.col("lines") + F.col("next_lines"),
+        "chars": F.col("chars") + F.col("next_chars"),
+        "parted_at": F.when(F.col("smaller") > 0, depth).otherwise(F.col("parted_at")),
+    }
+    return split.withColumns(state).select(*_STATE)
+
+
+def _entries(suffixes: DataFrame, lines: DataFrame) -> DataFrame:
+    groups = suffixes.groupBy("rank", "size", "parted_at")
+    ranks = stage(groups.agg(F.min(place_in_corpus()).alias("place")))
+    before = ranks.selectExpr("rank + size AS rank", "rank AS previous", "place AS neighbour")
+    entries = stage(ranks.join(before, "rank", "left"))
+    common = _common_prefixes(entries.where(F.col("parted_at") > 0), lines)
+    described = entries.select("rank", "place", "previous").join(common, "rank", "left")
+    return described.fillna(0, ["common_lines", "common_chars"])
 
 
-def _common_prefixes(lines: DataFrame, steps: dict[int, DataFrame]) -> DataFrame:
-    """Retrace the steps, deepest first, to find where neighbouring suffixes first differ.
+def _common_prefixes(entries: DataFrame, lines: DataFrame) -> DataFrame:
+    """How far the suffixes at each entry's `place` and at its `neighbour` agree.
 
-    Neighbours that were parted in the step from depth `d` share `d` lines, followed by two unequal
-    stretches `a` and `b`. Each earlier step knows the halves of those: if the first halves are
-    equal they add to the common prefix, and the search goes on in the second; else in the first.
+    If they parted at depth `d`, they differ within `2d` lines, and these are compared. Successive
+    suffixes of two similar documents lie on one diagonal, whose lines are compared only once. That
+    bounds the work by n log n (Kärkkäinen, Manzini and Puglisi, "Permuted longest-common-prefix
+    array", 2009).
     """
-    columns = "boundary long, common_lines int, common_chars long, a long, b long"
-    searches = lines.sparkSession.range(0).select(
-        F.inline(F.array().cast(f"array<struct<{columns}>>"))
+    line_no, shift = F.col("line_no"), F.col("neighbour.line_no") - F.col("place.line_no")
+    here, there = (_document(side).alias(side) for side in ("place", "neighbour"))
+    starts = entries.select(
+        "rank",
+        "place.line_no",
+        F.struct(here, there, shift.alias("shift")).alias("diagonal"),
+        (F.col("place.line_no") + 2 * F.col("parted_at")).alias("stop"),
     )
-    for depth, pairs in sorted(steps.items(), reverse=True):
-        parted = pairs.dropna(subset="previous_next_rank").select(
-            "new_rank", F.lit(depth), "chars", "previous_next_rank", "next_rank"
-        )
-        searches = _halve(searches, pairs, depth).union(parted)
-    return searches.select(F.col("boundary").alias("rank"), "common_lines", "common_chars")
-
-
-def _halve(searches: DataFrame, pairs: DataFrame, depth: int) -> DataFrame:
-    # Once `a` has ended there is nothing to look up; a key of its own keeps the row from crowding.
-    nowhere = -1 - F.col("boundary")
-    for side in "ba":
-        sought = F.when(F.col("a") > _END, F.col(side)).otherwise(nowhere)
-        halves = F.struct("rank", "next_rank", "chars").alias(f"{side}_halves")
-        known = pairs.select(F.col("new_rank").alias(side), halves)
-        searches = searches.withColumn(side, sought).join(known, side, "left")
-
-    a, b = F.col("a_halves"), F.col("b_halves")
-    equal = a["rank"] == b["rank"]
-    return searches.select(
-        "boundary",
-        (F.col("common_lines") + F.when(equal, depth).otherwise(0)).alias("common_lines"),
-        (F.col("common_chars") + F.when(equal, a["chars"]).otherwise(0)).alias("common_chars"),
-        F.when(equal, a["next_rank"]).otherwise(a["rank"]).alias("a"),
-        F.when(equal, b["next_rank"]).otherwise(b["rank"]).alias("b"),
+    diagonal = Window.partitionBy("diagonal").orderBy("line_no")
+    covered = F.max("stop").over(diagonal.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = starts.withColumn("start", F.greatest(line_no, covered)).where("start < stop")
+    each_line = F.explode(F.sequence("start", F.col("stop") - 1)).alias("line_no")
+    cells = fresh.select("diagonal", F.col("diagonal.place").alias("document"), each_line)
+
+    ids = lines.select(F.struct(*DOCUMENT_KEY).alias("document"), "line_no", *LINE_ID, "chars")
+    opposite = {
+        "document": F.col("diagonal.neighbour"), "facing": line_no + F.col("diagonal.shift")
+    }
+    agreeing = (
+        cells.join(ids, ["document", "line_no"])
+        .withColumns(opposite)
+        .join(ids.withColumnRenamed("line_no", "facing"), [*opposite, *LINE_ID], "left_semi")
+        .withColumn("stretch", line_no - F.row_number().over(diagonal))
     )
+    onward = Window.partitionBy("diagonal", "stretch").orderBy(F.desc("line_no"))
+    lengths = {
+        "common_lines": F.row_number().over(onward), "common_chars": F.sum("chars").over(onward)
+    }
+    measured = agreeing.withColumns(lengths)
+    return starts.join(measured, ["diagonal", "line_no"]).select("rank", *lengths)
+
+
+def _document(place: str) -> Column:
+    return F.struct(*[F.col(place)[name].alias(name) for name in DOCUMENT_KEY])
