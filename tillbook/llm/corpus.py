@@ -51,7 +51,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def with_row_hash(staged: DataFrame, name: str = ROW_HASH) -> DataFrame:
     """Add to a staged table a hash of each row's place, which differs even among repeated rows."""
-    return staged.withColumn(name, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    place = staged.metadataColumn("_metadata")
+    return staged.withColumn(name, F.xxhash64(place["file_name"], place["row_index"]))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

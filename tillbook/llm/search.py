@@ -69,9 +69,8 @@ def top_inner_products(
     asked = asked.withColumn("block", F.pmod(F.hash("query_hash"), F.lit(n_blocks)))
     home = F.pmod("block", F.lit(n_shards))
 
-    first = stage(
-        _search(trees, asked.withColumns({"shard": home, "floor": F.lit(NO_SCORE)}), k, width)
-    )
+    at_home = asked.withColumns({"shard": home, "floor": F.lit(NO_SCORE)})
+    first = stage(_search(trees.where(F.col("shard") == home), at_home, k, width))
     kth = F.when(F.count("*") == k, F.min("score")).alias("floor")
     floored = asked.join(first.groupBy(*_QUERY).agg(kth), list(_QUERY), "left")
     elsewhere = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(n_shards - 1)), home))
