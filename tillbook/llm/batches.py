@@ -37,7 +37,7 @@ class Words:
 
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
-        return np.bincount(self.texts, minlength=self.n_texts)
+        return np.diff(np.searchsorted(self.texts, np.arange(self.n_texts + 1, dtype=np.int32)))
 
     def frequencies(self) -> np.ndarray:
         """How often each word of the vocabulary occurs."""
@@ -70,12 +70,16 @@ def stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """The texts in order, about `limit` bytes at a time. No text is cut."""
     for start, stop in stretches(pc.binary_length(texts).to_numpy(), limit):
-        yield texts[start:stop]
+        yield decodable(texts[start:stop])
 
 
-def readable_text(column: str = "text") -> Column:
-    """A text that Python can decode: null is empty, and broken UTF-8 becomes U+FFFD."""
-    return F.make_valid_utf8(text_or_empty(column))
+def decodable(texts: pa.Array) -> pa.Array:
+    """The texts with U+FFFD for any broken UTF-8, which Spark lets through."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([raw.decode(errors="replace") for raw in texts.cast("binary").to_pylist()])
+    return texts
 
 
 def map_texts(
@@ -86,7 +90,7 @@ def map_texts(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for chunk in chunks(texts)])
 
-    return F.arrow_udf(apply, returns)(readable_text(column))
+    return F.arrow_udf(apply, returns)(text_or_empty(column))
 
 
 def count_features(
@@ -109,7 +113,7 @@ def count_features(
                     columns = [np.full(len(features), label), features.view(np.int64), counts]
                     yield pa.record_batch(columns, ["label", "feature", "count"])
 
-    texts = sample.select("label", readable_text().alias("text"))
+    texts = sample.select("label", text_or_empty().alias("text"))
     partial = texts.mapInArrow(count, "label int, feature long, count long")
     return partial.groupBy("label", "feature").agg(F.sum("count").alias("count"))
 

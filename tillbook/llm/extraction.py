@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import map_texts, readable_text
-from tillbook.llm.corpus import lot
+from tillbook.llm.batches import decodable, map_texts
+from tillbook.llm.corpus import lot, text_or_empty
 from tillbook.llm.markup import BLOCK_TAGS, Page, Token, blocks_of
 
 # The elements that running text is written with.
@@ -84,14 +84,14 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, total = Counter(), Counter()
         for batch in batches:
-            for html, text in zip(batch["html"], batch["text"]):
+            for html, text in zip(*map(decodable, batch.columns)):
                 for kind, number, is_inside in _observations(html.as_py(), text.as_py()):
                     total[kind] += number
                     inside[kind] += number * is_inside
         columns = [list(_PRIORS), *([tally[kind] for kind in _PRIORS] for tally in (inside, total))]
         yield pa.record_batch(columns, ["kind", "inside", "total"])
 
-    texts = labelled.select(*[readable_text(column).alias(column) for column in ("html", "text")])
+    texts = labelled.select(*[text_or_empty(column).alias(column) for column in ("html", "text")])
     counts = texts.mapInArrow(count, "kind string, inside long, total long").groupBy("kind")
     return TokenWeights(
         {kind: tuple(sums) for kind, *sums in counts.sum("inside", "total").collect()}

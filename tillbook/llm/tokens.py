@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,8 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from tillbook.llm.batches import Words, readable_text, stretches
+from tillbook.llm.batches import Words, chunks, decodable, stretches
+from tillbook.llm.corpus import text_or_empty
 
 SEQUENCE_LENGTH = 2048
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -20,6 +21,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _ID = np.dtype("<u4")
 _CHUNK_BYTES = 32 * 2**20
 _BYTES_PER_CALL = 2**14
+_STEMS_PER_CALL = 1000
 _PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[[:punct:]]*)$"
 _PROBE = "  It's 12 O'CLOCK,  Émile;\tsee (b)...\r\nNo.1 straße?! x"
 
@@ -36,23 +38,25 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[
-            [i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]
-        ] = True
-        probe = pa.array([_PROBE])
-        self.by_words = bool(suffix) and self._encode_by_words(probe) == self._encode_each(probe)
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        # Stems are lower-case letters already, so the model takes them without further preparation.
+        self._stem_tokenizer = Tokenizer(self._tokenizer.model)
+        self._stem_tokenizer.pre_tokenizer = Sequence(
+            [WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *added])
+        expected = self._encode_each(probe)
+        self.by_words = bool(self._suffix) and self._encode_by_words(probe) == expected
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._encode_by_words(texts) if self.by_words else self._encode_each(texts)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [
-            pa.array(self._ids(strings), pa.list_(pa.uint32())) for strings in _portions(texts)
-        ]
-        return pa.concat_arrays(parts)
+        encoded = (
+            _ids(self._tokenizer, part.to_pylist()) for part in chunks(texts, _BYTES_PER_CALL)
+        )
+        return pa.concat_arrays([pa.array(ids, pa.list_(pa.uint32())) for ids in encoded])
 
     def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
         words = Words.of(texts)
@@ -72,15 +76,14 @@ class Encoder:
 
     def _encode_stems(self, stems: pa.Array) -> pa.ListArray:
         """Many stems go in one call, and are told apart by their word ends."""
-        encoded = (self._ids([" ".join(strings)])[0] for strings in _portions(stems))
-        ids = np.fromiter(chain.from_iterable(encoded), _ID)
-        offsets = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        bounds = [*range(0, max(len(stems), 1), _STEMS_PER_CALL), len(stems)]
+        lines = pc.binary_join(pa.ListArray.from_arrays(bounds, stems), " ").to_pylist()
+        ids = np.concatenate([np.array(*_ids(self._stem_tokenizer, [line]), _ID) for line in lines])
+        used = np.flatnonzero(np.bincount(ids))
+        closing = [i for i in used if self._tokenizer.id_to_token(i).endswith(self._suffix)]
+        offsets = np.append(0, np.flatnonzero(np.isin(ids, closing)) + 1)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
-    def _ids(self, strings: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
 
 def cut_into_pieces(
     docs: DataFrame,
@@ -104,10 +107,10 @@ def cut_into_pieces(
         encoder = Encoder(definition)
         for batch in batches:
             for start, stop in stretches(pc.binary_length(batch["text"]).to_numpy(), _CHUNK_BYTES):
-                encoded = encoder.encode(batch["text"][start:stop])
+                encoded = encoder.encode(decodable(batch["text"][start:stop]))
                 yield _pieces(batch["doc_id"][start:stop], encoded, sequence_length, separator_id)
 
-    texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(
         cut, "doc_id long, piece int, start long, length long, token_ids binary"
     )
@@ -134,9 +137,10 @@ def _pieces(
     )
 
 
-def _portions(strings: pa.Array) -> Iterator[list[str]]:
-    for start, stop in stretches(pc.binary_length(strings).to_numpy(), _BYTES_PER_CALL):
-        yield strings[start:stop].to_pylist()
+def _ids(tokenizer: Tokenizer, strings: list[str]) -> list[list[int]]:
+    return [
+        encoded.ids for encoded in tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+    ]
 
 
 def _joined(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
