@@ -46,8 +46,9 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name, by_words):
     encoder = Encoder(tokenizer_file(name).read_text(encoding="utf-8"))
     expected = Tokenizer.from_file(str(tokenizer_file(name))).encode_batch(texts, False, False)
     assert encoder.by_words == by_words
-    assert encoder.encode(pa.array(texts)).to_pylist() == [encoding.ids for encoding in expected]
-    assert encoder.encode(pa.array(["", ""])).to_pylist() == [[], []]
+    encoded = pa.chunked_array(encoder.encode(pa.array(texts)))
+    assert encoded.to_pylist() == [encoding.ids for encoding in expected]
+    assert next(encoder.encode(pa.array(["", ""]))).to_pylist() == [[], []]
 
 
 def test_a_corpus_is_packed_whole_and_tightly(spark, sample_corpus, sample_documents):

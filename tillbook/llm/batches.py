@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -23,21 +24,33 @@ class Words:
 
     vocabulary: pa.Array
     ids: np.ndarray  # of every word in order, its place in the vocabulary
-    texts: np.ndarray  # of every word, the text that it stands in
-    n_texts: int
+    offsets: np.ndarray  # where the words of each text begin among the ids, and where the last end
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
-        lists = pc.ascii_split_whitespace(texts)
-        encoded = lists.flatten().dictionary_encode()
-        ids = encoded.indices.to_numpy()
-        owners = np.repeat(np.arange(len(texts), dtype=np.int32), lists.value_lengths().to_numpy())
-        real = ids != encoded.dictionary.index("").as_py()
-        return cls(encoded.dictionary, ids[real], owners[real], len(texts))
+        parts, counts = [], [[0]]
+        for chunk in chunks(texts):
+            trimmed = pc.ascii_trim_whitespace(chunk)
+            lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+            parts.append(lists.flatten())
+            counts.append(lists.value_lengths().fill_null(0).to_numpy())
+        encoded = pa.chunked_array(parts).dictionary_encode()
+        vocabulary = encoded.chunks[-1].dictionary if len(encoded) else texts[:0]
+        ids = pa.chunked_array([part.indices for part in encoded.chunks], pa.int32())
+        return cls(vocabulary, ids.to_numpy(), np.concatenate(counts).cumsum())
+
+    @property
+    def n_texts(self) -> int:
+        return len(self.offsets) - 1
+
+    @cached_property
+    def texts(self) -> np.ndarray:
+        """Of every word, the text that it stands in."""
+        return np.repeat(np.arange(self.n_texts), self.counts())
 
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
-        return np.diff(np.searchsorted(self.texts, np.arange(self.n_texts + 1, dtype=np.int32)))
+        return np.diff(self.offsets)
 
     def frequencies(self) -> np.ndarray:
         """How often each word of the vocabulary occurs."""

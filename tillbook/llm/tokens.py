@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from tillbook.llm.batches import Words, chunks, decodable, stretches
+from tillbook.llm.batches import Words, chunks, stretches
 from tillbook.llm.corpus import text_or_empty
 
 SEQUENCE_LENGTH = 2048
@@ -22,6 +22,7 @@ _ID = np.dtype("<u4")
 _CHUNK_BYTES = 32 * 2**20
 _BYTES_PER_CALL = 2**14
 _STEMS_PER_CALL = 1000
+_WORDS_AT_ONCE = 2**18
 _PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[[:punct:]]*)$"
 _PROBE = "  It's 12 O'CLOCK,  Émile;\tsee (b)...\r\nNo.1 straße?! x"
 
@@ -46,11 +47,14 @@ class Encoder:
         )
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([_PROBE, *added])
-        expected = self._encode_each(probe)
-        self.by_words = bool(self._suffix) and self._encode_by_words(probe) == expected
+        expected = [self._encode_each(probe)]
+        self.by_words = bool(self._suffix) and list(self._encode_by_words(probe)) == expected
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._encode_by_words(texts) if self.by_words else self._encode_each(texts)
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of each text, a few texts at a time."""
+        if self.by_words:
+            return self._encode_by_words(texts)
+        return map(self._encode_each, chunks(texts))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         encoded = (
@@ -58,21 +62,29 @@ class Encoder:
         )
         return pa.concat_arrays([pa.array(ids, pa.list_(pa.uint32())) for ids in encoded])
 
-    def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
+    def _encode_by_words(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         words = Words.of(texts)
+        # Arrow would hold on to the memory of the split texts, which the next steps can't reuse.
+        pa.default_memory_pool().release_unused()
+        encoded, counts = self._encode_words(words.vocabulary), words.counts()
+        for start, stop in stretches(counts, _WORDS_AT_ONCE):
+            in_order = words.ids[words.offsets[start] : words.offsets[stop]]
+            yield _joined(encoded.take(in_order), counts[start:stop])
+
+    def _encode_words(self, vocabulary: pa.Array) -> pa.ListArray:
         # "Word", "word," and "WORD!" share a stem. A word of any other shape is all tail.
-        split = pc.extract_regex(words.vocabulary, _PLAIN_WORD)
+        split = pc.extract_regex(vocabulary, _PLAIN_WORD)
         stems = pc.utf8_lower(pc.struct_field(split, "stem")).dictionary_encode()
-        tails = pc.coalesce(pc.struct_field(split, "tail"), words.vocabulary).dictionary_encode()
+        tails = pc.coalesce(pc.struct_field(split, "tail"), vocabulary).dictionary_encode()
         halves = pa.concat_arrays(
             [
                 self._encode_stems(stems.dictionary).take(stems.indices),
                 self._encode_each(tails.dictionary).take(tails.indices),
             ]
         )
-        size = len(words.vocabulary)
+        size = len(vocabulary)
         in_turn = halves.take(np.arange(2 * size).reshape(2, size).T.ravel())
-        return _joined(_joined(in_turn, np.full(size, 2)).take(words.ids), words.counts())
+        return _joined(in_turn, np.full(size, 2))
 
     def _encode_stems(self, stems: pa.Array) -> pa.ListArray:
         """Many stems go in one call, and are told apart by their word ends."""
@@ -106,9 +118,11 @@ def cut_into_pieces(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = Encoder(definition)
         for batch in batches:
-            for start, stop in stretches(pc.binary_length(batch["text"]).to_numpy(), _CHUNK_BYTES):
-                encoded = encoder.encode(decodable(batch["text"][start:stop]))
-                yield _pieces(batch["doc_id"][start:stop], encoded, sequence_length, separator_id)
+            doc_ids = batch["doc_id"]
+            for texts in chunks(batch["text"], _CHUNK_BYTES):
+                for encoded in encoder.encode(texts):
+                    yield _pieces(doc_ids[: len(encoded)], encoded, sequence_length, separator_id)
+                    doc_ids = doc_ids[len(encoded) :]
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(
