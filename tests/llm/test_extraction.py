@@ -34,6 +34,12 @@ PAGES = {
     # Without telling markup, the density of words decides.
     f"""<div>{MENU}</div><div><h1>Title</h1><p>{PROSE} <a>See</a> {PROSE}</p><p>Bye.</p></div>
     <div>{MENU}<div>All rights reserved</div></div>""": f"Title\n{PROSE} See {PROSE}\nBye.",
+    # The box around the headline sets nameless comments and notices apart.
+    f"""<div>{PROSE}</div><div><h1>Title</h1><div>{PROSE}</div><div>Bye.</div>{MENU}</div>
+    <div><div><p>{PROSE}</p></div></div>""": f"Title\n{PROSE}\nBye.",
+    f"<table><tr><td>{MENU}<td class=story>{PROSE}<br>By <a>me</a><td>{PROSE}": f"{PROSE}\nBy me",
+    f"<article><h1>Brief</h1></article><article><p>{PROSE}</article>": "Brief",
+    f"<div class=content-sidebar-wrap><h1>Title</h1><p>{PROSE}</div>": f"Title\n{PROSE}",
     f"<article>A teaser</article><article><p>{PROSE}</article>": PROSE,
     f"<form><main><p hidden>No</p><p>{PROSE}</p></main></form>": PROSE,
     f"<p>{PROSE}<script>never closed": PROSE,

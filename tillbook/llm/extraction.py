@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import decodable, map_texts
 from tillbook.llm.corpus import lot, text_or_empty
-from tillbook.llm.markup import BLOCK_TAGS, Page, Token, blocks_of
+from tillbook.llm.markup import BLOCK_TAGS, Marking, Page, Token, blocks_of
 
 # The elements that running text is written with.
 _PROSE_TAGS = frozenset(
@@ -67,7 +67,10 @@ def label_by_markup(pages: DataFrame, sample_size: int = 5_000) -> DataFrame:
 
     def article_text(html: str) -> str | None:
         page = Page(html)
-        return page.article and _text([token for token in page.tokens if token.element.in_article])
+        if not page.article or page.article.marking is not Marking.ARTICLE:
+            return None
+        inside = [token for token in page.tokens if token.element.in_article]
+        return "\n".join(text for _, _, text in blocks_of(inside))
 
     sample = pages.where(lot("html") < sample_size / max(pages.count(), 1))
     text = map_texts(lambda chunk: _each(article_text, chunk), "string", column="html")
@@ -102,16 +105,20 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """Add the main `text` of each page's whole `html`, and `n_chars`, its code points.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by "\\n". Furniture in the middle of an article is left out without ending it. A null
-    page, or one with nothing but furniture, gives an empty text. Of two equally good stretches the
-    first is taken. Nothing is shuffled.
+    joined by "\\n". A block is taken whole or not at all. Furniture in the middle of an article is
+    left out without ending it. A null page, or one with nothing but furniture, gives an empty text.
+    Of two equally good stretches the first is taken. Nothing is shuffled.
     """
     by_kind = weights.by_kind()
 
     def extract(html: str) -> str:
         page = Page(html)
         scores = (by_kind[_kinds(token, page)[-1]] * _number(token) for token in page.tokens)
-        return _text(page.tokens[best_subsequence(scores)])
+        best = best_subsequence(scores)
+        blocks = blocks_of(page.tokens)
+        return "\n".join(
+            text for start, end, text in blocks if start < best.stop and best.start < end
+        )
 
     text = map_texts(lambda chunk: _each(extract, chunk), "string", column="html")
     return pages.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
@@ -149,18 +156,20 @@ def _kinds(token: Token, page: Page) -> list[str]:
     else:
         tag = token.element.tag
         base, plain = "tag", f"tag {tag}" if tag in _NAMED_TAGS else "tag"
+    element = token.element
     if not page.article:
         return [plain]
-    return [plain, f"{base} {'in' if token.element.in_article else 'beside'} article"]
+    if not element.in_article:
+        return [plain, f"{base} beside article"]
+    # An element that only seems to be the article may well hold lists of links too.
+    if page.article.marking is not Marking.ARTICLE and not element.words:
+        return [plain]
+    return [plain, f"{base} in article"]
 
 
 def _number(token: Token) -> int:
     return token.words if token.text else 1
 
 
-def _text(tokens: list[Token]) -> str:
-    return "\n".join(text for _, _, text in blocks_of(tokens))
-
-
 def _each(function: Callable[[str], str | None], pages: pa.Array) -> pa.Array:
     return pa.array(map(function, pages.to_pylist()), pa.string())

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -17,6 +19,8 @@ BLOCK_TAGS = frozenset(
 _VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
+_PAGE_TAGS = ("html", "body")
+_BOX_TAGS = ("div", "section", "td")
 _SELF_ENDING_TAGS = frozenset("a dd dt li option p td th tr".split())
 
 # Elements, roles, and words in a class or id, that mark the furniture around an article.
@@ -26,12 +30,17 @@ _FURNITURE_TAGS = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer gdpr header masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    comments complementary consent contentinfo cookie cookies copyright crumbs dialog discussion
+    foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo recommended related replies reply respond share sharing side sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 # A class such as "has-sidebar" or "tag-cookies" describes the page, not the element.
 _DESCRIPTIVE_PREFIXES = ("has", "with", "without", "no", "tag", "category")
+# Words in a class or id that hint at the element around the main text.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Furniture that holds a headline and most of a page, and at least this many words, only wraps it.
+_LEAST_WRAPPED_WORDS = 30
 
 # Whatever is left open runs to the end of the page, so no input is scanned twice.
 _MARKUP = re.compile(
@@ -49,17 +58,27 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+class Marking(IntEnum):
+    """How plainly the markup says that an element holds the main text."""
+
+    NONE, HINTED, MAIN, ARTICLE = range(4)
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     tag: str
     parent: Element | None = None
     is_furniture: bool = False
-    # 2 for an element marked as an article, 1 for one marked as the main part of the page.
-    prominence: int = 0
-    words: int = 0
+    marking: Marking = Marking.NONE
+    words: int = 0  # outside links, and outside any furniture within
     in_furniture: bool = False
     in_article: bool = False
 
+    def ancestors(self) -> Iterator[Element]:
+        element = self
+        while element := element.parent:
+            yield element
+
 
 class Token(NamedTuple):
     """A tag of `element`, or a `text` directly in it."""
@@ -71,7 +90,7 @@ class Token(NamedTuple):
 
 
 class Page:
-    """The `tokens` of a page, and its `article` element if the markup names one.
+    """The `tokens` of a page, and its `article` element if the markup gives that away.
 
     Scripts, styles and comments are gone, and a piece of furniture leaves only its own tags.
     """
@@ -91,6 +110,7 @@ class Page:
                 self._start(match["tag"].lower(), match["attributes"])
         self._add_text(html[read:])
 
+        self._unwrap()
         self.article = self._find_article()
         self._inherit(self.article)
         self.tokens = [
@@ -113,8 +133,9 @@ class Page:
         if tag in _SELF_ENDING_TAGS and self._open[-1].tag == tag:
             self._close(tag)
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        is_furniture = _is_furniture(tag, values, self._open_tags["article"] > 0)
-        element = Element(tag, self._open[-1], is_furniture, _prominence(tag, values))
+        names = _names(values)
+        is_furniture = _is_furniture(tag, values, names, self._open_tags["article"] > 0)
+        element = Element(tag, self._open[-1], is_furniture, _marking(tag, values, names))
         self._elements.append(element)
         self._tokens.append(Token(element))
         if tag not in _VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
@@ -129,26 +150,44 @@ class Page:
             self._open_tags[element.tag] -= 1
             self._tokens.append(Token(element))
 
+    def _unwrap(self) -> None:
+        """Take off the page any furniture that was never closed, or that wraps its main part."""
+        total = self._count_words(through_furniture=True)
+        holders = set()
+        for element in reversed(self._elements):
+            if element in holders or element.tag == "h1" or element.marking is Marking.MAIN:
+                holders.add(element.parent)
+                element.is_furniture &= element.words < max(total / 2, _LEAST_WRAPPED_WORDS)
+
     def _find_article(self) -> Element | None:
-        """The marked element with the most words, unless it has only a small part of the page's.
+        """The most plainly marked element with a fair part of the page's words.
 
-        Furniture that was never closed, or that wraps the whole page, is taken off it.
+        Short of a marked article, the smallest such element around the headline is preferred.
         """
         self._inherit(None)
+        total = self._count_words(through_furniture=False)
+        visible = [e for e in self._elements if not e.in_furniture and e.tag not in _PAGE_TAGS]
+        marked = [e for e in visible if e.marking and 4 * e.words >= total]
+        best = max(marked, key=lambda e: (e.marking, e.words), default=None)
+        headline = next((e for e in visible if e.tag == "h1" and e.words), None)
+        around = [e for e in headline.ancestors() if e.tag not in _PAGE_TAGS] if headline else []
+        for element in [*around, best]:
+            if element and element.marking is Marking.ARTICLE:
+                return element
+        if best and best.marking is Marking.MAIN and best not in around:
+            return best
+        fair = (e for e in around if 4 * (e.words - headline.words) >= total - headline.words)
+        return next(fair, best)
+
+    def _count_words(self, through_furniture: bool) -> int:
+        for element in [self._open[0], *self._elements]:
+            element.words = 0
         for token in self._tokens:
             token.element.words += 0 if token.in_link else token.words
         for element in reversed(self._elements):
-            element.parent.words += 0 if element.is_furniture else element.words
-        visible = self._open[0].words
-
-        marked = [e for e in self._elements if e.prominence and not e.is_furniture]
-        exposed = [e for e in marked if not e.in_furniture]
-        fitting = [e for e in (exposed if exposed or visible else marked) if 4 * e.words >= visible]
-        article = max(fitting, key=lambda e: (e.prominence, e.words), default=None)
-        wrapper = article
-        while wrapper:
-            wrapper.is_furniture, wrapper = False, wrapper.parent
-        return article
+            if through_furniture or not element.is_furniture:
+                element.parent.words += element.words
+        return self._open[0].words
 
     def _inherit(self, article: Element | None) -> None:
         for element in self._elements:
@@ -167,23 +206,30 @@ def blocks_of(tokens: list[Token]) -> list[tuple[int, int, str]]:
     return blocks
 
 
-def _prominence(tag: str, attributes: dict[str, str]) -> int:
+def _names(attributes: dict[str, str]) -> set[str]:
+    """The words in an element's classes, id and role."""
+    names = set()
+    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
+        parts = [part.lower() for part in _NAME_PART.findall(name)]
+        if parts and parts[0] not in _DESCRIPTIVE_PREFIXES:
+            names.update(parts)
+    return names
+
+
+def _marking(tag: str, attributes: dict[str, str], names: set[str]) -> Marking:
     role = attributes.get("role")
     if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
-        return 2
-    return int("main" in (tag, role))
+        return Marking.ARTICLE
+    if "main" in (tag, role):
+        return Marking.MAIN
+    return Marking.HINTED if tag in _BOX_TAGS and names & _CONTENT_WORDS else Marking.NONE
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], within_article: bool) -> bool:
-    if tag in ("html", "body", "main"):
+def _is_furniture(tag: str, attributes: dict[str, str], names: set[str], in_article: bool) -> bool:
+    if tag in (*_PAGE_TAGS, "main"):
         return False
-    signs = {tag} & _FURNITURE_TAGS
-    if attributes:
-        if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
-            return True
-        for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-            parts = [part.lower() for part in _NAME_PART.findall(name)]
-            if parts and parts[0] not in _DESCRIPTIVE_PREFIXES:
-                signs |= _FURNITURE_WORDS.intersection(parts)
+    if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
+        return True
+    signs = {tag} & _FURNITURE_TAGS | names & _FURNITURE_WORDS
     # An article's own header holds its headline.
-    return bool(signs - {"header"} if within_article else signs)
+    return bool(signs - {"header"} if in_article else signs)
