@@ -71,10 +71,9 @@ def treat_as_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a data folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     result = connection.execute(sql)
     return [column[0] for column in result.description], result.fetchall()
 

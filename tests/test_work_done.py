@@ -34,6 +34,8 @@ def size(tables) -> int:
         ("overspending_streaks", 1),
         ("top_spending_categories", 1),
         ("churn_risk_history", 1),
+        ("cohort_retention", 1),
+        ("approx_active_customers", 1),
     ],
 )
 def test_passes_over_the_transactions(spark, sample_bank, size, name, passes):

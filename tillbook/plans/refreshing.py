@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
+from tillbook.functions.rules import STANDARD_RULES, Rules
 from tillbook.plans.changes import ChangeLog
 from tillbook.plans.recent_days import RecentDays
 from tillbook.plans.tallies import add_tallies, null_without_terms, tally
@@ -67,6 +68,7 @@ def refresh_customer_360(
     data_dir: str,
     output_dir: str | None = None,
     as_of: date = REPORTING_DATE,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Roll the profile stored as of `as_of` forward to the start of the next month.
 
@@ -75,7 +77,7 @@ def refresh_customer_360(
     the profile that this run wrote is the starting one.
     """
     output_dir = output_folder(spark, output_dir)
-    before, after = Bank(spark, data_dir, as_of), Bank(spark, data_dir, month_start(as_of, 1))
+    before, after = (Bank(spark, data_dir, day, rules) for day in (as_of, month_start(as_of, 1)))
     log = _change_log(before, output_dir)
     totals = VersionedTable(spark, f"{output_dir}/account_totals")
     if not totals.exists:
@@ -114,4 +116,6 @@ def _profile(bank: Bank, account_totals: DataFrame, days: RecentDays) -> DataFra
             F.max(_LAST_DATE).alias(_LAST_DATE),
         )
     )
-    return with_loans(activity_profile(bank.customers, activity, bank.as_of), bank.loans)
+    return with_loans(
+        activity_profile(bank.customers, activity, bank.as_of, bank.rules), bank.loans
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_range, month_start
 from tillbook.functions.money import or_zero, ratio, total
-from tillbook.functions.rules import HIGH, LOW, RISK_LEVELS
+from tillbook.functions.rules import HIGH, LOW, RISK_LEVELS, STANDARD_RULES, Rules
 from tillbook.operators.sequences import over_sequence, position
 from tillbook.sources.workspace import materialize
 from tillbook.views.activity import customer_activity
@@ -75,6 +75,7 @@ def churn_risk_history(
     accounts: DataFrame,
     transactions: DataFrame,
     as_of: date,
+    rules: Rules = STANDARD_RULES,
     months: int = HISTORY_MONTHS,
 ) -> DataFrame:
     """The churn label that each customer had at the last `months` month ends since joining.
@@ -109,7 +110,7 @@ def churn_risk_history(
         )
     )
     has_joined = F.col("join_date").isNull() | (F.col("join_date") <= F.col("month_end"))
-    return with_churn_risk(so_far.where(has_joined), F.col("month_end")).select(
+    return with_churn_risk(so_far.where(has_joined), F.col("month_end"), rules).select(
         "customer_id",
         "month_end",
         "transactions_count",

@@ -9,7 +9,7 @@ from tillbook.functions.dates import month_of, month_start, months_crossed
 from tillbook.functions.money import or_zero, percent
 from tillbook.functions.rules import IDLE_DAYS
 from tillbook.functions.sketches import distinct_sketch
-from tillbook.views.activity import owners, with_customer
+from tillbook.views.activity import owners
 
 _ACTIVE_PERIODS = (1, 3, 12)
 _OBSERVED_DAYS = 365
@@ -30,7 +30,7 @@ def cohort_retention(
         .withColumn("tenure_months", F.explode(tenures))
     )
     active = (
-        with_customer(transactions.where(F.col("transaction_date") < end), owners(accounts))
+        _active_months(transactions.where(F.col("transaction_date") < end), accounts)
         .select("customer_id", "transaction_month")
         .distinct()
         .join(members, "customer_id")
@@ -80,7 +80,7 @@ def approx_active_customers(accounts: DataFrame, transactions: DataFrame) -> Dat
     """
     dated = transactions.where(F.col("transaction_date").isNotNull())
     sketches = (
-        with_customer(dated, owners(accounts))
+        _active_months(dated, accounts)
         .groupBy("transaction_month")
         .agg(distinct_sketch("customer_id").alias("sketch"))
     )
@@ -96,3 +96,9 @@ def approx_active_customers(accounts: DataFrame, transactions: DataFrame) -> Dat
         .where("is_active")
         .drop("is_active")
     )
+
+
+def _active_months(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each month in which an account was used, with its owner; one row however busy it was."""
+    used = transactions.select("account_id", "transaction_month").distinct()
+    return used.join(owners(accounts), "account_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
 from tillbook.functions.money import mean, or_zero, ratio, total, truncated_mean
+from tillbook.functions.rules import STANDARD_RULES, Rules
 from tillbook.operators.relational import aggregate_ignoring_case
 from tillbook.views.activity import customer_activity
 from tillbook.views.profiles import loan_risk_summary
@@ -57,10 +58,12 @@ def loan_distribution_by_type(loans: DataFrame) -> DataFrame:
     )
 
 
-def loan_exposure_by_risk(profile: DataFrame, loans: DataFrame) -> DataFrame:
+def loan_exposure_by_risk(
+    profile: DataFrame, loans: DataFrame, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Customers, loans and amount lent for each pair of loan risk band and churn risk."""
     return (
-        loan_risk_summary(loans)
+        loan_risk_summary(loans, rules)
         .join(profile.select("customer_id", "churn_risk"), "customer_id")
         .groupBy("loan_risk_band", "churn_risk")
         .agg(

@@ -70,7 +70,7 @@ def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical and the large transaction sizes of each channel, estimated."""
+    """The typical and the large transaction sizes of each channel."""
     return channels.approx_amount_quantiles(Bank(spark, data_dir).transactions)
 
 
@@ -198,18 +198,18 @@ def churn_risk_breakdown(
 
 
 def churn_risk_history(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Every customer's churn label at the last twelve month ends."""
     bank = Bank(spark, data_dir, as_of)
-    return churn.churn_risk_history(bank.customers, bank.accounts, bank.transactions, as_of)
+    return churn.churn_risk_history(bank.customers, bank.accounts, bank.transactions, as_of, rules)
 
 
 def churn_risk_transitions(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """The monthly flows of customers between the levels of churn risk."""
-    return churn.churn_risk_transitions(churn_risk_history(spark, data_dir, as_of))
+    return churn.churn_risk_transitions(churn_risk_history(spark, data_dir, as_of, rules))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -264,11 +264,11 @@ def loan_distribution_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_exposure_by_risk(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """How much is lent at each combination of loan risk and churn risk."""
-    bank = Bank(spark, data_dir, as_of)
-    return loans.loan_exposure_by_risk(bank.activity_profile, bank.loans)
+    bank = Bank(spark, data_dir, as_of, rules)
+    return loans.loan_exposure_by_risk(bank.activity_profile, bank.loans, rules)
 
 
 def installment_burden(

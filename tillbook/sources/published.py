@@ -33,7 +33,7 @@ class PublishedTable:
 
     def __init__(self, spark: SparkSession, path: str):
         own = Folder(spark, path)
-        self.spark, self.path = spark, own.uri
+        self._spark, self.path = spark, own.uri
         parent, _, self._name = self.path.rpartition("/")
         self._parent = Folder(spark, parent)
         self._current = _Edition()
@@ -56,7 +56,7 @@ class PublishedTable:
     def read(self) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return read_files(self.spark, [self.path], self._current.schema, self._current.file_format)
+        return read_files(self._spark, [self.path], self._current.schema, self._current.file_format)
 
     def replace(
         self,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
-from tillbook.functions.rules import IDLE_DAYS
+from tillbook.functions.rules import IDLE_DAYS, STANDARD_RULES, Rules
 from tillbook.operators.relational import filter_by_ids
 from tillbook.settings import REPORTING_DATE
 from tillbook.sources.schemas import TRANSACTIONS
@@ -31,6 +31,7 @@ def stream_churn_risk(
     output_dir: str | None = None,
     as_of: date = REPORTING_DATE,
     pace: Pace = CATCH_UP,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Keep every customer's activity totals and churn label current.
 
@@ -38,7 +39,7 @@ def stream_churn_risk(
     appear without any transaction arriving.
     """
     output_dir = output_folder(spark, output_dir)
-    bank = Bank(spark, data_dir, as_of)
+    bank = Bank(spark, data_dir, as_of, rules)
     table = KeyedTable(spark, f"{output_dir}/churn_risk", ["customer_id"])
     transactions = read_stream(spark, data_dir, TRANSACTIONS.name, TRANSACTIONS.schema, pace)
 
@@ -52,10 +53,10 @@ def stream_churn_risk(
         added = materialize(measures_of(batch))
         merged = _add_measures(_stored_measures(table.read_ids_of(added)), added)
         changed = filter_by_ids(bank.customers, added, "customer_id").join(merged, "customer_id")
-        table.upsert(_labelled(changed, as_of), batch_mark(batch_id))
+        table.upsert(_labelled(changed, bank), batch_mark(batch_id))
 
     known = _stored_measures(table.read()) if table.exists else measures_of(no_rows(transactions))
-    table.replace(_labelled(bank.customers.join(known, "customer_id", "left"), as_of))
+    table.replace(_labelled(bank.customers.join(known, "customer_id", "left"), bank))
     run_stream(transactions, handle_batch, f"{output_dir}/checkpoints/churn_risk", pace)
     return table.read()
 
@@ -93,8 +94,8 @@ def stream_activity_spells(
     return table.read()
 
 
-def _labelled(customers_with_measures: DataFrame, as_of: date) -> DataFrame:
-    return with_churn_risk(customers_with_measures, F.lit(as_of)).select(
+def _labelled(customers_with_measures: DataFrame, bank: Bank) -> DataFrame:
+    return with_churn_risk(customers_with_measures, F.lit(bank.as_of), bank.rules).select(
         "customer_id",
         "transactions_count",
         "total_inflows",

@@ -37,7 +37,8 @@ def read_stream(
 ) -> DataFrame:
     """An input of a data folder as a stream: a folder that files arrive in, or a single file.
 
-    An input that lacks a column is refused, and `run_stream` stops at a later file that does.
+    An input that lacks a column is refused. If `run_stream` is given these rows as they are, it
+    also stops at any later file that lacks one.
     """
     folder = Folder(spark, data_dir)
     entry, file_format = find_input(folder, name)
