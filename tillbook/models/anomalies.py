@@ -5,6 +5,8 @@ transactions make this one's channel, category, place or amount. A short history
 the habits of the whole bank, so a new customer isn't unusual just for being new.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ _BANK_WEIGHT = 5
 # usual one, before anything is known of a customer.
 _HOME_SHARE = 0.8
 _AMOUNT_VARIANCE = 1.0
+# How many standard deviations from the bank's mean an amount can pull on its category's usual size.
+_FARTHEST_PULL = 3
 
 
 def unusual_behavior_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +37,8 @@ def unusual_behavior_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bank = Bank(spark, data_dir)
     rows = stage(_habits(with_owner_context(bank.transactions, bank.accounts, bank.customers)))
-    figures = stage(_bank_figures(rows))
-    compared = rows
+    compared = rows.withColumn("pull", _pull(rows))
+    figures = stage(_bank_figures(compared))
     for habit in _HABITS:
         compared = _with_bank_figures(compared, figures, habit)
     compared = compared.withColumn("excess", F.col("size") - _usual_size(figures))
@@ -66,13 +70,25 @@ def _habits(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _pull(rows: DataFrame) -> Column:
+    """The size with which a transaction counts towards what is usual for others.
+
+    It is winsorized, or one huge amount would make all else in a small category look too small.
+    The transaction's own score takes its full size.
+    """
+    mean, variance = (value or 0.0 for value in rows.agg(F.avg("size"), F.var_pop("size")).first())
+    reach = _FARTHEST_PULL * math.sqrt(variance + _AMOUNT_VARIANCE)
+    size, low, high = F.col("size"), mean - reach, mean + reach
+    return F.when(size < low, low).when(size > high, high).otherwise(size)
+
+
 def _bank_figures(rows: DataFrame) -> DataFrame:
-    """Per habit and value, null too: its `share` of the bank, its `sizes` and their `total`."""
+    """Per habit and value, null too: its `share` of the bank, its `sizes`, their `total` pull."""
     share = F.count("*") / rows.select(F.count("*")).scalar()
     return (
-        rows.unpivot("size", list(_HABITS), "habit", "value")
+        rows.unpivot("pull", list(_HABITS), "habit", "value")
         .groupBy("habit", F.xxhash64("value").alias("value"))
-        .agg(share.alias("share"), F.count("size").alias("sizes"), F.sum("size").alias("total"))
+        .agg(share.alias("share"), F.count("pull").alias("sizes"), F.sum("pull").alias("total"))
     )
 
 
@@ -86,7 +102,7 @@ def _with_bank_figures(rows: DataFrame, figures: DataFrame, habit: str) -> DataF
 def _usual_size(figures: DataFrame) -> Column:
     """The mean size of the category's other transactions, near the bank's if they are few."""
     bank_mean = figures.select(F.try_divide(F.sum("total"), F.sum("sizes"))).scalar()
-    total = F.col("category_total") - F.col("size") + _BANK_WEIGHT * bank_mean
+    total = F.col("category_total") - F.col("pull") + _BANK_WEIGHT * bank_mean
     return total / (F.col("category_sizes") - 1 + _BANK_WEIGHT)
 
 
