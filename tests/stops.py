@@ -1,6 +1,8 @@
 """Stopping a job around its commits, and restarting it until it gets through."""
 
+import re
 from collections.abc import Callable
+from pathlib import PurePosixPath
 from unittest import mock
 
 from pyspark.errors import StreamingQueryException
@@ -34,9 +36,11 @@ def run_with_stops(
     stopped_at = set()
 
     def is_new_stop(path: str) -> bool:
-        if int(path.rsplit("/", 1)[1].removesuffix(".json")) not in versions or path in stopped_at:
+        # Every attempt at an edition has a draft folder of its own, but is the same commit.
+        commit = re.sub(r"/[^/]+(?=/_edition/)", "", path)
+        if int(PurePosixPath(commit).stem) not in versions or commit in stopped_at:
             return False
-        stopped_at.add(path)
+        stopped_at.add(commit)
         return True
 
     with stopping(is_new_stop, after_commit):
