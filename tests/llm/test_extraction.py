@@ -74,6 +74,22 @@ def test_other_layouts_and_odd_pages(spark, sample_pages, examples):
     assert extract_main_text(pages.limit(0), weights).isEmpty()
 
 
+@pytest.mark.parametrize("examples", [0, 250])
+def test_a_lead_and_a_body_in_sibling_boxes_are_one_text(spark, sample_pages, examples):
+    weights = fit_token_weights(label_by_markup(sample_pages.limit(examples)))
+    boxes = ["<div>{}</div>", "<div class=post>{}</div>", "<main>{}</main>", "<article>{}</article>"]
+    bodies = [(f"<p>{PROSE}</p>", 1), (f"<p>{PROSE}</p>", 3), (f"<div>{PROSE}</div>", 3)]
+    lead = f"<h1>Title</h1><p>{PROSE}</p>"
+    expected = {
+        f"{MENU}{box.format(lead)}<div>{block * n}</div>{MENU}": "Title" + f"\n{PROSE}" * (n + 1)
+        for box in boxes
+        for block, n in bodies
+    }
+    expected |= {f"{box.format(lead)}<p>All rights reserved": f"Title\n{PROSE}" for box in boxes}
+    pages = spark.createDataFrame([(page,) for page in expected], "html string")
+    assert by_key(extract_main_text(pages, weights), "html", "text") == expected
+
+
 def test_labelled_pages_teach_which_tags_belong_to_the_text(spark):
     recipe = f"<p>{PROSE}</p><ul><li>Salt</li><li>Flour</li></ul>", f"{PROSE}\nSalt\nFlour"
     pages = spark.createDataFrame([recipe] * 50, "html string, text string")

@@ -3,12 +3,16 @@
 Every word scores above zero and every tag below, by how often its like lay inside the main text of
 labelled pages. One pass then finds the contiguous stretch with the highest total. See Pasternack
 and Roth, "Extracting article text from the web with maximum subsequence segmentation", WWW 2009.
+
+Where the markup suggests an article, that is evidence and not a fence: the tokens around it score
+as on any other page, and a stretch only earns a fixed bonus for ending where the article does.
 """
 
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import decodable, map_texts
 from tillbook.llm.corpus import lot, text_or_empty
-from tillbook.llm.markup import BLOCK_TAGS, Marking, Page, Token, blocks_of
+from tillbook.llm.markup import BLOCK_TAGS, Element, Marking, Page, Token, blocks_of
 
 # The elements that running text is written with.
 _PROSE_TAGS = frozenset(
@@ -24,22 +28,26 @@ _PROSE_TAGS = frozenset(
     u""".split()
 )
 _NAMED_TAGS = BLOCK_TAGS | _PROSE_TAGS | {"a", "img", "span"}
+_PARAGRAPH_TAGS = BLOCK_TAGS & _PROSE_TAGS
 
 # The share of each kind of token that is taken to be in the main text before any page is seen.
-# The last four stand in for the others on a page whose markup names its article.
+# The last two stand in for the others inside the element that the markup suggests.
 _PRIORS = {
     "word": 0.8,
     "word in link": 0.1,
     "tag": 0.2,
     **{f"tag {tag}": 0.95 if tag in _PROSE_TAGS else 0.2 for tag in sorted(_NAMED_TAGS)},
     "word in article": 0.95,
-    "word beside article": 0.01,
     "tag in article": 0.99,
-    "tag beside article": 0.01,
 }
 _PRIOR_WEIGHT = 10
 # No kind of tag is quite impossible inside an article, whatever the labelled pages show.
 _LEAST_TAG_SHARE = 0.02
+# Ending with the suggested article is worth about a short sentence if paragraphs go on beyond it,
+# and a short paragraph if loose text or another article lies there. Labels taken from the markup
+# always agree with it, so they can't teach these.
+_FAINT_EDGE_BONUS = 8.0
+_CLEAR_EDGE_BONUS = 32.0
 
 
 @dataclass(frozen=True)
@@ -113,8 +121,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
     def extract(html: str) -> str:
         page = Page(html)
-        scores = (by_kind[_kinds(token, page)[-1]] * _number(token) for token in page.tokens)
-        best = best_subsequence(scores)
+        best = best_subsequence(_scores(page, by_kind))
         blocks = blocks_of(page.tokens)
         return "\n".join(
             text for start, end, text in blocks if start < best.stop and best.start < end
@@ -137,6 +144,34 @@ def best_subsequence(scores: Iterable[float]) -> slice:
     return best
 
 
+def _scores(page: Page, by_kind: dict[str, float]) -> list[float]:
+    """The score of each token. The bonus at an edge is taken back just beyond it."""
+    tokens = page.tokens
+    scores = [by_kind[_kinds(token, page)[-1]] * _number(token) for token in tokens]
+    texts = [place for place, token in enumerate(tokens) if token.words and not token.in_link]
+    for first, second in pairwise(texts):
+        is_leaving = tokens[first].element.in_article
+        if is_leaving != tokens[second].element.in_article:
+            inner, outer, outward = (first, second, 1) if is_leaving else (second, first, -1)
+            edge = _last_word_in_article(page, range(inner, outer, outward))
+            bonus = _edge_bonus(tokens[outer].element)
+            scores[edge] += bonus
+            scores[edge + outward] -= bonus
+    return scores
+
+
+def _last_word_in_article(page: Page, places: range) -> int:
+    worded = (place for place in reversed(places) if page.tokens[place].words)
+    return next(place for place in worded if "word in article" in _kinds(page.tokens[place], page))
+
+
+def _edge_bonus(beyond: Element) -> float:
+    around = [beyond, *beyond.ancestors()]
+    in_paragraph = any(element.tag in _PARAGRAPH_TAGS for element in around)
+    in_other_article = any(element.marking is Marking.ARTICLE for element in around)
+    return _FAINT_EDGE_BONUS if in_paragraph and not in_other_article else _CLEAR_EDGE_BONUS
+
+
 def _observations(html: str, text: str) -> Iterator[tuple[str, int, bool]]:
     page, lines = Page(html), set(text.split("\n"))
     if known := [block for block in blocks_of(page.tokens) if block[2] in lines]:
@@ -150,17 +185,15 @@ def _observations(html: str, text: str) -> Iterator[tuple[str, int, bool]]:
 
 
 def _kinds(token: Token, page: Page) -> list[str]:
-    """The kind of a token on any page and, if this page names its article, its kind here."""
+    """The kind of a token on any page and, if it lies in the suggested article, its kind there."""
     if token.text:
         base, plain = "word", "word in link" if token.in_link else "word"
     else:
         tag = token.element.tag
         base, plain = "tag", f"tag {tag}" if tag in _NAMED_TAGS else "tag"
     element = token.element
-    if not page.article:
-        return [plain]
     if not element.in_article:
-        return [plain, f"{base} beside article"]
+        return [plain]
     # An element that only seems to be the article may well hold lists of links too.
     if page.article.marking is not Marking.ARTICLE and not element.words:
         return [plain]
