@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.support import rows_of
 from tillbook.llm.domains import fit_domain_classifier, with_memberships
 from tillbook.llm.mixing import fit_mixture, repeat_by_copies
@@ -25,9 +26,33 @@ def test_soft_members_reach_their_targets_although_rates_meet_zero(spark):
     assert repeat_by_copies(mixture.rows).count() == copies.sum()
 
 
-def test_a_target_out_of_reach_is_approached_and_reported(spark):
+def test_a_rare_domain_reaches_its_target_however_high_the_rate(spark, caplog):
     members = spark.createDataFrame([(1, 990, [1.0, 0.0]), (2, 10, [0.0, 1.0])], MEMBERS)
     mixture = fit_mixture(members, "ab", {"a": 1, "b": 1})
+    assert mixture.expected_tokens == pytest.approx({"a": 500, "b": 500}, rel=1e-3)
+    assert not mixture.gaps and "misses its targets" not in caplog.text
+
+
+def test_the_query_and_the_stage_give_a_rare_language_its_weight(spark, documents, tmp_path):
+    docs = documents(*[(key, "aa " * 100, "a") for key in range(99)], (99, "bb " * 100, "b"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rare = mixing_rates(spark, str(tmp_path)).where("doc_id = 99").first()
+    assert rare.rate == pytest.approx(100 / (1 + 99**0.5), rel=2e-3)
+    mixed = corpus_pipeline.mix_domains(spark, docs, str(tmp_path))
+    assert mixed.where("lang = 'b'").count() in (9, 10)
+
+
+def test_domains_that_cannot_be_told_apart_are_reported(spark, caplog):
+    members = spark.createDataFrame([(1, 1000, [0.9, 0.1])], MEMBERS)
+    mixture = fit_mixture(members, "ab", {"a": 1, "b": 1})
+    assert mixture.gaps == pytest.approx({"a": 400, "b": -400}, rel=1e-3)
+    assert "misses its targets" in caplog.text
+
+
+def test_a_target_out_of_reach_is_approached_and_reported(spark):
+    members = spark.createDataFrame([(1, 990, [1.0, 0.0]), (2, 10, [0.0, 1.0])], MEMBERS)
+    mixture = fit_mixture(members, "ab", {"a": 1, "b": 1}, max_rate=4)
+    assert mixture.gaps == pytest.approx({"b": -460})
     assert mixture.target_tokens == {"a": 500, "b": 500}
     assert mixture.expected_tokens == pytest.approx({"a": 500, "b": 40}, rel=1e-3)
     with pytest.raises(ValueError, match="unknown"):
@@ -54,10 +79,14 @@ def test_odd_rows_get_rates(documents):
     rows = [(1, "aa " * 300_000, "a"), (None, "bb", "b"), (2, None, "b"), (3, "", None)]
     docs = documents(*rows, rows[1])
     classifier = fit_domain_classifier(docs, "lang")
-    rated = fit_mixture(with_memberships(docs, classifier), classifier.domains).rows
+    mixture = fit_mixture(with_memberships(docs, classifier), classifier.domains)
+    assert mixture.expected_tokens == pytest.approx(mixture.target_tokens, abs=30)
+    rated = mixture.rows
     assert sorted(tokens for (tokens,) in rows_of(rated, "n_tokens")) == [0, 0, 1, 1, 300_000]
     assert rated.where("doc_id = 3").first().posteriors == pytest.approx([0.25, 0.75])
-    assert rated.where(F.col("rate").between(0, 4)).count() == 5
+    assert rated.where(F.col("rate") >= 0).count() == 5
+    bounded = fit_mixture(with_memberships(docs, classifier), classifier.domains, max_rate=4).rows
+    assert bounded.where(F.col("rate").between(0, 4)).count() == 5
     assert repeat_by_copies(rated).columns == docs.columns
 
 

@@ -10,6 +10,8 @@ The gaps are weighted by the inverse of the domains' overlap, so that similar do
 descent: it takes one or two steps unless rates meet their bounds.
 """
 
+import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,19 +22,25 @@ from pyspark.sql import functions as F
 from tillbook.llm.corpus import lot, unused_name
 from tillbook.sources.workspace import stage
 
+logger = logging.getLogger(__name__)
+
 # Keeps the steps finite where domains can't be told apart.
 _DAMPING = 1e-3
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The rows with their `rate` and `copies`, and the tokens by domain that these rates give."""
+    """The rows with their `rate` and `copies`, and the tokens by domain that these rates give.
+
+    `gaps` has the expected less the target tokens of each domain that misses its target.
+    """
 
     rows: DataFrame
     available_tokens: dict[str, float]
     target_tokens: dict[str, float]
     expected_tokens: dict[str, float]
     steps: int
+    gaps: dict[str, float]
 
 
 def fit_mixture(
@@ -40,18 +48,20 @@ def fit_mixture(
     domains: Sequence[str],
     weights: Mapping[str, float] | None = None,
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     most_steps: int = 50,
     seed: int = 0,
 ) -> Mixture:
-    """Fit a `rate` from 0 to `max_rate` to each row of `doc_id`, `n_tokens` and `posteriors`.
+    """Fit a nonnegative `rate` to each row of `doc_id`, `n_tokens` and `posteriors`.
 
     `total_tokens`, by default as many as there are, is shared out in proportion to `weights`; a
     domain that they don't name gets none. Without weights, each domain weighs the square root of
-    its size, which lifts the small ones. The descent ends when a step would move no total by more
-    than `tolerance` of the whole, so targets out of reach are approached as far as the bounds
-    allow.
+    its size, which lifts the small ones. Rates have no upper bound unless `max_rate` sets one.
+
+    The descent ends when every total is within `tolerance` of the whole from its target. If it
+    stalls or uses up `most_steps` before, as under a `max_rate` or where domains can't be told
+    apart, the missed targets are logged as a warning and returned in `gaps`.
 
     `copies` is the rate rounded up or down by lot, so that it is right on average. Rows with the
     same id and text draw the same lot. If no row has a token, all rates are 1.
@@ -73,10 +83,15 @@ def fit_mixture(
         if np.abs(expected - before).max() <= slack / 10:
             break
 
+    gaps = {d: gap for d, gap in zip(domains, (expected - targets).tolist()) if abs(gap) > slack}
+    if gaps:
+        message = "After %d steps, a mixture of %.0f tokens misses its targets by these tokens: %s"
+        logger.warning(message, len(steps), budget, gaps)
+
     rated = members.withColumn("rate", _rate(start, steps, max_rate))
     copies = F.floor(F.col("rate") + lot(F.lit(seed), "doc_id", "n_tokens", "posteriors"))
     totals = (dict(zip(domains, tokens.tolist())) for tokens in (available, targets, expected))
-    return Mixture(rated.withColumn("copies", copies.cast("int")), *totals, steps=len(steps))
+    return Mixture(rated.withColumn("copies", copies.cast("int")), *totals, len(steps), gaps)
 
 
 def repeat_by_copies(rows: DataFrame) -> DataFrame:
