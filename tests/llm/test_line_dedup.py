@@ -60,6 +60,15 @@ def test_a_run_is_reported_whole_with_its_source(documents):
     assert rows_of(later_copies(docs).drop("text_hash")) == [(2, 0, 3, 1, 1)]
 
 
+def test_short_lines_in_many_documents_are_cut_but_for_the_first(documents):
+    texts = [f"Story {key}\n\n}}\nEnd {key}" for key in range(98)]
+    talk = "\n".join(f"Question {number}\nYes." for number in range(150))
+    rows = [(key, f"{text}\nRead more") for key, text in enumerate(texts)]
+    rows += [(98, f"Read more\n{LONG}"), (None, f"Read more\n{LONG}\nBye"), (99, talk), rows[1]]
+    expected = {**dict(enumerate(texts)), 0: rows[0][1], 98: LONG, None: "Bye", 99: talk}
+    assert by_key(remove_repeated_lines(documents(*rows)).distinct(), "doc_id", "text") == expected
+
+
 def test_odd_rows_keep_their_columns_and_the_first_copy(documents):
     numbers = "\n".join(map(str, range(100_000)))
     rows = [(None, LONG), (1, None), (2, ""), (3, LONG), (3, LONG), (4, f"{numbers}\n{LONG}\n")]

@@ -7,7 +7,10 @@ the original, which is the least common prefix between the two.
 
 Documents are ordered by id, null ids last. Lines end at "\\n", which counts as a character, and are
 compared exactly. The first occurrence of a line is never deleted, and neither is a short line like
-"Yes." unless it is part of a longer repeated run. Rows with the same id and text are one document.
+"Yes." unless it is part of a longer repeated run or is boilerplate: a line such as "Read more" that
+stands in at least `min_documents` documents. Lines without a letter, like blank ones and closing
+brackets, give a text its form and are not boilerplate. Rows with the same id and text are one
+document.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,15 +36,20 @@ from tillbook.operators.hot_keys import lookup
 from tillbook.sources.workspace import stage
 
 MIN_CHARS = 20
+MIN_DOCUMENTS = 100
 
 
-def later_copies(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def later_copies(
+    docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
     """The maximal runs that repeat earlier ones, in the same document or another.
 
     A run has `doc_id`, `text_hash`, `line_no` (from 0), `n_lines`, `source_doc_id` and
-    `source_line_no`. Runs of a document may overlap, but none lies within another.
+    `source_line_no`. Runs of a document may overlap, but none lies within another. A short line of
+    boilerplate outside any longer run is a run of its own.
     """
-    array = build_suffix_array(_repeated_lines(docs))
+    lines = stage(_hashed_lines(docs, min_chars))
+    array = build_suffix_array(_repeated_lines(lines))
     matches = stage(_matches_with_originals(_intervals(array, min_chars), array.block_size))
     matched = lookup(with_row_hash(array.suffixes), matches, ["rank"], ROW_HASH)
 
@@ -56,19 +64,22 @@ def later_copies(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         F.col("original.place.doc_id").alias("source_doc_id"),
         F.col("original.place.line_no").alias("source_line_no"),
     )
+    runs = runs.unionByName(_boilerplate(lines, min_documents))
     end = F.col("line_no") + F.col("n_lines")
-    earlier = Window.partitionBy(*DOCUMENT_KEY).orderBy("line_no")
+    earlier = Window.partitionBy(*DOCUMENT_KEY).orderBy("line_no", F.desc("n_lines"))
     reach = F.max(end).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return runs.withColumn("reach", reach).where(end > F.coalesce("reach", F.lit(0))).drop("reach")
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
     """Every row, with the `later_copies` cut from its `text`, and `lines_removed`.
 
     A text from which nothing is cut stays as it is, null or not. One that loses all lines is empty.
     """
     bounds = F.struct(F.col("line_no").alias("start"), F.expr("line_no + n_lines").alias("end"))
-    copies = later_copies(docs, min_chars).groupBy(*DOCUMENT_KEY)
+    copies = later_copies(docs, min_chars, min_documents).groupBy(*DOCUMENT_KEY)
     listed = stage(copies.agg(F.sort_array(F.collect_list(bounds)).alias("runs")))
     joined, found = with_findings(docs, listed)
     runs, lines = F.col(found)["runs"], F.split("text", "\n")
@@ -94,20 +105,41 @@ def _outside(runs: Column, lines: Column) -> Column:
     return F.flatten(F.zip_with(starts, stops, gap))
 
 
-def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """The lines that occur twice, under ids of 128 bits. No repeated run crosses any other."""
+def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """All lines, under ids of 128 bits. A `phrase` has a letter but is too short to be a run."""
     line = F.col("line")
+    chars = (F.length(line) + 1).cast("long")
     numbered = docs.select(*document_key(), F.split("text", "\n").alias("lines")).select(
         *DOCUMENT_KEY, F.posexplode_outer("lines").alias("line_no", "line")
     )
-    lines = stage(
-        numbered.where(line.isNotNull()).select(
-            *POSITION,
-            F.xxhash64(line).alias("line_hash"),
-            F.xxhash64(F.lit(1), line).alias("line_check"),
-            (F.length(line) + 1).cast("long").alias("chars"),
-        )
+    return numbered.where(line.isNotNull()).select(
+        *POSITION,
+        F.xxhash64(line).alias("line_hash"),
+        F.xxhash64(F.lit(1), line).alias("line_check"),
+        chars.alias("chars"),
+        ((chars < min_chars) & line.rlike(r"\p{L}")).alias("phrase"),
+    )
+
+
+def _boilerplate(lines: DataFrame, min_documents: int) -> DataFrame:
+    """The later copies of phrases that stand in many documents, as runs of one line."""
+    first = F.min(place_in_corpus()).alias("original")
+    per_document = lines.where("phrase").groupBy(*LINE_ID, *DOCUMENT_KEY).agg(first)
+    counted = per_document.groupBy(*LINE_ID).agg(
+        F.count("*").alias("documents"), F.min("original").alias("original")
     )
+    common = stage(counted.where(F.col("documents") >= min_documents))
+    found = lookup(with_row_hash(lines).where("phrase"), common, LINE_ID, ROW_HASH)
+    return found.where(place_in_corpus() > F.col("original")).select(
+        *POSITION,
+        F.lit(1).alias("n_lines"),
+        F.col("original.doc_id").alias("source_doc_id"),
+        F.col("original.line_no").alias("source_line_no"),
+    )
+
+
+def _repeated_lines(lines: DataFrame) -> DataFrame:
+    """The lines that occur twice. No repeated run crosses any other."""
     repeated = lines.groupBy("line_hash").count().where(F.col("count") > 1)
     kept = lookup(with_row_hash(lines), repeated, ["line_hash"], ROW_HASH, "left_semi")
     return kept.select(*POSITION, *LINE_ID, "chars").distinct()
