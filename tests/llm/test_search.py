@@ -47,8 +47,27 @@ def test_shards_blocks_and_ties_change_nothing(spark):
     assert_same_rows(rows_of(hits), expected)
 
 
+def test_large_finite_vectors_are_queries_and_candidates(spark):
+    floats = np.random.default_rng(0).integers(-128, 128, (40, 64)) / 256
+    floats[0, 0], floats[1, 1], floats[2, 1] = 2e6, 2.0**40, -(2.0**40)
+    vectors = quantize(spark.createDataFrame(enumerate(floats.tolist()), EMBEDDINGS))
+    hits = top_inner_products(vectors, vectors, shard_size=20, leaf_size=4)
+    points = (256 * floats).astype(np.int64).astype(object)
+    expected = [
+        (q, rank, *hit) for q in range(40) for rank, hit in enumerate(best(points, q, 5), 1)
+    ]
+    assert sorted(rows_of(hits)) == expected
+
+
+@pytest.mark.parametrize("large", [1e9, 1e30])
+def test_what_overflows_is_an_error(spark, large):
+    vectors = quantize(spark.createDataFrame([(0, [1e9, 1.0]), (1, [large, 1.0])], EMBEDDINGS))
+    with pytest.raises(Exception, match="1 overflows 64 bits"):
+        top_inner_products(vectors.where("vec_id = 0"), vectors).collect()
+
+
 def test_odd_vectors(spark):
-    unusable = [None, [1.0, None], [float("nan"), 1.0], [float("-inf")], [1e30, 1.0]]
+    unusable = [None, [1.0, None], [float("nan"), 1.0], [float("-inf")], [1e30, None]]
     rows = [(0, [1.0, -0.001])] * 2 + [(1, [0.5])] * 2 + [(2, []), (3, [0.0, 1.0]), (None, [9.0])]
     embeddings = spark.createDataFrame(rows + list(enumerate(unusable, 50)), EMBEDDINGS)
     vectors = quantize(embeddings.selectExpr("*", "'extra' AS vector", "'extra' AS score"))

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 import numpy as np
 
 NO_SCORE = np.iinfo(np.int64).min
+# Stands, with its sign, for any score that is this large or larger.
+SCORE_LIMIT = np.iinfo(np.int64).max
 
 _EXACT_IN_DOUBLES = 2**53
 
@@ -37,7 +39,7 @@ class KdTree:
                 low.append(own.min(axis=0))
                 high.append(own.max(axis=0))
                 if level < depth:
-                    widest = own[:, (high[-1] - low[-1]).argmax()]
+                    widest = own[:, (high[-1].astype(float) - low[-1]).argmax()]
                     order[start:stop] = order[start:stop][np.argsort(widest, kind="stable")]
         return cls(ids[order], points[order], np.array(low), np.array(high))
 
@@ -77,7 +79,10 @@ class KdTree:
 
     def _reach(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The highest score of each query anywhere in its node's box."""
-        return np.maximum(queries * self.low[nodes], queries * self.high[nodes]).sum(axis=1)
+        low, high = self.low[nodes], self.high[nodes]
+        if max(_largest_score(queries, corner) for corner in (low, high)) >= SCORE_LIMIT:
+            queries = queries.astype(object)
+        return _limited(np.maximum(queries * low, queries * high).sum(axis=1))
 
 
 class _Best:
@@ -106,9 +111,21 @@ def _bounds(size: int, parts: int) -> list[int]:
     return [size * part // parts for part in range(parts + 1)]
 
 
+def _largest_score(queries: np.ndarray, points: np.ndarray) -> int:
+    """A bound on the size of every inner product and of its partial sums."""
+    query, point = (int(np.abs(side).max(initial=0)) for side in (queries, points))
+    return query * point * points.shape[1]
+
+
+def _limited(scores: np.ndarray) -> np.ndarray:
+    return np.clip(scores, -SCORE_LIMIT, SCORE_LIMIT).astype(np.int64)
+
+
 def _inner_products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Exact products; in doubles, which are much faster, where no sum can be rounded."""
-    largest = int(np.abs(queries).max()) * int(np.abs(points).max()) * points.shape[1]
+    largest = _largest_score(queries, points)
+    if largest >= SCORE_LIMIT:
+        return _limited(queries.astype(object) @ points.T.astype(object))
     if largest >= _EXACT_IN_DOUBLES:
         return queries @ points.T
     return (queries.astype(float) @ points.T.astype(float)).astype(np.int64)

@@ -5,6 +5,7 @@ Each query first searches one shard. The `k`th score found there is passed on to
 a floor, so that they skip the boxes below it and report only what could still enter the result.
 """
 
+import math
 from dataclasses import fields
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import rows_as_lists
 from tillbook.llm.corpus import ROW_HASH, with_row_hash
-from tillbook.llm.kd_tree import NO_SCORE, KdTree
+from tillbook.llm.kd_tree import NO_SCORE, SCORE_LIMIT, KdTree
 from tillbook.operators.relational import shuffle_partitions
 from tillbook.sources.workspace import stage
 
@@ -26,17 +27,17 @@ _TREE_PARTS = [field.name for field in fields(KdTree)]
 def quantize(vectors: DataFrame, column: str = "embedding", scale: int = 256) -> DataFrame:
     """`vec_id` and `vector`, with `floor(scale * x)` for each component.
 
-    Rows with a null id or vector, or a null or non-finite component, are left out. So are vectors
-    so huge that their scores might not fit in 64 bits: from about 10^6 per component in 64
-    dimensions.
+    Rows with a null id or vector, or a null or non-finite component, are left out. All others are
+    kept, and a component that doesn't fit in 64 bits once scaled raises an error.
     """
-    largest = F.sqrt(F.lit(2.0**62) / F.greatest(F.size(column), F.lit(1)))
+    too_large = F.format_string("A component of vector %s overflows 64 bits", "vec_id")
 
-    def scaled(x: Column) -> Column:
-        return x.cast("double") * scale
+    def quantized(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(F.raise_error(too_large))
 
-    usable = F.col("vec_id").isNotNull() & F.forall(column, lambda x: F.abs(scaled(x)) < largest)
-    vector = F.transform(column, lambda x: F.floor(scaled(x))).alias("vector")
+    usable = F.col("vec_id").isNotNull() & F.forall(column, lambda x: F.abs(x) < math.inf)
+    vector = F.transform(column, quantized).alias("vector")
     return vectors.where(usable).select(F.col("vec_id").cast("long"), vector)
 
 
@@ -53,7 +54,7 @@ def top_inner_products(
     Both tables are as `quantize` returns them. Candidates with the query's id are passed over, and
     ties go to the smaller id. Shorter vectors are filled up with zeros. A repeated query is
     answered once, while a repeated candidate can take several places. The sizes don't change the
-    result.
+    result. A score that doesn't fit in 64 bits raises an error, but only if it is among the best.
     """
     points = stage(candidates.select("vec_id", "vector"))
     asked = queries.select(F.col("vec_id").alias("query_id"), "vector").distinct()
@@ -77,7 +78,10 @@ def top_inner_products(
     hits = first.union(_search(trees, floored.withColumn("shard", elsewhere), k, width))
 
     rank = F.row_number().over(Window.partitionBy(*_QUERY).orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    too_large = F.format_string("The score of %s and %s overflows 64 bits", "query_id", "vec_id")
+    score = F.when(F.abs("score") < SCORE_LIMIT, F.col("score")).otherwise(F.raise_error(too_large))
+    return best.withColumn("score", score)
 
 
 def _extent(vectors: DataFrame, part_size: int) -> tuple[int, int]:
