@@ -23,7 +23,8 @@ EXAMPLE, LIVE, WEAK = "example", "live", "weak"
 class Rule:
     """A pattern whose `group`, which ends the match, is a candidate from `least_length` on.
 
-    The candidates of a `base` rule are always reported; those of the others only if they are live.
+    A `base` rule's whole match is reported for each of its candidates. Those of the other rules
+    are reported only if they are live.
     """
 
     kind: str
@@ -51,8 +52,12 @@ RULES = (
     Rule("opaque", r"(?<![\w+-])[\w+-]{32,}+={0,2}"),
 )
 
-# Words and runs of characters that mark a value as made up.
-_PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|your[_-]|12345678|abcdefg|(.)\1{5}"
+# Words and runs of characters that mark a value as made up. Only runs of A-Z ignore case, because
+# Java reads past the end of a text when it does so for a character beyond 16 bits.
+_PLACEHOLDER = (
+    r"(?i:example|sample|dummy|changeme|placeholder|your[_-]|12345678|abcdefg|([a-z])\1{5})"
+    r"|(.)\2{5}"
+)
 _LEAST_DISTINCT_CHARACTERS = 8
 
 
@@ -63,9 +68,10 @@ def find_candidates(
     most_owners: int = 2,
     most_repositories: int = 25,
 ) -> DataFrame:
-    """One row per candidate: `doc_id`, `text_hash`, `kind`, `start`, `end`, `secret_sha256`,
-    `n_owners`, `n_repositories` and `verdict`.
+    """One row per candidate: `doc_id`, `text_hash`, `kind`, `match_start`, `start`, `end`,
+    `secret_sha256`, `n_owners`, `n_repositories` and `verdict`.
 
+    The value begins at `start`, and the match, with any name before the value, at `match_start`.
     Places are code points from 0, the end exclusive. A value is an `example` if it has more than
     `most_owners` owners, or several owners and more than `most_repositories` repositories.
     Otherwise it is `live` if it looks random, and else `weak`. Without a `repository` column, each
@@ -80,6 +86,7 @@ def find_candidates(
     return counted.select(
         *DOCUMENT_KEY,
         "kind",
+        "match_start",
         "start",
         "end",
         "secret_sha256",
@@ -92,9 +99,9 @@ def find_candidates(
 def scan_for_secrets(docs: DataFrame, **ownership: str | int) -> DataFrame:
     """Per row: `doc_id` and `spans`, a list of (`kind`, `start`, `end`, `verdict`).
 
-    There is a span for each candidate of a base rule, and a further one of kind `live` for each
-    stretch that any rule found and the corpus shows to be live. They are ordered by start, then by
-    kind as in `RULES`. A null or clean text has an empty list. `ownership` goes to
+    There is a span over the whole match of each candidate of a base rule, and a further one of kind
+    `live` over each value that any rule found and the corpus shows to be live. They are ordered by
+    start, then by kind as in `RULES`. A null or clean text has an empty list. `ownership` goes to
     `find_candidates`.
     """
     base_kinds = [rule.kind for rule in RULES if rule.base]
@@ -103,6 +110,8 @@ def scan_for_secrets(docs: DataFrame, **ownership: str | int) -> DataFrame:
     reported = find_candidates(docs, **ownership).withColumn(
         "kind", F.explode(F.array_compact(F.array(as_base, as_live)))
     )
+    start = F.when(F.col("kind") == LIVE, F.col("start")).otherwise(F.col("match_start"))
+    reported = reported.withColumn("start", start)
     order = F.array_position(F.lit([*base_kinds, LIVE]), F.col("kind")).alias("order")
     span = F.struct("kind", "start", "end", "verdict").alias("span")
     spans = F.sort_array(F.collect_set(F.struct("start", order, span)))["span"]
@@ -126,6 +135,7 @@ def _matches(docs: DataFrame, owner: str, repository: str | None) -> DataFrame:
         "kind",
         "number",
         "advance",
+        "match_length",
         F.length("value").alias("length"),
         F.sha2("value", 256).alias("secret_sha256"),
         _looks_random(F.col("value")).alias("looks_random"),
@@ -146,6 +156,7 @@ def _matches_of(rule: Rule) -> Column:
             F.lit(rule.kind).alias("kind"),
             number.alias("number"),
             (F.length(part["gap"]) + F.length(part["match"])).alias("advance"),
+            F.length(part["match"]).alias("match_length"),
             F.when(F.length(part["value"]) >= rule.least_length, part["value"]).alias("value"),
         )
 
@@ -154,11 +165,16 @@ def _matches_of(rule: Rule) -> Column:
 
 
 def _placed(matches: DataFrame) -> DataFrame:
-    """The candidates with their `start` and `end`."""
+    """The candidates with their `match_start`, `start` and `end`."""
     so_far = Window.partitionBy(*DOCUMENT_KEY, "kind").orderBy("number")
     once = matches.drop("owner", "repository").distinct()
     ended = once.withColumn("end", F.sum("advance").over(so_far)).dropna(subset="secret_sha256")
-    return ended.withColumn("start", F.col("end") - F.col("length"))
+    return ended.withColumns(
+        {
+            "match_start": F.col("end") - F.col("match_length"),
+            "start": F.col("end") - F.col("length"),
+        }
+    )
 
 
 def _ownership(matches: DataFrame) -> DataFrame:
