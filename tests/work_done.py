@@ -16,6 +16,7 @@ class Work:
     read_by_location: Counter = field(default_factory=Counter)
     rows_read: int = 0
     largest_shuffle: int = 0
+    most_rows_sent_to_a_task: int = 0
 
     def rows_read_from(self, name: str) -> int:
         return sum(rows for location, rows in self.read_by_location.items() if name in location)
@@ -34,6 +35,8 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             work.rows_read += metrics["Input Metrics"]["Records Read"]
             written = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             shuffled[event["Stage ID"]] += written
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            work.most_rows_sent_to_a_task = max(work.most_rows_sent_to_a_task, received)
             for counter in event["Task Info"]["Accumulables"]:
                 if counter["ID"] in scans:
                     work.read_by_location[scans[counter["ID"]]] += int(counter["Update"])

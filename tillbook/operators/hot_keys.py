@@ -10,10 +10,15 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.relational import estimated_bytes, join_matching_nulls, shuffle_partitions
+from tillbook.operators.relational import (
+    can_broadcast,
+    estimated_bytes,
+    join_matching_nulls,
+    shuffle_partitions,
+)
 
 SALT = "_salt"
 
@@ -112,7 +117,7 @@ def lookup(
     A table under Spark's broadcast threshold needs no shuffle. A larger one is joined with the
     hot keys salted. `row_id` is a column that varies among the rows of one key.
     """
-    if estimated_bytes(table) <= _broadcast_threshold(table.sparkSession):
+    if can_broadcast(table):
         return rows.join(table, list(keys), how)
     return HotKeys.find(rows, keys).join(rows, table, row_id, how)
 
@@ -129,7 +134,3 @@ def _windowed(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Col
 
 def _grouped(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -21,6 +21,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether Spark broadcasts a table to a join of its own accord."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)

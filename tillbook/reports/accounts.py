@@ -19,8 +19,9 @@ from tillbook.operators.sequences import (
     over_sequence,
     running_sum,
 )
+from tillbook.operators.spreading import Spread
 from tillbook.sources.workspace import materialize
-from tillbook.views.activity import activity_by
+from tillbook.views.activity import account_months
 from tillbook.views.cleaning import clean_transactions
 
 BOOKING_ORDER = ("transaction_date", "transaction_id")
@@ -67,7 +68,8 @@ def month_end_balances(transactions: DataFrame, as_of: date) -> DataFrame:
     end = F.lit(month_start(as_of))
     booked = transactions.where(F.col("account_id").isNotNull() & (F.col("transaction_date") < end))
     by_month = Window.partitionBy("account_id").orderBy("transaction_month")
-    used_months = activity_by(booked, "account_id", "transaction_month").withColumns(
+    by_account = Spread.of(booked).by(account_months(booked), "account_id")
+    used_months = by_account.withColumns(
         {
             "so_far": F.sum(or_zero("balance_change")).over(by_month),
             "next_used_month": F.coalesce(F.lead("transaction_month").over(by_month), end),

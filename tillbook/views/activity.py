@@ -21,6 +21,7 @@ from tillbook.functions import ColumnOrName
 from tillbook.functions.money import quick_total, total
 from tillbook.functions.rules import is_incoming, is_outgoing
 from tillbook.operators.hot_keys import lookup
+from tillbook.operators.spreading import Spread
 
 COUNTS = ("transactions_count", "amounts_count", "fraud_count")
 TOTALS = ("inflows", "outflows", "volume", "balance_change")
@@ -50,6 +51,16 @@ def activity_by(transactions: DataFrame, *keys: ColumnOrName) -> DataFrame:
     )
 
 
+def account_months(transactions: DataFrame) -> DataFrame:
+    """The measures of each account in each month.
+
+    There are nearly as many groups as transactions, so the rows are shuffled before they are
+    added up. A busy account's months go to different tasks.
+    """
+    keys = ("account_id", "transaction_month")
+    return activity_by(Spread.of(transactions).by(transactions, *keys), *keys)
+
+
 def combined_measures() -> list[Column]:
     """Aggregates that merge the measures of several groups."""
     return [
@@ -86,4 +97,20 @@ def customer_activity(transactions: DataFrame, accounts: DataFrame, *by: str) ->
     Transactions are reduced to one row per account before the join, so a busy account costs no
     more there than any other.
     """
-    return roll_up_to_customers(activity_by(transactions, "account_id", *by), accounts, *by)
+    activity = activity_by(transactions, "account_id", *by)
+    if not by:
+        return roll_up_to_customers(activity, accounts)
+    return _roll_up_subgroups(activity, owners(accounts), *by)
+
+
+def customer_months(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The measures of each customer in each month. Accounts without an owner form a null one."""
+    customer_ids = accounts.select("account_id", "customer_id")
+    return _roll_up_subgroups(account_months(transactions), customer_ids, "transaction_month")
+
+
+def _roll_up_subgroups(activity: DataFrame, customer_ids: DataFrame, *by: str) -> DataFrame:
+    """With many rows per account, the join and the merge each need tasks of their own."""
+    spread, keys = Spread.of(activity), ("customer_id", *by)
+    owned = spread.join(activity, customer_ids, ["account_id"])
+    return regroup(spread.by(owned, *keys), *keys)

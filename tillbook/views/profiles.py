@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import mean, or_zero, total, truncated_mean
 from tillbook.functions.rules import STANDARD_RULES, Rules, churn_risk, loan_risk_band
 from tillbook.operators.relational import aggregate_ignoring_case
-from tillbook.views.activity import activity_by, customer_activity, regroup
+from tillbook.views.activity import customer_activity, customer_months
 
 
 def customer_360(
@@ -86,9 +86,7 @@ def with_churn_risk(
 
 def monthly_customer_transactions(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Count and flows per customer and month. Accounts without an owner form a null customer."""
-    account_months = activity_by(transactions, "account_id", "transaction_month")
-    owned = account_months.join(accounts, "account_id")
-    return regroup(owned, "customer_id", "transaction_month").select(
+    return customer_months(transactions, accounts).select(
         "customer_id",
         "transaction_month",
         "transactions_count",
