@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_matches_definition, numbered, payment, write_bank
 from tests.work_done import measured
 from tillbook.jobs import JOBS
+from tillbook.sources.files import write_files
 
 ROWS, ACCOUNTS = 20_000, 1_000
 
@@ -63,3 +64,14 @@ def assert_small_tasks(spark, bank, monkeypatch):
 @pytest.mark.parametrize("name", ["monthly_customer_transactions", "month_end_balances"])
 def test_monthly_totals_are_added_up_in_small_tasks(assert_small_tasks, name):
     assert_small_tasks(name)
+
+
+@pytest.mark.parametrize("compressed", [False, True])
+def test_a_load_keeps_no_copy_of_the_text_of_sound_records(spark, bank, tmp_path, compressed):
+    stored = spark.read.parquet(f"{bank}/fact_transactions.parquet")
+    write_files(stored, f"{tmp_path}/json", "json", compressed)
+    with measured(spark) as work:
+        table = JOBS["load_transaction_files"](spark, str(tmp_path), f"{tmp_path}/output")
+    assert table.count() == ROWS and stored.exceptAll(table.select(*stored.columns)).isEmpty()
+    table_bytes = sum(file.stat().st_size for file in tmp_path.glob("output/**/*.parquet"))
+    assert work.bytes_written < 2 * table_bytes

@@ -17,6 +17,7 @@ class Work:
     rows_read: int = 0
     largest_shuffle: int = 0
     most_rows_sent_to_a_task: int = 0
+    bytes_written: int = 0
 
     def rows_read_from(self, name: str) -> int:
         return sum(rows for location, rows in self.read_by_location.items() if name in location)
@@ -33,6 +34,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             scans.update(_scan_counters(event["sparkPlanInfo"]))
         if metrics := event.get("Task Metrics"):
             work.rows_read += metrics["Input Metrics"]["Records Read"]
+            work.bytes_written += metrics["Output Metrics"]["Bytes Written"]
             written = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             shuffled[event["Stage ID"]] += written
             received = metrics["Shuffle Read Metrics"]["Total Records Read"]

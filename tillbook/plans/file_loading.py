@@ -34,7 +34,9 @@ def load_transaction_files(
     trust, which `load_delivery_files` doesn't. The result is a scan of the new table.
     """
     output_dir = output_folder(spark, output_dir)
-    records = _read_records(spark, data_dir, "", TRANSACTIONS.schema)
+    parsed = _read_records(spark, data_dir, "", TRANSACTIONS.schema)
+    # The original text is many times the size of the values, and only the quarantine needs it.
+    records = stage(parsed.withColumn(RECORD, F.when(F.isnotnull("outcome"), F.col(RECORD))))
     unfit = records.dropna(subset="outcome").select("source_format", RECORD, "outcome")
     store(unfit, f"{output_dir}/quarantine/transaction_files")
 
@@ -72,7 +74,8 @@ def load_delivery_files(
 
 def _read_delivery(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table's records as `load_bank_tables` takes them; unusable ones have an `outcome`."""
-    records = _read_records(spark, data_dir, f"{table.delivery_name}.", delivery_schema(table))
+    prefix = f"{table.delivery_name}."
+    records = stage(_read_records(spark, data_dir, prefix, delivery_schema(table)))
     flags = [field.name for field in table.schema if field.dataType == BooleanType()]
     readable = F.count_if(F.col("outcome").isNull())
     counted = with_group_totals(records, ["line_no", table.key], alike=readable)
@@ -89,7 +92,7 @@ def _read_records(
 ) -> DataFrame:
     """The typed records of `<prefix>csv` and `<prefix>json`; unfit ones have an `outcome`.
 
-    Parsing text is the costly part of a load, so the result is staged.
+    Parsing text is the costly part of a load, so the result should be staged.
     """
     inbox, names = Folder(spark, data_dir), [field.name for field in fields]
     parts = []
@@ -104,7 +107,7 @@ def _read_records(
     typed = {field.name: _converted(field) for field in fields if field.dataType != StringType()}
     failures = [F.col(name).isNotNull() & value.isNull() for name, value in typed.items()]
     outcome = F.when(F.col(IS_BROKEN), "unreadable").when(F.greatest(*failures), "bad_value")
-    return stage(union_all(parts).withColumns({**typed, "outcome": outcome}).drop(IS_BROKEN))
+    return union_all(parts).withColumns({**typed, "outcome": outcome}).drop(IS_BROKEN)
 
 
 def _converted(field: StructField) -> Column:

@@ -32,6 +32,9 @@ _WRITE_OPTIONS = {
     "csv": {**_CSV_DIALECT, **_FULL_TIMES, "lineSep": "\n", "maxRecordsPerFile": 1_000_000},
 }
 
+# A compressed text file is read by one task too.
+_COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": 1_000_000}
+
 _READ_OPTIONS = {
     "parquet": {},
     "json": {},
@@ -45,9 +48,12 @@ FORMATS = tuple(_WRITE_OPTIONS)
 _JSON_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*)'
 
 
-def write_files(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write rows to a folder that doesn't exist yet."""
-    rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
+def write_files(
+    rows: DataFrame, path: str, file_format: str = "parquet", compressed: bool = False
+) -> None:
+    """Write rows to a folder that doesn't exist yet, with gzip if `compressed`."""
+    options = _WRITE_OPTIONS[file_format] | (_COMPRESSED if compressed else {})
+    rows.write.format(file_format).options(**options).save(path)
 
 
 def read_files(
