@@ -75,3 +75,12 @@ def test_a_load_keeps_no_copy_of_the_text_of_sound_records(spark, bank, tmp_path
     assert table.count() == ROWS and stored.exceptAll(table.select(*stored.columns)).isEmpty()
     table_bytes = sum(file.stat().st_size for file in tmp_path.glob("output/**/*.parquet"))
     assert work.bytes_written < 2 * table_bytes
+
+
+def test_transactions_meet_their_owners_without_their_category_texts(spark, bank):
+    with measured(spark) as work:
+        scores = JOBS["fraud_score_model"](spark, bank)
+    stored = spark.read.parquet(f"{bank}/fact_transactions.parquet")
+    assert scores.count() == stored.where("transaction_date >= '2025-04-01'").count()
+    history = stored.where("transaction_date < '2025-04-01'").count()
+    assert work.most_bytes_shuffled_by_a_task < 24 * history

@@ -18,6 +18,7 @@ class Work:
     largest_shuffle: int = 0
     most_rows_sent_to_a_task: int = 0
     bytes_written: int = 0
+    most_bytes_shuffled_by_a_task: int = 0
 
     def rows_read_from(self, name: str) -> int:
         return sum(rows for location, rows in self.read_by_location.items() if name in location)
@@ -37,6 +38,8 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             work.bytes_written += metrics["Output Metrics"]["Bytes Written"]
             written = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             shuffled[event["Stage ID"]] += written
+            sent = metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            work.most_bytes_shuffled_by_a_task = max(work.most_bytes_shuffled_by_a_task, sent)
             received = metrics["Shuffle Read Metrics"]["Total Records Read"]
             work.most_rows_sent_to_a_task = max(work.most_rows_sent_to_a_task, received)
             for counter in event["Task Info"]["Accumulables"]:

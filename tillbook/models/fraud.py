@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
@@ -10,13 +10,14 @@ from tillbook.models import training
 from tillbook.models.context import with_owner_context
 from tillbook.settings import REPORTING_DATE
 from tillbook.sources.tables import store
-from tillbook.sources.workspace import materialize, output_folder
+from tillbook.sources.workspace import materialize, output_folder, stage
 from tillbook.views.bank import Bank
 
-_TEXTS = ("transaction_type", "direction", "merchant_category", "channel", "customer_segment")
-_CATEGORIES = (*_TEXTS, "is_at_home", "has_amount")
+_TEXTS = ("transaction_type", "direction", "merchant_category", "channel")
+_CATEGORIES = (*_TEXTS, "customer_segment", "is_at_home", "has_amount")
 _NUMBERS = ("log_amount",)
 _STEPS_PER_LOG_UNIT = 2
+_MOST_BROADCAST_KINDS = 500_000
 
 
 def fraud_score_model(
@@ -32,7 +33,7 @@ def fraud_score_model(
     """
     folder = f"{output_folder(spark, output_dir)}/fraud_scores"
     bank = Bank(spark, data_dir, as_of)
-    features = _features(with_owner_context(bank.transactions, bank.accounts, bank.customers))
+    features = _features(bank)
     is_recent = F.col("transaction_date") >= month_start(as_of, -12)
 
     # Transactions with equal features become one weighted example. The history is scanned once,
@@ -53,12 +54,42 @@ def fraud_score_model(
     return scores
 
 
-def _features(transactions: DataFrame) -> DataFrame:
+def _features(bank: Bank) -> DataFrame:
+    """Every transaction with what the model sees of it and of its owner.
+
+    The join with the owners may shuffle every transaction. Their own features repeat, so each
+    combination is numbered, and only the number travels, unless they are too many to broadcast.
+    """
+    described = bank.transactions.select(
+        "transaction_id",
+        "account_id",
+        "transaction_date",
+        "city_clean",
+        "is_fraud_flag",
+        _own_features().alias("own"),
+    )
+    combinations = described.select("own").distinct()
+    kinds = stage(combinations.withColumn("kind", F.monotonically_increasing_id()))
+    if kinds.count() > _MOST_BROADCAST_KINDS:
+        owned = with_owner_context(described, bank.accounts, bank.customers)
+    else:
+        narrow = described.join(F.broadcast(kinds), "own").drop("own")
+        owned = with_owner_context(narrow, bank.accounts, bank.customers)
+        owned = owned.join(F.broadcast(kinds), "kind")
+    return owned.select(
+        "transaction_id",
+        "transaction_date",
+        "is_fraud_flag",
+        "own.*",
+        F.lower("customer_segment").alias("customer_segment"),
+        "is_at_home",
+    )
+
+
+def _own_features() -> Column:
     log_amount = F.rint(F.log1p("amount_abs") * _STEPS_PER_LOG_UNIT) / _STEPS_PER_LOG_UNIT
-    return transactions.withColumns(
-        {
-            **{name: F.lower(name) for name in _TEXTS},
-            "has_amount": F.col("amount").isNotNull(),
-            "log_amount": F.coalesce(log_amount, F.lit(0.0)),
-        }
+    return F.struct(
+        *[F.lower(name).alias(name) for name in _TEXTS],
+        F.col("amount").isNotNull().alias("has_amount"),
+        F.coalesce(log_amount, F.lit(0.0)).alias("log_amount"),
     )
