@@ -84,3 +84,7 @@ def test_transactions_meet_their_owners_without_their_category_texts(spark, bank
     assert scores.count() == stored.where("transaction_date >= '2025-04-01'").count()
     history = stored.where("transaction_date < '2025-04-01'").count()
     assert work.most_bytes_shuffled_by_a_task < 24 * history
+
+
+def test_streaks_are_found_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("overspending_streaks")

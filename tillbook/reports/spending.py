@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, ratio, total
 from tillbook.functions.rules import is_outgoing
-from tillbook.views.activity import customer_activity
+from tillbook.operators.spreading import Spread
+from tillbook.views.activity import customer_activity, customer_months, owners
 
 STREAK_MONTHS = 3
 TOP_CATEGORIES = 3
@@ -17,14 +18,15 @@ def overspending_streaks(
     """Unbroken runs of at least `min_months` months in which outflows exceed inflows."""
     dated = transactions.where(F.col("transaction_date").isNotNull())
     overspent = (
-        customer_activity(dated, accounts, "transaction_month")
+        customer_months(dated, owners(accounts))
         .withColumn("shortfall", or_zero("outflows") - or_zero("inflows"))
         .where(F.col("shortfall") > 0)
     )
+    by_customer = Spread.of(dated).by(overspent, "customer_id")
     # Consecutive months lead back to one month when each is moved back by its own position.
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy("transaction_month"))
     return (
-        overspent.withColumn("streak", F.add_months("transaction_month", -position))
+        by_customer.withColumn("streak", F.add_months("transaction_month", -position))
         .groupBy("customer_id", "streak")
         .agg(
             F.min("transaction_month").alias("first_month"),
