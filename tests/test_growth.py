@@ -88,3 +88,10 @@ def test_transactions_meet_their_owners_without_their_category_texts(spark, bank
 
 def test_streaks_are_found_in_small_tasks(assert_small_tasks):
     assert_small_tasks("overspending_streaks")
+
+
+def test_a_large_feed_moves_untouched_transactions_only_to_their_months(spark, bank):
+    with measured(spark) as work:
+        merged = JOBS["merge_transaction_feed"](spark, bank)
+    assert_matches_definition(merged, "merge_transaction_feed", bank)
+    assert work.rows_shuffled < 1.25 * ROWS

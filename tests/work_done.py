@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 class Work:
     read_by_location: Counter = field(default_factory=Counter)
     rows_read: int = 0
+    rows_shuffled: int = 0
     largest_shuffle: int = 0
     most_rows_sent_to_a_task: int = 0
     bytes_written: int = 0
@@ -45,6 +46,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             for counter in event["Task Info"]["Accumulables"]:
                 if counter["ID"] in scans:
                     work.read_by_location[scans[counter["ID"]]] += int(counter["Update"])
+    work.rows_shuffled = shuffled.total()
     work.largest_shuffle = max(shuffled.values(), default=0)
 
 

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 # This many 64-bit ids take about 100 MB as a broadcast hash table.
 _MOST_BROADCAST_IDS = 2_000_000
+# A sieve has a 64-bit word for this many ids, and lets about one in thirty other ids through. Past
+# its greatest size it lets more through, which costs time but changes no result.
+_IDS_PER_WORD = 8
+_BITS_PER_ID = 4
+_MOST_WORDS = 2_000_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -46,12 +51,15 @@ def filter_by_ids(table: DataFrame, batch: DataFrame, key: str, keep: bool = Tru
     """The rows of a large table whose id occurs in a batch, or the others if `keep` is false.
 
     The batch is counted, so it should be cheap to read. If it is small enough its ids are
-    broadcast, which spares the table a shuffle.
+    broadcast, which spares the table a shuffle. Otherwise a few bits of each are, and only the
+    rows that these can't rule out are shuffled to an exact join.
     """
-    ids = batch.select(key).distinct()
-    if batch.count() <= _MOST_BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return table.join(ids, key, "left_semi" if keep else "left_anti")
+    ids, size, how = batch.select(key), batch.count(), "left_semi" if keep else "left_anti"
+    if size <= _MOST_BROADCAST_IDS:
+        return table.join(F.broadcast(ids.distinct()), key, how)
+    sifted = _sifted(table, ids, key, min(size // _IDS_PER_WORD + 1, _MOST_WORDS))
+    checked = sifted.where("_possible").drop("_possible").join(ids.distinct(), key, how)
+    return checked if keep else checked.unionByName(sifted.where("NOT _possible").drop("_possible"))
 
 
 def top_per_key(
@@ -79,3 +87,22 @@ def aggregate_ignoring_case(
     spellings = [F.min(name).alias(name) for name in texts]
     groups = rows.withColumns(lowered).groupBy(*keys, *lowered)
     return groups.agg(*spellings, *aggregates).drop(*lowered)
+
+
+def _sifted(table: DataFrame, ids: DataFrame, key: str, words: int) -> DataFrame:
+    """Add `_possible`, which is false only for rows whose key is surely not among the ids."""
+    # Equal values have equal hashes only if they are of one type.
+    hashed = F.xxhash64(F.col(key).cast(table.select(key).union(ids).schema[0].dataType))
+    word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_ID) % words
+    places = [F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_ID)]
+    one = F.lit(1).cast("long")
+    bits = reduce(
+        lambda left, right: left.bitwiseOR(right),
+        [F.call_function("shiftleft", one, place) for place in places],
+    )
+    sieve = ids.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return (
+        table.join(F.broadcast(sieve), word == F.col("_word"), "left")
+        .withColumn("_possible", F.col("_bits").bitwiseAND(bits).eqNullSafe(bits))
+        .drop("_word", "_bits")
+    )
