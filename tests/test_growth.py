@@ -95,3 +95,14 @@ def test_a_large_feed_moves_untouched_transactions_only_to_their_months(spark, b
         merged = JOBS["merge_transaction_feed"](spark, bank)
     assert_matches_definition(merged, "merge_transaction_feed", bank)
     assert work.rows_shuffled < 1.25 * ROWS
+
+
+def test_monthly_totals_are_refreshed_in_small_tasks(spark, assert_small_tasks):
+    # Spark itself sizes the tasks that write a table by month, so its measure is scaled down too.
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 2**13)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 2**10)
+    try:
+        assert_small_tasks("refresh_monthly_customer_transactions")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")

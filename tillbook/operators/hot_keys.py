@@ -19,6 +19,7 @@ from tillbook.operators.relational import (
     join_matching_nulls,
     shuffle_partitions,
 )
+from tillbook.operators.spreading import Spread
 
 SALT = "_salt"
 
@@ -41,13 +42,14 @@ class HotKeys:
     salts: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    def find(cls, rows: DataFrame, keys: Sequence[str], spread: Spread = Spread()) -> HotKeys:
         """Look for hot keys, unless the rows are so few that Spark gives them one task anyway."""
         if estimated_bytes(rows) < _NEGLIGIBLE_BYTES:
             return cls(keys)
         sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
         counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
-        half_partition = counts.select(F.sum("count") / (2 * shuffle_partitions(rows))).scalar()
+        partitions = max(shuffle_partitions(rows), spread.tasks)
+        half_partition = counts.select(F.sum("count") / (2 * partitions)).scalar()
         halves = F.col("count") / F.greatest(half_partition, F.lit(_LEAST_SAMPLED_ROWS))
         hot = dict(counts.select("hash", halves.alias("halves")).where("halves > 1").collect())
         return cls(keys, sorted(hot), _SALTS_PER_HALF * math.ceil(max(hot.values(), default=1)))
@@ -69,14 +71,16 @@ class HotKeys:
         last_salt = F.when(self.is_hot, self.salts - 1).otherwise(0)
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
-    def join(self, rows: DataFrame, table: DataFrame, row_id: str, how: str) -> DataFrame:
+    def join(
+        self, rows: DataFrame, table: DataFrame, row_id: str, how: str, spread: Spread = Spread()
+    ) -> DataFrame:
         """An inner, left, semi or anti join of `rows` with a table that has few rows per key."""
         if not self:
-            return rows.join(table, list(self.keys), how)
+            return spread.join(rows, table, self.keys, how)
         # Equal values have equal hashes only if they are of one type.
         alike = {key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys}
         copies = self.replicate(table.withColumns(alike))
-        return self.scatter(rows, row_id).join(copies, [*self.keys, SALT], how).drop(SALT)
+        return spread.join(self.scatter(rows, row_id), copies, [*self.keys, SALT], how).drop(SALT)
 
     def with_totals(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         """Add to each row aggregates over all the rows of its key.
@@ -110,16 +114,22 @@ class HotKeys:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    spread: Spread = Spread(),
 ) -> DataFrame:
     """Join `rows` with a table that has few rows per key, however skewed `rows` is.
 
     A table under Spark's broadcast threshold needs no shuffle. A larger one is joined with the
-    hot keys salted. `row_id` is a column that varies among the rows of one key.
+    hot keys salted, in the tasks of `spread`. `row_id` is a column that varies among the rows of
+    one key.
     """
     if can_broadcast(table):
         return rows.join(table, list(keys), how)
-    return HotKeys.find(rows, keys).join(rows, table, row_id, how)
+    return HotKeys.find(rows, keys, spread).join(rows, table, row_id, how, spread)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

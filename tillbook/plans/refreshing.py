@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
 from tillbook.functions.rules import STANDARD_RULES, Rules
+from tillbook.operators.spreading import Spread
 from tillbook.plans.changes import ChangeLog
 from tillbook.plans.recent_days import RecentDays
 from tillbook.plans.tallies import add_tallies, null_without_terms, tally
@@ -21,7 +22,7 @@ from tillbook.sources.published import PublishedTable
 from tillbook.sources.schemas import TRANSACTIONS
 from tillbook.sources.tables import read_feed, store
 from tillbook.sources.versioned import VersionedTable, partition_values
-from tillbook.sources.workspace import materialize, output_folder
+from tillbook.sources.workspace import output_folder, stage
 from tillbook.views.activity import owners, with_customer
 from tillbook.views.bank import Bank
 from tillbook.views.profiles import activity_profile, with_loans
@@ -45,13 +46,14 @@ def refresh_monthly_customer_transactions(
     totals = VersionedTable(spark, path, partition_by=MONTH)
 
     def by_customer_month(changes: DataFrame) -> DataFrame:
-        return tally(with_customer(changes, bank.accounts), _CUSTOMER_MONTH)
+        owned = with_customer(changes, bank.accounts)
+        return tally(Spread.of(changes).by(owned, *_CUSTOMER_MONTH), _CUSTOMER_MONTH)
 
     if not totals.exists:
         totals.replace(by_customer_month(log.opening()))
 
     log.record(read_feed(spark, data_dir))
-    differences = materialize(by_customer_month(log.since(totals)))
+    differences = stage(by_customer_month(log.since(totals)))
     months = partition_values(differences, MONTH)
     updated = add_tallies(totals.read_partitions(months), differences, _CUSTOMER_MONTH)
     totals.replace_partitions(months, updated, log.position)

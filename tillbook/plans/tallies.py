@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, quick_total
+from tillbook.operators.spreading import Spread
 from tillbook.views.activity import inflow, outflow
 
 _SUMS = ("inflows", "outflows", "volume")
@@ -37,8 +38,10 @@ def tally(changes: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame
 def add_tallies(old: DataFrame, new: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
     """Add two tallies up by `keys`. A group that is left without transactions disappears."""
     counts = ["transactions_count", *[f"{name}_terms" for name in _SUMS]]
+    both = old.unionByName(new, allowMissingColumns=True)
     return (
-        old.unionByName(new, allowMissingColumns=True)
+        Spread.of(both)
+        .by(both, *keys)
         .groupBy(*keys)
         .agg(*[F.sum(name).alias(name) for name in (*counts, *_SUMS)], *others)
         .where(F.col("transactions_count") > 0)

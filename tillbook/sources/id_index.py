@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.relational import filter_by_ids, shuffle_partitions
+from tillbook.operators.spreading import Spread
 from tillbook.sources.published import PublishedTable
 
 _BUCKETS = "buckets"
@@ -33,7 +34,7 @@ class IdIndex:
         return self._files.marks
 
     def build(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
-        buckets = min(shuffle_partitions(rows), _MOST_BUCKETS)
+        buckets = min(max(shuffle_partitions(rows), Spread.of(rows).tasks), _MOST_BUCKETS)
 
         def write(rows: DataFrame, path: str, file_format: str) -> None:
             writer = rows.repartition(buckets, self._key).write.bucketBy(buckets, self._key)

@@ -82,8 +82,8 @@ def owners(accounts: DataFrame) -> DataFrame:
 
 def with_customer(transactions: DataFrame, accounts: DataFrame, how: str = "inner") -> DataFrame:
     """Add to each transaction the `customer_id` of its account."""
-    customer_ids = accounts.select("account_id", "customer_id")
-    return lookup(transactions, customer_ids, ["account_id"], "transaction_id", how)
+    customer_ids, spread = accounts.select("account_id", "customer_id"), Spread.of(transactions)
+    return lookup(transactions, customer_ids, ["account_id"], "transaction_id", how, spread)
 
 
 def roll_up_to_customers(account_activity: DataFrame, accounts: DataFrame, *by: str) -> DataFrame:
