@@ -106,3 +106,7 @@ def test_monthly_totals_are_refreshed_in_small_tasks(spark, assert_small_tasks):
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+
+
+def test_the_customers_of_channels_are_counted_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("channel_performance")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import or_zero, percent, quick_total, ratio, truncated_mean
 from tillbook.operators.medians import percentiles_by_counting
 from tillbook.operators.relational import aggregate_ignoring_case
+from tillbook.operators.spreading import Spread
 from tillbook.views.activity import combined_measures, with_customer
 
 
@@ -36,16 +37,15 @@ def fraud_rate_by_channel(activity: DataFrame) -> DataFrame:
 def channel_performance(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Transactions, distinct customers, volume and fraud per month and lower-cased channel."""
     flagged_amount = F.when(F.col("is_fraud_flag"), F.col("amount_abs"))
-    channels = (
-        with_customer(transactions, accounts, "left")
-        .groupBy("transaction_month", F.lower("channel").alias("channel"))
-        .agg(
-            F.count("*").alias("transactions_count"),
-            F.count_distinct("customer_id").alias("customers_count"),
-            or_zero(quick_total("amount_abs")).alias("volume"),
-            F.count_if("is_fraud_flag").alias("fraud_count"),
-            or_zero(quick_total(flagged_amount)).alias("fraud_volume"),
-        )
+    owned = with_customer(transactions, accounts, "left").withColumn("channel", F.lower("channel"))
+    # Counting distinct customers takes a group for each customer in each month and channel.
+    by_customer = Spread.of(transactions).by(owned, "transaction_month", "channel", "customer_id")
+    channels = by_customer.groupBy("transaction_month", "channel").agg(
+        F.count("*").alias("transactions_count"),
+        F.count_distinct("customer_id").alias("customers_count"),
+        or_zero(quick_total("amount_abs")).alias("volume"),
+        F.count_if("is_fraud_flag").alias("fraud_count"),
+        or_zero(quick_total(flagged_amount)).alias("fraud_volume"),
     )
     month_volume = F.sum("volume").over(Window.partitionBy("transaction_month"))
     return channels.select(
