@@ -110,3 +110,9 @@ def test_monthly_totals_are_refreshed_in_small_tasks(spark, assert_small_tasks):
 
 def test_the_customers_of_channels_are_counted_in_small_tasks(assert_small_tasks):
     assert_small_tasks("channel_performance")
+
+
+def test_the_newest_transactions_are_sorted_in_small_tasks(spark, bank, assert_small_tasks, capsys):
+    assert_small_tasks("latest_transaction_per_account")
+    JOBS["latest_transaction_per_account"](spark, bank).explain()
+    assert "Sort " not in capsys.readouterr().out.rpartition("Exchange")[2]

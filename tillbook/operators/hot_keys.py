@@ -17,7 +17,9 @@ from tillbook.operators.relational import (
     can_broadcast,
     estimated_bytes,
     join_matching_nulls,
+    latest_per_key,
     shuffle_partitions,
+    top_per_key,
 )
 from tillbook.operators.spreading import Spread
 
@@ -137,6 +139,19 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return HotKeys.find(rows, keys).with_totals(rows, aggregates)
 
 
+def latest_in_history(rows: DataFrame, key: str, order: Sequence[str], row_id: str) -> DataFrame:
+    """`latest_per_key` for a long history, of which a task sorts only a small share.
+
+    Whole rows take many times their size in a file, so they are not sorted where they are read.
+    A hot key first gets a latest row for each of its salts.
+    """
+    if spread := Spread.of(rows):
+        pieces = spread.by(HotKeys.find(rows, [key], spread).scatter(rows, row_id), key, SALT)
+        leading = top_per_key(pieces, [key, SALT], [F.desc(name) for name in order])
+        rows = spread.by(leading.drop(SALT), key)
+    return latest_per_key(rows, key, order)
+
+
 def _windowed(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     group = Window.partitionBy(*keys)
     return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_range, month_start
 from tillbook.functions.money import TOTAL, or_zero, whole_quotient
-from tillbook.operators.relational import estimated_bytes, latest_per_key
+from tillbook.operators.hot_keys import latest_in_history
+from tillbook.operators.relational import estimated_bytes
 from tillbook.operators.sequences import (
     SequenceFunction,
     first_value,
@@ -37,7 +38,7 @@ def latest_transaction_per_account(stored_transactions: DataFrame) -> DataFrame:
 
     The input is the stored table, so that only the chosen rows need cleaning.
     """
-    newest = latest_per_key(stored_transactions, "account_id", BOOKING_ORDER)
+    newest = latest_in_history(stored_transactions, "account_id", BOOKING_ORDER, "transaction_id")
     return clean_transactions(newest).withColumn("rn", F.lit(1)).orderBy("account_id")
 
 
