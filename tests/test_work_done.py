@@ -44,6 +44,12 @@ def test_passes_over_the_transactions(spark, sample_bank, size, name, passes):
     assert size <= work.rows_read_from("fact_transactions") <= passes * size
 
 
+def test_the_standing_reports_share_their_passes_over_the_transactions(spark, sample_bank, size):
+    with measured(spark) as work:
+        run_all_reports(spark, sample_bank)
+    assert size <= work.rows_read_from("fact_transactions") <= 6 * size
+
+
 def test_a_restart_that_lacks_a_customer_report_reads_no_transaction(
     spark, awkward_bank, output_dir, monkeypatch
 ):

@@ -140,6 +140,7 @@ def _standing_reports(bank: Bank) -> Reports:
     by_account = cache(lambda: materialize(bank.activity("account_id")))
     by_channel = cache(lambda: materialize(bank.activity("channel", "transaction_month")))
     by_month = cache(lambda: regroup(by_channel(), "transaction_month"))
+    ledger = cache(lambda: accounts.Ledger(bank.transactions))
 
     @cache
     def profile() -> DataFrame:
@@ -163,10 +164,10 @@ def _standing_reports(bank: Bank) -> Reports:
         accounts.latest_transaction_per_account: lambda: (bank.stored(TRANSACTIONS),),
         rankings.rank_customers_by_inflows: lambda: (profile(),),
         cash_flow.mom_inflow_change: lambda: (by_month(),),
-        accounts.next_transaction_date: lambda: (bank.transactions,),
-        accounts.running_balance: lambda: (bank.transactions,),
+        accounts.next_transaction_date: lambda: (ledger(),),
+        accounts.running_balance: lambda: (ledger(),),
         rankings.dense_rank_customers_by_outflows: lambda: (profile(),),
-        accounts.first_transaction_date: lambda: (bank.transactions,),
+        accounts.first_transaction_date: lambda: (ledger(),),
         churn.churn_watchlist: lambda: (profile(),),
         customers.outflows_by_city: lambda: (profile(),),
         loans.avg_loan_by_segment: lambda: (bank.customers, bank.loans),

@@ -33,6 +33,18 @@ _DATED_TRANSACTION = ("account_id", "transaction_id", "transaction_date")
 _BYTES_PER_TRANSACTION = 16
 
 
+class Ledger:
+    """Cleaned transactions, put in booking order once for all the reports that list them so.
+
+    The rows are materialized, because a staged table would be read back in another order.
+    """
+
+    def __init__(self, transactions: DataFrame):
+        booked = _in_booking_order(transactions, "signed_amount", *_history_functions())
+        # The absolute amount follows from the signed one, so it needn't be shuffled and sorted.
+        self.rows = materialize(booked).withColumn("amount_abs", F.abs("signed_amount"))
+
+
 def latest_transaction_per_account(stored_transactions: DataFrame) -> DataFrame:
     """The newest transaction of each account, by account; `rn` is its place, so always 1.
 
@@ -42,22 +54,20 @@ def latest_transaction_per_account(stored_transactions: DataFrame) -> DataFrame:
     return clean_transactions(newest).withColumn("rn", F.lit(1)).orderBy("account_id")
 
 
-def next_transaction_date(transactions: DataFrame) -> DataFrame:
+def next_transaction_date(transactions: DataFrame | Ledger) -> DataFrame:
     """Every transaction with the date of its account's next one; null on the last."""
-    following = next_value("transaction_date")
-    return _in_booking_order(transactions, _DATED_TRANSACTION, next_transaction_date=following)
+    return _in_booking_order(transactions, "next_transaction_date")
 
 
-def first_transaction_date(transactions: DataFrame) -> DataFrame:
+def first_transaction_date(transactions: DataFrame | Ledger) -> DataFrame:
     """Every transaction with the date of its account's first one; null if any is undated."""
-    columns, first = (*_DATED_TRANSACTION, "amount_abs"), first_value("transaction_date")
-    return _in_booking_order(transactions, columns, first_transaction_date=first)
+    return _in_booking_order(transactions, "amount_abs", "first_transaction_date")
 
 
-def running_balance(transactions: DataFrame) -> DataFrame:
+def running_balance(transactions: DataFrame | Ledger) -> DataFrame:
     """Every transaction with its account's change of balance so far, from no opening balance."""
     columns = ("account_id", *BOOKING_ORDER, "signed_amount")
-    summed = _in_booking_order(transactions, columns, so_far=running_sum("signed_amount"))
+    summed = _in_booking_order(transactions, "signed_amount", "so_far")
     return summed.select(*columns, F.col("so_far").cast(TOTAL).alias("running_balance_change"))
 
 
@@ -122,10 +132,20 @@ def dormant_accounts(
     )
 
 
-def _in_booking_order(
-    transactions: DataFrame, columns: tuple[str, ...], **functions: SequenceFunction
-) -> DataFrame:
-    """Some columns of every transaction in order, with functions over its account's history."""
+def _history_functions() -> dict[str, SequenceFunction]:
+    return {
+        "so_far": running_sum("signed_amount"),
+        "next_transaction_date": next_value("transaction_date"),
+        "first_transaction_date": first_value("transaction_date"),
+    }
+
+
+def _in_booking_order(transactions: DataFrame | Ledger, *names: str) -> DataFrame:
+    """Every transaction in order, with the named columns and functions of its account's history."""
+    if isinstance(transactions, Ledger):
+        return transactions.rows.select(*_DATED_TRANSACTION, *names)
+    functions = {name: function for name, function in _history_functions().items() if name in names}
+    columns = [*_DATED_TRANSACTION, *[name for name in names if name not in functions]]
     about = estimated_bytes(transactions) // _BYTES_PER_TRANSACTION
     return over_sequence(
         transactions.select(*columns), ["account_id"], BOOKING_ORDER, about, **functions
