@@ -7,9 +7,18 @@ from pathlib import Path
 import pytest
 
 from tests.stops import Stopped, stopping
-from tests.support import assert_matches_definition, by_key, numbered, payment, rows_of, stored
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    by_key,
+    numbered,
+    payment,
+    rows_of,
+    stored,
+)
 from tillbook import cli
 from tillbook.plans import publishing
+from tillbook.reports import queries
 from tillbook.sources.published import PublishedTable
 
 
@@ -32,6 +41,7 @@ def test_a_restart_keeps_finished_reports_and_completes_the_rest(spark, awkward_
     assert not PublishedTable(spark, f"{output_dir}/reports/summary").exists
 
     summary = publishing.run_all_reports(spark, awkward_bank, output_dir)
+    assert_matches_definition(summary, "run_all_reports", awkward_bank)
     for (name,) in rows_of(summary, "report_name"):
         report = PublishedTable(spark, f"{output_dir}/reports/{name}")
         assert report.version == 1
@@ -48,6 +58,34 @@ def test_a_second_run_replaces_every_report(spark, bank_of, output_dir):
         assert spark.read.parquet(f"{output_dir}/reports/{name}").count() == count
 
 
+def test_shared_passes_keep_null_keys_and_repeated_rows(spark, bank_of, output_dir, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.spreading._FILE_BYTES_PER_TASK", 2**10)
+    rows = numbered(
+        payment(1, "2026-01-05", "1.00", "In") | {"channel": "Branch"},
+        payment(1, "2026-01-05", "2.00", "Out"),
+        payment(1, None, "3.00", "In"),
+        payment(2),
+        payment(2, None, "4.00"),
+        payment(None, "2026-02-06", "5.00", "Out") | {"channel": ""},
+        payment(None),
+    )
+    data_dir = bank_of(
+        dim_accounts=[{"account_id": key} for key in (1, 2, 3)],
+        fact_transactions=[*rows, *rows, payment(3, "2026-03-07")],
+    )
+    summary = publishing.run_all_reports(spark, data_dir, output_dir)
+    counts = by_key(summary, "report_name", "rows_count")
+    for query in (
+        queries.latest_transaction_per_account,
+        queries.above_avg_activity_accounts,
+        queries.fraud_rate_by_channel,
+        queries.monthly_flows,
+    ):
+        alone = rows_of(query(spark, data_dir))
+        assert_same_rows(rows_of(stored(spark, output_dir, f"reports/{query.__name__}")), alone)
+        assert counts[query.__name__] == len(alone)
+
+
 def test_the_quality_report_stores_the_findings_of_each_check(spark, awkward_bank, output_dir):
     summary = publishing.data_quality_report(spark, awkward_bank, output_dir)
     for (name,) in rows_of(summary, "check_name"):

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.stops import Stopped, stopping
-from tests.support import payment, read_rows
+from tests.support import assert_matches_definition, payment, read_rows
 from tests.work_done import measured
 from tillbook.jobs import JOBS
 from tillbook.plans.publishing import run_all_reports
@@ -50,6 +50,17 @@ def test_the_standing_reports_share_their_passes_over_the_transactions(spark, sa
     assert size <= work.rows_read_from("fact_transactions") <= 6 * size
 
 
+def test_the_standing_reports_read_a_large_table_five_times_and_no_result_back(
+    spark, sample_bank, output_dir, size, monkeypatch
+):
+    monkeypatch.setattr("tillbook.operators.spreading._FILE_BYTES_PER_TASK", 2**17)
+    with measured(spark) as work:
+        summary = run_all_reports(spark, sample_bank, output_dir)
+    assert work.rows_read_from("fact_transactions") <= 5 * size
+    assert not work.rows_read_from(f"{output_dir}/reports")
+    assert_matches_definition(summary, "run_all_reports", sample_bank)
+
+
 def test_a_restart_that_lacks_a_customer_report_reads_no_transaction(
     spark, awkward_bank, output_dir, monkeypatch
 ):

run_all_reports: read the transactions less often and no report back

Symptom: A run passed over the transactions seven times, then read all 28 stored reports again only to count them.
Evidence: At 6 million transactions it read 65.0 million rows: 42.0 million from the table and 19.1 million for the summary. The search for each account's newest row sampled the table and then sorted all of it.
Fix: Use what the run already has. Rows are counted as they are written, one pass totals by account and by channel, and the accounts' last days pick the few rows that can be the newest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2590 -> 2894 s, shuffle 7.49 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 3.35 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10257 -> 9047 s, shuffle 47.67 -> 39.09 GB, spill 0.00 -> 0.00 GB, read 31.07 -> 19.97 GB, longest task 17 -> 34 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 2119 -> 2426 s, shuffle 7.30 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 3.26 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.rules import STANDARD_RULES, Rules
@@ -99,17 +99,23 @@ def run_all_reports(
     tables = {report: PublishedTable(spark, f"{folder}/{report.__name__}") for report in reports}
     pending = {report: reports[report]() for report in reports if tables[report].marks != this_run}
 
-    def publish(report: Callable[..., DataFrame]) -> None:
-        tables[report].replace(report(*pending[report]), this_run)
+    def publish(report: Callable[..., DataFrame]) -> int:
+        """How many rows a report holds. Only one that an earlier attempt stored is read back."""
+        if report not in pending:
+            return tables[report].read().count()
+        written = Observation()
+        rows = report(*pending[report]).observe(written, F.count("*").alias("rows"))
+        tables[report].replace(rows, this_run)
+        return written.get["rows"]
 
-    map_concurrently(spark, publish, pending)
+    sizes = map_concurrently(spark, publish, reports)
     counts = union_all(
-        table.read().select(
+        spark.range(1, numPartitions=1).select(
             F.lit(number).alias("report_no"),
             F.lit(report.__name__).alias("report_name"),
-            F.count("*").alias("rows_count"),
+            F.lit(size).cast("long").alias("rows_count"),
         )
-        for number, (report, table) in enumerate(tables.items(), start=1)
+        for number, (report, size) in enumerate(sizes.items(), start=1)
     )
     summary.replace(counts.coalesce(1))
     return summary.read().orderBy("report_no")
@@ -137,8 +143,10 @@ def _standing_reports(bank: Bank) -> Reports:
 
     They share all that takes a pass over transactions, which is made when the first of them asks.
     """
-    by_account = cache(lambda: materialize(bank.activity("account_id")))
-    by_channel = cache(lambda: materialize(bank.activity("channel", "transaction_month")))
+    channel_month = ("channel", "transaction_month")
+    activity = cache(lambda: materialize(bank.activity("account_id", or_by=channel_month)))
+    by_account = cache(lambda: activity().where("is_first"))
+    by_channel = cache(lambda: materialize(activity().where("NOT is_first").coalesce(1)))
     by_month = cache(lambda: regroup(by_channel(), "transaction_month"))
     ledger = cache(lambda: accounts.Ledger(bank.transactions))
 
@@ -161,7 +169,7 @@ def _standing_reports(bank: Bank) -> Reports:
         loans.city_loan_totals: lambda: (bank.customers, bank.loans),
         cash_flow.monthly_net_flow: lambda: (by_month(),),
         customers.high_value_customers: lambda: (profile(), bank.rules.high_value_inflows),
-        accounts.latest_transaction_per_account: lambda: (bank.stored(TRANSACTIONS),),
+        accounts.latest_transaction_per_account: lambda: (bank.stored(TRANSACTIONS), by_account()),
         rankings.rank_customers_by_inflows: lambda: (profile(),),
         cash_flow.mom_inflow_change: lambda: (by_month(),),
         accounts.next_transaction_date: lambda: (ledger(),),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_range, month_start
 from tillbook.functions.money import TOTAL, or_zero, whole_quotient
 from tillbook.operators.hot_keys import latest_in_history
-from tillbook.operators.relational import estimated_bytes
+from tillbook.operators.relational import estimated_bytes, join_matching_nulls
 from tillbook.operators.sequences import (
     SequenceFunction,
     first_value,
@@ -21,7 +21,7 @@ from tillbook.operators.sequences import (
     running_sum,
 )
 from tillbook.operators.spreading import Spread
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import materialize, stage
 from tillbook.views.activity import account_months
 from tillbook.views.cleaning import clean_transactions
 
@@ -45,11 +45,16 @@ class Ledger:
         self.rows = materialize(booked).withColumn("amount_abs", F.abs("signed_amount"))
 
 
-def latest_transaction_per_account(stored_transactions: DataFrame) -> DataFrame:
+def latest_transaction_per_account(
+    stored_transactions: DataFrame, account_activity: DataFrame | None = None
+) -> DataFrame:
     """The newest transaction of each account, by account; `rn` is its place, so always 1.
 
-    The input is the stored table, so that only the chosen rows need cleaning.
+    The input is the stored table, so that only the chosen rows need cleaning. Where its
+    `account_activity` is at hand, a large table is read once and only the last days are sorted.
     """
+    if account_activity is not None and Spread.of(stored_transactions):
+        stored_transactions = stage(_on_last_days(stored_transactions, account_activity))
     newest = latest_in_history(stored_transactions, "account_id", BOOKING_ORDER, "transaction_id")
     return clean_transactions(newest).withColumn("rn", F.lit(1)).orderBy("account_id")
 
@@ -132,6 +137,17 @@ def dormant_accounts(
     )
 
 
+def _on_last_days(transactions: DataFrame, account_activity: DataFrame) -> DataFrame:
+    """The transactions of each account's last day, or all of them if it has no dated one.
+
+    A hash join holds one short row per account, where a merge would sort the whole transactions.
+    A busy account's days go to different tasks, and Spark splits a day that is too large for one.
+    """
+    day = F.col("last_transaction_date").alias("transaction_date")
+    last_days = account_activity.select("account_id", day).hint("shuffle_hash")
+    return join_matching_nulls(transactions, last_days, last_days.columns, "left_semi")
+
+
 def _history_functions() -> dict[str, SequenceFunction]:
     return {
         "so_far": running_sum("signed_amount"),

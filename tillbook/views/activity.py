@@ -14,6 +14,8 @@ transactions all count.
     last_transaction_date  the greatest date
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,19 @@ def activity_by(transactions: DataFrame, *keys: ColumnOrName) -> DataFrame:
     )
 
 
+def activity_by_either(
+    transactions: DataFrame, first: Sequence[str], second: Sequence[str]
+) -> DataFrame:
+    """Two groupings from one pass. `is_first` tells them apart; the other one's keys are null."""
+    is_first = F.col("is_first")
+    return activity_by(
+        transactions.withColumn("is_first", F.explode(F.lit([True, False]))),
+        is_first,
+        *[F.when(is_first, F.col(key)).alias(key) for key in first],
+        *[F.when(~is_first, F.col(key)).alias(key) for key in second],
+    )
+
+
 def account_months(transactions: DataFrame) -> DataFrame:
     """The measures of each account in each month.
 

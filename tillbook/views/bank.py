@@ -1,5 +1,6 @@
 """The bank's views over one data folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -11,7 +12,7 @@ from tillbook.settings import REPORTING_DATE
 from tillbook.sources.schemas import ACCOUNTS, CUSTOMERS, LOANS, TRANSACTIONS, Table
 from tillbook.sources.tables import read_table
 from tillbook.views import cleaning, profiles
-from tillbook.views.activity import activity_by, customer_activity
+from tillbook.views.activity import activity_by, activity_by_either, customer_activity
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,13 @@ class Bank:
         """A table before cleaning."""
         return read_table(self.spark, self.data_dir, table)
 
-    def activity(self, *keys: str) -> DataFrame:
-        """The standard measures of the cleaned transactions, grouped by some of their columns."""
+    def activity(self, *keys: str, or_by: Sequence[str] = ()) -> DataFrame:
+        """The standard measures of the cleaned transactions, grouped by some of their columns.
+
+        `or_by` adds a second grouping from the same pass, as in `activity_by_either`.
+        """
+        if or_by:
+            return activity_by_either(self.transactions, keys, or_by)
         return activity_by(self.transactions, *keys)
 
     @cached_property
