@@ -15,6 +15,7 @@ from tests.support import (
     rows_of,
     stored,
 )
+from tests.work_done import measured
 from tillbook.plans import file_loading, loading
 from tillbook.sources.files import write_files
 from tillbook.sources.schemas import CUSTOMERS, TABLES, TRANSACTIONS
@@ -158,6 +159,22 @@ def test_unreadable_and_loosely_written_records_are_quarantined(spark, tmp_path,
     )
 
 
+def test_sound_files_are_not_read_again_for_the_quarantine(spark, tmp_path, output_dir):
+    # The records are made up for the test: repeated ones, empty ones and one with a bad date.
+    header, unfit = ",".join(TRANSACTIONS.columns), "2,1,yesterday,,1,,,,,"
+    sound = ["1,1,2026-01-05,,1.50,,,,,true", ",,,,,,,,,"] * 500
+    write_lines(tmp_path / "csv" / "a.csv", header, *sound)
+    write_lines(tmp_path / "csv" / "b.csv", header, unfit)
+
+    with measured(spark) as work:
+        table = file_loading.load_transaction_files(spark, str(tmp_path), output_dir)
+    assert work.rows_read < 2.1 * len(sound)
+    copies = table.groupBy("transaction_id", "amount").count()
+    assert_same_rows(rows_of(copies), [(1, Decimal("1.50"), 500), (None, None, 500)])
+    quarantined = stored(spark, output_dir, "quarantine/transaction_files")
+    assert rows_of(quarantined) == [("csv", unfit, "bad_value")]
+
+
 def test_a_delivery_in_files_is_checked_across_them(spark, tmp_path, output_dir):
     # The defective records are made up for the test.
     records = {

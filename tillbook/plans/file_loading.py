@@ -37,7 +37,8 @@ def load_transaction_files(
     parsed = _read_records(spark, data_dir, "", TRANSACTIONS.schema)
     # The original text is many times the size of the values, and only the quarantine needs it.
     records = stage(parsed.withColumn(RECORD, F.when(F.isnotnull("outcome"), F.col(RECORD))))
-    unfit = records.dropna(subset="outcome").select("source_format", RECORD, "outcome")
+    # Unlike `dropna`, this filter reaches Parquet, which skips the parts that are all sound.
+    unfit = records.where(F.col("outcome").isNotNull()).select("source_format", RECORD, "outcome")
     store(unfit, f"{output_dir}/quarantine/transaction_files")
 
     sound = records.where(F.col("outcome").isNull()).select(*TRANSACTIONS.columns, "source_format")
