@@ -119,3 +119,26 @@ def test_the_last_date_goes_back_however_many_days_are_emptied(spark, bank_of, m
     )
     profile = refresh_customer_360(spark, data_dir)
     assert rows_of(profile, "last_transaction_date") == [([*days, None][moved],)]
+
+
+def test_last_dates_hold_with_null_keys_and_repeated_rows(spark, bank_of, output_dir):
+    twice, *once = numbered(
+        payment(1, "2026-03-20"),
+        payment(1, "2025-01-01"),
+        payment(2, "2026-03-10"),
+        payment(2),
+        payment(3),
+        payment(None, "2026-03-25"),
+    )
+    changes = [event(1, 1, payment(None)), event(2, 3, payment(3, "2026-03-10"))]
+    data_dir = bank_of(
+        dim_customers=[{"customer_id": key} for key in (1, 2, 3)],
+        dim_accounts=[{"account_id": key, "customer_id": key} for key in (1, 2, 3)],
+        fact_transactions=[twice, twice, *once],
+        transaction_feed=[*changes, *changes, event(3, None, payment(2, "2026-04-09"))],
+    )
+    shown = ("customer_id", "transactions_count", "last_transaction_date")
+    refreshed = by_key(refresh_customer_360(spark, data_dir, output_dir), *shown)
+    starting = by_key(stored(spark, output_dir, "customer_360/2026-04-01"), *shown)
+    assert starting == {1: (3, date(2026, 3, 20)), 2: (2, date(2026, 3, 10)), 3: (1, None)}
+    assert refreshed == {1: (2, date(2026, 3, 20)), 2: (1, None), 3: (2, date(2026, 3, 10))}

@@ -3,11 +3,14 @@
 import pytest
 
 from tests.stops import Stopped, stopping
-from tests.support import assert_matches_definition, payment, read_rows
+from tests.support import assert_matches_definition, payment, read_rows, stored
 from tests.work_done import measured
 from tillbook.jobs import JOBS
+from tillbook.plans.changes import ChangeLog
 from tillbook.plans.publishing import run_all_reports
-from tillbook.sources.schemas import TABLES
+from tillbook.plans.recent_days import RecentDays
+from tillbook.sources.schemas import TABLES, TRANSACTIONS
+from tillbook.sources.tables import read_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -89,6 +92,21 @@ def test_a_second_feed_scans_stored_rows_once_and_shuffles_none(
     assert work.largest_shuffle < size / 4
 
 
+def test_a_refresh_reads_the_counted_days_twice_and_shuffles_them_once(
+    spark, sample_bank, output_dir
+):
+    with measured(spark) as work:
+        JOBS["refresh_customer_360"](spark, sample_bank, output_dir)
+    counted = stored(spark, output_dir, "account_days").count()
+    assert work.rows_read_from("account_days") <= 2 * counted
+
+    transactions = read_table(spark, sample_bank, TRANSACTIONS)
+    log = ChangeLog(transactions, f"{output_dir}/transaction_changes")
+    with measured(spark) as work:
+        RecentDays(log, f"{output_dir}/account_days").catch_up()
+    assert work.rows_shuffled == counted
+
+
 def test_new_transactions_are_merged_without_moving_stored_ones(spark, bank_of, output_dir, tables):
     def merge(number: int, **inputs) -> None:
         times = dict.fromkeys(["posted_at", "received_at"], "2026-04-10T12:00")

@@ -83,7 +83,7 @@ def refresh_customer_360(
     log = _change_log(before, output_dir)
     totals = VersionedTable(spark, f"{output_dir}/account_totals")
     if not totals.exists:
-        totals.replace(tally(log.opening(), _ACCOUNT))
+        totals.replace(tally(log.opening(), _ACCOUNT, F.max("transaction_date").alias(_LAST_DATE)))
     days = RecentDays(log, f"{output_dir}/account_days")
     starting = PublishedTable(spark, f"{output_dir}/customer_360/{before.as_of}")
     if not starting.exists:
@@ -107,10 +107,12 @@ def _change_log(bank: Bank, output_dir: str) -> ChangeLog:
 
 
 def _profile(bank: Bank, account_totals: DataFrame, days: RecentDays) -> DataFrame:
+    """The opening totals hold the last dates. Once changes are added, only the days know them."""
+    if _LAST_DATE not in account_totals.columns:
+        account_totals = account_totals.join(days.last_dates(), "account_id", "left")
     sums = ["transactions_count", "inflows", "outflows", "volume"]
     activity = (
         account_totals.join(owners(bank.accounts), "account_id")
-        .join(days.last_dates(), "account_id", "left")
         .groupBy("customer_id")
         .agg(
             *[F.sum(name).alias(name) for name in sums],
